@@ -1,7 +1,8 @@
-"""Text expressions: reposts, words, and the byte forms in which terms are searched."""
+"""Text expressions: reposts, words, and the search for terms that are given as settings."""
 
 import operator
 import re
+from collections.abc import Iterable
 from functools import lru_cache, reduce
 
 from pyspark.sql import Column
@@ -11,10 +12,7 @@ REPOST_PREFIX = "RT @"
 LINK_PATTERN = r"https?://\S*"
 
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-
-# Capitals never occur in lower-cased text, so they can mark where a word may begin and end.
-_NON_WORD_CHARACTER = "[^a-z0-9_]"
-_BEGIN, _END = "B", "E"
+_WORD_CHARACTER = "[a-z0-9_]"
 
 # Above this many tests, one generated method grows too large for the JVM to compile.
 _MAX_UNROLLED_TERMS = 40
@@ -37,52 +35,70 @@ def strip_white_space(text: Column) -> Column:
 
 def words(text: Column, pattern: str) -> Column:
     """The matches of ``pattern`` in the lower-cased text, in order, leaving out web links."""
-    return F.regexp_extract_all(F.regexp_replace(F.lower(text), LINK_PATTERN, ""), F.lit(pattern), 0)
+    without_links = F.regexp_replace(F.lower(text), LINK_PATTERN, "")
+    return F.regexp_extract_all(without_links, F.lit(pattern), 0)
 
 
-def substring_form(text: Column) -> Column:
+def search_form(text: Column) -> Column:
     """The lower-cased text as UTF-8 bytes, which Spark searches faster than a string."""
     return F.lower(text).cast("binary")
 
 
-def whole_word_form(text: Column) -> Column:
-    """The lower-cased text with its word edges marked, as UTF-8 bytes.
+def _has_term(form: str, term: str) -> Column:
+    return F.contains(form, F.lit(term.encode()))
+
+
+def _stands_alone(form: str, term: str) -> Column:
+    """The pattern begins with the term itself, so that the matcher can skip straight to it."""
+    literal = re.escape(term)
+    pattern = f"{literal}(?<!{_WORD_CHARACTER}{literal})(?!{_WORD_CHARACTER})"
+    return F.col(form).cast("string").rlike(pattern)
 
-    A term is a whole word of a text exactly when this form of the term is a substring of this
-    form of the text. That also holds for terms such as ``c++`` or ``#hiring``, and it needs no
-    regular expression per term.
-    """
-    marked = F.regexp_replace(F.lower(text), _NON_WORD_CHARACTER, f"{_END}$0{_BEGIN}")
-    return F.concat(F.lit(_BEGIN), marked, F.lit(_END)).cast("binary")
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True if one of the conditions is; they are tried in order."""
+    return reduce(operator.or_, conditions, F.lit(False))
 
-def _needle(term: str, whole_word: bool) -> bytes:
-    if whole_word:
-        term = _BEGIN + re.sub(_NON_WORD_CHARACTER, rf"{_END}\g<0>{_BEGIN}", term) + _END
-    return term.encode()
+
+def names_that_hold(conditions: dict[str, Column]) -> Column:
+    """An array of the names, none of them empty, whose condition is true, in the given order."""
+    slots = [F.when(holds, name).otherwise("") for name, holds in conditions.items()]
+    return F.array_remove(F.array(*slots).cast("array<string>"), "")
 
 
 @lru_cache(maxsize=64)
-def has_any_term(form: str, terms: tuple[str, ...], whole_word: bool = False) -> Column:
-    """True if the column named ``form`` holds one of the terms; stops at the first hit.
+def has_any_term(form: str, terms: tuple[str, ...]) -> Column:
+    """True if the ``search_form`` in the column named ``form`` holds one of the terms anywhere.
 
-    The column is a ``whole_word_form`` if ``whole_word`` is set, else a ``substring_form``.
+    The search stops at the first hit, and skips terms that contain another one.
     """
-    needles = list(dict.fromkeys(_needle(term, whole_word) for term in terms))
-    if len(needles) > _MAX_UNROLLED_TERMS:
-        return F.exists(F.lit(needles), lambda needle: F.contains(form, needle))
-    shortest = [one for one in needles if not any(other in one for other in set(needles) - {one})]
-    return reduce(operator.or_, (F.contains(form, F.lit(one)) for one in shortest), F.lit(False))
+    needed = [term for term in terms if not any(other in term for other in set(terms) - {term})]
+    if len(needed) > _MAX_UNROLLED_TERMS:
+        needles = F.lit([term.encode() for term in needed])
+        return F.exists(needles, lambda needle: F.contains(form, needle))
+    return any_of(_has_term(form, term) for term in needed)
 
 
 @lru_cache(maxsize=64)
-def terms_found(form: str, terms: tuple[str, ...], whole_word: bool = False) -> Column:
-    """The terms that the column named ``form`` holds, in list order; empty for null text."""
-    needles = [_needle(term, whole_word) for term in terms]
+def terms_found(form: str, terms: tuple[str, ...]) -> Column:
+    """The terms that the column named ``form`` holds anywhere, in list order; none for null."""
     if len(terms) > _MAX_UNROLLED_TERMS:
-        return F.filter(F.lit(list(terms)), lambda _, at: F.contains(form, F.lit(needles)[at]))
-    slots = [
-        F.when(F.contains(form, F.lit(needle)), term).otherwise("")
-        for term, needle in zip(terms, needles, strict=True)
-    ]
-    return F.array_remove(F.array(*slots).cast("array<string>"), "")
+        return F.filter(F.lit(list(terms)), lambda term: F.contains(form, term.cast("binary")))
+    return names_that_hold({term: _has_term(form, term) for term in terms})
+
+
+@lru_cache(maxsize=64)
+def has_any_word(form: str, terms: tuple[str, ...]) -> Column:
+    """Like ``has_any_term``, for whole words: no ASCII letter, digit or ``_`` on either side.
+
+    The far cheaper substring test comes first, and spares most texts the regular expression.
+    """
+    return any_of(_has_term(form, term) & _stands_alone(form, term) for term in terms)
+
+
+@lru_cache(maxsize=64)
+def whole_words_among(form: str, found: str, terms: tuple[str, ...]) -> Column:
+    """Of the ``terms_found`` in the column named ``found``, those that occur as whole words."""
+    return F.filter(
+        found, lambda hit: any_of((hit == term) & _stands_alone(form, term) for term in terms)
+    )

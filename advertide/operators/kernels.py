@@ -1,8 +1,11 @@
-"""The two array routines that run inside tasks, on Arrow batches."""
+"""The three array routines that run inside tasks, on Arrow batches."""
 
+import string
 import sys
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -10,6 +13,41 @@ from pyspark import cloudpickle
 # The routines travel with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_WORD_CHARACTERS = frozenset(string.ascii_lowercase + string.digits + "_")
+
+
+def _stands_alone(text: str, start: int, stop: int) -> bool:
+    before, after = text[max(start - 1, 0) : start], text[stop : stop + 1]
+    return before not in _WORD_CHARACTERS and after not in _WORD_CHARACTERS
+
+
+def entries_in_texts(
+    batches: Iterable[pa.Array], entries: pa.Table, whole_words: bool
+) -> Iterator[pa.Array]:
+    """For each text, the list of entries whose ``term`` it holds; null text holds none."""
+    rows_of = defaultdict(list)
+    automaton = ahocorasick.Automaton()
+    for row, term in enumerate(entries["term"].to_pylist()):
+        rows_of[term].append(row)
+        automaton.add_word(term, term)
+    automaton.make_automaton()
+
+    def rows_found(text: str | None) -> list[int]:
+        if not text or not rows_of:
+            return []
+        terms = {
+            term
+            for last, term in automaton.iter(text)
+            if not whole_words or _stands_alone(text, last + 1 - len(term), last + 1)
+        }
+        return [row for term in terms for row in rows_of[term]]
+
+    columns = [column.combine_chunks() for column in entries.columns]
+    structs = pa.StructArray.from_arrays(columns, entries.column_names)
+    for texts in batches:
+        hits = pa.array(map(rows_found, texts.to_numpy(zero_copy_only=False)), pa.list_(pa.int32()))
+        yield pa.ListArray.from_arrays(hits.offsets, structs.take(hits.values))
+
 
 def first_rows(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Keep the first row for each value of ``key`` within every batch."""

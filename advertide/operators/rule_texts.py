@@ -11,10 +11,12 @@ A clause is a word or quoted phrase, a bracketed choice of those, ``lang:CODE``
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from advertide.functions.text import is_repost, whole_word_form
+from advertide.functions.text import is_repost
+from advertide.operators.evaluation import with_computed
 from advertide.operators.messages import having
+from advertide.operators.posts import once_per_post
 from advertide.operators.sizing import lookup_side
-from advertide.operators.term_search import find_terms
+from advertide.operators.term_search import with_entries_found
 
 _NO_REPOSTS = "-is:retweet"
 _LANGUAGE = "lang:"
@@ -60,22 +62,16 @@ def post_traits(posts: DataFrame, conditions: DataFrame) -> DataFrame:
     and whether it is a repost. Very many posts share theirs, so rules are decided per traits.
     """
     vocabulary = conditions.select(F.explode(F.flatten("choices")).alias("term")).distinct()
-    texts = having(posts, "text").select(
-        "post_id", "author_id", "lang", is_repost(F.col("text")).alias("is_repost"), "text"
-    )
-    hits = find_terms(
-        texts,
-        whole_word_form(F.col("text")),
-        vocabulary.where(F.col("term") != _ANY_TEXT),
-        whole_word_form(F.col("term")),
-    )
-    if not conditions.where(F.col("choices")[0][0] == _ANY_TEXT).isEmpty():
-        hits = hits.unionByName(texts.withColumn("term", F.lit(_ANY_TEXT)))
-    found = hits.groupBy("post_id", "author_id", "lang", "is_repost").agg(
-        F.sort_array(F.collect_set("term")).alias("terms")
-    )
-    traits = F.struct("terms", "lang", "is_repost")
-    return found.select("post_id", "author_id", traits.alias("traits"))
+    is_any_text = vocabulary.term == _ANY_TEXT
+    texts = having(posts, "text").select("post_id", "author_id", "lang", "text")
+    searched = with_entries_found(texts, vocabulary.where(~is_any_text), whole_words=True)
+
+    terms = F.col("found.term")
+    if not vocabulary.where(is_any_text).isEmpty():
+        terms = F.array_prepend(terms, _ANY_TEXT)
+    candidates = with_computed(searched, "terms", terms).where(F.size("terms") > 0)
+    traits = F.struct("terms", "lang", is_repost(F.col("text")).alias("is_repost"))
+    return once_per_post(candidates, "author_id", traits.alias("traits"))
 
 
 def matching_rules(traits: DataFrame, conditions: DataFrame) -> DataFrame:

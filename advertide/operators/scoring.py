@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 
 from advertide.functions.scores import confidence
 from advertide.functions.terms import KEYWORD_SEPARATOR, STANDARD_TERMS, TermLists
-from advertide.functions.text import has_any_term, substring_form, terms_found
+from advertide.functions.text import has_any_term, search_form, terms_found
 from advertide.operators.evaluation import with_computed
 
-_FORM = "searched_text"
+SEARCHED = "searched_text"
 
 
-def _searchable(rows: DataFrame) -> DataFrame:
-    return with_computed(rows, _FORM, substring_form(F.col("text")))
+def searchable(rows: DataFrame) -> DataFrame:
+    """Add the column ``SEARCHED``, the form of ``text`` in which terms are looked for."""
+    return with_computed(rows, SEARCHED, search_form(F.col("text")))
 
 
-def _with_found(searchable: DataFrame, name: str, terms: tuple[str, ...]) -> DataFrame:
-    return with_computed(searchable, name, terms_found(_FORM, terms))
+def _with_found(rows: DataFrame, name: str, terms: tuple[str, ...]) -> DataFrame:
+    return with_computed(rows, name, terms_found(SEARCHED, terms))
 
 
 def _false_for_null(condition: Column) -> Column:
@@ -32,8 +33,8 @@ def with_scores(rows: DataFrame, terms: TermLists = STANDARD_TERMS) -> DataFrame
 
     Null text has no terms, and null confidence and keywords.
     """
-    found = _with_found(_searchable(rows), "intents", terms.intent)
-    found = _with_found(found, "topics", terms.topic).drop(_FORM)
+    found = _with_found(searchable(rows), "intents", terms.intent)
+    found = _with_found(found, "topics", terms.topic).drop(SEARCHED)
     score = confidence(F.size("intents") > 0, F.size("topics"), F.lit(len(terms.topic)))
     keywords = F.concat_ws(KEYWORD_SEPARATOR, "intents", "topics")
     has_text = F.isnotnull("text")
@@ -44,15 +45,15 @@ def with_scores(rows: DataFrame, terms: TermLists = STANDARD_TERMS) -> DataFrame
 
 def with_advert_flag(rows: DataFrame, terms: TermLists = STANDARD_TERMS) -> DataFrame:
     """Add ``is_high``, true for likely adverts. The search ends at the first hit in each list."""
-    is_high = has_any_term(_FORM, terms.intent) & has_any_term(_FORM, terms.topic)
-    return with_computed(_searchable(rows), "is_high", _false_for_null(is_high)).drop(_FORM)
+    is_high = has_any_term(SEARCHED, terms.intent) & has_any_term(SEARCHED, terms.topic)
+    return with_computed(searchable(rows), "is_high", _false_for_null(is_high)).drop(SEARCHED)
 
 
 def with_topics(rows: DataFrame, terms: TermLists = STANDARD_TERMS) -> DataFrame:
     """Add the ``topics`` of every text, and ``is_high``, true for likely adverts."""
-    found = _with_found(_searchable(rows), "topics", terms.topic)
-    is_high = (F.size("topics") > 0) & has_any_term(_FORM, terms.intent)
-    return found.withColumn("is_high", _false_for_null(is_high)).drop(_FORM)
+    found = _with_found(searchable(rows), "topics", terms.topic)
+    is_high = (F.size("topics") > 0) & has_any_term(SEARCHED, terms.intent)
+    return found.withColumn("is_high", _false_for_null(is_high)).drop(SEARCHED)
 
 
 def likely_adverts(rows: DataFrame, terms: TermLists = STANDARD_TERMS) -> DataFrame:
@@ -62,8 +63,8 @@ def likely_adverts(rows: DataFrame, terms: TermLists = STANDARD_TERMS) -> DataFr
 
 def adverts_with_topics(rows: DataFrame, terms: TermLists = STANDARD_TERMS) -> DataFrame:
     """Keep the high-confidence rows and add their ``topics``, searched only after an intent hit."""
-    with_intent = _searchable(rows).where(has_any_term(_FORM, terms.intent))
-    return _with_found(with_intent, "topics", terms.topic).where(F.size("topics") > 0).drop(_FORM)
+    with_intent = searchable(rows).where(has_any_term(SEARCHED, terms.intent))
+    return _with_found(with_intent, "topics", terms.topic).where(F.size("topics") > 0).drop(SEARCHED)
 
 
 def per_topic(adverts: DataFrame) -> DataFrame:

@@ -1,17 +1,14 @@
 """Select posts by a few filter rules that are given as settings."""
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from advertide.functions.text import has_any_term, is_repost, substring_form, whole_word_form
+from advertide.functions.text import any_of, has_any_word, is_repost, names_that_hold
 from advertide.operators.evaluation import with_computed
-
-WORD_FORM = "marked_text"
+from advertide.operators.scoring import SEARCHED, searchable
 
 
 @dataclass(frozen=True)
@@ -59,23 +56,21 @@ def _admits(rule: FilterRule) -> Column:
 
 
 def select_posts(posts: DataFrame, rules: Sequence[FilterRule] = STANDARD_RULES) -> DataFrame:
-    """Keep the posts that match a rule, adding ``rule_tags`` in rule order and ``WORD_FORM``.
+    """Keep the posts that match a rule, adding ``rule_tags`` in rule order and ``SEARCHED``.
 
-    Word edges are marked only in texts that pass the far cheaper test for a signal as substring.
+    The language test reaches the scan, and signals that several rules share are searched once.
     """
-    may_match = (_admits(rule) & has_any_term("lowered", rule.signals) for rule in rules)
-    lowered = with_computed(posts, "lowered", substring_form(F.col("text")))
-    candidates = lowered.where(reduce(operator.or_, may_match, F.lit(False))).drop("lowered")
-
-    tags = [
-        F.when(
-            _admits(rule)
-            & has_any_term(WORD_FORM, rule.terms, whole_word=True)
-            & has_any_term(WORD_FORM, rule.signals, whole_word=True),
-            rule.tag,
-        ).otherwise("")
+    candidates = searchable(posts.where(any_of(map(_admits, rules))))
+    flags = {rule.signals: f"has_signal_{number}" for number, rule in enumerate(rules)}
+    for signals, flag in flags.items():
+        candidates = with_computed(candidates, flag, has_any_word(SEARCHED, signals))
+
+    matches = {
+        rule.tag: F.col(flags[rule.signals]) & _admits(rule) & has_any_word(SEARCHED, rule.terms)
         for rule in rules
-    ]
-    marked = with_computed(candidates, WORD_FORM, whole_word_form(F.col("text")))
-    matching = F.array_remove(F.array(*tags).cast("array<string>"), "")
-    return with_computed(marked, "rule_tags", matching).where(F.size("rule_tags") > 0)
+    }
+    if len(matches) < len(rules) or "" in matches:
+        raise ValueError("every rule needs a tag of its own")
+    signalling = candidates.where(any_of(map(F.col, flags.values())))
+    tagged = with_computed(signalling, "rule_tags", names_that_hold(matches))
+    return tagged.where(F.size("rule_tags") > 0).drop(*flags.values())

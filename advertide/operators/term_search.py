@@ -1,47 +1,52 @@
-"""Search texts for the terms of a table, at a cost that hardly grows with the number of terms.
+"""Search texts for the terms of a table, at a cost that does not grow with the number of terms.
 
-Testing terms one by one reads each text once per term. Here every position of a text is instead
-looked up, by its next few bytes, among the beginnings of all terms: an ordinary hash join.
+Testing terms one by one reads each text once per term. Here an Aho-Corasick automaton reads it
+once, in an Arrow batch function, and nothing is shuffled.
 """
 
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from advertide.operators.evaluation import with_computed
-from advertide.operators.sizing import BROADCAST_BYTES, broadcast_if_small
-from advertide.workspace import staged
+from advertide.operators.kernels import entries_in_texts
+from advertide.operators.sizing import measured_bytes
+from advertide.workspace import staged, staged_table
 
-_ANCHOR_BYTES = 4
+# An automaton takes some tens of times the memory of its terms, in every Python worker.
+TERM_BYTES_PER_PASS = 4 * 2**20
 
 
-def find_terms(
+def with_entries_found(
     rows: DataFrame,
-    haystack: Column,
-    terms: DataFrame,
-    needle: Column,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    entries: DataFrame,
+    whole_words: bool = False,
+    bytes_per_pass: int = TERM_BYTES_PER_PASS,
 ) -> DataFrame:
-    """Join rows to terms, once for each place where the binary ``needle`` is in the ``haystack``.
+    """Add ``found``: as a sorted array, the entries whose ``term`` the lower-cased ``text`` holds.
 
-    Needles are not empty. A term table within ``broadcast_bytes`` is searched without a shuffle.
+    Terms are lower case and not empty. The entries are measured before they are broadcast. More
+    than ``bytes_per_pass`` of them are divided, and the texts are read once for each part.
     """
-    needles = staged(terms.withColumn("needle", needle))
-    length = F.length("needle")
-    shortest, longest = needles.select(F.min(length), F.max(length)).first()
-    short_anchor = min(shortest or _ANCHOR_BYTES, _ANCHOR_BYTES)
-    anchor_width = F.when(length >= _ANCHOR_BYTES, _ANCHOR_BYTES).otherwise(short_anchor)
-    anchored = needles.withColumn("anchor", F.substring("needle", 1, anchor_width))
-
-    texts = with_computed(rows, "haystack", haystack).where(F.length("haystack") > 0)
-    places = (
-        texts.withColumn("width", F.explode(F.lit(sorted({short_anchor, _ANCHOR_BYTES}))))
-        .withColumn("at", F.explode(F.sequence(F.lit(1), F.length("haystack"))))
-        .where(F.col("at") + F.col("width") <= F.length("haystack") + 1)
-        .select(
-            *rows.columns,
-            F.substring("haystack", F.col("at"), F.col("width")).alias("anchor"),
-            F.substring("haystack", F.col("at"), longest or 0).alias("ahead"),
-        )
-    )
-    candidates = places.join(broadcast_if_small(anchored, broadcast_bytes), "anchor")
-    return candidates.where(F.startswith("ahead", "needle")).select(*rows.columns, *terms.columns)
+    entries = staged(entries)
+    passes = math.ceil(measured_bytes(entries) / bytes_per_pass)
+    searched = rows.withColumn("found", F.array().cast(ArrayType(entries.schema)))
+    for number in range(passes):
+        if number:
+            searched = staged_table(searched)
+        part = entries.where(F.pmod(F.xxhash64(*entries.columns), F.lit(passes)) == number)
+        searched = searched.withColumn("found", F.concat("found", _search(part, whole_words)))
+    return searched.withColumn("found", F.sort_array("found"))
+
+
+def _search(entries: DataFrame, whole_words: bool) -> Column:
+    shared = entries.sparkSession.sparkContext.broadcast(entries.toArrow())
+
+    @F.arrow_udf(ArrayType(entries.schema.toNullable()))
+    def search(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return entries_in_texts(texts, shared.value, whole_words)
+
+    return search(F.lower("text"))

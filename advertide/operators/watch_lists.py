@@ -1,21 +1,15 @@
 """Users' own term lists, kept in a table, and scoring against them."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advertide.functions.scores import confidence
-from advertide.functions.terms import KEYWORD_SEPARATOR, TermLists
-from advertide.functions.text import substring_form
-from advertide.operators.scoring import with_scores
-from advertide.operators.term_search import find_terms
+from advertide.functions.terms import KEYWORD_SEPARATOR
+from advertide.operators.evaluation import with_computed
+from advertide.operators.term_search import with_entries_found
 
 INTENT, TOPIC = "intent", "topic"
 
-# Up to this many terms, testing each one in place is cheaper than a join and its shuffles.
-MAX_TERMS_IN_PLAN = 200
-
 _TERM_KEY = ["list_name", "category", "term"]
 
 
@@ -47,44 +41,36 @@ def skipped_terms(watch_terms: DataFrame) -> DataFrame:
     )
 
 
-def score_against_lists(texts: DataFrame, key: Sequence[str], terms: DataFrame) -> DataFrame:
-    """``confidence`` and ``keywords`` for each text and each list of usable terms that it hits.
+def _entries(terms: DataFrame) -> DataFrame:
+    """Usable terms in the columns by which hits are sorted, with the size of their topic list."""
+    is_topic = F.col("category") == TOPIC
+    sizes = terms.groupBy("list_name").agg(F.count_if(is_topic).alias("listed"))
+    sized = terms.join(sizes, "list_name")
+    return sized.select("list_name", is_topic.alias("is_topic"), "term_id", "term", "listed")
 
-    All lists are searched in one pass, and only the hits are shuffled. Rows with equal ``key``
-    count as one text, so what is gathered for a group is at most one list of terms.
-    """
-    sizes = terms.groupBy("list_name").agg(F.count_if(terms.category == TOPIC).alias("listed"))
-    hits = find_terms(
-        texts.select(*key, "text"),
-        substring_form(F.col("text")),
-        terms.join(sizes, "list_name"),
-        F.col("term").cast("binary"),
-    )
-    in_list_order = F.struct((F.col("category") == TOPIC).alias("is_topic"), "term_id", "term")
-    found = hits.groupBy(*key, "list_name", "listed").agg(
-        F.sort_array(F.collect_set(in_list_order)).alias("found")
-    )
-    topics = F.size(F.array_remove("found.is_topic", False))
-    return found.select(
-        *key,
-        "list_name",
-        confidence(F.size("found") > topics, topics, F.col("listed")).alias("confidence"),
-        F.array_join("found.term", KEYWORD_SEPARATOR).alias("keywords"),
-    )
+
+def _scores(hits: Column) -> dict[str, Column]:
+    topics = F.size(F.array_remove(hits["is_topic"], False))
+    return {
+        "confidence": confidence(F.size(hits) > topics, topics, F.get(hits, 0)["listed"]),
+        "keywords": F.array_join(hits["term"], KEYWORD_SEPARATOR),
+    }
 
 
-def with_list_scores(
-    texts: DataFrame, key: Sequence[str], terms: DataFrame, max_in_plan: int = MAX_TERMS_IN_PLAN
-) -> DataFrame:
-    """Add ``confidence`` and ``keywords`` under the usable terms of one list, keeping every row."""
-    listed = terms.orderBy("term_id").take(max_in_plan + 1)
-    if len(listed) <= max_in_plan:
-        lists = TermLists(
-            intent=tuple(row.term for row in listed if row.category == INTENT),
-            topic=tuple(row.term for row in listed if row.category == TOPIC),
-        )
-        scored = with_scores(texts, lists)
-    else:
-        scored = texts.join(score_against_lists(texts, key, terms), list(key), "left")
-        scored = scored.fillna({"confidence": 0.0, "keywords": ""})
-    return scored.select(*texts.columns, "confidence", "keywords")
+def score_against_lists(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """One row for each text and each list of usable terms that it hits, all searched in one pass.
+
+    Adds ``list_name``, and ``confidence`` and ``keywords`` under that list.
+    """
+    lists_hit = F.explode(F.array_distinct("found.list_name"))
+    per_list = with_entries_found(texts, _entries(terms)).withColumn("list_name", lists_hit)
+    own_hits = F.filter("found", lambda hit: hit["list_name"] == F.col("list_name"))
+    scored = with_computed(per_list, "hits", own_hits).withColumns(_scores(F.col("hits")))
+    return scored.drop("found", "hits")
+
+
+def with_list_scores(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Set ``confidence`` and ``keywords`` by the usable terms of one list; null for null text."""
+    scores = _scores(F.col("found"))
+    for_texts = {name: F.when(F.isnotnull("text"), score) for name, score in scores.items()}
+    return with_entries_found(texts, _entries(terms)).withColumns(for_texts).drop("found")

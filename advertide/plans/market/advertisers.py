@@ -11,7 +11,7 @@ from advertide.functions.terms import TOPIC_TERMS
 from advertide.functions.times import utc_day
 from advertide.operators.messages import having
 from advertide.operators.scoring import adverts_with_topics, per_topic
-from advertide.sinks.files import read_parquet, replace_partitions
+from advertide.sinks.versioned import VersionedTable
 from advertide.sources.tables import read_posts
 from advertide.workspace import job_folder, staged
 
@@ -68,8 +68,9 @@ def approx_keyword_authors(
     Summaries of other days stay in ``out_dir``, so a daily run needs only the new day's posts.
     """
     path = f"{job_folder(spark, 'keyword_authors', out_dir)}/author_summaries"
-    replace_partitions(daily_author_summaries(read_posts(spark, data_dir)), path, "day")
-    return author_estimates(read_parquet(spark, path, SUMMARY_SCHEMA))
+    summaries = VersionedTable(spark, path, SUMMARY_SCHEMA, ["day"])
+    summaries.replace_days(daily_author_summaries(read_posts(spark, data_dir)), "summaries")
+    return author_estimates(summaries.read())
 
 
 @job

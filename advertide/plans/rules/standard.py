@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advertide.catalog import job
-from advertide.functions.text import terms_found
+from advertide.functions.text import terms_found, whole_words_among
+from advertide.operators.evaluation import with_computed
 from advertide.operators.posts import once_per_post
-from advertide.operators.selection import STANDARD_RULES, WORD_FORM, FilterRule, select_posts
+from advertide.operators.scoring import SEARCHED
+from advertide.operators.selection import STANDARD_RULES, FilterRule, select_posts
 from advertide.sources.tables import literal_table, read_posts
 
 
@@ -23,24 +25,28 @@ def term_contributions(posts: DataFrame, rules: Sequence[FilterRule] = STANDARD_
 
     ``sole_posts`` have no other term of the rule; ``lost_posts`` also match no other rule.
     """
-    hits = [
+    every_term = tuple(dict.fromkeys(term for rule in rules for term in rule.terms))
+    selected = with_computed(select_posts(posts, rules), "hits", terms_found(SEARCHED, every_term))
+    words = whole_words_among(SEARCHED, "hits", every_term).alias("words")
+    kinds = once_per_post(selected, "rule_tags", words).groupBy("rule_tags", "words").count()
+
+    own_words = [
         F.struct(
             F.lit(rule.tag).alias("rule_tag"),
-            terms_found(WORD_FORM, rule.terms, whole_word=True).alias("found"),
+            F.array_intersect("words", F.lit(list(rule.terms))).alias("found"),
         )
         for rule in rules
     ]
-    matched = once_per_post(select_posts(posts, rules), "rule_tags", F.array(*hits).alias("hits"))
-    per_rule = matched.select("rule_tags", F.inline("hits"))
+    per_rule = kinds.select("rule_tags", "count", F.inline(F.array(*own_words)))
     is_sole = F.size("found") == 1
     counts = (
         per_rule.where(F.array_contains("rule_tags", per_rule.rule_tag))
         .withColumn("term", F.explode("found"))
         .groupBy("rule_tag", "term")
         .agg(
-            F.count("*").alias("posts"),
-            F.count_if(is_sole).alias("sole_posts"),
-            F.count_if(is_sole & (F.size("rule_tags") == 1)).alias("lost_posts"),
+            F.sum("count").alias("posts"),
+            F.sum(F.when(is_sole, F.col("count"))).alias("sole_posts"),
+            F.sum(F.when(is_sole & (F.size("rule_tags") == 1), F.col("count"))).alias("lost_posts"),
         )
     )
     listed = [(rule.tag, term) for rule in rules for term in rule.terms]

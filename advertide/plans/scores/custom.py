@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from advertide.catalog import job
+from advertide.operators.posts import once_per_post
 from advertide.operators.watch_lists import score_against_lists, skipped_terms, usable_terms
 from advertide.sinks.reports import write_report
 from advertide.sources.tables import read_posts, read_table
@@ -17,4 +18,6 @@ def custom_term_scoring(
     watch_terms = read_table(spark, data_dir, "watch_terms")
     folder = job_folder(spark, "custom_scoring", out_dir)
     write_report(skipped_terms(watch_terms), folder, "skipped_terms")
-    return score_against_lists(read_posts(spark, data_dir), ["post_id"], usable_terms(watch_terms))
+    texts = read_posts(spark, data_dir).select("post_id", "text")
+    scored = score_against_lists(texts, usable_terms(watch_terms))
+    return once_per_post(scored, "list_name", "confidence", "keywords")

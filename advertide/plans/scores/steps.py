@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from advertide.catalog import job
 from advertide.functions.scores import keyword_list
 from advertide.functions.terms import KEYWORD_SEPARATOR
-from advertide.functions.text import substring_form
+from advertide.functions.text import search_form
 from advertide.operators.messages import having, parse_records
 from advertide.operators.scoring import with_scores
 from advertide.sources.tables import RECORD_KEY, read_records
@@ -35,7 +35,7 @@ def event_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def text_lower(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each message's text in the lower-cased form in which terms are searched."""
-    lowered = substring_form(F.col("text")).cast("string")
+    lowered = search_form(F.col("text")).cast("string")
     return _texts(spark, data_dir).select(*RECORD_KEY, lowered.alias("lowered"))
 
 

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from advertide.catalog import job
 from advertide.functions.terms import STANDARD_TERMS, TermLists
-from advertide.functions.text import has_any_term, terms_found, whole_word_form, words
-from advertide.operators.evaluation import with_computed
+from advertide.functions.text import has_any_term, whole_words_among, words
 from advertide.operators.messages import having
 from advertide.operators.posts import once_per_post
-from advertide.operators.scoring import with_advert_flag, with_scores
+from advertide.operators.scoring import SEARCHED, searchable, with_advert_flag, with_scores
 from advertide.operators.watch_lists import INTENT, TOPIC
 from advertide.sources.tables import literal_table, read_posts
 from advertide.workspace import staged
@@ -24,9 +23,11 @@ def accidental_hits(posts: DataFrame, terms: TermLists = STANDARD_TERMS) -> Data
     ``decisive_posts`` are likely adverts only because of this term inside another word.
     """
     scored = with_scores(posts, terms).where(F.size("intents") + F.size("topics") > 0)
-    marked = with_computed(scored, "marked", whole_word_form(scored.text))
-    whole = F.concat(*(terms_found("marked", one, True) for one in (terms.intent, terms.topic)))
-    found = once_per_post(marked, "intents", "topics", whole.alias("whole"))
+    whole = F.concat(
+        whole_words_among(SEARCHED, "intents", terms.intent),
+        whole_words_among(SEARCHED, "topics", terms.topic),
+    )
+    found = once_per_post(searchable(scored), "intents", "topics", whole.alias("whole"))
 
     by_category = F.create_map(F.lit(INTENT), "intents", F.lit(TOPIC), "topics")
     hits = found.select("*", F.explode(by_category).alias("category", "found"))

@@ -8,22 +8,32 @@ from advertide.functions.scores import is_high
 from advertide.functions.terms import STANDARD_TERMS, TermLists
 from advertide.functions.times import utc_day
 from advertide.operators.messages import decoded
-from advertide.operators.validation import DETAIL, DETAIL_COLUMNS, validate_and_score
+from advertide.operators.validation import (
+    DETAIL,
+    DETAIL_COLUMNS,
+    VERDICT_COLUMNS,
+    validate_and_score,
+)
 from advertide.operators.watch_lists import usable_terms, with_list_scores
 from advertide.session import session_settings
-from advertide.sinks.files import read_parquet, replace_partitions
-from advertide.sinks.messages import RECORD_ORIGIN, UNSORTED_WRITES
+from advertide.sinks.files import UNSORTED_WRITES
+from advertide.sinks.messages import RECORD_ORIGIN
+from advertide.sinks.versioned import VersionedTable
 from advertide.sources.tables import RECORD_KEY, read_records, read_table
-from advertide.workspace import job_folder, staged
+from advertide.workspace import job_folder
 
-_COLUMNS = {**RECORD_ORIGIN, **DETAIL_COLUMNS, "event_date": "date"}
+_STORED_COLUMNS = {**RECORD_ORIGIN, **DETAIL_COLUMNS, **VERDICT_COLUMNS, "event_date": "date"}
 
 
-def _detail_path(folder: str) -> str:
-    return f"{folder}/section={DETAIL}"
+def daily_messages(spark: SparkSession, folder: str) -> VersionedTable:
+    """The detail and quarantine tables, divided by ``event_date`` and then by ``section``."""
+    schema = ", ".join(map(" ".join, _STORED_COLUMNS.items()))
+    return VersionedTable(spark, f"{folder}/daily_messages", schema, ["event_date", "section"])
 
 
-def rebuild_detail(records: DataFrame, folder: str, terms: TermLists = STANDARD_TERMS) -> None:
+def rebuild_detail(
+    records: DataFrame, table: VersionedTable, terms: TermLists = STANDARD_TERMS
+) -> None:
     """Write the detail and quarantine tables in one pass, replacing the days that they cover.
 
     Records arrive roughly in time order, so a task meets few days and nothing has to be shuffled.
@@ -32,41 +42,41 @@ def rebuild_detail(records: DataFrame, folder: str, terms: TermLists = STANDARD_
     rows = validate_and_score(decoded(records), RECORD_KEY, terms)
     dated = rows.withColumn("event_date", utc_day(rows.createddatetimeutc))
     with session_settings(records.sparkSession, UNSORTED_WRITES):
-        replace_partitions(dated, folder, "section", "event_date")
+        table.replace_days(dated, "rebuild")
 
 
-def read_detail(spark: SparkSession, folder: str) -> DataFrame:
-    """The detail table that ``rebuild_detail`` wrote."""
-    return read_parquet(spark, _detail_path(folder), ", ".join(map(" ".join, _COLUMNS.items())))
+def read_detail(table: VersionedTable) -> DataFrame:
+    """The detail table: every record with text, scored."""
+    return table.read().where(F.col("section") == DETAIL).drop(*VERDICT_COLUMNS)
 
 
-def rescore_detail(spark: SparkSession, folder: str, terms: DataFrame) -> DataFrame:
-    """Update the stored scores to one list's usable terms; return the rows whose call changed."""
-    stored = read_detail(spark, folder).withColumnsRenamed(
-        {"confidence": "old_confidence", "keywords": "old_keywords"}
-    )
-    rescored = with_list_scores(stored, RECORD_KEY, terms)
-    flipped = rescored.where(is_high(rescored.old_confidence) != is_high(rescored.confidence))
-    changes = staged(
-        flipped.select(
-            *RECORD_KEY,
-            "old_confidence",
-            F.col("confidence").alias("new_confidence"),
-            "old_keywords",
-            F.col("keywords").alias("new_keywords"),
-        )
+def rescore_detail(table: VersionedTable, terms: DataFrame) -> DataFrame:
+    """Update the stored scores to one list's usable terms; return the rows whose call changed.
+
+    The texts are searched once. The changes come from comparing the table's last two versions.
+    """
+    before = read_detail(table)
+    rescored = with_list_scores(table.read(), terms)
+    with session_settings(terms.sparkSession, UNSORTED_WRITES):
+        table.replace(rescored, "rescore")
+
+    def scores(detail: DataFrame, age: str) -> DataFrame:
+        renamed = (F.col(name).alias(f"{age}_{name}") for name in ("confidence", "keywords"))
+        return detail.select(*RECORD_KEY, *renamed)
+
+    both = scores(before, "old").join(scores(read_detail(table), "new"), list(RECORD_KEY))
+    flipped = both.where(is_high(both.old_confidence) != is_high(both.new_confidence))
+    return flipped.select(
+        *RECORD_KEY, "old_confidence", "new_confidence", "old_keywords", "new_keywords"
     )
-    with session_settings(spark, UNSORTED_WRITES):
-        replace_partitions(rescored.select(*_COLUMNS), _detail_path(folder), "event_date")
-    return changes
 
 
 @job
 def detail_enriched(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the scored detail table from the retained topic; safe to run again."""
-    folder = job_folder(spark, "detail", out_dir)
-    rebuild_detail(read_records(spark, data_dir), folder)
-    return read_detail(spark, folder)
+    table = daily_messages(spark, job_folder(spark, "detail", out_dir))
+    rebuild_detail(read_records(spark, data_dir), table)
+    return read_detail(table)
 
 
 @job
@@ -74,7 +84,7 @@ def rescore_after_term_change(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, list_name: str = "tech_revised"
 ) -> DataFrame:
     """Move the detail table to a revised term list, and list the adverts gained and lost."""
-    folder = job_folder(spark, "rescore", out_dir)
-    rebuild_detail(read_records(spark, data_dir), folder)
+    table = daily_messages(spark, job_folder(spark, "rescore", out_dir))
+    rebuild_detail(read_records(spark, data_dir), table)
     revised = read_table(spark, data_dir, "watch_terms").where(F.col("list_name") == list_name)
-    return rescore_detail(spark, folder, usable_terms(revised))
+    return rescore_detail(table, usable_terms(revised))

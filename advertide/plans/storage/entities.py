@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from advertide.catalog import job
 from advertide.operators.messages import MESSAGE_FIELDS, having, parse_records
-from advertide.sinks.files import read_parquet
+from advertide.sinks.versioned import stored_as
 from advertide.sources.tables import RECORD_KEY, read_records
 from advertide.workspace import job_folder, staged_table
 
@@ -44,12 +44,9 @@ def entity_tables(records: DataFrame) -> dict[str, DataFrame]:
 
 
 def load_entities(records: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Write the entity tables to new folders and return them as stored."""
-    stored = {}
-    for name, table in entity_tables(records).items():
-        table.write.parquet(f"{folder}/{name}")
-        stored[name] = read_parquet(records.sparkSession, f"{folder}/{name}", table.schema)
-    return stored
+    """Write the entity tables anew and return them as stored."""
+    tables = entity_tables(records)
+    return {name: stored_as(rows, f"{folder}/{name}", "load") for name, rows in tables.items()}
 
 
 @job

@@ -7,18 +7,22 @@ from advertide.catalog import job
 from advertide.functions.scores import keyword_list
 from advertide.operators.messages import having, parse_records
 from advertide.operators.scoring import with_scores
-from advertide.sinks.files import read_parquet
+from advertide.sinks.versioned import VersionedTable
 from advertide.sources.tables import RECORD_KEY, read_records
 from advertide.workspace import job_folder
 
 _SCHEMA = (
-    "msg_partition int, msg_offset bigint, keyword_no int, id string, "
-    "createddatetimeutc timestamp, confidence float, keyword string"
+    "msg_partition int, msg_offset bigint, keyword string, keyword_no int, id string, "
+    "createddatetimeutc timestamp, confidence float"
 )
 
 
-def write_index(records: DataFrame, path: str) -> None:
-    """Write a new index. Rebalancing splits common keywords and keeps rare ones in few files."""
+def index_table(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, f"{folder}/keyword_index", _SCHEMA, ["keyword"])
+
+
+def write_index(records: DataFrame, table: VersionedTable) -> None:
+    """Build the index anew. Rebalancing splits common keywords and keeps rare ones in few files."""
     scored = with_scores(having(parse_records(records, "id", "text", "event_time"), "text"))
     entries = scored.select(
         *RECORD_KEY,
@@ -27,25 +31,23 @@ def write_index(records: DataFrame, path: str) -> None:
         scored.event_time.alias("createddatetimeutc"),
         "confidence",
     )
-    entries.hint("rebalance", "keyword").write.partitionBy("keyword").parquet(path)
+    table.replace(entries.hint("rebalance", "keyword"), "index")
 
 
-def read_index(spark: SparkSession, path: str, keyword: str | None = None) -> DataFrame:
+def read_index(table: VersionedTable, keyword: str | None = None) -> DataFrame:
     """The whole index, or one keyword's folder of it. ``''`` gives the messages without any.
 
     Spark stores an empty partition value as null, which is undone here.
     """
-    entries = read_parquet(spark, path, _SCHEMA)
+    entries = table.read()
     if keyword is not None:
         entries = entries.where(entries.keyword.eqNullSafe(keyword or None))
-    return entries.fillna({"keyword": ""}).select(
-        *RECORD_KEY, "keyword", "keyword_no", "id", "createddatetimeutc", "confidence"
-    )
+    return entries.fillna({"keyword": ""})
 
 
 @job
 def keyword_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one row per message and keyword, so that a lookup needs no scan of the texts."""
-    path = f"{job_folder(spark, 'keyword_index', out_dir)}/keyword_index"
-    write_index(read_records(spark, data_dir), path)
-    return read_index(spark, path)
+    table = index_table(spark, job_folder(spark, "keyword_index", out_dir))
+    write_index(read_records(spark, data_dir), table)
+    return read_index(table)

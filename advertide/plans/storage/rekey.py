@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from advertide.catalog import job
 from advertide.operators.messages import parse_records
 from advertide.operators.sequences import with_row_numbers
-from advertide.sinks.files import read_parquet
+from advertide.sinks.versioned import stored_as
 from advertide.sources.tables import RECORD_KEY, read_table
 from advertide.workspace import job_folder
 
@@ -43,8 +43,7 @@ def topic_rekey(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Republish the topic over 16 partitions by message id, and show where each record went."""
     path = f"{job_folder(spark, 'rekey', out_dir)}/topic"
     records = rekeyed_records(read_table(spark, data_dir, "topic_records"))
-    records.write.parquet(path)
-    return read_parquet(spark, path, records.schema).select(
+    return stored_as(records, path, "rekey").select(
         F.col("source_partition").alias("msg_partition"),
         F.col("source_offset").alias("msg_offset"),
         F.col("msg_key").cast("string").alias("key"),

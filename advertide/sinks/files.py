@@ -9,6 +9,11 @@ from pyspark.sql.types import StructType
 
 from advertide.storage import StoragePath
 
+# Lets a task keep one file open per partition, where it would otherwise sort all its rows first.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "24"}
+
+_BATCH_PREFIX = "batch_id="
+
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the optimizer removes from any plan that uses it."""
@@ -22,10 +27,17 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(schema).parquet(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Write the partitions that the rows fall in anew, and leave all others as they are."""
-    writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
+def write_once(rows: DataFrame, target: StoragePath, *partition_by: str) -> bool:
+    """Create a Parquet folder unless it is there already, and tell whether that was done.
+
+    The rows go to a hidden folder that is then renamed, so the target is whole or absent.
+    """
+    if target.exists():
+        return False
+    draft = target.draft()
+    rows.write.partitionBy(*partition_by).parquet(str(draft))
+    draft.move_to(target)
+    return True
 
 
 @dataclass(frozen=True)
@@ -45,16 +57,23 @@ class ParquetTable:
 
 @dataclass(frozen=True)
 class BatchedTable:
-    """A table with one ``batch_id`` partition per micro-batch, which a replay writes over.
+    """A table with one ``batch_id`` partition per micro-batch, which a replay leaves as it is.
 
-    Unlike ``ParquetTable`` it needs no file log, so any Parquet reader sees the right rows and
-    finished batches can be corrected later. It belongs to one checkpoint, which numbers them.
+    Unlike ``ParquetTable`` it needs no file log, so any Parquet reader sees the right rows and a
+    stream may be in update mode. It belongs to one checkpoint, which numbers the batches.
     """
 
     path: str
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), self.path, "batch_id")
+        partition = StoragePath(rows.sparkSession, self.path) / f"{_BATCH_PREFIX}{batch_id}"
+        if not write_once(rows, partition):
+            # A replayed batch still has to run, because running it is what saves its state.
+            rows.write.format("noop").mode("append").save()
+
+    def batch_ids(self, spark: SparkSession) -> list[int]:
+        names = StoragePath(spark, self.path).names()
+        return sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in names)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.foreachBatch(self.append)

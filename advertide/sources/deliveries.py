@@ -1,4 +1,4 @@
-"""Replay retained records into a stream one delivery at a time, as they once arrived."""
+"""Replay retained rows into a stream one delivery at a time, as they once arrived."""
 
 from collections.abc import Iterator
 from urllib.parse import unquote
@@ -7,27 +7,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advertide.functions.times import utc_day
-from advertide.sinks.files import replace_partitions
+from advertide.session import session_settings
+from advertide.sinks.files import UNSORTED_WRITES, write_once
+from advertide.sources.tables import stream_parquet
 from advertide.sources.topics import FolderTopic
 from advertide.storage import StoragePath
 
+_ALL_SUBFOLDERS = {"recursiveFileLookup": "true"}
+
 
 class Deliveries:
-    """Records divided into deliveries, each of which appears in ``topic`` as it is iterated over.
+    """Rows divided into deliveries, each of which enters ``stream`` as it is iterated over.
 
-    The records are divided in one pass without a shuffle, so a delivery is as many files as its
-    size calls for. Given the folder of an interrupted replay, this goes on where that one stopped.
+    The rows are divided in one pass without a shuffle, so a delivery is as many files as its size
+    calls for. Since that pass copies them, hand in only the columns that the stream needs. Given
+    the folder of an interrupted replay, this goes on where that one stopped.
     """
 
-    def __init__(self, records: DataFrame, delivery: Column, folder: str) -> None:
-        root = StoragePath(records.sparkSession, folder)
-        self._waiting = root / "waiting"
-        self._arrived = root / "arrived"
-        if not self._arrived.exists():
-            named = records.withColumn("delivery", delivery.cast("string"))
-            replace_partitions(named, str(self._waiting), "delivery")
-            self._arrived.make_folder()
-        self.topic = FolderTopic(str(self._arrived), options={"recursiveFileLookup": "true"})
+    def __init__(self, rows: DataFrame, delivery: Column, folder: str) -> None:
+        self._spark, self._schema = rows.sparkSession, rows.schema
+        self._waiting = StoragePath(self._spark, folder) / "waiting"
+        self._arrived = StoragePath(self._spark, folder) / "arrived"
+        with session_settings(self._spark, UNSORTED_WRITES):
+            named = rows.withColumn("delivery", delivery.cast("string"))
+            write_once(named, self._waiting, "delivery")
+        self._arrived.make_folder()
+
+    def stream(self) -> DataFrame:
+        return stream_parquet(self._spark, str(self._arrived), self._schema, **_ALL_SUBFOLDERS)
+
+    def as_topic(self) -> FolderTopic:
+        """Deliveries of whole topic records, as a topic."""
+        return FolderTopic(str(self._arrived), options=_ALL_SUBFOLDERS)
+
+    def delivered(self) -> DataFrame:
+        """The rows handed over so far."""
+        reader = self._spark.read.schema(self._schema).options(**_ALL_SUBFOLDERS)
+        return reader.parquet(str(self._arrived))
 
     def __iter__(self) -> Iterator[str]:
         """Hand over deliveries in name order, first repeating one that may be unfinished."""
@@ -38,6 +54,6 @@ class Deliveries:
             yield unquote(name)
 
 
-def daily_deliveries(records: DataFrame, folder: str) -> Deliveries:
-    """One delivery for each UTC day on which records were sent."""
-    return Deliveries(records, utc_day(F.col("msg_time")), folder)
+def daily_deliveries(rows: DataFrame, folder: str) -> Deliveries:
+    """One delivery for each UTC day of ``msg_time``, kept inside the job's folder."""
+    return Deliveries(rows, utc_day(F.col("msg_time")), f"{folder}/deliveries")

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from advertide.storage import StoragePath
 
@@ -56,7 +57,9 @@ def literal_table(spark: SparkSession, rows: Sequence[tuple], *columns: str) ->
     return spark.createDataFrame(pa.table(list(zip(*rows, strict=True)), names=columns))
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType | str, **options: str
+) -> DataFrame:
     """Read a Parquet file, or a folder that keeps receiving files, as a stream."""
     source = StoragePath(spark, path).as_stream_source()
     return spark.readStream.schema(schema).options(**options).parquet(source)

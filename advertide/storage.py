@@ -47,6 +47,10 @@ class StoragePath:
             size += files.next().getLen()
         return min(size, limit)
 
+    def draft(self) -> "StoragePath":
+        """A new name beside this one, which Spark and ``names`` do not see."""
+        return StoragePath(self._spark, posixpath.dirname(self._text)) / f"_{uuid.uuid4().hex}"
+
     def move_to(self, target: "StoragePath") -> None:
         """Rename this entry, refusing to replace anything."""
         if target.exists():
@@ -63,7 +67,7 @@ class StoragePath:
 
     def create_text(self, text: str) -> None:
         """Create this file in one step, so that readers never see a part of it."""
-        draft = StoragePath(self._spark, posixpath.dirname(self._text)) / f"_{uuid.uuid4().hex}"
+        draft = self.draft()
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())

@@ -32,8 +32,8 @@ from advertide.operators.counters import (
 from advertide.operators.messages import decoded
 from advertide.operators.validation import validate_and_score
 from advertide.sinks import Sink
-from advertide.sinks.files import ParquetTable
-from advertide.sinks.messages import UNSORTED_WRITES, MessageStore, counter_input, detail_rows
+from advertide.sinks.files import UNSORTED_WRITES, ParquetTable
+from advertide.sinks.messages import MessageStore, counter_input, detail_rows
 from advertide.sources.tables import RECORD_KEY
 from advertide.sources.topics import Topic, retained_topic
 from advertide.streaming.runner import STRICT_LATENESS, StreamJob, backlog_job

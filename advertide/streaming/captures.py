@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from advertide.functions.scores import is_high
 from advertide.functions.terms import STANDARD_TERMS, TermLists
 from advertide.operators.validation import DETAIL, QUARANTINE, validate_and_score
-from advertide.sinks.messages import UNSORTED_WRITES, MessageStore
+from advertide.sinks.files import UNSORTED_WRITES
+from advertide.sinks.messages import MessageStore
 from advertide.sources.captures import stream_captures
 from advertide.streaming.runner import backlog_job
 

@@ -1,66 +1,45 @@
 """What lateness costs the live counter, and how the loss is made good from the detail table."""
 
-import json
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from advertide.catalog import job
-from advertide.functions.times import MINUTE, period_number, shifted
+from advertide.functions.times import MINUTE, period_number, shifted, utc_day
 from advertide.operators.counters import COUNTER_SCHEMA, total_counter
 from advertide.operators.messages import having, parse_records
-from advertide.sinks import Sink
-from advertide.sinks.files import BatchedTable, ParquetTable, read_parquet, replace_partitions
+from advertide.sinks.files import BatchedTable, ParquetTable
 from advertide.sinks.messages import MessageStore, counter_input
-from advertide.sources.deliveries import Deliveries, daily_deliveries
+from advertide.sinks.reports import write_report
+from advertide.sources.deliveries import daily_deliveries
 from advertide.sources.tables import read_records
-from advertide.storage import StoragePath
 from advertide.streaming.analysis import Analysis
-from advertide.streaming.runner import STRICT_LATENESS, backlog_job
+from advertide.streaming.runner import STRICT_LATENESS, replay_job
 from advertide.workspace import job_folder, staged
 
-logger = logging.getLogger(__name__)
 
-# The partition of a counter table that holds minutes for which the stream wrote no row.
-_REPAIR_BATCH = -1
+def late_records_per_day(messages: DataFrame) -> DataFrame:
+    """For each daily ``delivery``, its ``records`` and the ``late_records`` the counter drops.
 
+    Spark's own figure of dropped rows counts partial aggregates, so it cannot tell this. A minute
+    is closed once an earlier delivery has reached the second minute after it.
+    """
+    minute = period_number(F.col("event_time"), MINUTE).alias("minute")
+    counts = messages.groupBy(utc_day(F.col("msg_time")).alias("delivery"), minute).count()
+    earlier_days = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
+    one_row_per_day = counts.groupBy("delivery").agg(F.max("minute").alias("latest"))
+    reach = one_row_per_day.withColumn("reached", F.max("latest").over(earlier_days))
+    is_late = F.col("minute") + 2 <= F.col("reached")
+    per_delivery = counts.join(reach, "delivery").groupBy("delivery")
+    return per_delivery.agg(
+        F.sum("count").alias("records"),
+        F.sum(F.when(is_late, F.col("count")).otherwise(0)).alias("late_records"),
+    )
 
-def count_deliveries(spark: SparkSession, deliveries: Deliveries, sink: Sink, folder: str) -> None:
-    """Run the total counter over each delivery in turn, and note what it dropped as late.
 
-    ``<folder>/late_records`` gets a JSON file for each delivery. Spark's own figure counts partial
-    aggregates, not records, so the records are tallied as they pass. Like any task metric, the
-    tally can run high when a stage has to be repeated; the counter itself cannot.
-    """
-    reports = StoragePath(spark, folder) / "late_records"
-    earlier = reports.names()
-    cut_off = json.loads((reports / earlier[-1]).read_text())["next_cut_off"] if earlier else None
-    window_end = (period_number(F.col("event_time"), MINUTE) + 1) * MINUTE
-    messages = having(parse_records(deliveries.topic.stream(spark), "event_time"), "event_time")
-
-    for delivery in deliveries:
-        if f"{delivery}.json" in earlier:
-            continue
-        tallied = messages.observe(
-            "delivery",
-            F.count("*").alias("records"),
-            F.count_if(window_end <= F.lit(cut_off).cast("long")).alias("late"),
-            F.greatest(F.unix_micros(F.max("event_time")) - MINUTE, F.lit(cut_off)).alias("reach"),
-        )
-        with backlog_job(spark, folder) as run:
-            query = run.start("total", total_counter(tallied), sink, STRICT_LATENESS)
-        batches = (progress.observedMetrics.get("delivery") for progress in query.recentProgress)
-        tallies = [tally for tally in batches if tally and tally.records]
-        cut_off = max((tally.reach for tally in tallies), default=cut_off)
-        report = {
-            "delivery": delivery,
-            "records": sum(tally.records for tally in tallies),
-            "late_records": sum(tally.late for tally in tallies),
-            "next_cut_off": cut_off,
-        }
-        (reports / f"{delivery}.json").create_text(json.dumps(report))
-        logger.info("%(delivery)s: dropped %(late_records)d of %(records)d records as late", report)
+def stored_counts(spark: SparkSession, table: BatchedTable) -> DataFrame:
+    """A counter table with one row per minute: what the stream wrote, plus any repairs."""
+    rows = table.read(spark, COUNTER_SCHEMA)
+    return rows.groupBy("start", "end").agg(F.sum("count").alias("count"))
 
 
 def counter_differences(counter: DataFrame, store: MessageStore) -> DataFrame:
@@ -79,18 +58,14 @@ def counter_differences(counter: DataFrame, store: MessageStore) -> DataFrame:
 
 
 def raise_counts(table: BatchedTable, differences: DataFrame) -> None:
-    """Lift undercounted minutes to their detail count, rewriting only the batches that hold one.
+    """Raise undercounted minutes to their detail count, and insert the missing ones.
 
-    The stream only ever adds batches, so it may keep running meanwhile.
+    What a minute lacks is added to the table as a batch of its own, so sums over the table come
+    out right. Repairs are numbered downwards from -1, and the stream may keep running meanwhile.
     """
-    stored = read_parquet(differences.sparkSession, table.path, f"{COUNTER_SCHEMA}, batch_id int")
-    too_low = differences.where("stored_count < detail_count")
-    merged = stored.join(too_low, ["start", "end"], "full").fillna({"batch_id": _REPAIR_BATCH})
-    touched = having(merged, "detail_count").select("batch_id").distinct()
-    repaired = merged.join(touched, "batch_id", "left_semi").select(
-        "start", "end", F.greatest("count", "detail_count").alias("count"), "batch_id"
-    )
-    replace_partitions(repaired, table.path, "batch_id")
+    lacking = (F.col("detail_count") - F.col("stored_count")).alias("count")
+    repairs = differences.select("start", "end", lacking).where("count > 0")
+    table.append(repairs, min([0, *table.batch_ids(differences.sparkSession)]) - 1)
 
 
 @job
@@ -98,8 +73,11 @@ def stream_late_data(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Replay the topic day by day through the total counter, reporting each day's late records."""
     folder = job_folder(spark, "late_data", out_dir)
     table = ParquetTable(f"{folder}/total_counter")
-    deliveries = daily_deliveries(read_records(spark, data_dir), f"{folder}/deliveries")
-    count_deliveries(spark, deliveries, table, folder)
+    timed = having(parse_records(read_records(spark, data_dir), "event_time"), "event_time")
+    deliveries = daily_deliveries(timed.select("msg_time", "event_time"), folder)
+    with replay_job(spark, folder, deliveries) as run:
+        run.start("total", total_counter(deliveries.stream()), table, STRICT_LATENESS)
+    write_report(late_records_per_day(deliveries.delivered()), folder, "late_records")
     return table.read(spark, COUNTER_SCHEMA)
 
 
@@ -108,12 +86,10 @@ def counter_repair(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Replay the topic day by day, then correct the total counter and list where it differed."""
     folder = job_folder(spark, "counter_repair", out_dir)
     store, table = MessageStore(f"{folder}/messages"), BatchedTable(f"{folder}/total_counter")
-    deliveries = daily_deliveries(read_records(spark, data_dir), f"{folder}/deliveries")
-    analysis = Analysis(deliveries.topic, store, {"total": table}, strict_lateness=True)
-    for _ in deliveries:
-        with backlog_job(spark, folder) as run:
-            analysis.start(run)
+    deliveries = daily_deliveries(read_records(spark, data_dir), folder)
+    with replay_job(spark, folder, deliveries) as run:
+        Analysis(deliveries.as_topic(), store, {"total": table}, strict_lateness=True).start(run)
 
-    differences = staged(counter_differences(table.read(spark, COUNTER_SCHEMA), store))
+    differences = staged(counter_differences(stored_counts(spark, table), store))
     raise_counts(table, differences)
     return differences

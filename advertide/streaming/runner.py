@@ -1,7 +1,8 @@
 """Start, watch and stop the streaming queries that make up one job."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from types import TracebackType
 from typing import Self
 
@@ -38,6 +39,7 @@ _LOCAL_DISK = {
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 1
+_REPLAY_INTERVAL = "0 seconds"
 
 
 class StreamJob:
@@ -91,6 +93,11 @@ class StreamJob:
         if not self.live:
             self.wait()
 
+    def catch_up(self) -> None:
+        """Block until each output, in the order of starting, has taken all the input there is."""
+        for query in self.outputs.values():
+            query.processAllAvailable()
+
     def wait(self) -> None:
         """Block until the backlog is worked off or, when live, until any output has stopped."""
         running = list(self.outputs.values())
@@ -136,6 +143,17 @@ def backlog_job(spark: SparkSession, folder: str) -> StreamJob:
     return StreamJob(spark, f"{folder}/checkpoints")
 
 
+@contextmanager
+def replay_job(spark: SparkSession, folder: str, deliveries: Iterable[str]) -> Iterator[StreamJob]:
+    """A job whose outputs, started in the block, then take the deliveries one after another."""
+    with StreamJob(spark, f"{folder}/checkpoints", live=True, interval=_REPLAY_INTERVAL) as run:
+        yield run
+        for delivery in deliveries:
+            run.catch_up()
+            logger.info("took delivery %s", delivery)
+        run.stop()
+
+
 def drain_to_table(
     rows: DataFrame, name: str, out_dir: str | None, settings: Mapping[str, str] | None = None
 ) -> DataFrame:

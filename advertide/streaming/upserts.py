@@ -5,7 +5,6 @@ batch's records, so a batch that comes again, after a failure or a redelivery, c
 """
 
 import operator
-from collections.abc import Callable
 from datetime import date
 from functools import reduce
 
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from advertide.catalog import job
 from advertide.functions.scores import keyword_list
+from advertide.functions.times import utc_day
 from advertide.operators.counters import KEYWORD_COUNTER_SCHEMA, MINUTES, per_window
 from advertide.operators.messages import MESSAGE_FIELDS, having, parse_records
 from advertide.operators.scoring import with_scores
@@ -22,14 +22,14 @@ from advertide.sinks.versioned import VersionedTable
 from advertide.sources.deliveries import daily_deliveries
 from advertide.sources.tables import RECORD_KEY, read_records
 from advertide.streaming.counts import timed_texts
-from advertide.streaming.runner import backlog_job
+from advertide.streaming.runner import StreamJob, replay_job
 from advertide.workspace import job_folder, staged
 
-_MERGED_COUNTER_SCHEMA = f"{KEYWORD_COUNTER_SCHEMA}, deliveries bigint"
+_MERGED_COUNTER_SCHEMA = f"{KEYWORD_COUNTER_SCHEMA}, deliveries bigint, day date"
 
 # The arrival order of a message's last record, then what that record said.
 _LATEST_COLUMNS = {
-    "last_seen": "timestamp",
+    "msg_time": "timestamp",
     "msg_partition": "int",
     "msg_offset": "bigint",
     "text": "string",
@@ -39,60 +39,57 @@ _LATEST_COLUMNS = {
     "keywords": "string",
 }
 _CURRENT_MESSAGE_SCHEMA = ", ".join(
-    ["id string, copies bigint, first_seen timestamp", *map(" ".join, _LATEST_COLUMNS.items())]
+    [
+        "id string, copies bigint, first_seen timestamp, day date",
+        *map(" ".join, _LATEST_COLUMNS.items()),
+    ]
 )
 
 
 def keyword_counter_table(spark: SparkSession, path: str) -> VersionedTable:
     """The merged keyword counter, divided by the day of each minute."""
-    return VersionedTable(spark, path, _MERGED_COUNTER_SCHEMA, "start")
+    return VersionedTable(spark, path, _MERGED_COUNTER_SCHEMA, ["day"])
 
 
 def current_message_table(spark: SparkSession, path: str) -> VersionedTable:
     """One row per message id, divided by the day on which the id first arrived."""
-    return VersionedTable(spark, path, _CURRENT_MESSAGE_SCHEMA, "first_seen")
+    return VersionedTable(spark, path, _CURRENT_MESSAGE_SCHEMA, ["day"])
 
 
 def _unmerged_days(table: VersionedTable, changes: DataFrame) -> tuple[set[date], str]:
     """The days that the changes fall on, or none if the table has them already, and their label."""
-    per_day = dict(changes.groupBy(table.day).agg(F.bit_xor("fingerprint")).collect())
+    per_day = dict(changes.groupBy("day").agg(F.bit_xor("fingerprint")).collect())
     label = f"{reduce(operator.xor, per_day.values(), 0) % 2**64:016x}"
     return set() if label in table.labels() else set(per_day), label
 
 
-def keyword_mentions(records: DataFrame) -> DataFrame:
-    """One row for each keyword of each record that the keyword counter counts."""
-    keyword = F.explode(keyword_list(F.col("keywords"))).alias("keyword")
-    return with_scores(timed_texts(records)).select(*RECORD_KEY, "event_time", keyword)
+def tagged_records(records: DataFrame) -> DataFrame:
+    """The records that the keyword counter counts, cut down to what merging needs of them."""
+    fingerprint = F.xxhash64(*RECORD_KEY).alias("fingerprint")
+    scored = with_scores(timed_texts(records))
+    return scored.select("msg_time", "event_time", "keywords", fingerprint)
 
 
-def merge_keyword_counts(table: VersionedTable, mentions: DataFrame) -> None:
-    """Add one batch of ``keyword_mentions`` to the stored counts."""
-    fingerprint = F.bit_xor(F.xxhash64(*RECORD_KEY, "keyword"))
-    changes = staged(
-        per_window(mentions, MINUTES, ["keyword"], count=F.count("*"), fingerprint=fingerprint)
-    )
+def merge_keyword_counts(table: VersionedTable, tagged: DataFrame) -> None:
+    """Add one batch of ``tagged_records`` to the stored counts."""
+    mentions = tagged.withColumn("keyword", F.explode(keyword_list(F.col("keywords"))))
+    fingerprint = F.bit_xor(F.xxhash64("fingerprint", "keyword"))
+    counts = per_window(mentions, MINUTES, ["keyword"], count=F.count("*"), fingerprint=fingerprint)
+    changes = staged(counts.withColumn("day", utc_day(F.col("start"))))
     days, label = _unmerged_days(table, changes)
     if not days:
         return
     added = changes.drop("fingerprint").withColumn("deliveries", F.lit(1))
     sums = [F.sum(name).alias(name) for name in ("count", "deliveries")]
-    merged = table.read(days).unionByName(added).groupBy("start", "end", "keyword").agg(*sums)
-    table.replace(merged, label, days)
+    both = table.read(days).unionByName(added)
+    table.replace_days(both.groupBy("day", "start", "end", "keyword").agg(*sums), label, days)
 
 
 def message_versions(records: DataFrame) -> DataFrame:
-    """Each record with an id and text, scored and shaped as a message seen once."""
+    """Each record with an id and text, scored."""
     scored = with_scores(having(parse_records(records, *MESSAGE_FIELDS), "id", "text"))
-    seen_once = {
-        "copies": F.lit(1),
-        "first_seen": scored.msg_time,
-        "last_seen": scored.msg_time,
-        "createddatetimeutc": scored.event_time,
-        "fingerprint": F.xxhash64(*RECORD_KEY),
-    }
-    shaped = scored.withColumns(seen_once)
-    return shaped.select("id", "copies", "first_seen", *_LATEST_COLUMNS, "fingerprint")
+    named = scored.withColumnRenamed("event_time", "createddatetimeutc")
+    return named.select("id", *_LATEST_COLUMNS)
 
 
 def merge_messages(table: VersionedTable, versions: DataFrame) -> None:
@@ -100,34 +97,31 @@ def merge_messages(table: VersionedTable, versions: DataFrame) -> None:
 
     The stored ids alone tell which earlier days hold a resent message. The others stay unread.
     """
-    changes = staged(versions)
-    days, label = _unmerged_days(table, changes)
+    sent = F.col("msg_time")
+    changes = versions.withColumns({"copies": F.lit(1), "first_seen": sent, "day": utc_day(sent)})
+    days, label = _unmerged_days(table, changes.withColumn("fingerprint", F.xxhash64(*RECORD_KEY)))
     if not days:
         return
     known = table.read().join(changes.select("id").distinct(), "id", "left_semi")
-    days |= {day for (day,) in known.select(table.day).distinct().collect()}
-    both = table.read(days).unionByName(changes.drop("fingerprint"))
-    merged = both.groupBy("id").agg(
+    days |= {day for (day,) in known.select("day").distinct().collect()}
+    per_id = table.read(days).unionByName(changes).groupBy("id")
+    merged = per_id.agg(
         F.sum("copies").alias("copies"),
         F.min("first_seen").alias("first_seen"),
+        F.min("day").alias("day"),
         F.max(F.struct(*_LATEST_COLUMNS)).alias("latest"),
     )
-    table.replace(merged.select("id", "copies", "first_seen", "latest.*"), label, days)
+    table.replace_days(merged.select("*", "latest.*").drop("latest"), label, days)
+
+
+def start_counter_upsert(run: StreamJob, tagged: DataFrame, table: VersionedTable) -> None:
+    """Merge a stream of ``tagged_records`` into a ``keyword_counter_table``."""
+    run.start("counts", tagged, EachBatch(lambda batch, _: merge_keyword_counts(table, batch)))
 
 
-def _merge_day_by_day(
-    records: DataFrame,
-    prepare: Callable[[DataFrame], DataFrame],
-    merge: Callable[[VersionedTable, DataFrame], None],
-    table: VersionedTable,
-    folder: str,
-) -> None:
-    spark = records.sparkSession
-    deliveries = daily_deliveries(records, f"{folder}/deliveries")
-    prepared = prepare(deliveries.topic.stream(spark))
-    for _ in deliveries:
-        with backlog_job(spark, folder) as run:
-            run.start("merge", prepared, EachBatch(lambda batch, _: merge(table, batch)))
+def start_message_upsert(run: StreamJob, versions: DataFrame, table: VersionedTable) -> None:
+    """Merge a stream of ``message_versions`` into a ``current_message_table``."""
+    run.start("messages", versions, EachBatch(lambda batch, _: merge_messages(table, batch)))
 
 
 @job
@@ -137,9 +131,10 @@ def stream_counter_upsert(
     """Replay the topic day by day into a keyword counter that late records correct."""
     folder = job_folder(spark, "counter_upsert", out_dir)
     table = keyword_counter_table(spark, f"{folder}/keyword_counter")
-    records = read_records(spark, data_dir)
-    _merge_day_by_day(records, keyword_mentions, merge_keyword_counts, table, folder)
-    return table.read()
+    deliveries = daily_deliveries(tagged_records(read_records(spark, data_dir)), folder)
+    with replay_job(spark, folder, deliveries) as run:
+        start_counter_upsert(run, deliveries.stream(), table)
+    return table.read().drop("day")
 
 
 @job
@@ -149,6 +144,9 @@ def stream_detail_upsert(
     """Replay the topic day by day into one current row per message, absorbing resends and edits."""
     folder = job_folder(spark, "detail_upsert", out_dir)
     table = current_message_table(spark, f"{folder}/current_messages")
-    _merge_day_by_day(read_records(spark, data_dir), message_versions, merge_messages, table, folder)
+    deliveries = daily_deliveries(message_versions(read_records(spark, data_dir)), folder)
+    with replay_job(spark, folder, deliveries) as run:
+        start_message_upsert(run, deliveries.stream(), table)
     content = ("text", "author_id", "createddatetimeutc", "confidence", "keywords")
-    return table.read().select("id", *content, "copies", "first_seen", "last_seen")
+    last_seen = F.col("msg_time").alias("last_seen")
+    return table.read().select("id", *content, "copies", "first_seen", last_seen)
