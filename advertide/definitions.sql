@@ -98,7 +98,7 @@ located_adverts AS (
 ),
 labelled AS (
     FROM archive JOIN (
-        SELECT DISTINCT ON (post_id) post_id, is_job_ad
+        SELECT DISTINCT ON (post_id) post_id, is_job_ad, job_family
         FROM post_labels
         WHERE is_job_ad IS NOT NULL
         ORDER BY labeled_at DESC, label_id DESC

@@ -65,19 +65,9 @@ def holds_one_value(frame: Column) -> Column:
     return frame["fault"].isNull() & (F.size(frame["items"]) == 2)
 
 
-def framed_object(frame: Column, value: Column) -> Column:
-    """The payload in a frame read from ``value``; null unless it is one complete JSON object.
-
-    Spark reports broken syntax and a member of an unexpected type in the same way. The few
-    payloads with a fault are read again without members, which only broken syntax can fail.
-    """
-
-    def is_whole(candidate: Column) -> Column:
-        return holds_one_value(candidate) & F.get(candidate["items"], 1)[END_MARK]
-
-    payload = F.get(frame["items"], 0)
-    syntax_only = read_frame(value, payload_type([]))
-    return F.when(is_whole(frame), payload).when(is_whole(syntax_only), payload)
+def holds_one_object(frame: Column) -> Column:
+    """True if a frame of a ``payload_type`` was read without error around just one payload."""
+    return holds_one_value(frame) & F.get(frame["items"], 1)[END_MARK]
 
 
 def encode_payload(

@@ -1,5 +1,6 @@
 """Learn from labelled posts what an advert is, and apply that to the archive and the topic."""
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,13 @@ from advertide.streaming.runner import drain_to_table
 from advertide.workspace import job_folder, staged
 
 _UNDECIDED = 0.5
+_FEATURES = 2**16
+
+
+def train_advert_model(labelled: DataFrame) -> TextModel:
+    """Logistic regression, whose output can be taken as a probability."""
+    learner = LogisticRegression(regParam=0.002, maxIter=15, standardization=False)
+    return TextModel.train(labelled, "is_job_ad", learner, _FEATURES)
 
 
 def with_advert_probability(rows: DataFrame, model: TextModel) -> DataFrame:
@@ -40,7 +48,7 @@ def accuracy_beside_keywords(labelled: DataFrame, model: TextModel) -> DataFrame
 def classify_adverts(posts: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
     """Train, save and test a model in ``folder``, then rate every post that has text."""
     labelled = staged(labelled_texts(posts, labels).withColumn("split", split_of(F.lit(True))))
-    model = TextModel.train(labelled.where(labelled.split == TRAIN), "is_job_ad")
+    model = train_advert_model(labelled.where(labelled.split == TRAIN))
     model.save(posts.sparkSession, f"{folder}/advert_model")
     held_out = labelled.where(labelled.split == TEST)
     write_report(accuracy_beside_keywords(held_out, model), folder, "advert_accuracy")
@@ -79,7 +87,7 @@ def stream_model_scoring(
     model = TextModel.load(spark, path)
     if model is None:
         posts, labels = read_posts(spark, data_dir), read_table(spark, data_dir, "post_labels")
-        TextModel.train(staged(labelled_texts(posts, labels)), "is_job_ad").save(spark, path)
+        train_advert_model(staged(labelled_texts(posts, labels))).save(spark, path)
         model = TextModel.load(spark, path)
     scores = model_scores(stream_records(spark, data_dir), model)
     return drain_to_table(scores, "model_scores", folder)

@@ -1,5 +1,6 @@
 """Learn to sort adverts into job families, so that demand can be counted by field."""
 
+from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,11 @@ from advertide.workspace import job_folder, staged
 _FEATURES = 2**14
 
 
+def train_family_model(examples: DataFrame) -> TextModel:
+    """Complement naive Bayes, which needs one pass and copes with families of uneven size."""
+    return TextModel.train(examples, "job_family", NaiveBayes(modelType="complement"), _FEATURES)
+
+
 def with_family(rows: DataFrame, model: TextModel) -> DataFrame:
     """Add the most probable family as ``predicted_family``; null if the model knows none."""
     best = F.array_position("probabilities", F.array_max("probabilities")).cast("int") - 1
@@ -34,7 +40,7 @@ def classify_families(posts: DataFrame, labels: DataFrame, folder: str) -> DataF
     """Train, save and test a model in ``folder``, then sort labelled and likely adverts by it."""
     adverts = having(labelled_texts(posts, labels).where("is_job_ad"), "job_family")
     examples = staged(adverts.withColumn("split", split_of(F.lit(True))))
-    model = TextModel.train(examples.where(examples.split == TRAIN), "job_family", _FEATURES)
+    model = train_family_model(examples.where(examples.split == TRAIN))
     model.save(posts.sparkSession, f"{folder}/family_model")
     held_out = examples.where(examples.split == TEST)
     write_report(accuracy_per_family(held_out, model), folder, "family_accuracy")

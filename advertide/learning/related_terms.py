@@ -10,6 +10,7 @@ has to hold the vocabulary.
 import re
 from collections.abc import Sequence
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +26,10 @@ from advertide.workspace import staged
 # Keeps names such as c++, node.js, ci/cd and .net in one piece.
 _WORD = r"(?:(?<!\S)\.)?\p{L}[\p{L}\p{N}]*+(?:[./][\p{L}\p{N}]++)*+(?:\+\+|#(?!\p{L}))?"
 
+# Where a neighbour stands matters: words that could take each other's place share it, while words
+# that merely occur together do not.
 _NEIGHBOUR_OFFSETS = [-2, -1, 1, 2]
+_CONTEXT = ["side", "neighbour"]
 
 # Flattens the frequencies of neighbours, so that rare ones do not look too informative.
 _SMOOTHING = 0.75
@@ -41,14 +45,15 @@ def _tokens(text: Column, terms: Sequence[str]) -> Column:
 
 
 def neighbour_counts(posts: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """How often each ``word`` has each ``neighbour``. A repeated text counts once."""
+    """How often each ``word`` has each ``neighbour`` on each ``side``. A repeated text counts once."""
     wording = F.coalesce(repost_body(posts.text), posts.text).alias("text")
     texts = having(posts, "text").select(wording).distinct()
     tokenised = with_computed(texts, "tokens", _tokens(texts.text, terms))
     places = tokenised.select("tokens", F.posexplode("tokens").alias("at", "word"))
     beside = F.array(*(F.get("tokens", places.at + offset) for offset in _NEIGHBOUR_OFFSETS))
-    pairs = having(places.select("word", F.explode(beside).alias("neighbour")), "neighbour")
-    return pairs.groupBy("word", "neighbour").agg(F.count("*").alias("n"))
+    sides = places.select("word", F.posexplode(beside).alias("side", "neighbour"))
+    pairs = having(sides, "neighbour")
+    return pairs.groupBy("word", *_CONTEXT).agg(F.count("*").alias("n"))
 
 
 def word_profiles(counts: DataFrame, min_count: int) -> DataFrame:
@@ -59,13 +64,13 @@ def word_profiles(counts: DataFrame, min_count: int) -> DataFrame:
     joined = counts.join(totals, "word").join(totals.toDF("neighbour", "other"), "neighbour")
     chance = F.pow("other", _SMOOTHING) / totals.select(F.sum(F.pow("total", _SMOOTHING))).scalar()
     weight = F.log(joined.n / joined.total / chance).alias("weight")
-    return joined.select("word", "neighbour", weight).where("weight > 0")
+    return joined.select("word", *_CONTEXT, weight).where("weight > 0")
 
 
 def related_terms(
     posts: DataFrame, terms: Sequence[str] = TOPIC_TERMS, top: int = 10, min_count: int = 20
 ) -> DataFrame:
-    """For each term, the ``top`` most similar words that are not terms themselves.
+    """For each term, the ``top`` most similar words that are neither terms nor stop words.
 
     Words are compared with the terms only, so a neighbour brings up each term at most once.
     ``covered`` marks a word that some term already matches as a substring.
@@ -74,9 +79,10 @@ def related_terms(
     lengths = profiles.groupBy("word").agg(F.sqrt(F.sum(profiles.weight**2)).alias("length"))
     is_term = F.col("word").isin(*terms)
     term_profiles = profiles.join(F.broadcast(lengths.where(is_term)), "word").select(
-        F.col("word").alias("term"), "neighbour", (F.col("weight") / F.col("length")).alias("unit")
+        F.col("word").alias("term"), *_CONTEXT, (F.col("weight") / F.col("length")).alias("unit")
     )
-    shared = profiles.where(~is_term).join(lookup_side(term_profiles), "neighbour")
+    is_stop_word = F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english"))
+    shared = profiles.where(~is_term & ~is_stop_word).join(lookup_side(term_profiles), _CONTEXT)
     products = shared.groupBy("term", "word").agg(F.sum(shared.weight * shared.unit).alias("dot"))
 
     closest = Window.partitionBy("term").orderBy(F.desc("similarity"), "word")

@@ -1,12 +1,13 @@
 """Cluster authors by behaviour: job boards, recruiters, sharers and casual users."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advertide.catalog import job
 from advertide.functions.text import is_repost
+from advertide.learning.clustering import fit_clusters
 from advertide.operators.messages import having
 from advertide.operators.posts import once_per_post, with_links
 from advertide.operators.scoring import with_advert_flag
@@ -16,8 +17,6 @@ from advertide.workspace import job_folder, staged
 
 FEATURES = ("log_posts", "high_share", "link_share", "repost_share")
 
-_SEEDS_TRIED = 10
-
 
 def author_features(posts: DataFrame) -> DataFrame:
     """How much each author posts, and the shares of adverts, posts with links and reposts."""
@@ -38,23 +37,11 @@ def _with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*FEATURES)))
 
 
-def _fit(points: DataFrame, segments: int) -> KMeansModel:
-    """Run k-means to convergence, from another start whenever a segment ends up empty."""
-    learner = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=300, tol=1e-5)
-    for seed in range(_SEEDS_TRIED):
-        model = learner.setSeed(seed).fit(points)
-        if all(model.summary.clusterSizes):
-            break
-    return model
-
-
 def with_segments(features: DataFrame, segments: int = 5) -> DataFrame:
     """Add each author's ``segment``. Authors with equal features are one weighted point."""
     points = staged(features.groupBy(*FEATURES).count())
-    segments = min(segments, points.count())
-    if segments < 2:
-        return features.withColumn("segment", F.lit(0))
-    model = _fit(_with_vector(points), segments)
+    learner = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=300, tol=1e-5)
+    model = fit_clusters(learner, _with_vector(points))
     return model.transform(_with_vector(features)).drop("features")
 
 

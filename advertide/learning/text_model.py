@@ -4,8 +4,7 @@ import json
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +29,7 @@ def split_of(has_label: Column) -> Column:
 
 @dataclass(frozen=True)
 class TextModel:
-    """Logistic regression on the hashed words of ``text``.
+    """A classifier on the hashed words of ``text``.
 
     Hashing fixes the model's size whatever the vocabulary. With fewer than two classes there is
     nothing to learn: ``pipeline`` is None, and the only class, if any, is certain.
@@ -40,14 +39,7 @@ class TextModel:
     pipeline: PipelineModel | None
 
     @classmethod
-    def train(
-        cls,
-        examples: DataFrame,
-        label: str,
-        features: int = 2**16,
-        penalty: float = 0.001,
-        iterations: int = 25,
-    ) -> Self:
+    def train(cls, examples: DataFrame, label: str, learner: Estimator, features: int) -> Self:
         """Learn a non-null ``label`` of few values. Examples are read twice, so stage them."""
         classes = tuple(sorted(value for (value,) in examples.select(label).distinct().collect()))
         if len(classes) < 2:
@@ -58,7 +50,6 @@ class TextModel:
         ]
         class_no = F.array_position(F.lit(list(classes)), F.col(label)) - 1
         numbered = examples.select("text", class_no.cast("double").alias("label"))
-        learner = LogisticRegression(regParam=penalty, maxIter=iterations, standardization=False)
         fitted = learner.fit(PipelineModel(steps).transform(numbered))
         return cls(classes, PipelineModel([*steps, fitted]))
 

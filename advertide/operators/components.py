@@ -52,4 +52,4 @@ def _contract(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     roots = slices.mapInArrow(local_roots, "node long, root long")
     # A node has at most one root for each slice, however many edges it has.
     by_rank = Window.partitionBy("node").orderBy(F.xxhash64(F.lit(seed), "root"), "root")
-    return roots.withColumn("leader", F.first("root").over(by_rank))
+    return roots.withColumn("leader", F.first("root").over(by_rank)).distinct()

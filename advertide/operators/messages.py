@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from advertide.functions.payload import OUTER_MEMBERS, framed_object, payload_type, read_frame
+from advertide.functions.payload import OUTER_MEMBERS, holds_one_object, payload_type, read_frame
 from advertide.functions.times import event_time
 from advertide.operators.evaluation import with_computed
 
@@ -22,13 +22,18 @@ def parse_values(rows: DataFrame, *fields: str) -> DataFrame:
     complete JSON object, and so is the added ``payload`` struct. No payload raises an error.
     """
     members = ["created_at" if name == "event_time" else name for name in fields]
-    value, payload = F.col("value"), F.col("payload")
+    value, frame, payload = F.col("value"), F.col("frame"), F.col("payload")
 
     def member(name: str) -> Column:
         return payload[name] if name in OUTER_MEMBERS else payload["data"][name]
 
+    # Spark reports broken syntax and a member of an unexpected type in the same way. The few
+    # payloads with a fault are read again without members, which only broken syntax can fail.
+    is_sound = holds_one_object(frame)
     framed = with_computed(rows, "frame", read_frame(value, payload_type(members)))
-    parsed = with_computed(framed, "payload", framed_object(F.col("frame"), value)).drop("frame")
+    framed = with_computed(framed, "syntax", F.when(~is_sound, read_frame(value, payload_type([]))))
+    content = F.when(is_sound | holds_one_object(F.col("syntax")), F.get(frame["items"], 0))
+    parsed = with_computed(framed, "payload", content).drop("frame", "syntax")
     if "event_time" in fields:
         parsed = with_computed(parsed, "event_time", event_time(member("created_at")))
     return parsed.select("*", *(member(name).alias(name) for name in fields if name in members))

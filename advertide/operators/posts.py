@@ -9,6 +9,7 @@ from advertide.functions.entities import links
 from advertide.operators.evaluation import with_computed
 from advertide.operators.kernels import first_rows
 from advertide.operators.messages import having
+from advertide.operators.sizing import lookup_side
 
 
 def once_per_post(rows: DataFrame, *columns: Column | str) -> DataFrame:
@@ -49,4 +50,4 @@ def verdicts(labels: DataFrame) -> DataFrame:
 def labelled_texts(posts: DataFrame, labels: DataFrame) -> DataFrame:
     """Each post that has text and a verdict, once. Scoring comes after this join has thinned."""
     texts = having(posts, "text").select("post_id", "text")
-    return texts.join(verdicts(labels), "post_id").distinct()
+    return texts.join(lookup_side(verdicts(labels)), "post_id").distinct()

@@ -1,8 +1,9 @@
 """Divide hashtags into communities of tags that are used together more often than by chance.
 
 Every tag is first joined to its closest companion, which gives tight seeds. Tags then move to the
-neighbouring community that raises modularity most, for as long as that helps. Both steps discount
-what chance would give, so a tag like ``hiring``, which goes with everything, merges nothing.
+neighbouring community that raises modularity most, for as long as that helps, and last of all
+tiny communities join large ones. Every step discounts what chance would give, so a tag like
+``hiring``, which goes with everything, merges nothing.
 """
 
 import logging
@@ -24,6 +25,10 @@ _CROWD = "CROWD "
 
 _MIN_IMPROVEMENT = 0.002
 
+# Communities join all at once, each counting on its host staying as it is. That holds only if the
+# host is far stronger.
+_HOST_RATIO = 100
+
 
 class _Modularity:
     """A weighted graph, with the steps that divide it. A division is a table with one row for
@@ -82,9 +87,32 @@ class _Modularity:
             if improvement < _MIN_IMPROVEMENT:
                 break
             division = assessed.select("hashtag", "strength", assessed.best.alias("community"))
-        logger.info("hashtag communities reach a modularity of %.3f", best_modularity)
+        logger.info("moving single hashtags reached a modularity of %.3f", best_modularity)
         return best
 
+    def absorb(self, division: DataFrame) -> DataFrame:
+        """Let each tiny community join the large one that it is tied to most beyond chance.
+
+        A few rare tags that always come together hold each other fast while they move one by one.
+        """
+        members = self.lookup(division.select("hashtag", "community"))
+        sizes = self.lookup(division.groupBy("community").agg(F.sum("strength").alias("strength")))
+        between = (
+            self.edges.join(members, "hashtag")
+            .join(members.toDF("neighbour", "host"), "neighbour")
+            .groupBy("community", "host")
+            .agg(F.sum("weight").alias("weight"))
+            .join(sizes, "community")
+            .join(sizes.toDF("host", "size"), "host")
+            .withColumn("gain", self._surplus(F.col("size")))
+        )
+        best_host = F.max(F.struct("gain", "host"))["host"].alias("host")
+        offers = between.where((F.col("strength") * _HOST_RATIO < F.col("size")) & (between.gain > 0))
+        hosts = offers.groupBy("community").agg(best_host)
+        return division.join(self.lookup(hosts), "community", "left").select(
+            "hashtag", "strength", F.coalesce("host", "community").alias("community")
+        )
+
 
 def _edges_with_crowds(graph: TagGraph) -> DataFrame:
     """A stuffed post becomes a node tied to each of its tags, which keeps its weight modest."""
@@ -103,7 +131,7 @@ def communities(
     A community is named after its strongest tag.
     """
     steps = _Modularity(_edges_with_crowds(graph), broadcast_bytes)
-    division = steps.refine(staged(steps.seeds()), max_moves)
+    division = staged(steps.absorb(steps.refine(staged(steps.seeds()), max_moves)))
     members = division.where(~division.hashtag.startswith(_CROWD))
     named = members.groupBy("community").agg(
         F.min(F.struct(-F.col("strength"), "hashtag"))["hashtag"].alias("name"),

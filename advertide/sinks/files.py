@@ -12,6 +12,12 @@ from advertide.storage import StoragePath
 # Lets a task keep one file open per partition, where it would otherwise sort all its rows first.
 UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "24"}
 
+# Parquet tries a dictionary for every column, which is wasted on values that hardly repeat.
+PARQUET_OPTIONS = {
+    f"parquet.enable.dictionary#{column}": "false"
+    for column in ("value", "msg_value", "text", "id", "post_id", "msg_offset", "fingerprint")
+}
+
 _BATCH_PREFIX = "batch_id="
 
 
@@ -35,7 +41,7 @@ def write_once(rows: DataFrame, target: StoragePath, *partition_by: str) -> bool
     if target.exists():
         return False
     draft = target.draft()
-    rows.write.partitionBy(*partition_by).parquet(str(draft))
+    rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(str(draft))
     draft.move_to(target)
     return True
 
@@ -48,7 +54,7 @@ class ParquetTable:
     partition_by: tuple[str, ...] = ()
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        writer = rows.writeStream.format("parquet").option("path", self.path)
+        writer = rows.writeStream.format("parquet").options(path=self.path, **PARQUET_OPTIONS)
         return writer.partitionBy(*self.partition_by)
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:

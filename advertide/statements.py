@@ -12,11 +12,15 @@ import advertide
 _DEFINITIONS = Path(__file__).with_name("definitions.sql")
 
 
+def with_definitions(query: str) -> str:
+    """Put the shared definitions before a query, so that it runs on views of the input tables."""
+    return f"{_DEFINITIONS.read_text(encoding='utf-8')}SELECT * FROM (\n{query})"
+
+
 def statements_in(package: ModuleType) -> dict[str, str]:
-    """Each statement under a package by job name, ready to run on views of the input tables."""
-    definitions = _DEFINITIONS.read_text(encoding="utf-8")
+    """Each statement under a package by job name, ready to run."""
     return {
-        path.stem: f"{definitions}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+        path.stem: with_definitions(path.read_text(encoding="utf-8"))
         for path in sorted(Path(package.__file__).parent.rglob("*.sql"))
         if path != _DEFINITIONS
     }

@@ -29,7 +29,8 @@ from advertide.operators.counters import (
     keyword_counter,
     total_counter,
 )
-from advertide.operators.messages import decoded
+from advertide.operators.messages import decoded, parse_records
+from advertide.operators.scoring import with_scores
 from advertide.operators.validation import validate_and_score
 from advertide.sinks import Sink
 from advertide.sinks.files import UNSORTED_WRITES, ParquetTable
@@ -54,6 +55,8 @@ class Analysis:
         terms: The term lists to score with.
         windows: The counters' window length and lateness allowance.
         strict_lateness: Drop a record as soon as its window has closed, not one batch later.
+        counters_read_topic: Let each counter parse the topic for itself. That is more work, but
+            the counts come one interval sooner and do not depend on the store.
     """
 
     topic: Topic
@@ -63,6 +66,7 @@ class Analysis:
     terms: TermLists = STANDARD_TERMS
     windows: Windows = MINUTES
     strict_lateness: bool = False
+    counters_read_topic: bool = False
 
     def __post_init__(self) -> None:
         if unknown := self.counters.keys() - COUNTERS.keys():
@@ -70,14 +74,19 @@ class Analysis:
 
     def start(self, run: StreamJob) -> None:
         """Start every output as a part of ``run``."""
-        messages = validate_and_score(decoded(self.topic.stream(run.spark)), RECORD_KEY, self.terms)
+        records = self.topic.stream(run.spark)
+        messages = validate_and_score(decoded(records), RECORD_KEY, self.terms)
         run.start("detail", messages, self.store, UNSORTED_WRITES)
         run.finish_stage()
 
         stored = self.store.stream(run.spark)
+        if self.counters_read_topic:
+            scored = with_scores(parse_records(records, "text", "event_time"), self.terms)
+        else:
+            scored = counter_input(stored)
         settings = STRICT_LATENESS if self.strict_lateness else {}
         for name, sink in self.counters.items():
-            run.start(name, COUNTERS[name](counter_input(stored), self.windows), sink, settings)
+            run.start(name, COUNTERS[name](scored, self.windows), sink, settings)
         if self.detail_copy:
             run.start("detail_copy", detail_rows(stored), self.detail_copy)
 

@@ -12,8 +12,13 @@ from advertide.operators.scoring import likely_adverts
 from advertide.sources.tables import stream_table
 from advertide.streaming.runner import STATE_ON_DISK, drain_to_table
 
-# Keeps both sides of the join in one state store per partition instead of four.
-PAIRING_SETTINGS = {**STATE_ON_DISK, "spark.sql.streaming.join.stateFormatVersion": "3"}
+PAIRING_SETTINGS = {
+    **STATE_ON_DISK,
+    # Keeps both sides of the join in one state store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # Both sides come from one stream, so a lull in either need not hold the watermark back.
+    "spark.sql.streaming.multipleWatermarkPolicy": "max",
+}
 
 
 def _join_side(posts: DataFrame, wording: Column, lateness: str) -> DataFrame:

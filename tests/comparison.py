@@ -1,6 +1,8 @@
-"""Compare a job's result with a DuckDB statement over the same tables."""
+"""Compare a job's result with expected rows, or with a DuckDB statement over the same tables."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -9,13 +11,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from advertide.sources.tables import SCHEMAS, table_path
+from advertide.statements import with_definitions
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
             path = Path(table_path(data_dir, name))
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(name)
         return database.sql(statement).to_arrow_table()
 
 
@@ -26,7 +30,7 @@ def _plain(value: object) -> object:
 
 
 def sorted_rows(table: pa.Table | DataFrame) -> list[tuple]:
-    """The rows as tuples with UTC times, in an order that does not depend on float columns first."""
+    """The rows as tuples with UTC times. Nulls sort last, and float columns decide last."""
     if isinstance(table, DataFrame):
         table = table.toArrow()
     order = sorted(range(table.num_columns), key=lambda at: pa.types.is_floating(table[at].type))
@@ -34,16 +38,33 @@ def sorted_rows(table: pa.Table | DataFrame) -> list[tuple]:
     return sorted(rows, key=lambda row: [(row[at] is None, row[at]) for at in order])
 
 
+def sql_rows(query: str, data_dir: str) -> list[tuple]:
+    """The rows of a query that builds on the shared definitions."""
+    return sorted_rows(run_sql(with_definitions(query), data_dir))
+
+
 def _same(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12)
     return one == other
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    expected = run_sql(statement, data_dir)
-    assert result.columns == expected.column_names
+def assert_same_rows(result: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     got, wanted = sorted_rows(result), sorted_rows(expected)
     for row, wanted_row in zip(got, wanted, strict=False):
+        assert len(row) == len(wanted_row)
         assert all(map(_same, row, wanted_row)), f"got {row}, wanted {wanted_row}"
     assert len(got) == len(wanted), f"got {len(got)} rows, wanted {len(wanted)}"
+
+
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+    expected = run_sql(statement, data_dir)
+    assert expected.num_rows, "the data gives this job nothing to do"
+    assert result.columns == expected.column_names
+    assert_same_rows(result, expected)
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
