@@ -45,7 +45,7 @@ def _tokens(text: Column, terms: Sequence[str]) -> Column:
 
 
 def neighbour_counts(posts: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """How often each ``word`` has each ``neighbour`` on each ``side``. A repeated text counts once."""
+    """How often a ``word`` has a ``neighbour`` on each ``side``. A repeated text counts once."""
     wording = F.coalesce(repost_body(posts.text), posts.text).alias("text")
     texts = having(posts, "text").select(wording).distinct()
     tokenised = with_computed(texts, "tokens", _tokens(texts.text, terms))

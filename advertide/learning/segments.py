@@ -27,9 +27,8 @@ def author_features(posts: DataFrame) -> DataFrame:
         (F.size("links") > 0).alias("link"),
         is_repost(posts.text).alias("repost"),
     )
-    shares = [
-        F.avg(traits[name].cast("int")).alias(f"{name}_share") for name in ("high", "link", "repost")
-    ]
+    kinds = ("high", "link", "repost")
+    shares = [F.avg(traits[kind].cast("int")).alias(f"{kind}_share") for kind in kinds]
     return traits.groupBy("author_id").agg(F.log(F.count("*")).alias("log_posts"), *shares)
 
 

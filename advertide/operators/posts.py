@@ -47,7 +47,12 @@ def verdicts(labels: DataFrame) -> DataFrame:
     return decided.select("post_id", "label.is_job_ad", "label.job_family")
 
 
+def with_texts(per_post: DataFrame, posts: DataFrame) -> DataFrame:
+    """Add ``text`` to a table with one row per ``post_id``, dropping the rows that find none."""
+    texts = having(posts, "text").select("post_id", "text")
+    return texts.join(lookup_side(per_post), "post_id").distinct()
+
+
 def labelled_texts(posts: DataFrame, labels: DataFrame) -> DataFrame:
     """Each post that has text and a verdict, once. Scoring comes after this join has thinned."""
-    texts = having(posts, "text").select("post_id", "text")
-    return texts.join(lookup_side(verdicts(labels)), "post_id").distinct()
+    return with_texts(verdicts(labels), posts)

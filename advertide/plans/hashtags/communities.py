@@ -58,8 +58,8 @@ class _Modularity:
 
     def assess(self, division: DataFrame) -> DataFrame:
         """Add the ``best`` community for each tag, and the tag's part of the ``modularity``."""
-        communities = self.lookup(division.select("hashtag", "community").toDF("neighbour", "option"))
-        ties = self.edges.join(communities, "neighbour").select("hashtag", "option", "weight")
+        members = self.lookup(division.select("hashtag", "community").toDF("neighbour", "option"))
+        ties = self.edges.join(members, "neighbour").select("hashtag", "option", "weight")
         options = (
             ties.union(division.select("hashtag", "community", F.lit(0)))
             .groupBy("hashtag", "option")
@@ -107,8 +107,8 @@ class _Modularity:
             .withColumn("gain", self._surplus(F.col("size")))
         )
         best_host = F.max(F.struct("gain", "host"))["host"].alias("host")
-        offers = between.where((F.col("strength") * _HOST_RATIO < F.col("size")) & (between.gain > 0))
-        hosts = offers.groupBy("community").agg(best_host)
+        is_tiny = F.col("strength") * _HOST_RATIO < F.col("size")
+        hosts = between.where(is_tiny & (between.gain > 0)).groupBy("community").agg(best_host)
         return division.join(self.lookup(hosts), "community", "left").select(
             "hashtag", "strength", F.coalesce("host", "community").alias("community")
         )

@@ -85,7 +85,7 @@ def tag_graph(posts: DataFrame, max_tags_as_edges: int = MAX_TAGS_AS_EDGES) -> T
     members = sets.withColumn("hashtag", F.explode("tags"))
     ends = members.where(~is_crowd).withColumn("neighbour", F.explode("tags"))
     edges = ends.where("hashtag != neighbour").groupBy("hashtag", "neighbour")
-    crowds = members.where(is_crowd).select("crowd", "hashtag", "weight", F.size("tags").alias("size"))
+    crowds = members.where(is_crowd).withColumn("size", F.size("tags")).drop("tags")
     return TagGraph(
         staged(edges.agg(F.sum("weight").alias("weight"))),
         None if crowds.isEmpty() else staged(crowds),

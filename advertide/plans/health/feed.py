@@ -47,7 +47,8 @@ def reconnect_waits(connections: DataFrame) -> DataFrame:
     instants = attempts.groupBy(instant).agg(F.max("connection_id").alias("last_id"))
     following = with_earlier_max(instants, "next", countdown, ["collector_id"], countdown, HOUR)
 
-    next_opened = -F.when(F.col("connection_id") < F.col("last_id"), countdown).otherwise(F.col("next"))
+    is_followed_at_once = F.col("connection_id") < F.col("last_id")
+    next_opened = -F.when(is_followed_at_once, countdown).otherwise(F.col("next"))
     waited = (next_opened - F.unix_micros("closed_at")) / SECOND
     status = F.col("http_status")
     required = (
@@ -133,7 +134,8 @@ def line_source_keepalive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the feed's lines as text, without keep-alives and undecodable lines."""
     lines = sort_lines(read_table(spark, data_dir, "feed_lines"))
     value = lines.line_bytes.cast("string").alias("value")
-    return lines.where(lines.kind == PAYLOAD).select("line_id", "connection_id", "received_at", value)
+    payloads = lines.where(lines.kind == PAYLOAD)
+    return payloads.select("line_id", "connection_id", "received_at", value)
 
 
 @job

@@ -8,7 +8,8 @@ WITH spans AS (
 ),
 gaps AS (
     SELECT collector_id, opened_at AS gap_end, max(until) OVER (
-        PARTITION BY collector_id ORDER BY opened_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        PARTITION BY collector_id ORDER BY opened_at
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     ) AS gap_start
     FROM spans
     QUALIFY gap_start < gap_end

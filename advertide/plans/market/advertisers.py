@@ -45,7 +45,8 @@ def advertiser_overlap(posts: DataFrame) -> DataFrame:
     Theta sketches can be intersected. There is one for each of the 35 topic terms at most.
     """
     mentions = per_topic(adverts_with_topics(having(posts, "author_id")))
-    sketches = staged(mentions.groupBy("keyword").agg(F.theta_sketch_agg("author_id", _SKETCH_BITS)))
+    authors = F.theta_sketch_agg("author_id", _SKETCH_BITS)
+    sketches = staged(mentions.groupBy("keyword").agg(authors))
     later_terms = F.filter(F.lit(list(TOPIC_TERMS)), lambda term: term > F.col("keyword_a"))
     pairs = (
         sketches.toDF("keyword_a", "a")

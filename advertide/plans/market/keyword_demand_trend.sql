@@ -9,6 +9,7 @@ demand AS (
     FROM (SELECT *, unnest(topics) AS keyword FROM taken)
     GROUP BY day, keyword, day_posts
 )
-SELECT today.*, coalesce(earlier.posts, 0) AS previous_posts, today.posts / earlier.posts - 1 AS growth
+SELECT today.*, coalesce(earlier.posts, 0) AS previous_posts,
+    today.posts / earlier.posts - 1 AS growth
 FROM demand AS today
 LEFT JOIN demand AS earlier ON earlier.keyword = today.keyword AND earlier.day = today.day - 1

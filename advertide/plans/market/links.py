@@ -79,5 +79,5 @@ def listing_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def link_host_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which sites posts link to, how many of the posts are adverts, and how many links fail."""
+    """Show which sites posts link to, how many of those are adverts, and how many links fail."""
     return host_health(read_posts(spark, data_dir))

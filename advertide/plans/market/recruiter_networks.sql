@@ -7,7 +7,9 @@ members (author_id, network_id) USING KEY (author_id) AS (
     SELECT DISTINCT author_id, author_id FROM uses
     UNION ALL
     SELECT known.author_id, min(offer)
-    FROM (SELECT link, min(network_id) AS offer FROM members JOIN uses USING (author_id) GROUP BY link)
+    FROM (
+        SELECT link, min(network_id) AS offer FROM members JOIN uses USING (author_id) GROUP BY link
+    )
     JOIN uses USING (link)
     JOIN recurring.members AS known USING (author_id)
     WHERE offer < known.network_id

@@ -52,7 +52,7 @@ def _stale_accounts(wanted: DataFrame, committed: DataFrame) -> DataFrame:
 
 
 def sync_actions(lines: DataFrame, committed: DataFrame) -> DataFrame:
-    """``keep`` all rules of an account that is in step; else ``delete`` all and ``add`` its file."""
+    """``keep`` all rules of an account in step; else ``delete`` all and ``add`` its file."""
     wanted = wanted_rules(lines)
     stale = staged(_stale_accounts(wanted, committed))
     fate = F.when(F.col("is_stale"), "delete").otherwise("keep")

@@ -29,8 +29,9 @@ def explained_scores(posts: DataFrame, terms: TermLists = STANDARD_TERMS) -> Dat
 
 def score_breakdown(posts: DataFrame, terms: TermLists = STANDARD_TERMS) -> DataFrame:
     """Score statistics by app and language, with subtotals, in which ``'*'`` means all."""
-    scored = once_per_post(with_scores(having(posts, "text"), terms), "source", "lang", "confidence")
-    tally = scored.fillna("unknown").groupBy("source", "lang", "confidence").count()
+    kind = ("source", "lang", "confidence")
+    scored = once_per_post(with_scores(having(posts, "text"), terms), *kind)
+    tally = scored.fillna("unknown").groupBy(*kind).count()
     score, count = F.col("confidence"), F.col("count")
     bands = {
         "no_intent": score == 0,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from advertide.catalog import job
 from advertide.functions.scores import score_in_thousandths
 from advertide.functions.terms import STANDARD_TERMS, TermLists
-from advertide.operators.posts import labelled_texts
+from advertide.operators.posts import labelled_texts, verdicts, with_texts
 from advertide.operators.scoring import with_scores
 from advertide.sources.tables import read_posts, read_table
 
@@ -40,6 +40,33 @@ def threshold_table(by_score: DataFrame) -> DataFrame:
     )
 
 
+def disputed_posts(posts: DataFrame, labels: DataFrame) -> DataFrame:
+    """The posts with text that were labelled both ways, with the verdict in force and the score.
+
+    The latest label is the verdict. It is ``outvoted`` if most of the post's labels disagree.
+    """
+    votes = labels.groupBy("post_id").agg(
+        F.count_if(labels.is_job_ad).alias("advert_labels"),
+        F.count_if(~labels.is_job_ad).alias("other_labels"),
+    )
+    disputed = votes.where("advert_labels > 0 AND other_labels > 0")
+    texts = with_texts(disputed.join(verdicts(labels), "post_id"), posts)
+    lead = F.col("advert_labels") - F.col("other_labels")
+    return with_scores(texts).select(
+        *votes.columns,
+        F.col("is_job_ad").alias("verdict"),
+        F.when(F.col("is_job_ad"), lead < 0).otherwise(lead > 0).alias("outvoted"),
+        "confidence",
+        "text",
+    )
+
+
+@job
+def label_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the posts whose labels disagree, to be looked at again before a model learns them."""
+    return disputed_posts(read_posts(spark, data_dir), read_table(spark, data_dir, "post_labels"))
+
+
 @job
 def score_label_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the score's precision and recall on labelled posts, at every possible threshold."""

@@ -1,5 +1,6 @@
 WITH counts AS (
-    SELECT word, count(*) FILTER (is_high) AS high_posts, count(*) FILTER (NOT is_high) AS other_posts
+    SELECT word, count(*) FILTER (is_high) AS high_posts,
+        count(*) FILTER (NOT is_high) AS other_posts
     FROM (
         SELECT is_high, unnest(list_distinct(regexp_extract_all(
             regexp_replace(lowered, 'https?://[^[:space:]]*', '', 'g'), '[a-z0-9]{3,}'

@@ -1,8 +1,8 @@
 """Build a streaming job from a TOML file, so that addresses and terms stay out of the code.
 
-The file names one topic and the stages that work on it: ``publish``, ``analysis`` and any
-``monitors``. ``${NAME}`` in a value stands for an environment variable, which keeps passwords out
-of the file too. The keys that a section takes are the parameters of its builder below.
+The file names one topic and the stages that work on it: ``publish``, ``analysis``, ``monitors`` and
+``merged_tables``. ``${NAME}`` in a value stands for an environment variable, which keeps passwords
+out of the file too. The keys that a section takes are the parameters of its builder below.
 """
 
 import os
@@ -25,6 +25,7 @@ from advertide.streaming.analysis import Analysis
 from advertide.streaming.monitors import Monitors
 from advertide.streaming.publishing import DEFAULT_KEY, Publisher
 from advertide.streaming.runner import LIVE_INTERVAL, StreamJob
+from advertide.streaming.upserts import MergedTables
 
 Section = Mapping[str, Any]
 Built = TypeVar("Built")
@@ -38,7 +39,7 @@ class SettingsError(ValueError):
 class Deployment:
     """The stages of one streaming job in the order in which data flows, and how they are run."""
 
-    stages: Sequence[Publisher | Analysis | Monitors]
+    stages: Sequence[Publisher | Analysis | Monitors | MergedTables]
     checkpoints: str
     interval: str = LIVE_INTERVAL
     state_partitions: int | None = None
@@ -86,6 +87,7 @@ def _deployment(
     publish: Section | None = None,
     analysis: Section | None = None,
     monitors: Section | None = None,
+    merged_tables: Section | None = None,
     database: Section | None = None,
     **running: Any,
 ) -> Deployment:
@@ -97,8 +99,10 @@ def _deployment(
         stages.append(_build("analysis", _analysis, analysis, source, database))
     if monitors:
         stages.append(Monitors(source, _sinks(monitors, database)))
+    if merged_tables:
+        stages.append(_build("merged_tables", MergedTables, merged_tables, source))
     if not stages:
-        raise ValueError("there is no publish, analysis or monitors section")
+        raise ValueError("there is no stage to run, such as publish or analysis")
     return Deployment(stages, **running)
 
 

@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from advertide.sinks.files import ParquetTable
-from advertide.sources.tables import (
-    RECORD_KEY,
-    SCHEMAS,
-    stream_parquet,
-    table_path,
-    tasks_for_small_table,
-)
+from advertide.sources.tables import SCHEMAS, stream_parquet, table_path, tasks_for_small_table
 
 DEFAULT_TOPIC_NAME = "job-posts"
 RECORD_SCHEMA = SCHEMAS["topic_records"]
@@ -88,7 +82,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         records = stream_parquet(spark, self.path, RECORD_SCHEMA, **self.options)
-        return records.repartition(self.read_tasks, *RECORD_KEY) if self.read_tasks else records
+        return records.repartition(self.read_tasks) if self.read_tasks else records
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         return ParquetTable(self.path).writer(rows)

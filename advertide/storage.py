@@ -39,13 +39,10 @@ class StoragePath:
         names = (entries[index].getPath().getName() for index in range(len(entries)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def size_up_to(self, limit: int) -> int:
-        """Add up file sizes, giving up at ``limit`` so that a huge table is never listed."""
-        files = self._fs.listFiles(self._path, True)
-        size = 0
-        while size < limit and files.hasNext():
-            size += files.next().getLen()
-        return min(size, limit)
+    def file_size(self) -> int | None:
+        """The size of this file in bytes; None for a folder."""
+        status = self._fs.getFileStatus(self._path)
+        return status.getLen() if status.isFile() else None
 
     def draft(self) -> "StoragePath":
         """A new name beside this one, which Spark and ``names`` do not see."""

@@ -10,14 +10,9 @@ from advertide.operators.messages import having, parse_records
 from advertide.operators.scoring import with_advert_flag, with_topics
 from advertide.sources.topics import stream_records
 from advertide.streaming.counts import timed_texts
-from advertide.streaming.runner import STATE_ON_DISK, drain_to_table
+from advertide.streaming.runner import SESSIONS_MERGED_EARLY, STATE_ON_DISK, drain_to_table
 
-# Each task joins an author's messages into bursts before the shuffle, so that a job board with a
-# third of the traffic sends on a few bursts and not all its messages.
-BURST_SETTINGS = {
-    **STATE_ON_DISK,
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
+BURST_SETTINGS = STATE_ON_DISK | SESSIONS_MERGED_EARLY
 
 _SPIKE_MINUTES = 10
 _WINDOWS_PER_HOUR = 60 // _SPIKE_MINUTES

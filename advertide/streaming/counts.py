@@ -132,4 +132,5 @@ def stream_approx_active_authors(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Append each hour's estimated number of authors, without keeping their ids."""
-    return drain_to_table(active_authors(stream_records(spark, data_dir)), "active_authors", out_dir)
+    counts = active_authors(stream_records(spark, data_dir))
+    return drain_to_table(counts, "active_authors", out_dir)

@@ -17,7 +17,9 @@ from advertide.sources.tables import stream_table
 from advertide.streaming.runner import STATE_ON_DISK, StreamJob, backlog_job
 from advertide.workspace import job_folder
 
-ALERT_SCHEMA = "link string, post_id bigint, created_at timestamp, author_id bigint, keywords string"
+ALERT_SCHEMA = (
+    "link string, post_id bigint, created_at timestamp, author_id bigint, keywords string"
+)
 
 
 def sightings(posts: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from advertide.streaming.analysis import Analysis, AnalysisFolder
 from advertide.streaming.runner import STATE_ON_DISK, StreamJob, backlog_job
 from advertide.workspace import job_folder
 
+# The constant key that consumers of the topic expect on every record.
 DEFAULT_KEY = "tweet"
 
 PAYLOAD, DROPPED, UNDECODABLE = "payload", "dropped", "undecodable"
@@ -63,7 +64,8 @@ class Publisher:
         """Start publishing. The progress of each batch counts its ``lines`` by kind."""
         lines = sort_lines(stream_parquet(run.spark, self.feed, SCHEMAS["feed_lines"]))
         kinds = (PAYLOAD, DROPPED, UNDECODABLE)
-        tallied = lines.observe("lines", *(F.count_if(lines.kind == one).alias(one) for one in kinds))
+        tallies = [F.count_if(lines.kind == kind).alias(kind) for kind in kinds]
+        tallied = lines.observe("lines", *tallies)
         run.start("publish", line_records(tallied, self.topic.name, self.key), self.topic)
         run.start("set_aside", lines.where(lines.kind == UNDECODABLE).drop("kind"), self.set_aside)
         run.finish_stage()

@@ -8,6 +8,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from advertide.session import is_single_machine, session_settings
 from advertide.sinks import Sink
@@ -30,6 +31,12 @@ STATE_ON_DISK = {
 # Spark judges lateness by the previous batch's watermark; this makes it use the current one.
 STRICT_LATENESS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
+# Each task joins its rows into session windows before the shuffle, so that a key with a third of
+# the traffic sends on a few sessions and not all its rows.
+SESSIONS_MERGED_EARLY = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+}
+
 # The default manager starts several processes for every rename on a local disk.
 _LOCAL_DISK = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -64,6 +71,7 @@ class StreamJob:
         self.spark = spark
         self.live = live
         self.outputs: dict[str, StreamingQuery] = {}
+        self._logged_until: dict[str, str] = {}
         self._checkpoints = checkpoints
         self._trigger = {"processingTime": interval} if live else {"availableNow": True}
         self._settings = {_SHUFFLE_PARTITIONS: str(state_partitions or _state_partitions(spark))}
@@ -104,6 +112,7 @@ class StreamJob:
         while running:
             running[0].awaitTermination(_POLL_SECONDS)
             ended = [query for query in running if not query.isActive]
+            self._log_progress()
             for query in ended:
                 query.awaitTermination()
                 running.remove(query)
@@ -115,6 +124,18 @@ class StreamJob:
             if query.isActive:
                 query.stop()
 
+    def _log_progress(self) -> None:
+        if not logger.isEnabledFor(logging.INFO):
+            return
+        for name, query in self.outputs.items():
+            latest, logged = query.lastProgress, self._logged_until.get(name, "")
+            if latest is None or latest.timestamp == logged:
+                continue
+            self._logged_until[name] = latest.timestamp
+            for batch in query.recentProgress:
+                if logged < batch.timestamp <= latest.timestamp and "addBatch" in batch.durationMs:
+                    logger.info("%s %s", name, _describe(batch))
+
     def __enter__(self) -> Self:
         return self
 
@@ -131,6 +152,17 @@ class StreamJob:
             self.stop()
 
 
+def _describe(batch: StreamingQueryProgress) -> str:
+    """Spark counts late rows after partial aggregation, so one may stand for several records."""
+    summary = f"batch {batch.batchId}: {batch.numInputRows} rows in {batch.batchDuration} ms"
+    if not batch.stateOperators:
+        return summary
+    held = sum(state.numRowsTotal for state in batch.stateOperators)
+    late = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+    watermark = batch.eventTime.get("watermark")
+    return f"{summary}, watermark {watermark}, {held} rows in state, {late} dropped as late"
+
+
 def _state_partitions(spark: SparkSession) -> int:
     partitions = int(spark.conf.get(_SHUFFLE_PARTITIONS))
     if is_single_machine(spark):

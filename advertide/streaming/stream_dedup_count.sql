@@ -1,4 +1,5 @@
-SELECT minute AS start, minute + INTERVAL 1 MINUTE AS "end", count(DISTINCT (id, event_time)) AS count
+SELECT minute AS start, minute + INTERVAL 1 MINUTE AS "end",
+    count(DISTINCT (id, event_time)) AS count
 FROM records
 WHERE id IS NOT NULL
 GROUP BY minute

@@ -5,6 +5,7 @@ batch's records, so a batch that comes again, after a failure or a redelivery, c
 """
 
 import operator
+from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
@@ -17,10 +18,12 @@ from advertide.functions.times import utc_day
 from advertide.operators.counters import KEYWORD_COUNTER_SCHEMA, MINUTES, per_window
 from advertide.operators.messages import MESSAGE_FIELDS, having, parse_records
 from advertide.operators.scoring import with_scores
+from advertide.operators.sizing import lookup_side
 from advertide.sinks import EachBatch
 from advertide.sinks.versioned import VersionedTable
 from advertide.sources.deliveries import daily_deliveries
 from advertide.sources.tables import RECORD_KEY, read_records
+from advertide.sources.topics import Topic
 from advertide.streaming.counts import timed_texts
 from advertide.streaming.runner import StreamJob, replay_job
 from advertide.workspace import job_folder, staged
@@ -95,33 +98,57 @@ def message_versions(records: DataFrame) -> DataFrame:
 def merge_messages(table: VersionedTable, versions: DataFrame) -> None:
     """Fold one batch of ``message_versions`` into the stored rows; an id's last record wins.
 
-    The stored ids alone tell which earlier days hold a resent message. The others stay unread.
+    The stored ids alone tell which earlier days hold a resent message. The others stay unread,
+    and of these days only the resent messages are merged; their other rows are merely copied.
     """
     sent = F.col("msg_time")
     changes = versions.withColumns({"copies": F.lit(1), "first_seen": sent, "day": utc_day(sent)})
     days, label = _unmerged_days(table, changes.withColumn("fingerprint", F.xxhash64(*RECORD_KEY)))
     if not days:
         return
-    known = table.read().join(changes.select("id").distinct(), "id", "left_semi")
+    stored_ids = table.read().select("id", "day")
+    known = lookup_side(stored_ids.join(changes.select("id").distinct(), "id", "left_semi"))
     days |= {day for (day,) in known.select("day").distinct().collect()}
-    per_id = table.read(days).unionByName(changes).groupBy("id")
+    stored = table.read(days)
+    per_id = stored.join(known, "id", "left_semi").unionByName(changes).groupBy("id")
     merged = per_id.agg(
         F.sum("copies").alias("copies"),
         F.min("first_seen").alias("first_seen"),
         F.min("day").alias("day"),
         F.max(F.struct(*_LATEST_COLUMNS)).alias("latest"),
     )
-    table.replace_days(merged.select("*", "latest.*").drop("latest"), label, days)
+    current = merged.select("*", "latest.*").drop("latest")
+    table.replace_days(stored.join(known, "id", "left_anti").unionByName(current), label, days)
 
 
 def start_counter_upsert(run: StreamJob, tagged: DataFrame, table: VersionedTable) -> None:
     """Merge a stream of ``tagged_records`` into a ``keyword_counter_table``."""
-    run.start("counts", tagged, EachBatch(lambda batch, _: merge_keyword_counts(table, batch)))
+    merge = EachBatch(lambda batch, _: merge_keyword_counts(table, batch))
+    run.start("merged_counts", tagged, merge)
 
 
 def start_message_upsert(run: StreamJob, versions: DataFrame, table: VersionedTable) -> None:
     """Merge a stream of ``message_versions`` into a ``current_message_table``."""
-    run.start("messages", versions, EachBatch(lambda batch, _: merge_messages(table, batch)))
+    merge = EachBatch(lambda batch, _: merge_messages(table, batch))
+    run.start("merged_messages", versions, merge)
+
+
+@dataclass(frozen=True)
+class MergedTables:
+    """The folders of the tables to merge a topic into. Suited to few, large batches."""
+
+    topic: Topic
+    keyword_counter: str | None = None
+    current_messages: str | None = None
+
+    def start(self, run: StreamJob) -> None:
+        records = self.topic.stream(run.spark)
+        if self.keyword_counter:
+            table = keyword_counter_table(run.spark, self.keyword_counter)
+            start_counter_upsert(run, tagged_records(records), table)
+        if self.current_messages:
+            table = current_message_table(run.spark, self.current_messages)
+            start_message_upsert(run, message_versions(records), table)
 
 
 @job

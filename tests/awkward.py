@@ -73,7 +73,7 @@ def _posts() -> list[dict]:
     sighted = [at(), at(), at(days=1), at(days=2, microseconds=1), at(days=2, hours=23), at(days=5)]
     repeated = [at(microseconds=-1), at(), at(59), at(60), at(60, microseconds=1), None]
     contents = [
-        *({"text": text, "created_at": at(no), "author_id": no % 3} for no, text in enumerate(TEXTS)),
+        *({"text": text, "created_at": at(n), "author_id": n % 3} for n, text in enumerate(TEXTS)),
         *({"text": text, "lang": lang, "source": None} for text in TEXTS for lang in (None, "EN")),
         *({"links": [link, link], "author_id": 10 + no} for no, link in enumerate(_LINKS)),
         *({"point": point, "text": EVERY_TERM} for point in _POINTS for _ in range(3)),

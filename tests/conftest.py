@@ -14,16 +14,21 @@ from tests.builders import write_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a zone with an odd offset and summer time, on which no result may depend."""
     scratch = tmp_path_factory.mktemp("spark")
+    # Tests run each plan once, too briefly for the JVM's optimising compiler to pay off.
+    java_options = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m"]
+    java_options += ["-XX:+UseParallelGC", f"-Dderby.stream.error.file={scratch}/derby.log"]
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
         "spark.driver.host": "127.0.0.1",
         "spark.driver.bindAddress": "127.0.0.1",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+        "spark.driver.extraJavaOptions": " ".join(java_options),
         "spark.checkpoint.dir": f"{scratch}/shared",
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -11,6 +11,7 @@ from advertide.settings import SettingsError, read_settings
 from advertide.sources.topics import KafkaTopic
 from advertide.statements import library_statements
 from advertide.streaming.monitors import MONITORS
+from advertide.streaming.upserts import current_message_table
 from tests.builders import payload
 from tests.comparison import assert_matches_sql, sorted_rows, sql_rows
 
@@ -71,6 +72,11 @@ def test_the_folder_example_runs_from_feed_to_counters(
         WHERE kind = 'feed' AND counter = 'keyword' AND is_closed""",
         awkward_dir,
     )
+    messages = current_message_table(spark, f"{tmp_path}/current_messages").read()
+    assert sorted_rows(messages.select("id", "copies")) == sql_rows(
+        "SELECT id, count(*) FROM lines WHERE id IS NOT NULL AND text IS NOT NULL GROUP BY id",
+        awkward_dir,
+    )
 
 
 def test_all_four_outputs_reach_a_database(spark, command, awkward_dir, tmp_path):
@@ -99,11 +105,12 @@ def test_the_kafka_example_names_every_stage(monkeypatch):
     monkeypatch.setenv("ADVERTIDE_DB_USER", "someone")
     monkeypatch.setenv("ADVERTIDE_DB_PASSWORD", "pw-${NOT_EXPANDED}")
     deployment = read_settings(str(EXAMPLES / "kafka_postgres.toml"))
-    publisher, analysis, monitors = deployment.stages
+    publisher, analysis, monitors, merged = deployment.stages
 
     assert isinstance(analysis.topic, KafkaTopic) and publisher.key is None
     assert analysis.detail_copy.options == {"user": "someone", "password": "pw-${NOT_EXPANDED}"}
     assert monitors.sinks.keys() == MONITORS.keys()
+    assert merged.keyword_counter and merged.current_messages
     assert "pw-" not in repr(deployment)
 
 
@@ -111,7 +118,7 @@ def test_the_kafka_example_names_every_stage(monkeypatch):
     "text, complaint",
     [
         ("not toml", "job.toml"),
-        (MINIMAL, "no publish, analysis or monitors"),
+        (MINIMAL, "no stage to run"),
         (MINIMAL + 'servers = "s"', "topic: give either"),
         (MINIMAL + "[analysis]", "analysis: missing .* 'store'"),
         (MINIMAL + "[monitors]\nweather.console = true", "unknown monitors"),

@@ -145,7 +145,9 @@ def test_child_rows_keep_their_fields_and_positions(spark, tmp_path):
 def test_rekeying_keeps_every_record_and_the_order_of_arrival(spark, data_dir):
     rows = topic_rekey(spark, data_dir).collect()
     moved = {(row.msg_partition, row.msg_offset): row for row in rows}
-    arrivals = sql_rows("SELECT sent_at, msg_partition, msg_offset, id, value FROM records", data_dir)
+    arrivals = sql_rows(
+        "SELECT sent_at, msg_partition, msg_offset, id, value FROM records", data_dir
+    )
     assert len(rows) == len(arrivals)
 
     filled, partition_of = defaultdict(int), {}

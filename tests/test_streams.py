@@ -54,7 +54,7 @@ def message(minutes, **members):
 
 
 def feed(values, first=0):
-    return [(no, 1, at(), value.encode()) for no, value in enumerate(values, first)]
+    return [(no, 1, at(seconds=no**2 * 3.5), value.encode()) for no, value in enumerate(values, first)]
 
 
 # The second part adds to windows, bursts, ids, links and pairs that the first leaves open.
@@ -68,7 +68,7 @@ BEFORE_THE_STOP = {
 }
 AFTER_THE_STOP = {
     "topic_records": records(_LATE, first=100),
-    "feed_lines": feed(_LATE, first=100),
+    "feed_lines": feed(_LATE, first=len(_EARLY)),
     "posts": [
         *BEFORE_THE_STOP["posts"],
         post(3, VACANCY, created_at=at(10), links=OPENING),
@@ -99,6 +99,7 @@ def rows_in_state(query):
         "stream_account_usage",
         "stream_author_bursts",
         "stream_keyword_spikes",
+        "stream_feed_stalls",
         "stream_repost_pairs",
         "stream_new_listing_alerts",
     ],
@@ -111,12 +112,14 @@ def test_a_stop_midway_does_not_change_the_result(spark, tmp_path, name):
     assert_matches_sql(all_jobs()[name](spark, data, out), STATEMENTS[name], data)
 
 
-def test_a_record_for_a_written_minute_is_dropped(spark, tmp_path):
+def test_a_record_for_a_written_minute_is_dropped_and_logged(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "advertide")
     data = write_tables(tmp_path / "data", topic_records=records([message(0), message(2)]))
     stream_total_append(spark, data, str(tmp_path / "out"))
     add_rows(data, "topic_records", records([message(0.5), message(1), message(9)], first=2))
     counts = stream_total_append(spark, data, str(tmp_path / "out"))
     assert sorted_rows(counts.drop("end")) == [(at(0), 1), (at(1), 1), (at(2), 1)]
+    assert caplog.text.count("1 dropped as late") == 1
 
 
 def test_only_likely_adverts_close_the_minutes_of_the_high_counter(spark, tmp_path):
@@ -211,7 +214,8 @@ def test_every_feed_line_is_published_dropped_or_set_aside(spark, awkward_dir, t
     with backlog_job(spark, str(tmp_path)) as run:
         publisher.start(run)
 
-    lines = Counter(row.line_bytes for row in read_table(spark, awkward_dir, "feed_lines").collect())
+    received = read_table(spark, awkward_dir, "feed_lines").collect()
+    lines = Counter(row.line_bytes for row in received)
     dropped = lines.pop(None) + lines.pop(b"")
     published = [row.msg_value for row in publisher.topic.read(spark).collect()]
     aside = [row.line_bytes for row in spark.read.parquet(f"{tmp_path}/undecodable").collect()]
@@ -237,7 +241,7 @@ def test_no_capture_file_is_loaded_twice(spark, tmp_path):
 def late_dir(spark, tmp_path):
     """The second day brings three records for minutes that the first has closed."""
     first_day = records([message(0), payload(None, at(1)), message(5)])
-    second_day = records([message(0), message(3), message(3), message(4), message(9)], at(days=1), 1)
+    second_day = records(map(message, [0, 3, 3, 4, 9]), at(days=1), partition=1)
     return write_tables(tmp_path / "data", topic_records=first_day + second_day)
 
 
