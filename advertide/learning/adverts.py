@@ -69,7 +69,11 @@ def model_scores(records: DataFrame, model: TextModel) -> DataFrame:
 
 @job
 def job_ad_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn which posts are adverts, and report the model's accuracy beside the keyword score's."""
+    """Learn which posts are adverts, and report the model's accuracy beside the keyword score's.
+
+    Every post with text gets a row. A fifth of the labelled posts, chosen by id, is kept out of
+    training and has ``split`` 'test'. The model is saved as a new version.
+    """
     posts, labels = read_posts(spark, data_dir), read_table(spark, data_dir, "post_labels")
     return classify_adverts(posts, labels, job_folder(spark, "advert_classifier", out_dir))
 
@@ -80,7 +84,8 @@ def stream_model_scoring(
 ) -> DataFrame:
     """Score the topic with the saved advert model, beside the keyword confidence.
 
-    The model is trained only if ``out_dir`` has none, so a restart never changes a text's score.
+    Every record with text gets a row. The model is trained only if ``out_dir`` has none, so a
+    restart never changes a text's score.
     """
     folder = job_folder(spark, "model_scoring", out_dir)
     path = f"{folder}/advert_model"

@@ -56,6 +56,10 @@ def classify_families(posts: DataFrame, labels: DataFrame, folder: str) -> DataF
 def job_family_classifier(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Learn the job family of adverts, and report the model's accuracy for each family."""
+    """Learn the job family of adverts, and report the model's accuracy for each family.
+
+    Labelled adverts and likely adverts each get a row, so that demand can be counted by field. The
+    model is saved as a new version.
+    """
     posts, labels = read_posts(spark, data_dir), read_table(spark, data_dir, "post_labels")
     return classify_families(posts, labels, job_folder(spark, "family_classifier", out_dir))

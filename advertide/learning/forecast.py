@@ -93,5 +93,9 @@ def last_day_forecast(counts: DataFrame) -> DataFrame:
 
 @job
 def keyword_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the last day's hourly adverts per topic, beside what came and a plain baseline."""
+    """Forecast the last day's hourly adverts per topic, beside what came and a plain baseline.
+
+    Only earlier days are learned from, so the rows show how far such a forecast can be trusted.
+    ``baseline`` is the mean of the same hour on those days.
+    """
     return last_day_forecast(hourly_counts(read_posts(spark, data_dir)))

@@ -102,5 +102,8 @@ def related_terms(
 
 @job
 def related_term_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest, for each topic term, the ten words that are used most like it."""
+    """Suggest, for each topic term, the ten words that are used most like it.
+
+    A suggestion that is not ``covered`` is one that the score would miss today.
+    """
     return related_terms(read_posts(spark, data_dir))

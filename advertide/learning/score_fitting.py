@@ -67,12 +67,20 @@ def calibrated(by_score: DataFrame) -> DataFrame:
 
 @job
 def term_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn how much each standard term says about a post being an advert."""
+    """Learn how much each standard term says about a post being an advert.
+
+    The score treats all terms alike. An ``odds_ratio`` near or below 1 shows a term that does not
+    deserve that.
+    """
     return term_weights(read_posts(spark, data_dir), read_table(spark, data_dir, "post_labels"))
 
 
 @job
 def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each confidence score into the probability that a post with it is an advert."""
+    """Turn each confidence score into the probability that a post with it is an advert.
+
+    There is a row for each score, in thousandths, that labelled posts have. Neighbouring scores
+    share a probability where their advert shares would otherwise fall.
+    """
     labels = read_table(spark, data_dir, "post_labels")
     return calibrated(verdicts_by_score(read_posts(spark, data_dir), labels))

@@ -52,7 +52,11 @@ def segment_summary(segmented: DataFrame) -> DataFrame:
 
 @job
 def author_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Divide the authors into five segments by behaviour, and report what each one is like."""
+    """Divide the authors into five segments by behaviour, and report what each one is like.
+
+    Segments tend to be job boards, recruiters, sharers and casual users, but their numbers mean
+    nothing. Every author gets a row.
+    """
     segmented = with_segments(staged(author_features(read_posts(spark, data_dir))))
     write_report(segment_summary(segmented), job_folder(spark, "segments", out_dir), "segments")
     return segmented

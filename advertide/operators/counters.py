@@ -51,7 +51,13 @@ def high_counter(scored: DataFrame, windows: Windows = MINUTES) -> DataFrame:
     return total_counter(scored.where(is_high(F.col("confidence"))), windows)
 
 
-def keyword_counter(scored: DataFrame, windows: Windows = MINUTES) -> DataFrame:
-    """Count messages with text under each of their keywords, or under ``''`` if they have none."""
-    mentions = scored.withColumn("keyword", F.explode(keyword_list(F.col("keywords"))))
+def keyword_counter(
+    scored: DataFrame, windows: Windows = MINUTES, keep_empty: bool = True
+) -> DataFrame:
+    """Count messages with text under each of their keywords.
+
+    A message without any counts under ``''``, or not at all if ``keep_empty`` is off.
+    """
+    counted = scored if keep_empty else scored.where(F.col("keywords") != "")
+    mentions = counted.withColumn("keyword", F.explode(keyword_list(F.col("keywords"))))
     return per_window(mentions, windows, ["keyword"], count=F.count("*"))

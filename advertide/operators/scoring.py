@@ -64,7 +64,8 @@ def likely_adverts(rows: DataFrame, terms: TermLists = STANDARD_TERMS) -> DataFr
 def adverts_with_topics(rows: DataFrame, terms: TermLists = STANDARD_TERMS) -> DataFrame:
     """Keep the likely adverts and add their ``topics``, searched only after an intent hit."""
     with_intent = searchable(rows).where(has_any_term(SEARCHED, terms.intent))
-    return _with_found(with_intent, "topics", terms.topic).where(F.size("topics") > 0).drop(SEARCHED)
+    found = _with_found(with_intent, "topics", terms.topic).drop(SEARCHED)
+    return found.where(F.size("topics") > 0)
 
 
 def per_topic(adverts: DataFrame) -> DataFrame:

@@ -144,5 +144,9 @@ def communities(
 
 @job
 def hashtag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group hashtags that are used together, to map the job markets the rules should cover."""
+    """Group hashtags that are used together, to map the job markets the rules should cover.
+
+    Every tag that shares a post with another gets a row, which names its community after that
+    community's strongest tag.
+    """
     return communities(tag_graph(read_posts(spark, data_dir)))

@@ -40,5 +40,8 @@ def heavy_hashtags(posts: DataFrame, min_share: float = 0.0045) -> DataFrame:
 
 @job
 def approx_heavy_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every hashtag with about half a percent of all uses or more, and estimate its count."""
+    """Find every hashtag with about half a percent of all uses or more, and estimate its count.
+
+    Counts are within a thousandth of ``total_uses``. Copies of a post count again.
+    """
     return heavy_hashtags(read_table(spark, data_dir, "posts"))

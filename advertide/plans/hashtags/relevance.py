@@ -70,5 +70,8 @@ def relevance(
 
 @job
 def hashtag_relevance_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank hashtags by their ties to the intent hashtags, as candidates for rules and terms."""
+    """Rank hashtags by their ties to the intent hashtags, as candidates for rules and terms.
+
+    Every tag that shares a post with another gets a row, and the scores add up to 1.
+    """
     return relevance(tag_graph(read_posts(spark, data_dir)))

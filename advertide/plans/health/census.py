@@ -69,5 +69,9 @@ def member_census(records: DataFrame) -> DataFrame:
 
 @job
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which members and JSON types arrive each day, also beyond the fixed schema."""
+    """Show which members and JSON types arrive each day, also beyond the fixed schema.
+
+    Members of the payload and of its ``data`` are counted. A new ``path``, or a ``share`` that
+    moves, is the first sign that the feed has changed.
+    """
     return member_census(read_records(spark, data_dir))

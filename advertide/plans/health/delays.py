@@ -79,11 +79,17 @@ def lag_quantiles(records: DataFrame) -> DataFrame:
 
 @job
 def late_loss_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many records the counters lose under one minute's allowance and under others."""
+    """Measure how many records the counters lose under one minute's allowance and under others.
+
+    Each allowance gets a row, with the records, likely adverts and minutes that it would cost.
+    """
     return late_losses(read_records(spark, data_dir))
 
 
 @job
 def approx_ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per day how long messages take to reach the topic, to choose the allowance."""
+    """Estimate per day how long messages take to reach the topic, to choose the allowance.
+
+    The lag runs from event time to send time, and is negative where clocks disagree.
+    """
     return lag_quantiles(read_records(spark, data_dir))

@@ -119,19 +119,30 @@ def _feed_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 @job
 def connection_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each connection's traffic and silences, and whether it was reopened too soon."""
+    """Report each connection's traffic and silences, and whether it was reopened too soon.
+
+    The service expects a pause before the next attempt: 5 seconds, 20 after an HTTP error and 300
+    after a rate limit. Collectors that ignore it risk being locked out.
+    """
     return connection_report(*_feed_tables(spark, data_dir))
 
 
 @job
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the periods in which a collector had no open feed, which explain dips in the counts."""
+    """List the periods in which a collector had no open feed, which explain dips in the counts.
+
+    An outage lies between two stretches of open connections, and comes with the attempts that
+    failed during it.
+    """
     return outages(*_feed_tables(spark, data_dir))
 
 
 @job
 def line_source_keepalive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the feed's lines as text, without keep-alives and undecodable lines."""
+    """Show the feed's lines as text, without keep-alives and undecodable lines.
+
+    These are exactly the lines that publishing would send.
+    """
     lines = sort_lines(read_table(spark, data_dir, "feed_lines"))
     value = lines.line_bytes.cast("string").alias("value")
     payloads = lines.where(lines.kind == PAYLOAD)
@@ -140,7 +151,10 @@ def line_source_keepalive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def kafka_record_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the records that publishing would send if they were keyed by message id."""
+    """Preview the records that publishing would send if they were keyed by message id.
+
+    A payload without a readable id has a null key.
+    """
     lines = sort_lines(read_table(spark, data_dir, "feed_lines"))
     return line_records(lines, DEFAULT_TOPIC_NAME, key=None).select(
         F.col("msg_offset").alias("line_id"),

@@ -28,5 +28,9 @@ def faults_per_day(records: DataFrame) -> DataFrame:
 
 @job
 def daily_fault_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each day's share of records by quarantine reason, so that a rising fault stands out."""
+    """Show each day's share of records by quarantine reason, so that a rising fault stands out.
+
+    Records without any fault have the outcome 'sound'. ``msg_partition`` and ``msg_offset`` point
+    to one example.
+    """
     return faults_per_day(read_records(spark, data_dir))

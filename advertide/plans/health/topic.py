@@ -75,11 +75,18 @@ def offset_gaps(records: DataFrame, block_bits: int = _BLOCK_BITS) -> DataFrame:
 
 @job
 def resend_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the messages that reached the topic more than once."""
+    """List the messages that reached the topic more than once.
+
+    More than one of ``texts`` means that the message was edited; more than one of ``partitions``,
+    that consumers may see its copies in either order.
+    """
     return resends(read_records(spark, data_dir))
 
 
 @job
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ranges of offsets where the topic may have lost records."""
+    """Find the ranges of offsets where the topic may have lost records.
+
+    Each hole between two records of a partition gets a row, with the send times around it.
+    """
     return offset_gaps(read_table(spark, data_dir, "topic_records"))

@@ -76,5 +76,9 @@ def approx_keyword_authors(
 
 @job
 def approx_advertiser_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate for every two topics how many authors advertise both, in any of their posts."""
+    """Estimate for every two topics how many authors advertise both, in any of their posts.
+
+    Two topics with many ``both_authors`` among ``either_authors`` are served by the same
+    recruiters.
+    """
     return advertiser_overlap(read_posts(spark, data_dir))

@@ -88,5 +88,9 @@ def profiles(posts: DataFrame) -> DataFrame:
 
 @job
 def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every author by volume, advert share, favourite topic and posting pace."""
+    """Profile every author by volume, advert share, favourite topic and posting pace.
+
+    A job board shows as many posts, nearly all of them likely adverts, at a short and steady gap.
+    Posts without a time count only towards the totals and the topic.
+    """
     return profiles(read_posts(spark, data_dir))

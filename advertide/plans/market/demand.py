@@ -108,17 +108,28 @@ def frequent_bundles(
 
 @job
 def keyword_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each topic's daily demand by adverts, advertisers and distinct links."""
+    """Track each topic's daily demand by adverts, advertisers and distinct links.
+
+    Reposts are left out. ``share`` is of all that day's adverts, and ``growth`` is against the
+    calendar day before.
+    """
     return daily_demand(read_posts(spark, data_dir))
 
 
 @job
 def keyword_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which two topics are asked for together, and how much more often than by chance."""
+    """Show which two topics are asked for together, and how much more often than by chance.
+
+    A ``lift`` of 1 is what two unrelated topics would show among likely adverts.
+    """
     return topic_pairs(topic_baskets(read_posts(spark, data_dir)))
 
 
 @job
 def keyword_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sets of up to five topics that adverts often ask for together."""
+    """Find the sets of up to five topics that adverts often ask for together.
+
+    A set is listed if at least five likely adverts, and half a percent of them all, have each of
+    its topics.
+    """
     return frequent_bundles(topic_baskets(read_posts(spark, data_dir)))

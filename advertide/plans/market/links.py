@@ -73,11 +73,18 @@ def host_health(posts: DataFrame) -> DataFrame:
 
 @job
 def listing_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalogue distinct openings by link, with how long and how widely each was advertised."""
+    """Catalogue distinct openings by link, with how long and how widely each was advertised.
+
+    One opening is often advertised many times, so counting adverts overstates demand. Reposts are
+    included.
+    """
     return listings(read_posts(spark, data_dir))
 
 
 @job
 def link_host_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which sites posts link to, how many of those are adverts, and how many links fail."""
+    """Show which sites posts link to, how many of those are adverts, and how many links fail.
+
+    A link has failed if it was checked and answered with a status of 400 or above.
+    """
     return host_health(read_posts(spark, data_dir))

@@ -43,5 +43,9 @@ def networks(posts: DataFrame) -> DataFrame:
 
 @job
 def recruiter_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group authors into networks that advertise the same openings."""
+    """Group authors into networks that advertise the same openings.
+
+    Authors belong together if a chain of shared links joins them, which shows agencies that post
+    under many names. Reposts tie nobody.
+    """
     return networks(read_posts(spark, data_dir))

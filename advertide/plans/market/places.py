@@ -67,11 +67,18 @@ def hotspots(posts: DataFrame, min_adverts: int = 3) -> DataFrame:
 
 @job
 def geo_keyword_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map the demand for each topic and show where it is unusually concentrated."""
+    """Map the demand for each topic and show where it is unusually concentrated.
+
+    A ``concentration`` of 2 means that a topic has twice its usual share of adverts in that cell.
+    """
     return topic_concentration(read_posts(spark, data_dir))
 
 
 @job
 def hiring_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join neighbouring map cells that are rich in adverts into hiring regions."""
+    """Join neighbouring map cells that are rich in adverts into hiring regions.
+
+    Every cell with three likely adverts or more gets a row. Cells that touch, if only at a corner,
+    are in one region.
+    """
     return hotspots(read_posts(spark, data_dir))

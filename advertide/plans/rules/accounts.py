@@ -71,13 +71,20 @@ def delivered_per_rule(records: DataFrame, rules: DataFrame) -> DataFrame:
 
 @job
 def account_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply every committed rule to the whole archive and measure what it would deliver."""
+    """Apply every committed rule to the whole archive and measure what it would deliver.
+
+    A rule with few ``sole_posts`` adds little to the other rules of its account. Ill-formed rules
+    match nothing.
+    """
     return rule_reach(read_posts(spark, data_dir), read_table(spark, data_dir, "committed_rules"))
 
 
 @job
 def rule_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, before rule files are committed, how many posts each account would gain and lose."""
+    """Show, before rule files are committed, how many posts each account would gain and lose.
+
+    Both sets of rules are applied to the archive in one pass. Nothing is changed.
+    """
     committed = read_table(spark, data_dir, "committed_rules")
     lines = read_table(spark, data_dir, "rule_lines")
     return feed_changes(read_posts(spark, data_dir), committed, lines)
@@ -85,6 +92,9 @@ def rule_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def rule_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure what each rule brought into the topic, which exposes idle and deleted rules."""
+    """Measure what each rule brought into the topic, which exposes idle and deleted rules.
+
+    An idle rule has no messages. A deleted one is still named by payloads but has no account.
+    """
     rules = read_table(spark, data_dir, "committed_rules")
     return delivered_per_rule(read_records(spark, data_dir), rules)

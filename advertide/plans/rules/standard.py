@@ -56,18 +56,28 @@ def term_contributions(posts: DataFrame, rules: Sequence[FilterRule] = STANDARD_
 
 @job
 def rule_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the archived posts that the standard rules let through, with the rules they match."""
+    """Select the archived posts that the standard rules let through, with the rules they match.
+
+    This is what the feed would have delivered: English posts, no reposts, with a hiring signal and
+    one of a rule's terms as whole words.
+    """
     return selected_posts(read_posts(spark, data_dir))
 
 
 @job
 def rule_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the selected posts by the combination of rules they match, to show their overlap."""
+    """Count the selected posts by the combination of rules they match, to show their overlap.
+
+    A rule that never appears alone could be dropped without losing a post.
+    """
     selected = selected_posts(read_posts(spark, data_dir))
     return selected.groupBy("rule_tags").agg(F.count("*").alias("posts"))
 
 
 @job
 def rule_term_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what the feed would lose without each rule term, so that rules can be shortened."""
+    """Show what the feed would lose without each rule term, so that rules can be shortened.
+
+    A term without ``lost_posts`` can go: another term or rule brings in each of its posts.
+    """
     return term_contributions(read_posts(spark, data_dir))

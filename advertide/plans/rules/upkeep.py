@@ -84,7 +84,10 @@ def rule_table(spark: SparkSession, folder: str) -> VersionedTable:
 
 @job
 def rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every account's rule file against the service's limits before it is committed."""
+    """Check every account's rule file against the service's limits before it is committed.
+
+    An account needs one to five rules, none of them blank or longer than 512 characters.
+    """
     lines = read_table(spark, data_dir, "rule_lines")
     return validate_rules(lines, read_table(spark, data_dir, "committed_rules"))
 

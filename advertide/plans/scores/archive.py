@@ -50,11 +50,18 @@ def score_breakdown(posts: DataFrame, terms: TermLists = STANDARD_TERMS) -> Data
 
 @job
 def confidence_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score and tag every archived post, showing how each score comes about."""
+    """Score and tag every archived post, showing how each score comes about.
+
+    A post without text keeps its row, with nulls.
+    """
     return explained_scores(read_posts(spark, data_dir))
 
 
 @job
 def confidence_by_source_and_lang(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show from which apps adverts come, and in which languages the terms find nothing."""
+    """Show from which apps adverts come, and in which languages the terms find nothing.
+
+    ``level`` says which of the two a row is grouped by; the other is '*'. A missing value is
+    'unknown'.
+    """
     return score_breakdown(read_posts(spark, data_dir))

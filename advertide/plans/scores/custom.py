@@ -14,7 +14,11 @@ from advertide.workspace import job_folder
 def custom_term_scoring(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Score every post against each watch list that it hits, and report the unusable terms."""
+    """Score every post against each watch list that it hits, and report the unusable terms.
+
+    A list works like the standard terms, with its own number of topic terms as the divisor. Lists
+    may be of any length.
+    """
     watch_terms = read_table(spark, data_dir, "watch_terms")
     folder = job_folder(spark, "custom_scoring", out_dir)
     write_report(skipped_terms(watch_terms), folder, "skipped_terms")

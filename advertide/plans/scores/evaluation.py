@@ -63,12 +63,18 @@ def disputed_posts(posts: DataFrame, labels: DataFrame) -> DataFrame:
 
 @job
 def label_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the posts whose labels disagree, to be looked at again before a model learns them."""
+    """List the posts whose labels disagree, to be looked at again before a model learns them.
+
+    The text and its score come along, so that the list can be worked through as it is.
+    """
     return disputed_posts(read_posts(spark, data_dir), read_table(spark, data_dir, "post_labels"))
 
 
 @job
 def score_label_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the score's precision and recall on labelled posts, at every possible threshold."""
+    """Measure the score's precision and recall on labelled posts, at every possible threshold.
+
+    Thresholds are scores in thousandths, and a post at the threshold is called an advert.
+    """
     labels = read_table(spark, data_dir, "post_labels")
     return threshold_table(verdicts_by_score(read_posts(spark, data_dir), labels))

@@ -71,11 +71,19 @@ def uncovered_words(
 
 @job
 def substring_hit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the terms that mostly match inside other words, as ``ai`` does in ``email``."""
+    """Find the terms that mostly match inside other words, as ``ai`` does in ``email``.
+
+    Every term gets a row. ``decisive_posts`` would stop being likely adverts if that term alone had
+    to be a whole word.
+    """
     return accidental_hits(read_posts(spark, data_dir))
 
 
 @job
 def new_term_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find words that are typical of likely adverts and that no term covers yet."""
+    """Find words that are typical of likely adverts and that no term covers yet.
+
+    A word needs three characters and five likely adverts. A high ``lift`` means that other posts
+    seldom have it.
+    """
     return uncovered_words(read_posts(spark, data_dir))

@@ -73,7 +73,11 @@ def rescore_detail(table: VersionedTable, terms: DataFrame) -> DataFrame:
 
 @job
 def detail_enriched(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the scored detail table from the retained topic; safe to run again."""
+    """Rebuild the scored detail table from the retained topic; safe to run again.
+
+    Each record with text gets a row, stored under the day of its event time. The rest go to
+    quarantine.
+    """
     table = daily_messages(spark, job_folder(spark, "detail", out_dir))
     rebuild_detail(read_records(spark, data_dir), table)
     return read_detail(table)
@@ -83,7 +87,10 @@ def detail_enriched(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def rescore_after_term_change(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, list_name: str = "tech_revised"
 ) -> DataFrame:
-    """Move the detail table to a revised term list, and list the adverts gained and lost."""
+    """Move the detail table to a revised term list, and list the adverts gained and lost.
+
+    The table is first built with the standard terms. ``list_name`` names the watch list to move to.
+    """
     table = daily_messages(spark, job_folder(spark, "rescore", out_dir))
     rebuild_detail(read_records(spark, data_dir), table)
     revised = read_table(spark, data_dir, "watch_terms").where(F.col("list_name") == list_name)

@@ -53,7 +53,11 @@ def load_entities(records: DataFrame, folder: str) -> dict[str, DataFrame]:
 def payload_entity_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store app, place, hashtags, links, images and rules as tables; count them per message."""
+    """Store app, place, hashtags, links, images and rules as tables; count them per message.
+
+    Each record with text gets a row in ``messages``, and each entry of its lists a row in a child
+    table.
+    """
     tables = load_entities(read_records(spark, data_dir), job_folder(spark, "entities", out_dir))
     children = reduce(
         DataFrame.union,

@@ -47,7 +47,10 @@ def read_index(table: VersionedTable, keyword: str | None = None) -> DataFrame:
 
 @job
 def keyword_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store one row per message and keyword, so that a lookup needs no scan of the texts."""
+    """Store one row per message and keyword, so that a lookup needs no scan of the texts.
+
+    A message without keywords is stored under ``''``.
+    """
     table = index_table(spark, job_folder(spark, "keyword_index", out_dir))
     write_index(read_records(spark, data_dir), table)
     return read_index(table)

@@ -40,7 +40,11 @@ def rekeyed_records(records: DataFrame, partitions: int = 16) -> DataFrame:
 
 @job
 def topic_rekey(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Republish the topic over 16 partitions by message id, and show where each record went."""
+    """Republish the topic over 16 partitions by message id, and show where each record went.
+
+    Payloads are untouched, copies of a message stay together, and each partition keeps the order of
+    arrival.
+    """
     path = f"{job_folder(spark, 'rekey', out_dir)}/topic"
     records = rekeyed_records(read_table(spark, data_dir, "topic_records"))
     return stored_as(records, path, "rekey").select(

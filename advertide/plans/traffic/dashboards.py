@@ -93,17 +93,27 @@ def top_topics(records: DataFrame, top: int = 5) -> DataFrame:
 
 @job
 def counter_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the keyword counter up to hours, days and all time, with the busiest minute of each."""
+    """Roll the keyword counter up to hours, days and all time, with the busiest minute of each.
+
+    ``grain`` is 'hour', 'day' or 'all'. Of equally busy minutes, the first is the peak.
+    """
     return roll_up(keyword_counts(read_records(spark, data_dir)))
 
 
 @job
 def dashboard_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give a per-minute series of all messages and likely adverts that has no holes."""
+    """Give a per-minute series of all messages and likely adverts that has no holes.
+
+    Every minute of each day with traffic gets a row. The figures for the last hour reach across
+    midnight.
+    """
     return minute_series(high_shares(read_records(spark, data_dir)))
 
 
 @job
 def top_keywords_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the five most wanted topics of each hour."""
+    """List the five most wanted topics of each hour.
+
+    Only likely adverts count, and equally frequent topics are ranked by name.
+    """
     return top_topics(read_records(spark, data_dir))

@@ -127,7 +127,11 @@ class AnalysisFolder:
 def message_analysis_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Run the whole analysis over the topic's backlog and show what the four tables hold."""
+    """Run the whole analysis over the topic's backlog and show what the four tables hold.
+
+    The result has every counter row, and the number of detail rows per event minute. To run live or
+    to write to a database, use ``Analysis`` or a settings file.
+    """
     tables = AnalysisFolder(spark, job_folder(spark, "analysis", out_dir))
     tables.catch_up(retained_topic(spark, data_dir))
     return tables.overview()
@@ -137,7 +141,10 @@ def message_analysis_job(
 def stream_detail_append(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Append every message with text, scored and tagged, to the detail table."""
+    """Append every message with text, scored and tagged, to the detail table.
+
+    Late and resent records get rows too. Records without text go to quarantine.
+    """
     tables = AnalysisFolder(spark, job_folder(spark, "detail", out_dir))
     tables.catch_up(retained_topic(spark, data_dir), with_counters=False)
     return tables.store.detail(spark)
@@ -147,7 +154,11 @@ def stream_detail_append(
 def stream_reject_quarantine(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep each faulty record with the reason, so that bad input is visible but stops nothing."""
+    """Keep each faulty record with the reason, so that bad input is visible but stops nothing.
+
+    The result is the quarantine table. Rows that are not ``rejected`` are in the detail table as
+    well.
+    """
     tables = AnalysisFolder(spark, job_folder(spark, "quarantine", out_dir))
     tables.catch_up(retained_topic(spark, data_dir), with_counters=False)
     return tables.store.quarantine(spark)

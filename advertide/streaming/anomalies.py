@@ -60,7 +60,10 @@ def keyword_spikes(records: DataFrame, min_count: int = 5, factor: float = 3) ->
 def stream_author_bursts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Append each author's finished bursts of messages, which give automated posting away."""
+    """Append each author's finished bursts of messages, which give automated posting away.
+
+    A burst ends once its author has been silent for more than five minutes.
+    """
     bursts = author_bursts(stream_records(spark, data_dir))
     return drain_to_table(bursts, "author_bursts", out_dir, BURST_SETTINGS)
 
@@ -69,6 +72,9 @@ def stream_author_bursts(
 def stream_keyword_spikes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Append an alert when a topic is mentioned far more often than in the hour before."""
+    """Append an alert when a topic is mentioned far more often than in the hour before.
+
+    That takes five mentions in ten minutes, and more than three times the rate of that hour.
+    """
     spikes = keyword_spikes(stream_records(spark, data_dir))
     return drain_to_table(spikes, "keyword_spikes", out_dir)

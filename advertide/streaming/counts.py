@@ -86,13 +86,19 @@ def active_authors(records: DataFrame) -> DataFrame:
 def stream_total_append(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Append each minute's number of messages once the minute has closed."""
+    """Append each minute's number of messages once the minute has closed.
+
+    Any record with an event time counts, even one without text.
+    """
     return drain_to_table(total_counts(stream_records(spark, data_dir)), "total_counter", out_dir)
 
 
 @job
 def stream_high_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append each minute's number of likely adverts once a later advert has closed the minute."""
+    """Append each minute's number of likely adverts once a later advert has closed the minute.
+
+    A minute without a likely advert has no row.
+    """
     return drain_to_table(high_counts(stream_records(spark, data_dir)), "high_counter", out_dir)
 
 
@@ -100,20 +106,29 @@ def stream_high_append(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_keyword_append(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Append each minute's number of messages per keyword once the minute has closed."""
+    """Append each minute's number of messages per keyword once the minute has closed.
+
+    A message counts once under each of its keywords, or under ``''`` if it has none.
+    """
     counts = keyword_counts(stream_records(spark, data_dir))
     return drain_to_table(counts, "keyword_counter", out_dir)
 
 
 @job
 def stream_high_share(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append each minute's share of likely adverts, without waiting for the next advert."""
+    """Append each minute's share of likely adverts, without waiting for the next advert.
+
+    A minute with traffic but no advert gets a row with a share of 0.
+    """
     return drain_to_table(high_shares(stream_records(spark, data_dir)), "high_share", out_dir)
 
 
 @job
 def stream_dedup_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append each minute's number of distinct messages, so that resends do not inflate it."""
+    """Append each minute's number of distinct messages, so that resends do not inflate it.
+
+    Records without an id cannot be told apart, and are left out.
+    """
     counts = distinct_message_counts(stream_records(spark, data_dir))
     return drain_to_table(counts, "distinct_counter", out_dir, STATE_ON_DISK)
 
@@ -122,7 +137,10 @@ def stream_dedup_count(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_sliding_hashtags(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Follow which hashtags likely adverts carry, in overlapping quarter-hour windows."""
+    """Follow which hashtags likely adverts carry, in overlapping quarter-hour windows.
+
+    A window starts every five minutes, so each advert counts in three.
+    """
     counts = advert_hashtag_counts(stream_records(spark, data_dir))
     return drain_to_table(counts, "hashtag_counter", out_dir)
 
@@ -131,6 +149,9 @@ def stream_sliding_hashtags(
 def stream_approx_active_authors(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Append each hour's estimated number of authors, without keeping their ids."""
+    """Append each hour's estimated number of authors, without keeping their ids.
+
+    ``messages`` is exact, and ``authors`` is usually within two percent.
+    """
     counts = active_authors(stream_records(spark, data_dir))
     return drain_to_table(counts, "active_authors", out_dir)

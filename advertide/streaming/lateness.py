@@ -70,7 +70,11 @@ def raise_counts(table: BatchedTable, differences: DataFrame) -> None:
 
 @job
 def stream_late_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the topic day by day through the total counter, reporting each day's late records."""
+    """Replay the topic day by day through the total counter, reporting each day's late records.
+
+    A record is dropped if an earlier day has closed its minute. The result is the counter table,
+    and the report is ``late_records``.
+    """
     folder = job_folder(spark, "late_data", out_dir)
     table = ParquetTable(f"{folder}/total_counter")
     timed = having(parse_records(read_records(spark, data_dir), "event_time"), "event_time")
@@ -83,7 +87,10 @@ def stream_late_data(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 @job
 def counter_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the topic day by day, then correct the total counter and list where it differed."""
+    """Replay the topic day by day, then correct the total counter and list where it differed.
+
+    ``stored_count`` is from before the correction. Counts are only ever raised.
+    """
     folder = job_folder(spark, "counter_repair", out_dir)
     store, table = MessageStore(f"{folder}/messages"), BatchedTable(f"{folder}/total_counter")
     deliveries = daily_deliveries(read_records(spark, data_dir), folder)

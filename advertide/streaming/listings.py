@@ -67,7 +67,11 @@ def start_listing_alerts(run: StreamJob, posts: DataFrame, sink: BatchSink) -> N
 def stream_new_listing_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Append one alert per new opening, and stay silent while it keeps being advertised."""
+    """Append one alert per new opening, and stay silent while it keeps being advertised.
+
+    An opening is a link of a likely advert. It is new again after more than 24 hours without a
+    sighting.
+    """
     folder = job_folder(spark, "listing_alerts", out_dir)
     table = BatchedTable(f"{folder}/listing_alerts")
     with backlog_job(spark, folder) as run:

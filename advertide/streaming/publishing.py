@@ -98,7 +98,11 @@ def selected_post_records(
 
 @job
 def feed_publish_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Relay the raw feed to the topic unchanged, without keep-alives and undecodable lines."""
+    """Relay the raw feed to the topic unchanged, without keep-alives and undecodable lines.
+
+    Lines that are not UTF-8 are kept in the table ``undecodable``. The result is the topic,
+    decoded.
+    """
     folder = job_folder(spark, "publish", out_dir)
     publisher = folder_publisher(data_dir, folder)
     with backlog_job(spark, folder) as run:
@@ -115,7 +119,11 @@ def feed_publish_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def feed_to_counters_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish the raw feed, analyse the resulting topic, and line up the counters by minute."""
+    """Publish the raw feed, analyse the resulting topic, and line up the counters by minute.
+
+    The analysis knows only the topic. A count is null where its counter has written nothing for
+    that minute.
+    """
     folder = job_folder(spark, "feed_to_counters", out_dir)
     publisher = folder_publisher(data_dir, folder)
     tables = AnalysisFolder(spark, folder)
@@ -135,7 +143,11 @@ def feed_to_counters_job(
 def rule_select_publish(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish the archived posts that the standard rules select, so the analysis can read them."""
+    """Publish the archived posts that the standard rules select, so the analysis can read them.
+
+    Each post is sent once, keyed by its id. The result is the topic, parsed as the analysis would
+    parse it.
+    """
     folder = job_folder(spark, "select_publish", out_dir)
     topic = FolderTopic(f"{folder}/topic")
     records = selected_post_records(stream_table(spark, data_dir, "posts"), topic.name)

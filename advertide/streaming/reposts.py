@@ -61,6 +61,10 @@ def repost_pairs(posts: DataFrame, lateness: str = "1 hour") -> DataFrame:
 def stream_repost_pairs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Append each pair of a likely advert and a repost that repeated it within an hour."""
+    """Append each pair of a likely advert and a repost that repeated it within an hour.
+
+    Reposts do not name their original, so one is paired with every advert of that wording in the
+    hour before it.
+    """
     pairs = repost_pairs(stream_table(spark, data_dir, "posts"))
     return drain_to_table(pairs, "repost_pairs", out_dir, PAIRING_SETTINGS)

@@ -31,6 +31,9 @@ def silences(lines: DataFrame, timeout: str = READ_TIMEOUT) -> DataFrame:
 
 @job
 def stream_feed_stalls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append an alert when a connection has sent not even a keep-alive for forty seconds."""
+    """Append an alert when a connection has sent not even a keep-alive for forty seconds.
+
+    The alert comes once other lines show that a further minute has passed.
+    """
     alerts = silences(stream_table(spark, data_dir, "feed_lines"))
     return drain_to_table(alerts, "feed_stalls", out_dir, SESSIONS_MERGED_EARLY)

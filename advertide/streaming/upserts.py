@@ -155,7 +155,10 @@ class MergedTables:
 def stream_counter_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Replay the topic day by day into a keyword counter that late records correct."""
+    """Replay the topic day by day into a keyword counter that late records correct.
+
+    No minute is held back or closed. ``deliveries`` tells how many days added to a row.
+    """
     folder = job_folder(spark, "counter_upsert", out_dir)
     table = keyword_counter_table(spark, f"{folder}/keyword_counter")
     deliveries = daily_deliveries(tagged_records(read_records(spark, data_dir)), folder)
@@ -168,7 +171,10 @@ def stream_counter_upsert(
 def stream_detail_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Replay the topic day by day into one current row per message, absorbing resends and edits."""
+    """Replay the topic day by day into one current row per message, absorbing resends and edits.
+
+    The record that arrived last gives the content. Records without an id or text are left out.
+    """
     folder = job_folder(spark, "detail_upsert", out_dir)
     table = current_message_table(spark, f"{folder}/current_messages")
     deliveries = daily_deliveries(message_versions(read_records(spark, data_dir)), folder)

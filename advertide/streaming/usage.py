@@ -59,7 +59,11 @@ def start_account_usage(run: StreamJob, records: DataFrame, data_dir: str, sink:
 def stream_account_usage(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Append, for each closed hour, how many messages and likely adverts each account received."""
+    """Append, for each closed hour, how many messages and likely adverts each account received.
+
+    A message counts once for an account, however many of its rules matched. Messages of no known
+    rule have a null account.
+    """
     folder = job_folder(spark, "account_usage", out_dir)
     table = BatchedTable(f"{folder}/account_usage")
     with backlog_job(spark, folder) as run:

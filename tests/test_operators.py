@@ -8,12 +8,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from advertide.operators.components import connected_components
+from advertide.operators.counters import keyword_counter
 from advertide.operators.posts import thin_copies
 from advertide.operators.sequences import with_earlier_max, with_row_numbers
 from advertide.operators.sizing import broadcast_if_small
 from advertide.session import session_settings
-from tests.builders import frame
-from tests.comparison import assert_same_rows, plan_of
+from tests.builders import at, frame
+from tests.comparison import assert_same_rows, plan_of, sorted_rows
 
 _chance = random.Random(7)
 _shuffled = _chance.sample(range(-150, 150), 300)
@@ -73,6 +74,14 @@ def test_row_numbers_equal_a_window_over_the_whole_group(uneven_groups, keys):
     )
 
 
+@pytest.mark.parametrize("keep_empty, further", [(True, [("", 1)]), (False, [])])
+def test_messages_without_keywords_are_counted_on_request(spark, keep_empty, further):
+    rows = [(at(), keywords) for keywords in ("hiring,java", "java", "", None)]
+    scored = frame(spark, "event_time timestamp, keywords string", rows)
+    counts = keyword_counter(scored, keep_empty=keep_empty).select("keyword", "count")
+    assert sorted_rows(counts) == [*further, ("hiring", 1), ("java", 2)]
+
+
 def test_thinning_keeps_every_post_and_one_copy_per_batch(spark):
     rows = spark.range(0, 9000, numPartitions=3).select(F.least("id", F.lit(9)).alias("post_id"))
     assert sorted(row.post_id for row in thin_copies(rows).collect()) == [*range(9), 9, 9, 9]

@@ -1,5 +1,8 @@
 """Every job with an exact result returns what its SQL statement says; all take empty tables."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from advertide.catalog import all_jobs
@@ -8,6 +11,7 @@ from tests.comparison import assert_matches_sql
 
 JOBS = all_jobs()
 STATEMENTS = library_statements()
+MANUAL = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
 
 # These reports have a row for each term or allowance, whatever the data.
 ROWS_WITHOUT_INPUT = {
@@ -23,5 +27,8 @@ def test_job_matches_its_statement(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_takes_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_job_gives_its_documented_columns_even_on_empty_tables(spark, empty_dir, name):
+    result = JOBS[name](spark, empty_dir)
+    documented = re.search(rf"### \[{name}\].*?Columns: ([^#]*)", MANUAL, re.DOTALL)
+    assert result.columns == re.findall(r"\w+", documented[1])
+    assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -54,7 +54,9 @@ def message(minutes, **members):
 
 
 def feed(values, first=0):
-    return [(no, 1, at(seconds=no**2 * 3.5), value.encode()) for no, value in enumerate(values, first)]
+    """Lines of one connection, with ever longer pauses between them."""
+    numbered = enumerate(values, first)
+    return [(no, 1, at(seconds=no**2 * 3.5), value.encode()) for no, value in numbered]
 
 
 # The second part adds to windows, bursts, ids, links and pairs that the first leaves open.
