@@ -38,7 +38,7 @@ def _run_job(args: argparse.Namespace) -> None:
 def _run_stream(args: argparse.Namespace) -> None:
     deployment = read_settings(args.settings)
     spark = build_session(dict(args.conf))
-    # A scheduler's request to end is treated like Ctrl-C, which stops every output in good order.
+    # A request to terminate acts like Ctrl-C: all outputs stop, and unfinished batches run again.
     before = signal.signal(signal.SIGTERM, signal.default_int_handler)
     try:
         deployment.run(spark, live=not args.backlog)

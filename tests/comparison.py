@@ -29,10 +29,13 @@ def _plain(value: object) -> object:
     return value
 
 
+def _as_arrow(table: pa.Table | DataFrame) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def sorted_rows(table: pa.Table | DataFrame) -> list[tuple]:
     """The rows as tuples with UTC times. Nulls sort last, and float columns decide last."""
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
+    table = _as_arrow(table)
     order = sorted(range(table.num_columns), key=lambda at: pa.types.is_floating(table[at].type))
     rows = zip(*(map(_plain, column.to_pylist()) for column in table.columns), strict=True)
     return sorted(rows, key=lambda row: [(row[at] is None, row[at]) for at in order])
@@ -57,10 +60,10 @@ def assert_same_rows(result: pa.Table | DataFrame, expected: pa.Table | DataFram
     assert len(got) == len(wanted), f"got {len(got)} rows, wanted {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    expected = run_sql(statement, data_dir)
+def assert_matches_sql(result: pa.Table | DataFrame, statement: str, data_dir: str) -> None:
+    result, expected = _as_arrow(result), run_sql(statement, data_dir)
     assert expected.num_rows, "the data gives this job nothing to do"
-    assert result.columns == expected.column_names
+    assert result.column_names == expected.column_names
     assert_same_rows(result, expected)
 
 

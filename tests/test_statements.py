@@ -1,6 +1,8 @@
 """Every job with an exact result returns what its SQL statement says; all take empty tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -21,14 +23,30 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, sample_dir, awkward_dir, empty_dir):
+    """A job's result on a folder. Its runs on all folders are made side by side, to save time."""
+
+    def run(name, folder):
+        return JOBS[name](spark, folder).toArrow()
+
+    @cache
+    def runs(name):
+        folders = [sample_dir, awkward_dir, empty_dir] if name in STATEMENTS else [empty_dir]
+        with ThreadPoolExecutor() as pool:
+            return {folder: pool.submit(run, name, folder) for folder in folders}
+
+    return lambda name, folder: runs(name)[folder].result()
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_job_matches_its_statement(result_of, data_dir, name):
+    assert_matches_sql(result_of(name, data_dir), STATEMENTS[name], data_dir)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_gives_its_documented_columns_even_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
+def test_job_gives_its_documented_columns_even_on_empty_tables(result_of, empty_dir, name):
+    result = result_of(name, empty_dir)
     documented = re.search(rf"### \[{name}\].*?Columns: ([^#]*)", MANUAL, re.DOTALL)
-    assert result.columns == re.findall(r"\w+", documented[1])
-    assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+    assert result.column_names == re.findall(r"\w+", documented[1])
+    assert result.num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
