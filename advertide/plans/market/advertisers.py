@@ -42,7 +42,8 @@ def author_estimates(summaries: DataFrame) -> DataFrame:
 def advertiser_overlap(posts: DataFrame) -> DataFrame:
     """For every two advertised topics, the authors who advertise both and either of them.
 
-    Theta sketches can be intersected. There is one for each of the 35 topic terms at most.
+    Theta sketches can be intersected. With one of at most 256 kB for each of the 35 topic terms,
+    they can also be broadcast.
     """
     mentions = per_topic(adverts_with_topics(having(posts, "author_id")))
     authors = F.theta_sketch_agg("author_id", _SKETCH_BITS)
@@ -51,7 +52,7 @@ def advertiser_overlap(posts: DataFrame) -> DataFrame:
     pairs = (
         sketches.toDF("keyword_a", "a")
         .withColumn("keyword_b", F.explode(later_terms))
-        .join(sketches.toDF("keyword_b", "b"), "keyword_b")
+        .join(F.broadcast(sketches.toDF("keyword_b", "b")), "keyword_b")
     )
     either = F.theta_sketch_estimate(F.theta_union("a", "b", _SKETCH_BITS))
     both = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), either)

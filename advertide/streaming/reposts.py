@@ -1,5 +1,7 @@
 """See which adverts spread, by joining the stream of reposts to the stream of originals."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,23 +32,41 @@ def _join_side(posts: DataFrame, wording: Column, lateness: str) -> DataFrame:
     return once.withColumn("hour", period_number(F.col("created_at"), HOUR))
 
 
-def repost_pairs(posts: DataFrame, lateness: str = "1 hour") -> DataFrame:
+def _salted(side: DataFrame, own: str, parts: Mapping[str, int]) -> DataFrame:
+    """Put each post in one part of its own side, and offer it to every part of the other side."""
+    for name, count in parts.items():
+        one_part = F.pmod(F.hash("post_id"), F.lit(count))
+        every_part = F.explode(F.lit(list(range(count))))
+        side = side.withColumn(name, one_part if name == own else every_part)
+    return side
+
+
+def repost_pairs(
+    posts: DataFrame, lateness: str = "1 hour", original_parts: int = 1, repost_parts: int = 1
+) -> DataFrame:
     """Pair each likely advert with the reposts of its exact text that follow within an hour.
 
     The clock hour is part of the join key, and a repost is offered to its own hour and the one
     before. A text that is posted all week is thus spread over many tasks, and compared only with
     posts close in time. The time bound lets Spark forget posts that can no longer be matched.
+
+    If even one hour of one text is too much for a task, split the side that has it into parts.
+    That multiplies the state of the other side, and cannot be changed under a checkpoint.
     """
     dated, text = having(posts, "created_at", "text"), F.col("text")
     originals = _join_side(likely_adverts(dated.where(~is_repost(text))), text, lateness)
     reposts = _join_side(dated, repost_body(text), lateness)
     offered = reposts.withColumn("hour", F.explode(F.array(reposts.hour, reposts.hour - 1)))
-    repeats = F.expr(
-        "original.digest = repost.digest AND original.hour = repost.hour"
-        " AND repost.created_at >= original.created_at"
-        " AND repost.created_at <= original.created_at + INTERVAL 1 HOUR"
-    )
-    pairs = originals.alias("original").join(offered.alias("repost"), repeats)
+
+    parts = {"original_part": original_parts, "repost_part": repost_parts}
+    conditions = [
+        *(f"original.{key} = repost.{key}" for key in ("digest", "hour", *parts)),
+        "repost.created_at >= original.created_at",
+        "repost.created_at <= original.created_at + INTERVAL 1 HOUR",
+    ]
+    original = _salted(originals, "original_part", parts).alias("original")
+    repost = _salted(offered, "repost_part", parts).alias("repost")
+    pairs = original.join(repost, F.expr(" AND ".join(conditions)))
     delay = seconds_between(F.col("original.created_at"), F.col("repost.created_at"))
     return pairs.select(
         F.col("original.post_id").alias("original_id"),

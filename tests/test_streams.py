@@ -29,7 +29,7 @@ from advertide.streaming.lateness import counter_repair, stored_counts, stream_l
 from advertide.streaming.listings import start_listing_alerts
 from advertide.streaming.publishing import folder_publisher
 from advertide.streaming.reposts import PAIRING_SETTINGS, repost_pairs
-from advertide.streaming.runner import StreamJob, backlog_job
+from advertide.streaming.runner import StreamJob, backlog_job, drain_to_table
 from advertide.streaming.upserts import (
     current_message_table,
     keyword_counter_table,
@@ -150,6 +150,13 @@ def test_state_holds_only_what_the_last_of_fifty_rows_left_open(spark, tmp_path)
     assert held == {"keywords": 3, "distinct": 1, "pairs": 2, "listing_alerts": 2}
 
 
+def test_splitting_the_sides_of_the_repost_join_changes_no_pair(spark, awkward_dir):
+    posts = stream_table(spark, awkward_dir, "posts")
+    pairs = repost_pairs(posts, original_parts=3, repost_parts=2)
+    written = drain_to_table(pairs, "pairs", None, PAIRING_SETTINGS)
+    assert_matches_sql(written, STATEMENTS["stream_repost_pairs"], awkward_dir)
+
+
 def test_a_replayed_batch_is_not_written_twice_and_keeps_its_state(spark, tmp_path):
     data = write_tables(tmp_path / "data", topic_records=records([message(0), message(5)]))
     table, counts = BatchedTable(f"{tmp_path}/counts"), total_counts(stream_records(spark, data))
