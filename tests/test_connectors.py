@@ -44,6 +44,13 @@ def test_a_replay_adds_only_what_the_failed_attempt_had_not_written(spark, table
     assert sorted_rows(table.read(spark, rows.schema)) == [ROWS[0], *ROWS]
 
 
+def test_nul_characters_are_replaced_on_request_also_in_a_replay(spark, table):
+    rows = frame(spark, SCHEMA, [(at(), "a\0b", 1)])
+    for _ in range(2):
+        replace(table, nul_replacement="?").append(rows, 0)
+    assert sorted_rows(table.read(spark, rows.schema)) == [(at(), "a?b", 1)]
+
+
 def test_without_a_batch_column_the_table_has_just_the_columns_of_the_stream(spark, table):
     rows = frame(spark, SCHEMA, ROWS)
     replace(table, batch_column=None).append(rows, 0)

@@ -1,10 +1,15 @@
 """Reading, validating and writing wire payloads."""
 
+import json
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 from advertide.functions.payload import encode_payload
 from advertide.operators.messages import MESSAGE_FIELDS, decoded, parse_records, parse_values
 from advertide.operators.validation import validate_and_score
+from advertide.plans.health.census import member_census
 from advertide.sources.tables import RECORD_KEY
 from tests.awkward import BROKEN_PAYLOADS, PAYLOADS_WITHOUT_DATA, TEXTS, UNUSABLE_TIMES
 from tests.builders import ADVERT, at, frame, payload, post, records
@@ -21,6 +26,41 @@ def routed(spark, values):
     return {tuple(row) for row in rows.select("section", "reason", "rejected").collect()}
 
 
+def damaged_payloads():
+    """A made-up payload that is cut short, or has one character changed, at every position."""
+    entities = {"hashtags": [{"start": 10, "tag": "job"}], "urls": [{"images": [{"width": 12}]}]}
+    geo = {"coordinates": {"coordinates": [-1.5, 20]}}
+    whole = payload('Say "hi" \U0001f642', rules="7", entities=entities, geo=geo, new=[True, None])
+    cuts = [whole[:end] for end in range(len(whole))]
+    return cuts + [
+        whole[:place] + character + whole[place + 1 :]
+        for place in range(len(whole))
+        for character in ["", *'"{}[],:\\ 0\n']
+    ]
+
+
+def strict_object(value):
+    try:
+        content = json.loads(value)
+    except ValueError:
+        return {}
+    return content if isinstance(content, dict) else {}
+
+
+@pytest.mark.parametrize("nested", [(), ("entities", "geo", "matching_rules")])
+def test_damaged_payloads_are_read_as_a_strict_parser_reads_them(spark, nested):
+    values, fields = damaged_payloads(), ("id", "author_id", "created_at")
+    for value, row in zip(values, parsed(spark, values, *fields, "text", *nested), strict=True):
+        assert row[:3] == tuple(map(strict_object(value).get("data", {}).get, fields)), value
+
+
+def test_the_census_counts_just_the_damaged_payloads_that_are_still_objects(spark):
+    values = damaged_payloads()
+    census = member_census(frame(spark, "topic_records", records(values)))
+    top_level = census.where(~census.path.startswith("data.")).groupBy("path").sum("records")
+    assert dict(top_level.collect()) == Counter(key for one in values for key in strict_object(one))
+
+
 def test_numbers_are_read_as_their_digits(spark):
     value = payload(id=1234567890123456789012, author_id=-7)
     assert parsed(spark, [value], *MESSAGE_FIELDS) == [
