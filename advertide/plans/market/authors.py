@@ -33,12 +33,11 @@ def median_gaps(posts: DataFrame) -> DataFrame:
     Only different gaps are sorted. They add up to no more than the time span of the data, so a
     year has room for at most eight million of them, however much the author posts.
     """
-    author = Window.partitionBy("author_id")
+    by_length = Window.partitionBy("author_id").orderBy("gap")
+    so_far = by_length.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    overall = by_length.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = _gap_counts(posts).withColumns(
-        {
-            "through": F.sum("times").over(author.orderBy("gap")),
-            "half": F.sum("times").over(author) / 2,
-        }
+        {"through": F.sum("times").over(so_far), "half": F.sum("times").over(overall) / 2}
     )
     middle = ranked.where(ranked.half.between(ranked.through - ranked.times, ranked.through))
     return middle.groupBy("author_id").agg((F.avg("gap") / SECOND).alias("median_gap_seconds"))

@@ -185,6 +185,13 @@ def test_themes_recover_planted_vocabularies(spark):
     assert [row.word for row in rows if row.covered] == ["linux"]
 
 
+@pytest.mark.parametrize("texts", [["hiring java"], ["hiring java", "hiring java today"]])
+def test_themes_are_found_even_if_a_text_has_only_words_that_all_have(spark, texts):
+    only_a_link = post(9, "https://jobs.example/hiring-java")
+    posts = frame(spark, "posts", [only_a_link, *(post(no, text) for no, text in enumerate(texts))])
+    assert len({row.theme for row in advert_themes(posts).collect()}) == len(texts)
+
+
 def test_a_word_used_like_a_term_is_its_first_suggestion(spark):
     sentences = {
         "we write {} code daily": ["python", "C++"],
