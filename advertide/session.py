@@ -28,7 +28,11 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then give the caller's values back."""
+    """Apply SQL settings for the length of a block, then give the caller's values back.
+
+    Other threads of the session see them meanwhile, so a setting must be harmless to a query that
+    is planned under it and run without it. Spark's concurrent file writers, for one, are not.
+    """
     with _settings_lock:
         before = {key: spark.conf.get(key, None) for key in settings}
         try:

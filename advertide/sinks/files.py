@@ -8,9 +8,6 @@ from pyspark.sql.types import StructType
 
 from advertide.storage import StoragePath
 
-# Lets a task keep one file open per partition, where it would otherwise sort all its rows first.
-UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "24"}
-
 # Parquet tries a dictionary for every column, which is wasted on values that hardly repeat.
 PARQUET_OPTIONS = {
     f"parquet.enable.dictionary#{column}": "false"

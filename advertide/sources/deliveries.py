@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advertide.functions.times import utc_day
-from advertide.session import session_settings
-from advertide.sinks.files import UNSORTED_WRITES, write_once
+from advertide.sinks.files import write_once
 from advertide.sources.tables import stream_parquet
 from advertide.sources.topics import FolderTopic
 from advertide.storage import StoragePath
@@ -28,9 +27,7 @@ class Deliveries:
         self._spark, self._schema = rows.sparkSession, rows.schema
         self._waiting = StoragePath(self._spark, folder) / "waiting"
         self._arrived = StoragePath(self._spark, folder) / "arrived"
-        with session_settings(self._spark, UNSORTED_WRITES):
-            named = rows.withColumn("delivery", delivery.cast("string"))
-            write_once(named, self._waiting, "delivery")
+        write_once(rows.withColumn("delivery", delivery.cast("string")), self._waiting, "delivery")
         self._arrived.make_folder()
 
     def stream(self) -> DataFrame:

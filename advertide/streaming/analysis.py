@@ -33,7 +33,7 @@ from advertide.operators.messages import decoded, parse_records
 from advertide.operators.scoring import with_scores
 from advertide.operators.validation import validate_and_score
 from advertide.sinks import Sink
-from advertide.sinks.files import UNSORTED_WRITES, ParquetTable
+from advertide.sinks.files import ParquetTable
 from advertide.sinks.messages import MessageStore, counter_input, detail_rows
 from advertide.sources.tables import RECORD_KEY
 from advertide.sources.topics import Topic, retained_topic
@@ -76,7 +76,7 @@ class Analysis:
         """Start every output as a part of ``run``."""
         records = self.topic.stream(run.spark)
         messages = validate_and_score(decoded(records), RECORD_KEY, self.terms)
-        run.start("detail", messages, self.store, UNSORTED_WRITES)
+        run.start("detail", messages, self.store)
         run.finish_stage()
 
         stored = self.store.stream(run.spark)

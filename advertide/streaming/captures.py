@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from advertide.functions.scores import is_high
 from advertide.functions.terms import STANDARD_TERMS, TermLists
 from advertide.operators.validation import DETAIL, QUARANTINE, validate_and_score
-from advertide.sinks.files import UNSORTED_WRITES
 from advertide.sinks.messages import MessageStore
 from advertide.sources.captures import stream_captures
 from advertide.streaming.runner import backlog_job
@@ -25,7 +24,7 @@ def load_captures(
     lines = validate_and_score(stream_captures(spark, captures), list(CAPTURE_ORIGIN), terms)
     section = F.when(lines.value == "", KEEP_ALIVE).otherwise(lines.section)
     with backlog_job(spark, out_dir) as run:
-        run.start("captures", lines.withColumn("section", section), store, UNSORTED_WRITES)
+        run.start("captures", lines.withColumn("section", section), store)
     return store
 
 
