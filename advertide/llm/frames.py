@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -13,6 +13,7 @@ from advertide.sources.tables import table_path
 from advertide.workspace import staged_table
 
 _RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_ROWS_AT_ONCE = 256
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,6 +58,12 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
+def document_bytes(documents: DataFrame) -> DataFrame:
+    """Each row's ``document`` key, and its text's UTF-8 bytes as ``data``."""
+    data = text_or_empty().cast("binary")
+    return documents.select(document_key().alias("document"), data.alias("data"))
+
+
 def with_findings(
     documents: DataFrame, findings: DataFrame, derive: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
@@ -73,15 +80,36 @@ def with_findings(
     return joined.withColumns(dict(derive(F.col(found)))).drop(key, found)
 
 
-def per_text(routine: Callable[[bytes], object], returns: str, text: Column) -> Column:
-    """Apply a routine to the UTF-8 bytes of each text, in Arrow batches. Null is read as empty."""
+def rows_with_shared(rows: DataFrame, key: str) -> DataFrame:
+    """Those of the stored rows whose key occurs more than once, stored in turn.
+
+    The counts are stored too, as Spark only splits the frequent keys of a join of plain inputs.
+    """
+    shared = stored(rows.groupBy(key).count().where("count > 1").select(key))
+    return stored(rows.join(shared, key, "left_semi"))
+
+
+def sum_before(value: Column | str, window: WindowSpec) -> Column:
+    """The sum of a value over the window's earlier rows; 0 for the first."""
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+
+
+def per_row(routine: Callable, returns: str, *arguments: Column | str) -> Column:
+    """Apply a routine to each row of Arrow batches, of which few are Python objects at a time."""
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 
-    @F.arrow_udf(result_type)
-    def over_texts(texts: pa.Array) -> pa.Array:
-        slices = (texts.slice(first, 256).to_pylist() for first in range(0, len(texts), 256))
-        results = [pa.array(list(map(routine, some)), arrow_type) for some in slices]
+    def over_batch(*columns: pa.Array) -> pa.Array:
+        results = []
+        for first in range(0, len(columns[0]), _ROWS_AT_ONCE):
+            values = (column.slice(first, _ROWS_AT_ONCE).to_pylist() for column in columns)
+            results.append(pa.array(list(map(routine, *values)), arrow_type))
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
-    return over_texts(F.coalesce(text.cast("binary"), F.lit(b"")))
+    return F.arrow_udf(over_batch, result_type)(*arguments)
+
+
+def per_text(routine: Callable[[bytes], object], returns: str, text: Column) -> Column:
+    """Apply a routine to the UTF-8 bytes of each text. Null is read as empty."""
+    return per_row(routine, returns, F.coalesce(text.cast("binary"), F.lit(b"")))

@@ -12,10 +12,11 @@ within a source, the hash buckets within a size, and the documents within a buck
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from advertide.llm.frames import stored, text_or_empty, unused_name
+from advertide.llm.frames import stored, sum_before, text_or_empty, unused_name
+from advertide.llm.ranges import WHITE_SPACE
 from advertide.operators.sizing import broadcast_if_small
 
 # Gives the ``source`` column of a table with one row per source its weight.
@@ -49,12 +50,7 @@ def cycled_weights(cycle: Sequence[float]) -> Weights:
 
 
 def word_count() -> Column:
-    return F.regexp_count(text_or_empty(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
-
-
-def _sum_before(value: str, window: WindowSpec) -> Column:
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+    return F.regexp_count(text_or_empty(), F.lit(f"[^{WHITE_SPACE}]+")).cast("long")
 
 
 @dataclass(frozen=True)
@@ -116,7 +112,7 @@ class Mixture:
         """For each block, its source's figures and the number of documents that lie before it."""
         by_source, by_size = F.struct("source"), F.struct("source", "size")
         sizes = blocks.groupBy("source", "size").agg(F.sum("count").alias("count"))
-        smaller = _sum_before("count", Window.partitionBy("source").orderBy("size"))
+        smaller = sum_before("count", Window.partitionBy("source").orderBy("size"))
         sizes = sizes.select(
             by_source.alias("by_source"), by_size.alias("by_size"), smaller.alias("smaller")
         )
@@ -124,7 +120,7 @@ class Mixture:
         joined = blocks.withColumn("by_size", by_size).join(
             sizes.join(sources, "by_source"), "by_size"
         )
-        alike = _sum_before("count", Window.partitionBy("by_size").orderBy("bucket"))
+        alike = sum_before("count", Window.partitionBy("by_size").orderBy("bucket"))
         earlier = (F.col("smaller") + alike).alias("earlier")
         return joined.select(
             F.struct("source", "size", "bucket"),
@@ -148,7 +144,7 @@ class Mixture:
         everywhere = by_room.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         budget = F.sum("source_size").over(everywhere) * float(self.scale)
         open_weight = F.sum("weight").over(by_room.rowsBetween(0, Window.unboundedFollowing))
-        supposed = F.try_divide(budget - _sum_before("capacity", by_room), open_weight)
+        supposed = F.try_divide(budget - sum_before("capacity", by_room), open_weight)
         level = F.coalesce(F.max("supposed").over(everywhere), F.lit(0.0))
         filled = sources.withColumn("supposed", supposed).withColumn(
             "target", F.least("capacity", level * F.col("weight"))

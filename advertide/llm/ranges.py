@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 RANGES = "array<struct<start: int, stop: int>>"
 
+# The characters at which ``bytes.split`` parts words, for use in a character class.
+WHITE_SPACE = r"\x20\x09-\x0D"
+
 
 def merged_ranges(ranges: DataFrame, key: str) -> DataFrame:
     """For each key, ``ranges``: the maximal runs that its ``start``/``stop`` rows cover, in order."""
