@@ -3,12 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from advertide.llm.chats import render_maximal
 from advertide.llm.decontamination import Benchmark
-from advertide.llm.frames import read_corpus_table
-from advertide.llm.mixing import Mixture, cycled_weights
+from advertide.llm.extraction import with_main_text
+from advertide.llm.frames import read_corpus_table, text_or_empty
+from advertide.llm.mixing import Mixture, cycled_weights, word_count
+from advertide.llm.passages import Matcher, remove_passages
 from advertide.llm.personal_data import with_personal_data
 from advertide.llm.quality import RuleEnsemble, fit_rule_ensemble, with_quality
 from advertide.llm.ranges import covered
+from advertide.llm.repeats import ExactRepeats
+from advertide.llm.search import VectorIndex, quantised
 from advertide.llm.simhash import SimHash
 
 SIMHASH = SimHash(shingle_words=3, max_distance=3)
@@ -85,3 +90,49 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its fingerprint, in hexadecimal, and its group of near copies."""
     groups = SIMHASH.groups(_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page."""
+    pages = with_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def maximal_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render the conversations that no other continues, and count the characters to learn from."""
+    chats = render_maximal(read_corpus_table(spark, data_dir, "conversations"))
+    return chats.withColumn("n_trained", covered(chats.trained_ranges)).drop("trained_ranges")
+
+
+def fuzzy_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which words each document loses to earlier ones, and how often later ones repeat it."""
+    matcher = Matcher(min_words=50, min_identity=0.8, seed_words=5)
+    cut = remove_passages(_documents(spark, data_dir), matcher)
+    return cut.select(
+        "doc_id",
+        word_count().alias("n_words"),
+        covered(cut.removed_ranges).alias("n_removed"),
+        F.size("removed_ranges").cast("long").alias("n_spans"),
+        F.array_min("source_ids").alias("source_doc_id"),
+        "n_reuses",
+        (F.size("removed_ranges") + cut.n_reuses > 0).alias("shares_passage"),
+        F.sha2(F.coalesce("kept_text", F.lit("")), 256).alias("kept_sha256"),
+    )
+
+
+def exact_repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many bytes each document loses to strings of 400 bytes that occur twice."""
+    cut = ExactRepeats(min_bytes=400).remove(_documents(spark, data_dir))
+    return cut.select(
+        "doc_id",
+        F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
+        covered(cut.removed_ranges).alias("n_removed"),
+        F.size("removed_ranges").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding whose id is divisible by 100, find the ten best of all the others."""
+    vectors = quantised(read_corpus_table(spark, data_dir, "embeddings"), scale=1024)
+    return VectorIndex.build(vectors).top_k(vectors.where("vec_id % 100 = 0"), k=10)
