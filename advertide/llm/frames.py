@@ -80,12 +80,13 @@ def with_findings(
     return joined.withColumns(dict(derive(F.col(found)))).drop(key, found)
 
 
-def rows_with_shared(rows: DataFrame, key: str) -> DataFrame:
+def rows_with_shared(rows: DataFrame, key: str, occurrences: Column | int = 1) -> DataFrame:
     """Those of the stored rows whose key occurs more than once, stored in turn.
 
     The counts are stored too, as Spark only splits the frequent keys of a join of plain inputs.
     """
-    shared = stored(rows.groupBy(key).count().where("count > 1").select(key))
+    counts = rows.groupBy(key).agg(F.sum(F.lit(occurrences)).alias("count"))
+    shared = stored(counts.where("count > 1").select(key))
     return stored(rows.join(shared, key, "left_semi"))
 
 

@@ -35,25 +35,30 @@ from advertide.llm.sliding import minimizers, run_starts, window_hashes
 from advertide.llm.suffix_array import permuted_common_prefixes, suffix_array
 from advertide.operators.sizing import broadcast_if_small
 
-_PIECES = "array<struct<anchor: long, digest: binary, start: int, size: int>>"
+_PIECES = "array<struct<anchor: long, recurs: boolean, digest: binary, start: int, size: int>>"
 _WINDOWS_AT_ONCE = 2**18
 _WINDOWS_PER_PIECE = 1024
 _NARROWING = 20
 
 
-def cut_pieces(data: bytes, length: int, choices: int) -> list[tuple[int, bytes, int, int]]:
-    """Pieces that hold each window of ``length`` once; it has ``choices`` possible anchors."""
+def cut_pieces(data: bytes, length: int, choices: int) -> list[tuple]:
+    """Pieces that hold each window of ``length`` once; it has ``choices`` possible anchors.
+
+    In periodic text an anchor ``recurs`` within its piece, which may then repeat itself.
+    """
     pieces = []
     for base in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
         part = data[base : base + _WINDOWS_AT_ONCE + length - 1]
         hashes = window_hashes(np.frombuffer(part, np.uint8), length - choices + 1)
-        anchors = hashes[minimizers(hashes, choices)].view(np.int64)
+        places = minimizers(hashes, choices)
+        anchors = hashes[places].view(np.int64)
         firsts = np.flatnonzero(run_starts(anchors)).tolist()
         for first, end in zip(firsts, [*firsts[1:], len(anchors)], strict=True):
             for start in range(first, end, _WINDOWS_PER_PIECE):
-                piece = part[start : min(end, start + _WINDOWS_PER_PIECE) + length - 1]
+                last = min(end, start + _WINDOWS_PER_PIECE) - 1
+                piece, recurs = part[start : last + length], places.item(start) < places.item(last)
                 digest = hashlib.sha256(piece).digest()[:16]
-                pieces.append((anchors.item(first), digest, base + start, len(piece)))
+                pieces.append((anchors.item(first), recurs, digest, base + start, len(piece)))
     return pieces
 
 
@@ -117,7 +122,8 @@ class ExactRepeats:
         """Rows (key, start, stop) that cover just the repeated windows of texts (key, data)."""
         length = self.min_bytes
         cut = per_text(partial(cut_pieces, length=length, choices=choices), _PIECES, texts.data)
-        places = rows_with_shared(stored(texts.select("key", F.inline(cut))), "anchor")
+        places = stored(texts.select("key", F.inline(cut)))
+        places = rows_with_shared(places, "anchor", occurrences=1 + places.recurs.cast("int"))
         pieces = stored(_distinct_pieces(places, texts))
 
         loads = pieces.groupBy("anchor").agg(F.sum("size").alias("load"))
