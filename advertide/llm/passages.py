@@ -180,7 +180,7 @@ def _chained(texts: DataFrame, matcher: Matcher) -> DataFrame:
         shared.join(firsts, "seed")
         .where("document != first.document")
         .groupBy("document", F.col("first.document").alias("source"))
-        .agg(F.sort_array(F.collect_list(match)).alias("matches"))
+        .agg(F.sort_array(F.collect_set(match)).alias("matches"))
         .select("document", "source", F.inline(per_row(matcher.chains, _CHAINS, "matches")))
     )
 
