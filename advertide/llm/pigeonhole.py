@@ -67,8 +67,10 @@ def correlated_groups(correlation: np.ndarray, count: int) -> list[Bits]:
     """Grow partitions of equal width, each around the most correlated bits that are left.
 
     That gathers the skew of the data in few partitions, which the thresholds can then avoid.
+    Bits that never vary count as fully correlated with each other.
     """
-    strength = np.abs(np.nan_to_num(correlation, nan=1.0))
+    is_constant = np.isnan(correlation).sum(axis=1) >= BITS - 1
+    strength = np.maximum(np.abs(np.nan_to_num(correlation)), np.outer(is_constant, is_constant))
     left, groups = list(range(BITS)), []
     for groups_left in range(count, 0, -1):
         group: list[int] = []
