@@ -39,9 +39,6 @@ SCHEMAS = {
 
 RECORD_KEY = ("msg_partition", "msg_offset")
 
-_SMALL_TABLE_BYTES = 24 * 2**20
-_MIN_BYTES_PER_TASK = 2**19
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -70,29 +67,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
-def tasks_for_small_table(spark: SparkSession, path: str) -> int | None:
-    """How many tasks should share a table that is one small file; None to leave it be.
-
-    Parsing and searching text costs far more than reading it, so a file of a few megabytes is
-    worth handing out to idle cores. Other tables split by themselves and are never reshuffled.
-    """
-    size = StoragePath(spark, path).file_size()
-    if size is None or not 2 * _MIN_BYTES_PER_TASK <= size < _SMALL_TABLE_BYTES:
-        return None
-    return min(size // _MIN_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
-
-
-def _read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    rows = read_table(spark, data_dir, name)
-    tasks = tasks_for_small_table(spark, table_path(data_dir, name))
-    return rows.repartition(tasks) if tasks else rows
-
-
 def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive of posts, ready for text work. A post may appear in several equal rows."""
-    return _read_texts(spark, data_dir, "posts")
+    """The archive of posts. A post may appear in several equal rows."""
+    return read_table(spark, data_dir, "posts")
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The retained records of the message topic, ready for parsing."""
-    return _read_texts(spark, data_dir, "topic_records")
+    """The retained records of the message topic."""
+    return read_table(spark, data_dir, "topic_records")

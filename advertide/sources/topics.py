@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from advertide.sinks.files import ParquetTable
-from advertide.sources.tables import SCHEMAS, stream_parquet, table_path, tasks_for_small_table
+from advertide.sources.tables import SCHEMAS, stream_parquet, table_path
 
 DEFAULT_TOPIC_NAME = "job-posts"
 RECORD_SCHEMA = SCHEMAS["topic_records"]
@@ -68,35 +68,31 @@ class KafkaTopic:
 class FolderTopic:
     """A topic kept as Parquet files, which publishes exactly once.
 
-    ``read_tasks`` shares each micro-batch among that many tasks, for folders of few small files.
     ``options`` go to Spark's file stream, for example ``maxFilesPerTrigger``.
     """
 
     path: str
     name: str = DEFAULT_TOPIC_NAME
-    read_tasks: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return ParquetTable(self.path).read(spark, RECORD_SCHEMA)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        records = stream_parquet(spark, self.path, RECORD_SCHEMA, **self.options)
-        return records.repartition(self.read_tasks) if self.read_tasks else records
+        return stream_parquet(spark, self.path, RECORD_SCHEMA, **self.options)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         return ParquetTable(self.path).writer(rows)
 
 
-def retained_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
+def retained_topic(data_dir: str) -> FolderTopic:
     """The ``topic_records`` table of a data folder, as a topic."""
-    path = table_path(data_dir, "topic_records")
-    return FolderTopic(path, read_tasks=tasks_for_small_table(spark, path))
+    return FolderTopic(table_path(data_dir, "topic_records"))
 
 
 def stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``topic_records`` table of a data folder, as a stream."""
-    return retained_topic(spark, data_dir).stream(spark)
+    return retained_topic(data_dir).stream(spark)
 
 
 def as_records(

@@ -39,11 +39,6 @@ class StoragePath:
         names = (entries[index].getPath().getName() for index in range(len(entries)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def file_size(self) -> int | None:
-        """The size of this file in bytes; None for a folder."""
-        status = self._fs.getFileStatus(self._path)
-        return status.getLen() if status.isFile() else None
-
     def draft(self) -> "StoragePath":
         """A new name beside this one, which Spark and ``names`` do not see."""
         return StoragePath(self._spark, posixpath.dirname(self._text)) / f"_{uuid.uuid4().hex}"

@@ -133,7 +133,7 @@ def message_analysis_job(
     to write to a database, use ``Analysis`` or a settings file.
     """
     tables = AnalysisFolder(spark, job_folder(spark, "analysis", out_dir))
-    tables.catch_up(retained_topic(spark, data_dir))
+    tables.catch_up(retained_topic(data_dir))
     return tables.overview()
 
 
@@ -146,7 +146,7 @@ def stream_detail_append(
     Late and resent records get rows too. Records without text go to quarantine.
     """
     tables = AnalysisFolder(spark, job_folder(spark, "detail", out_dir))
-    tables.catch_up(retained_topic(spark, data_dir), with_counters=False)
+    tables.catch_up(retained_topic(data_dir), with_counters=False)
     return tables.store.detail(spark)
 
 
@@ -160,5 +160,5 @@ def stream_reject_quarantine(
     well.
     """
     tables = AnalysisFolder(spark, job_folder(spark, "quarantine", out_dir))
-    tables.catch_up(retained_topic(spark, data_dir), with_counters=False)
+    tables.catch_up(retained_topic(data_dir), with_counters=False)
     return tables.store.quarantine(spark)

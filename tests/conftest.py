@@ -39,9 +39,17 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def samples() -> str:
+    """The folder that holds the samples of all sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples: str) -> str:
     """A week of realistic traffic."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{samples}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -49,6 +49,12 @@ def test_the_input_is_scanned_once_by_compiled_code(planned, name):
     assert sizes and all(0 < int(size) <= LONGEST_COMPILED_METHOD for size in sizes)
 
 
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_a_table_of_any_size_gets_the_same_plan(spark, samples, size):
+    plan = plan_of(all_jobs()["window_total_count"](spark, f"{samples}/{size}"))
+    assert plan.count("Exchange") == 1
+
+
 def test_a_filter_on_the_score_repeats_neither_parsing_nor_lower_casing(spark, sample_dir):
     detail = validate_and_score(decoded(read_records(spark, sample_dir)), RECORD_KEY)
     plan = plan_of(detail.where("confidence > 0.5 AND createddatetimeutc IS NOT NULL"))

@@ -1,6 +1,5 @@
 """The hashtag graph, and the ranking and communities that are computed from it."""
 
-import os
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -79,8 +78,8 @@ def test_a_tag_that_goes_with_everything_does_not_merge_the_markets(spark):
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
-def test_communities_are_nearly_as_good_as_those_of_a_sequential_search(spark, size):
-    sample_dir = f"{os.environ['TEST_DATA_DIR']}/{size}"
+def test_communities_are_nearly_as_good_as_those_of_a_sequential_search(spark, samples, size):
+    sample_dir = f"{samples}/{size}"
     rows = hashtag_communities(spark, sample_dir).collect()
     community_of = {row.hashtag: row.community for row in rows}
     tag_lists = sql_rows("SELECT hashtags FROM archive WHERE len(hashtags) > 1", sample_dir)

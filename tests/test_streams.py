@@ -180,7 +180,7 @@ def test_a_live_analysis_takes_new_records_and_ends_with_any_output(
 ):
     data, tables = write_tables(tmp_path / "data"), AnalysisFolder(spark, str(tmp_path))
     analysis = Analysis(
-        retained_topic(spark, data),
+        retained_topic(data),
         tables.store,
         tables.counters,
         terms=TermLists(("wanted",), ("nurse",)),
