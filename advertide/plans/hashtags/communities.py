@@ -4,25 +4,24 @@ Every tag is first joined to its closest companion, which gives tight seeds. Tag
 neighbouring community that raises modularity most, for as long as that helps, and last of all
 tiny communities join large ones. Every step discounts what chance would give, so a tag like
 ``hiring``, which goes with everything, merges nothing.
+
+Crowds weigh exactly as their edges would, so how the graph is stored never changes the result.
 """
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from advertide.catalog import job
 from advertide.operators.components import connected_components
-from advertide.operators.sizing import BROADCAST_BYTES, measured_bytes
+from advertide.operators.sizing import BROADCAST_BYTES, lookup_side, measured_bytes
 from advertide.plans.hashtags.graph import TagGraph, tag_graph
 from advertide.sources.tables import read_posts
 from advertide.workspace import staged
 
 logger = logging.getLogger(__name__)
 
-# Tags are lower case, so no tag has this prefix.
-_CROWD = "CROWD "
-
 _MIN_IMPROVEMENT = 0.002
 
 # Communities join all at once, each counting on its host staying as it is. That holds only if the
@@ -30,14 +29,64 @@ _MIN_IMPROVEMENT = 0.002
 _HOST_RATIO = 100
 
 
+def _summed(ties: DataFrame, *keys: str) -> DataFrame:
+    return ties.groupBy(*keys).agg(F.sum("weight").alias("weight"))
+
+
+class _Crowds:
+    """The ties within stuffed posts. Tags that are in just the same crowds form a ``circle``, and
+    what ties a circle to a community is worked out once for all its tags.
+    """
+
+    def __init__(self, crowds: DataFrame) -> None:
+        self.rows = crowds
+        name = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "crowd")) for half in range(2)))
+        self.circles = staged(
+            crowds.groupBy("hashtag").agg(name.alias("circle"), F.sum("weight").alias("to_itself"))
+        )
+        in_crowds = crowds.join(self.circles, "hashtag").select("circle", "crowd")
+        self.memberships = staged(in_crowds.distinct())
+
+    def presence(self, division: DataFrame) -> DataFrame:
+        """How many ``tags`` each ``community`` has in each ``crowd`` of a given ``weight``."""
+        placed = self.rows.join(division.select("hashtag", "community"), "hashtag")
+        return placed.groupBy("crowd", "weight", "community").agg(F.count("*").alias("tags"))
+
+    def added_to(self, ties: DataFrame, division: DataFrame, sizes: DataFrame) -> DataFrame:
+        """Add the crowds' weight to each tie, and ties to every community that could be best.
+
+        Of the communities that crowds tie to a tag equally, chance favours the smallest. As that
+        may be the tag's own, the two smallest are enough.
+        """
+        present = self.presence(division).select(
+            "crowd", F.col("community").alias("option"), F.expr("weight * tags AS weight")
+        )
+        shared = _summed(self.memberships.join(lookup_side(present), "crowd"), "circle", "option")
+        shared = staged(shared.withColumnRenamed("weight", "shared"))
+        smallest = Window.partitionBy("circle", "shared").orderBy("size", F.desc("option"))
+        ranked = shared.join(sizes, "option").withColumn("place", F.row_number().over(smallest))
+        offered = self.circles.join(ranked.where("place <= 2"), "circle")
+        own = self.circles.join(division, "hashtag")
+
+        ties = ties.union(offered.select("hashtag", "option", F.lit(0)))
+        ties = ties.union(own.select("hashtag", "community", -F.col("to_itself")))
+        return (
+            _summed(ties, "hashtag", "option")
+            .join(self.circles, "hashtag", "left")
+            .join(shared, ["circle", "option"], "left")
+            .select("hashtag", "option", F.expr("weight + coalesce(shared, 0) AS weight"))
+        )
+
+
 class _Modularity:
     """A weighted graph, with the steps that divide it. A division is a table with one row for
     each ``hashtag``, holding its ``strength`` and its ``community``.
     """
 
-    def __init__(self, edges: DataFrame, broadcast_bytes: int) -> None:
-        self.edges = edges
-        self.tags = staged(edges.groupBy("hashtag").agg(F.sum("weight").alias("strength")))
+    def __init__(self, graph: TagGraph, broadcast_bytes: int) -> None:
+        self.edges = graph.edges
+        self.crowds = graph.crowds and _Crowds(graph.crowds)
+        self.tags = staged(graph.strengths())
         self.total = self.tags.select(F.sum("strength")).first()[0] or 1
         self._is_small = measured_bytes(self.tags) <= broadcast_bytes
 
@@ -48,29 +97,34 @@ class _Modularity:
     def _surplus(self, other_strength: Column) -> Column:
         return F.col("weight") - F.col("strength") * (other_strength / self.total)
 
+    def _options(self, division: DataFrame) -> DataFrame:
+        """Each tag's ``weight`` to each community that is an ``option``, and that one's ``size``."""
+        members = self.lookup(division)
+        sizes = division.groupBy("community").agg(F.sum("strength")).toDF("option", "size")
+        sizes = self.lookup(sizes)
+        neighbours = members.select("hashtag", "community").toDF("neighbour", "option")
+        ties = self.edges.join(neighbours, "neighbour").select("hashtag", "option", "weight")
+        ties = ties.union(division.select("hashtag", "community", F.lit(0)))
+        if self.crowds is None:
+            options = _summed(ties, "hashtag", "option")
+        else:
+            options = self.crowds.added_to(ties, members, sizes)
+        return options.join(members, "hashtag").join(sizes, "option")
+
     def seeds(self) -> DataFrame:
-        others = self.lookup(self.tags.toDF("neighbour", "other_strength"))
-        ties = self.edges.join(self.lookup(self.tags), "hashtag").join(others, "neighbour")
-        closest = F.max(F.struct(self._surplus(ties.other_strength), "neighbour"))["neighbour"]
+        alone = self.tags.withColumn("community", F.col("hashtag"))
+        ties = self._options(alone).where("option != hashtag")
+        closest = F.max(F.struct(self._surplus(F.col("size")), "option"))["option"]
         companions = ties.groupBy(F.xxhash64("hashtag")).agg(F.xxhash64(closest))
         groups = connected_components(companions.toDF("source", "target")).toDF("node", "community")
         return self.tags.join(groups, F.xxhash64("hashtag") == groups.node).drop("node")
 
     def assess(self, division: DataFrame) -> DataFrame:
         """Add the ``best`` community for each tag, and the tag's part of the ``modularity``."""
-        members = self.lookup(division.select("hashtag", "community").toDF("neighbour", "option"))
-        ties = self.edges.join(members, "neighbour").select("hashtag", "option", "weight")
-        options = (
-            ties.union(division.select("hashtag", "community", F.lit(0)))
-            .groupBy("hashtag", "option")
-            .agg(F.sum("weight").alias("weight"))
-        )
-        sizes = division.groupBy("community").agg(F.sum("strength")).toDF("option", "size")
-        weighed = options.join(self.lookup(division), "hashtag").join(self.lookup(sizes), "option")
-
         is_own = F.col("option") == F.col("community")
         gain = self._surplus(F.col("size") - F.when(is_own, F.col("strength")).otherwise(0))
-        return weighed.groupBy(*division.columns).agg(
+        per_tag = self._options(division).groupBy(*division.columns)
+        return per_tag.agg(
             F.max(F.struct(gain, is_own, "option"))["option"].alias("best"),
             F.sum(F.when(is_own, self._surplus(F.col("size")) / self.total)).alias("modularity"),
         )
@@ -80,7 +134,7 @@ class _Modularity:
         best, best_modularity = division, float("-inf")
         for _ in range(max_moves + 1):
             assessed = staged(self.assess(division))
-            modularity = assessed.select(F.sum("modularity")).first()[0] or 0.0
+            modularity = round(assessed.select(F.sum("modularity")).first()[0] or 0.0, 12)
             improvement = modularity - best_modularity
             if improvement > 0:
                 best, best_modularity = assessed.select(*division.columns), modularity
@@ -97,11 +151,15 @@ class _Modularity:
         """
         members = self.lookup(division.select("hashtag", "community"))
         sizes = self.lookup(division.groupBy("community").agg(F.sum("strength").alias("strength")))
+        ties = self.edges.join(members, "hashtag").join(members.toDF("neighbour", "host"), "neighbour")
+        ties = ties.select("community", "host", "weight")
+        if self.crowds is not None:
+            present = staged(self.crowds.presence(members))
+            others = present.select("crowd", "community", "tags").toDF("crowd", "host", "others")
+            together = present.join(others, "crowd")
+            ties = ties.union(together.selectExpr("community", "host", "weight * tags * others"))
         between = (
-            self.edges.join(members, "hashtag")
-            .join(members.toDF("neighbour", "host"), "neighbour")
-            .groupBy("community", "host")
-            .agg(F.sum("weight").alias("weight"))
+            _summed(ties, "community", "host")
             .join(sizes, "community")
             .join(sizes.toDF("host", "size"), "host")
             .withColumn("gain", self._surplus(F.col("size")))
@@ -114,15 +172,6 @@ class _Modularity:
         )
 
 
-def _edges_with_crowds(graph: TagGraph) -> DataFrame:
-    """A stuffed post becomes a node tied to each of its tags, which keeps its weight modest."""
-    if graph.crowds is None:
-        return graph.edges
-    post = F.concat(F.lit(_CROWD), F.col("crowd").cast("string"))
-    outward = graph.crowds.select("hashtag", post, "weight")
-    return graph.edges.union(outward).union(graph.crowds.select(post, "hashtag", "weight"))
-
-
 def communities(
     graph: TagGraph, max_moves: int = 10, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
@@ -130,9 +179,8 @@ def communities(
 
     A community is named after its strongest tag.
     """
-    steps = _Modularity(_edges_with_crowds(graph), broadcast_bytes)
-    division = staged(steps.absorb(steps.refine(staged(steps.seeds()), max_moves)))
-    members = division.where(~division.hashtag.startswith(_CROWD))
+    steps = _Modularity(graph, broadcast_bytes)
+    members = staged(steps.absorb(steps.refine(staged(steps.seeds()), max_moves)))
     named = members.groupBy("community").agg(
         F.min(F.struct(-F.col("strength"), "hashtag"))["hashtag"].alias("name"),
         F.count("*").alias("community_tags"),

@@ -34,17 +34,26 @@ class TagGraph:
     edges: DataFrame
     crowds: DataFrame | None
 
+    def strengths(self) -> DataFrame:
+        """Each ``hashtag`` with its ``strength``: the summed weight of its ties."""
+        return self._tie_sums().groupBy("hashtag").agg(F.sum("weight").alias("strength"))
+
     def nodes(self) -> DataFrame:
         """Each ``hashtag`` with its number of ``neighbours`` and their summed ``strength``."""
-        parts = self.edges.select("hashtag", F.lit(1).alias("neighbours"), "weight")
+        parts = self._tie_sums()
         if self.crowds is not None:
-            to_others = self.crowds.weight * (F.col("size") - 1)
-            parts = parts.union(self.crowds.select("hashtag", F.lit(0), to_others))
             parts = parts.union(self._further_neighbours().withColumn("weight", F.lit(0)))
         return parts.groupBy("hashtag").agg(
             F.sum("neighbours").alias("neighbours"), F.sum("weight").alias("strength")
         )
 
+    def _tie_sums(self) -> DataFrame:
+        parts = self.edges.select("hashtag", F.lit(1).alias("neighbours"), "weight")
+        if self.crowds is None:
+            return parts
+        to_others = self.crowds.weight * (F.col("size") - 1)
+        return parts.union(self.crowds.select("hashtag", F.lit(0), to_others))
+
     def _further_neighbours(self) -> DataFrame:
         """How many tags share a crowd with each tag without also having an edge to it.
 

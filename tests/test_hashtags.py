@@ -60,6 +60,16 @@ def test_crowds_and_shuffled_scores_rank_as_edges_and_broadcast_scores_do(spark)
     )
 
 
+def test_crowds_give_the_same_communities_as_their_edges(spark):
+    chance, tags = random.Random(4), [f"tag{no}" for no in range(120)]
+    starts_and_sizes = [(start, size) for start in (0, 35, 70) for size in [2, 3, 5, 9, 33] * 3]
+    tag_lists = [chance.sample(tags[start : start + 50], size) for start, size in starts_and_sizes]
+    posts = tagged_posts(spark, [*tag_lists, tag_lists[4], "wxyz", ["u", "v", *tags[:2]]])
+    compact = communities(tag_graph(posts, max_tags_as_edges=3)).toArrow()
+    assert_same_rows(compact, communities(tag_graph(posts, max_tags_as_edges=100)))
+    assert ("x", "w", 4, 3) in sorted_rows(compact)
+
+
 def test_without_an_anchor_the_walk_returns_to_every_tag(spark):
     ranked = relevance(tag_graph(tagged_posts(spark, ["ab", "cd", "e"])), steps=2)
     assert sorted_rows(ranked) == [(tag, 1, 0.25) for tag in "abcd"]
