@@ -20,13 +20,23 @@ def _list_jobs(_: argparse.Namespace) -> None:
             print(f"  {one.__name__:30} {inspect.getdoc(one).splitlines()[0]}")
 
 
+def _option_value(parameter: inspect.Parameter, text: str) -> str | int:
+    if parameter.annotation is not int:
+        return text
+    if not text.isdecimal():
+        raise SettingsError(f"{parameter.name} takes a whole number, not {text!r}")
+    return int(text)
+
+
 def _run_job(args: argparse.Namespace) -> None:
     chosen = all_jobs().get(args.job)
     if chosen is None:
         raise SettingsError(f"there is no job named {args.job!r}; 'advertide list' shows them all")
     options = dict(args.option) | ({"out_dir": args.out} if args.out else {})
-    if unknown := options.keys() - list(inspect.signature(chosen).parameters)[2:]:
+    parameters = inspect.signature(chosen).parameters
+    if unknown := options.keys() - list(parameters)[2:]:
         raise SettingsError(f"{args.job} does not take {', '.join(sorted(unknown))}")
+    options = {name: _option_value(parameters[name], text) for name, text in options.items()}
 
     result = chosen(build_session(dict(args.conf)), args.data, **options)
     if args.save:

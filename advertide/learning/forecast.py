@@ -2,8 +2,8 @@
 
 Most topics are too rare for their own hourly history to be more than noise. The forecast starts
 from the hourly rhythm of all topics together, times the topic's usual share, and trusts the
-topic's own history more as that grows. Medians keep one-off surges out, and weekdays and weekend
-days are forecast from their own kind.
+topic's own history more as that grows. Medians keep one-off surges out, and in them every earlier day
+counts, though those of the target's own kind, weekday or weekend, count for more.
 """
 
 from datetime import date
@@ -37,10 +37,10 @@ def hourly_counts(posts: DataFrame) -> DataFrame:
     return per_topic(adverts).groupBy("keyword", "day", "hour").agg(F.count("*").alias("n"))
 
 
-def _comparable_days(history: list[date], target: date) -> list[date]:
-    is_weekend = target.weekday() >= _SATURDAY
-    alike = [day for day in history if (day.weekday() >= _SATURDAY) == is_weekend]
-    return alike if len(alike) >= 3 else history
+def _day_weights(history: list[date], target: date) -> list[int]:
+    """All days of the other kind together weigh as much as one day of the target's kind."""
+    is_alike = [(day.weekday() >= _SATURDAY) == (target.weekday() >= _SATURDAY) for day in history]
+    return [max(is_alike.count(False), 1) if alike else 1 for alike in is_alike]
 
 
 def _hourly_model(past: DataFrame, history: list[date], target: date) -> DataFrame:
@@ -59,13 +59,15 @@ def _hourly_model(past: DataFrame, history: list[date], target: date) -> DataFra
     described = filled.withColumns(
         {"rhythm": total("day", "hour"), "share": total("day", "keyword") / total("day")}
     )
-    days = _comparable_days(history, target)
+    weights = _day_weights(history, target)
+    weight = F.map_from_arrays(F.lit(history), F.lit(weights))[F.col("day")]
 
     def usual(name: str) -> Column:
-        return F.median(F.when(F.col("day").isin(days), F.col(name)))
+        return F.percentile(name, 0.5, weight)
 
     pooled = usual("rhythm") * usual("share")
-    own_weight = pooled * len(days) / (pooled * len(days) + _ADVERTS_FOR_HALF_WEIGHT)
+    evidence = pooled * sum(weights) / max(weights)
+    own_weight = evidence / (evidence + _ADVERTS_FOR_HALF_WEIGHT)
     return described.groupBy("keyword", "hour").agg(
         F.avg("n").alias("baseline"),
         (own_weight * usual("n") + (1 - own_weight) * pooled).alias("forecast"),

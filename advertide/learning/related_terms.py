@@ -56,11 +56,8 @@ def neighbour_counts(posts: DataFrame, terms: Sequence[str]) -> DataFrame:
     return pairs.groupBy("word", *_CONTEXT).agg(F.count("*").alias("n"))
 
 
-def word_profiles(counts: DataFrame, min_count: int) -> DataFrame:
-    """The positive ``weight`` of each neighbour, among words with ``min_count`` sightings."""
-    totals = lookup_side(
-        counts.groupBy("word").agg(F.sum("n").alias("total")).where(F.col("total") >= min_count)
-    )
+def word_profiles(counts: DataFrame, totals: DataFrame) -> DataFrame:
+    """The positive ``weight`` of each neighbour of each word, however rare either is."""
     joined = counts.join(totals, "word").join(totals.toDF("neighbour", "other"), "neighbour")
     chance = F.pow("other", _SMOOTHING) / totals.select(F.sum(F.pow("total", _SMOOTHING))).scalar()
     weight = F.log(joined.n / joined.total / chance).alias("weight")
@@ -68,14 +65,17 @@ def word_profiles(counts: DataFrame, min_count: int) -> DataFrame:
 
 
 def related_terms(
-    posts: DataFrame, terms: Sequence[str] = TOPIC_TERMS, top: int = 10, min_count: int = 20
+    posts: DataFrame, terms: Sequence[str] = TOPIC_TERMS, top: int = 10, min_sightings: int = 20
 ) -> DataFrame:
     """For each term, the ``top`` most similar words that are neither terms nor stop words.
 
     Words are compared with the terms only, so a neighbour brings up each term at most once.
-    ``covered`` marks a word that some term already matches as a substring.
+    ``covered`` marks a word that some term already matches as a substring. A word is suggested
+    only if it was seen beside a neighbour ``min_sightings`` times, which changes no similarity.
     """
-    profiles = staged(word_profiles(staged(neighbour_counts(posts, terms)), min_count))
+    counts = staged(neighbour_counts(posts, terms))
+    totals = lookup_side(counts.groupBy("word").agg(F.sum("n").alias("total")))
+    profiles = staged(word_profiles(counts, totals))
     lengths = profiles.groupBy("word").agg(F.sqrt(F.sum(profiles.weight**2)).alias("length"))
     is_term = F.col("word").isin(*terms)
     term_profiles = profiles.join(F.broadcast(lengths.where(is_term)), "word").select(
@@ -88,6 +88,7 @@ def related_terms(
     closest = Window.partitionBy("term").orderBy(F.desc("similarity"), "word")
     ranked = (
         products.join(lengths, "word")
+        .join(totals.where(totals.total >= min_sightings), "word")
         .withColumn("similarity", F.round(F.col("dot") / F.col("length"), 9))
         .withColumns({"rank": F.row_number().over(closest), "bytes": F.col("word").cast("binary")})
     )
@@ -101,9 +102,12 @@ def related_terms(
 
 
 @job
-def related_term_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def related_term_suggestions(
+    spark: SparkSession, data_dir: str, min_sightings: int = 20
+) -> DataFrame:
     """Suggest, for each topic term, the ten words that are used most like it.
 
-    A suggestion that is not ``covered`` is one that the score would miss today.
+    A suggestion that is not ``covered`` is one that the score would miss today. All words are
+    learned from; ``min_sightings`` only keeps the rarest from being suggested.
     """
-    return related_terms(read_posts(spark, data_dir))
+    return related_terms(read_posts(spark, data_dir), min_sightings=min_sightings)

@@ -5,6 +5,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 
 from advertide.catalog import all_jobs
 from advertide.functions.terms import INTENT_TERMS, TOPIC_TERMS
@@ -14,8 +16,9 @@ from advertide.learning.adverts import (
     model_scores,
     stream_model_scoring,
 )
+from advertide.learning.clustering import fit_clusters
 from advertide.learning.families import classify_families, job_family_classifier
-from advertide.learning.forecast import keyword_volume_forecast
+from advertide.learning.forecast import keyword_volume_forecast, last_day_forecast
 from advertide.learning.related_terms import related_terms
 from advertide.learning.score_fitting import INTERCEPT, calibrated, term_weight_fit, term_weights
 from advertide.learning.segments import FEATURES, author_segments
@@ -23,7 +26,7 @@ from advertide.learning.text_model import TextModel
 from advertide.learning.themes import advert_themes
 from advertide.sinks.reports import read_report
 from advertide.sources.tables import read_records
-from tests.builders import frame, label, post
+from tests.builders import at, frame, label, post
 from tests.comparison import assert_same_rows, sorted_rows, sql_rows
 
 
@@ -168,6 +171,32 @@ def test_the_forecast_misses_by_less_than_the_plain_mean(spark, sample_dir):
     assert missed < sum(abs(row.baseline - row.actual) for row in hours)
 
 
+def test_weekend_days_count_towards_a_weekday_but_for_less(spark):
+    def forecast(on_weekends):
+        from_saturday = [on_weekends, on_weekends, 100, 110, 120, 1]
+        rows = [("java", at(days=2 + no).date(), 0, n) for no, n in enumerate(from_saturday)]
+        counts = frame(spark, "keyword string, day date, hour long, n long", rows)
+        return last_day_forecast(counts).orderBy("hour_start").first().forecast
+
+    assert [forecast(1), forecast(1000)] == pytest.approx([105, 115])
+
+
+@pytest.mark.parametrize("distinct", [1, 3, 8])
+def test_there_are_as_many_clusters_as_repeated_and_uneven_points_allow(spark, distinct):
+    rows = frame(spark, "x array<double>", [([10.0 ** (no % distinct)],) for no in range(240)])
+    points = rows.select(array_to_vector("x").alias("features"))
+    clustered = fit_clusters(KMeans(k=6), points).transform(points)
+    assert clustered.select("prediction").distinct().count() == min(distinct, 6)
+
+
+def test_a_repost_counts_under_the_theme_of_its_body(spark):
+    posts = frame(spark, "posts", [post(1, "hiring java"), post(2, "RT @someone: hiring java")])
+    assert sorted_rows(advert_themes(posts).select("word", "theme_posts")) == [
+        ("hiring", 2),
+        ("java", 2),
+    ]
+
+
 def test_themes_recover_planted_vocabularies(spark):
     chance = random.Random(5)
     fields = [
@@ -200,10 +229,16 @@ def test_a_word_used_like_a_term_is_its_first_suggestion(spark):
     }
     texts = [form.format(word) for form, words in sentences.items() for word in words]
     posts = frame(spark, "posts", [post(no, text) for no, text in enumerate([*texts, None, ""])])
-    suggested = related_terms(posts, top=1, min_count=1).select("term", "suggestion")
+    suggested = related_terms(posts, top=1, min_sightings=1).select("term", "suggestion")
     assert sorted_rows(suggested) == [("machine learning", "statistics"), ("python", "c++")]
 
 
+def test_rare_neighbours_count_although_rare_words_are_not_suggested(spark):
+    texts = [f"rare{no} {word}" for no in range(30) for word in ("python", "rust")] + ["rare0 zig"]
+    posts = frame(spark, "posts", [post(no, text) for no, text in enumerate(texts)])
+    assert sorted_rows(related_terms(posts).select("suggestion", "similarity")) == [("rust", 1.0)]
+
+
 @pytest.mark.parametrize(
     "name",
     [
