@@ -1,10 +1,12 @@
 """The JSON wire payload: its shape, strict reading and writing.
 
 ``from_json`` stops at the end of the first value and so accepts an object followed by junk. To be
-strict in a single pass, a payload is read inside a frame, ``{"items": [PAYLOAD, END_MARK]}``: only
-exactly one complete value leaves the end mark readable in second place.
+strict in a single pass, a payload is read inside a frame, ``{"items": [MARK, PAYLOAD, MARK]}``.
+The mark is drawn at random in each process, so no sender can forge it, and only exactly one
+complete value leaves the marks in first and third place.
 """
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -35,7 +37,8 @@ DATA_MEMBERS = {
 # Members that stand beside ``data``, with their types.
 OUTER_MEMBERS = {"matching_rules": "array<struct<id: string, tag: string>>"}
 
-END_MARK = "advertide_end_of_payload"
+_MARK_MEMBER = "_mark"
+_MARK = secrets.token_urlsafe(12)
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -51,23 +54,25 @@ def payload_type(members: Iterable[str]) -> str:
     fields = [f"{name}: {kind}" for name, kind in OUTER_MEMBERS.items() if name in members]
     if data:
         fields.append(f"data: struct<{', '.join(data)}>")
-    return f"struct<{', '.join([*fields, f'{END_MARK}: boolean'])}>"
+    return f"struct<{', '.join([*fields, f'{_MARK_MEMBER}: string'])}>"
 
 
 def read_frame(value: Column, item_type: str) -> Column:
     """Parse a payload inside its frame, giving ``items`` and, after any error, ``fault``."""
-    framed = F.concat(F.lit('{"items":['), value, F.lit(f',{{"{END_MARK}":true}}]}}'))
+    mark = f'{{"{_MARK_MEMBER}":"{_MARK}"}}'
+    framed = F.concat(F.lit(f'{{"items":[{mark},'), value, F.lit(f",{mark}]}}"))
     return F.from_json(framed, f"items array<{item_type}>, fault string", _STRICT_JSON)
 
 
 def holds_one_value(frame: Column) -> Column:
-    """True if the frame was read without error and has one value before its last."""
-    return frame["fault"].isNull() & (F.size(frame["items"]) == 2)
+    """True if the frame was read without error and has just one value between its marks."""
+    items = frame["items"]
+    first, last = (F.get(items, at)[_MARK_MEMBER].cast("string").eqNullSafe(_MARK) for at in (0, 2))
+    return frame["fault"].isNull() & (F.size(items) == 3) & first & last
 
 
-def holds_one_object(frame: Column) -> Column:
-    """True if a frame of a ``payload_type`` was read without error around just one payload."""
-    return holds_one_value(frame) & F.get(frame["items"], 1)[END_MARK]
+def framed_value(frame: Column) -> Column:
+    return F.get(frame["items"], 1)
 
 
 def encode_payload(

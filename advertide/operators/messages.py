@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from advertide.functions.payload import OUTER_MEMBERS, holds_one_object, payload_type, read_frame
+from advertide.functions.payload import (
+    OUTER_MEMBERS,
+    framed_value,
+    holds_one_value,
+    payload_type,
+    read_frame,
+)
 from advertide.functions.times import event_time
 from advertide.operators.evaluation import with_computed
 
@@ -29,10 +35,10 @@ def parse_values(rows: DataFrame, *fields: str) -> DataFrame:
 
     # Spark reports broken syntax and a member of an unexpected type in the same way. The few
     # payloads with a fault are read again without members, which only broken syntax can fail.
-    is_sound = holds_one_object(frame)
+    is_sound = holds_one_value(frame)
     framed = with_computed(rows, "frame", read_frame(value, payload_type(members)))
     framed = with_computed(framed, "syntax", F.when(~is_sound, read_frame(value, payload_type([]))))
-    content = F.when(is_sound | holds_one_object(F.col("syntax")), F.get(frame["items"], 0))
+    content = F.when(is_sound | holds_one_value(F.col("syntax")), framed_value(frame))
     parsed = with_computed(framed, "payload", content).drop("frame", "syntax")
     if "event_time" in fields:
         parsed = with_computed(parsed, "event_time", event_time(member("created_at")))

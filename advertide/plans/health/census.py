@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advertide.catalog import job
-from advertide.functions.payload import END_MARK, holds_one_value, read_frame
+from advertide.functions.payload import framed_value, holds_one_value, read_frame
 from advertide.functions.times import utc_day
 from advertide.operators.evaluation import with_computed
 from advertide.operators.messages import decoded, having
@@ -40,9 +40,8 @@ def _typed_paths(members: Column, prefix: str) -> Column:
 def member_census(records: DataFrame) -> DataFrame:
     """Per day of arrival, the payloads that have each top-level or ``data`` member, by its type."""
     framed = with_computed(decoded(records), "frame", read_frame(F.col("value"), _MEMBERS))
-    items = F.col("frame.items")
-    whole = framed.where(holds_one_value(framed.frame) & F.map_contains_key(items[1], END_MARK))
-    payloads = having(whole.withColumn("members", items[0]), "members")
+    whole = framed.where(holds_one_value(framed.frame))
+    payloads = having(whole.withColumn("members", framed_value(framed.frame)), "members")
 
     data = F.try_variant_get(F.try_element_at("members", F.lit("data")), "$", _MEMBERS)
     entries = F.concat(

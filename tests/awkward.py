@@ -108,6 +108,11 @@ BROKEN_PAYLOADS = [
     payload() + payload(),
     f"{payload()},{payload()}",
     payload().replace('"', "'"),
+    # These are made up to break out of the frame in which payloads are parsed.
+    '{}],"items":[' + payload(),
+    '{}],"items":[{},' + payload(),
+    payload() + ',{"advertide_end_of_payload":true}]} junk',
+    payload() + ',{"_mark":"guess"}],"other":[{}',
 ]
 
 PAYLOADS_WITHOUT_DATA = [
