@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from advertide.functions.scores import is_high, keyword_list
 from advertide.operators.messages import having
+from advertide.operators.watermarks import stream_window, true_time, watermarked
 
 COUNTER_SCHEMA = "start timestamp, end timestamp, count bigint"
 KEYWORD_COUNTER_SCHEMA = "start timestamp, end timestamp, keyword string, count bigint"
@@ -27,9 +28,12 @@ HOURS = Windows("1 hour")
 
 
 def in_windows(rows: DataFrame, windows: Windows) -> DataFrame:
-    """Add the ``window`` of each row's ``event_time``; only these rows move the watermark."""
-    timed = having(rows, "event_time").withWatermark("event_time", windows.lateness)
-    return timed.withColumn("window", F.window("event_time", windows.length, windows.slide))
+    """Add the ``window`` of each row's ``event_time``; only these rows move the watermark.
+
+    Its bounds are on the stream clock, so read them with ``true_time``.
+    """
+    timed = watermarked(having(rows, "event_time"), "event_time", windows.lateness)
+    return timed.withColumn("window", stream_window(windows.length, windows.slide))
 
 
 def per_window(
@@ -38,7 +42,7 @@ def per_window(
     """Aggregate rows into ``start``, ``end``, the keys and the named measures."""
     named = [measure.alias(name) for name, measure in measures.items()]
     grouped = in_windows(rows, windows).groupBy("window", *keys).agg(*named)
-    return grouped.select("window.start", "window.end", *keys, *measures)
+    return grouped.select(true_time("window.start"), true_time("window.end"), *keys, *measures)
 
 
 def total_counter(messages: DataFrame, windows: Windows = MINUTES) -> DataFrame:

@@ -8,6 +8,7 @@ from advertide.functions.times import MINUTE, shifted
 from advertide.operators.counters import MINUTES, Windows, in_windows
 from advertide.operators.messages import having, parse_records
 from advertide.operators.scoring import with_advert_flag, with_topics
+from advertide.operators.watermarks import STREAM_TIME, true_time, watermarked
 from advertide.sources.topics import stream_records
 from advertide.streaming.counts import timed_texts
 from advertide.streaming.runner import SESSIONS_MERGED_EARLY, STATE_ON_DISK, drain_to_table
@@ -23,11 +24,12 @@ def author_bursts(records: DataFrame, pause: str = "5 minutes") -> DataFrame:
     messages = parse_records(records, "text", "author_id", "event_time")
     flagged = with_advert_flag(having(messages, "author_id", "event_time"))
     bursts = (
-        flagged.withWatermark("event_time", MINUTES.lateness)
-        .groupBy("author_id", F.session_window("event_time", pause))
+        watermarked(flagged, "event_time", MINUTES.lateness)
+        .groupBy("author_id", F.session_window(STREAM_TIME, pause))
         .agg(F.count("*").alias("messages"), F.count_if("is_high").alias("high_messages"))
     )
-    return bursts.select("author_id", "session_window.*", "messages", "high_messages")
+    bounds = true_time("session_window.start"), true_time("session_window.end")
+    return bursts.select("author_id", *bounds, "messages", "high_messages")
 
 
 def keyword_spikes(records: DataFrame, min_count: int = 5, factor: float = 3) -> DataFrame:
@@ -39,7 +41,8 @@ def keyword_spikes(records: DataFrame, min_count: int = 5, factor: float = 3) ->
     topics = with_topics(timed_texts(records))
     mentions = topics.select("event_time", F.explode("topics").alias("keyword"))
     spans = Windows(f"{60 + _SPIKE_MINUTES} minutes", slide=f"{_SPIKE_MINUTES} minutes")
-    start = shifted(F.col("window.end"), -_SPIKE_MINUTES * MINUTE)
+    end = true_time("window.end")
+    start = shifted(end, -_SPIKE_MINUTES * MINUTE)
     counts = (
         in_windows(mentions, spans)
         .withColumn("is_recent", F.col("event_time") >= start)
@@ -53,7 +56,7 @@ def keyword_spikes(records: DataFrame, min_count: int = 5, factor: float = 3) ->
     spikes = counts.where(
         (count >= min_count) & (count * _WINDOWS_PER_HOUR > factor * counts.previous_hour)
     )
-    return spikes.select(start.alias("start"), "window.end", "keyword", "count", "previous_hour")
+    return spikes.select(start.alias("start"), end, "keyword", "count", "previous_hour")
 
 
 @job

@@ -19,6 +19,7 @@ from advertide.operators.counters import (
 )
 from advertide.operators.messages import having, parse_records
 from advertide.operators.scoring import likely_adverts, with_advert_flag, with_scores
+from advertide.operators.watermarks import true_time
 from advertide.sources.topics import stream_records
 from advertide.streaming.runner import STATE_ON_DISK, drain_to_table
 
@@ -65,7 +66,8 @@ def distinct_message_counts(records: DataFrame) -> DataFrame:
     """
     messages = in_windows(having(parse_records(records, "id", "event_time"), "id"), MINUTES)
     once = messages.groupBy("window", "id", F.unix_seconds("event_time")).count()
-    return once.groupBy("window").count().select("window.start", "window.end", "count")
+    counts = once.groupBy("window").count()
+    return counts.select(true_time("window.start"), true_time("window.end"), "count")
 
 
 def advert_hashtag_counts(records: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from advertide.operators.counters import Windows, in_windows
 from advertide.operators.messages import having
 from advertide.operators.posts import linked_posts
 from advertide.operators.scoring import with_scores
+from advertide.operators.watermarks import true_time
 from advertide.sinks import BatchSink
 from advertide.sinks.files import BatchedTable
 from advertide.sources.tables import stream_table
@@ -43,7 +44,8 @@ def new_listings(posts: DataFrame, lateness: str = "1 hour") -> DataFrame:
         {"event_time": F.col("created_at"), "batch_time": F.current_timestamp()}
     )
     windowed = in_windows(seen, Windows("2 days", lateness, slide="1 day"))
-    days = windowed.withColumn("today", micros_between(seen.created_at, F.col("window.end")) <= DAY)
+    time_left = micros_between(seen.created_at, true_time("window.end"))
+    days = windowed.withColumn("today", time_left <= DAY)
     sighting = F.struct("created_at", "post_id", "author_id", "keywords")
     memory = days.groupBy("window", "link").agg(
         F.min(F.when(days.today, sighting)).alias("first"),
@@ -70,7 +72,8 @@ def stream_new_listing_alerts(
     """Append one alert per new opening, and stay silent while it keeps being advertised.
 
     An opening is a link of a likely advert. It is new again after more than 24 hours without a
-    sighting.
+    sighting. Alerts are not held back: across batches the first sighting to arrive is announced,
+    even if an earlier one comes after it.
     """
     folder = job_folder(spark, "listing_alerts", out_dir)
     table = BatchedTable(f"{folder}/listing_alerts")

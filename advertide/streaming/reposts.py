@@ -11,9 +11,12 @@ from advertide.functions.times import HOUR, period_number, seconds_between
 from advertide.operators.messages import having
 from advertide.operators.posts import thin_copies
 from advertide.operators.scoring import likely_adverts
+from advertide.operators.watermarks import STREAM_TIME, watermarked
 from advertide.sources.tables import stream_table
 from advertide.streaming.runner import STATE_ON_DISK, drain_to_table
 
+REPOST_PARTS = 8
+
 PAIRING_SETTINGS = {
     **STATE_ON_DISK,
     # Keeps both sides of the join in one state store per partition instead of four.
@@ -27,8 +30,8 @@ def _join_side(posts: DataFrame, wording: Column, lateness: str) -> DataFrame:
     """Distinct posts, with a digest of their wording so that no text is held in state."""
     digest = F.unhex(F.sha2(wording, 256)).alias("digest")
     narrow = posts.where(wording.isNotNull()).select("post_id", "author_id", "created_at", digest)
-    timed = thin_copies(narrow).withWatermark("created_at", lateness)
-    once = timed.dropDuplicates(["post_id", "created_at"])
+    timed = watermarked(thin_copies(narrow), "created_at", lateness)
+    once = timed.dropDuplicates(["post_id", STREAM_TIME])
     return once.withColumn("hour", period_number(F.col("created_at"), HOUR))
 
 
@@ -42,7 +45,10 @@ def _salted(side: DataFrame, own: str, parts: Mapping[str, int]) -> DataFrame:
 
 
 def repost_pairs(
-    posts: DataFrame, lateness: str = "1 hour", original_parts: int = 1, repost_parts: int = 1
+    posts: DataFrame,
+    lateness: str = "1 hour",
+    original_parts: int = 1,
+    repost_parts: int = REPOST_PARTS,
 ) -> DataFrame:
     """Pair each likely advert with the reposts of its exact text that follow within an hour.
 
@@ -50,8 +56,9 @@ def repost_pairs(
     before. A text that is posted all week is thus spread over many tasks, and compared only with
     posts close in time. The time bound lets Spark forget posts that can no longer be matched.
 
-    If even one hour of one text is too much for a task, split the side that has it into parts.
-    That multiplies the state of the other side, and cannot be changed under a checkpoint.
+    The reposts of one text in one hour are split further into ``repost_parts``, so a viral advert
+    keeps that many tasks busy. Splitting a side multiplies the state of the other, and cannot be
+    changed under a checkpoint.
     """
     dated, text = having(posts, "created_at", "text"), F.col("text")
     originals = _join_side(likely_adverts(dated.where(~is_repost(text))), text, lateness)
@@ -61,8 +68,8 @@ def repost_pairs(
     parts = {"original_part": original_parts, "repost_part": repost_parts}
     conditions = [
         *(f"original.{key} = repost.{key}" for key in ("digest", "hour", *parts)),
-        "repost.created_at >= original.created_at",
-        "repost.created_at <= original.created_at + INTERVAL 1 HOUR",
+        f"repost.{STREAM_TIME} >= original.{STREAM_TIME}",
+        f"repost.{STREAM_TIME} <= original.{STREAM_TIME} + INTERVAL 1 HOUR",
     ]
     original = _salted(originals, "original_part", parts).alias("original")
     repost = _salted(offered, "repost_part", parts).alias("repost")
@@ -79,12 +86,17 @@ def repost_pairs(
 
 @job
 def stream_repost_pairs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    original_parts: int = 1,
+    repost_parts: int = REPOST_PARTS,
 ) -> DataFrame:
     """Append each pair of a likely advert and a repost that repeated it within an hour.
 
     Reposts do not name their original, so one is paired with every advert of that wording in the
-    hour before it.
+    hour before it. The parts say over how many tasks one wording's posts of one hour are spread.
     """
-    pairs = repost_pairs(stream_table(spark, data_dir, "posts"))
+    posts = stream_table(spark, data_dir, "posts")
+    pairs = repost_pairs(posts, original_parts=original_parts, repost_parts=repost_parts)
     return drain_to_table(pairs, "repost_pairs", out_dir, PAIRING_SETTINGS)

@@ -6,10 +6,13 @@ from contextlib import contextmanager
 from types import TracebackType
 from typing import Self
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from advertide.functions.times import MILLISECOND
+from advertide.operators.watermarks import STREAM_CLOCK_LEAD
 from advertide.session import is_single_machine, session_settings
 from advertide.sinks import Sink
 from advertide.sinks.files import ParquetTable
@@ -159,7 +162,8 @@ def _describe(batch: StreamingQueryProgress) -> str:
         return summary
     held = sum(state.numRowsTotal for state in batch.stateOperators)
     late = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
-    watermark = batch.eventTime.get("watermark")
+    on_stream_clock = np.datetime64(batch.eventTime.get("watermark", "").strip("+Z"), "ms")
+    watermark = on_stream_clock - np.timedelta64(STREAM_CLOCK_LEAD // MILLISECOND, "ms")
     return f"{summary}, watermark {watermark}, {held} rows in state, {late} dropped as late"
 
 
