@@ -9,7 +9,8 @@ from advertide.functions.entities import links
 from advertide.operators.evaluation import with_computed
 from advertide.operators.kernels import first_rows
 from advertide.operators.messages import having
-from advertide.operators.sizing import lookup_side
+from advertide.operators.sizing import BROADCAST_BYTES, lookup_side, measured_bytes
+from advertide.workspace import staged
 
 
 def once_per_post(rows: DataFrame, *columns: Column | str) -> DataFrame:
@@ -21,6 +22,20 @@ def once_per_post(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select("post_id", *columns).distinct()
 
 
+def distinct_texts(posts: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``post_id`` and ``text`` once for each post with text, for work that needs whole texts.
+
+    The ids alone tell which posts are repeated, and only those have their texts shuffled. If they
+    are too many to broadcast, setting them apart would itself move every text, so all are.
+    """
+    texts = having(posts, "text").select("post_id", "text")
+    repeated = staged(posts.groupBy("post_id").count().where("count > 1").select("post_id"))
+    if measured_bytes(repeated) > broadcast_bytes:
+        return texts.distinct()
+    copies = texts.join(F.broadcast(repeated), "post_id", "left_semi")
+    return texts.join(F.broadcast(repeated), "post_id", "left_anti").union(copies.distinct())
+
+
 def thin_copies(posts: DataFrame) -> DataFrame:
     """Drop most copies of each post without a shuffle or state.
 

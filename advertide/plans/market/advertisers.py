@@ -28,6 +28,14 @@ def daily_author_summaries(posts: DataFrame) -> DataFrame:
     return per_day.agg(F.hll_sketch_agg("author_id", _SKETCH_BITS).alias("authors"))
 
 
+def merge_summaries(table: VersionedTable, summaries: DataFrame) -> None:
+    """Unite new sketches with the stored ones of their days. Doing so twice changes nothing."""
+    new = staged(summaries)
+    days = [day for (day,) in new.select("day").distinct().collect()]
+    per_day = table.read(days).unionByName(new).groupBy("keyword", "day")
+    table.replace_days(per_day.agg(F.hll_union_agg("authors").alias("authors")), "summaries")
+
+
 def author_estimates(summaries: DataFrame) -> DataFrame:
     """Each topic's advertisers on each day and up to that day, from the summaries alone."""
     to_date = F.hll_union_agg("authors").over(Window.partitionBy("keyword").orderBy("day"))
@@ -67,11 +75,12 @@ def approx_keyword_authors(
 ) -> DataFrame:
     """Estimate each topic's advertisers per day and to date, from small stored daily summaries.
 
-    Summaries of other days stay in ``out_dir``, so a daily run needs only the new day's posts.
+    Summaries stay in ``out_dir`` and are added to, so a daily run needs only the new posts, late
+    ones included.
     """
     path = f"{job_folder(spark, 'keyword_authors', out_dir)}/author_summaries"
     summaries = VersionedTable(spark, path, SUMMARY_SCHEMA, ["day"])
-    summaries.replace_days(daily_author_summaries(read_posts(spark, data_dir)), "summaries")
+    merge_summaries(summaries, daily_author_summaries(read_posts(spark, data_dir)))
     return author_estimates(summaries.read())
 
 

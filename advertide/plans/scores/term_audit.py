@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from advertide.catalog import job
 from advertide.functions.terms import STANDARD_TERMS, TermLists
 from advertide.functions.text import has_any_term, whole_words_among, words
-from advertide.operators.messages import having
-from advertide.operators.posts import once_per_post
+from advertide.operators.posts import distinct_texts, once_per_post
 from advertide.operators.scoring import SEARCHED, searchable, with_advert_flag, with_scores
 from advertide.operators.watch_lists import INTENT, TOPIC
 from advertide.sources.tables import literal_table, read_posts
@@ -49,7 +48,7 @@ def uncovered_words(
     posts: DataFrame, terms: TermLists = STANDARD_TERMS, min_adverts: int = 5
 ) -> DataFrame:
     """Words of likely adverts that hold no term, with their smoothed ``lift`` over other posts."""
-    texts = with_advert_flag(once_per_post(having(posts, "text"), "text"), terms)
+    texts = with_advert_flag(distinct_texts(posts), terms)
     vocabulary = F.array_union(words(texts.text, "[a-z0-9]{3,}"), F.lit([_EVERY_POST]))
     counts = (
         texts.select("is_high", F.explode(vocabulary).alias("word"))

@@ -35,11 +35,12 @@ def rebuild_detail(
     """Write the detail and quarantine tables in one pass, replacing the days that they cover.
 
     Records arrive roughly in time order, so a task meets few days and nothing has to be shuffled.
-    Records without an event time share one partition, which is replaced like a day.
+    Records without an event time share one partition, in which each replaces only itself.
     """
     rows = validate_and_score(decoded(records), RECORD_KEY, terms)
     dated = rows.withColumn("event_date", utc_day(rows.createddatetimeutc))
-    table.replace_days(dated, "rebuild")
+    undated = table.read([None]).join(records.select(*RECORD_KEY), list(RECORD_KEY), "left_anti")
+    table.replace_days(dated.unionByName(undated), "rebuild", [None])
 
 
 def read_detail(table: VersionedTable) -> DataFrame:
@@ -50,20 +51,19 @@ def read_detail(table: VersionedTable) -> DataFrame:
 def rescore_detail(table: VersionedTable, terms: DataFrame) -> DataFrame:
     """Update the stored scores to one list's usable terms; return the rows whose call changed.
 
-    The texts are searched once. The changes come from comparing the table's last two versions.
+    The texts are searched once and nothing is joined: a row whose call changes takes its old
+    scores along into the new files, where readers of the table do not see them.
     """
-    before = read_detail(table)
-    rescored = with_list_scores(table.read(), terms)
-    table.replace(rescored, "rescore")
-
-    def scores(detail: DataFrame, age: str) -> DataFrame:
-        renamed = (F.col(name).alias(f"{age}_{name}") for name in ("confidence", "keywords"))
-        return detail.select(*RECORD_KEY, *renamed)
-
-    both = scores(before, "old").join(scores(read_detail(table), "new"), list(RECORD_KEY))
-    flipped = both.where(is_high(both.old_confidence) != is_high(both.new_confidence))
-    return flipped.select(
-        *RECORD_KEY, "old_confidence", "new_confidence", "old_keywords", "new_keywords"
+    stored = table.read().withColumn("old", F.struct("confidence", "keywords"))
+    rescored = with_list_scores(stored, terms)
+    flipped = is_high(rescored.old.confidence) != is_high(rescored.confidence)
+    written = table.replace(rescored.withColumn("old", F.when(flipped, rescored.old)), "rescore")
+    return written.where((written.section == DETAIL) & F.isnotnull("old.confidence")).select(
+        *RECORD_KEY,
+        written.old.confidence.alias("old_confidence"),
+        written.confidence.alias("new_confidence"),
+        written.old.keywords.alias("old_keywords"),
+        written.keywords.alias("new_keywords"),
     )
 
 

@@ -7,11 +7,12 @@ import pytest
 
 from advertide.catalog import all_jobs
 from advertide.operators.messages import decoded
+from advertide.operators.posts import distinct_texts
 from advertide.operators.validation import validate_and_score
 from advertide.session import session_settings
-from advertide.sources.tables import RECORD_KEY, read_records
+from advertide.sources.tables import RECORD_KEY, read_posts, read_records
 from advertide.workspace import job_folder, shared_root
-from tests.comparison import plan_of
+from tests.comparison import assert_same_rows, plan_of
 
 # The JVM does not compile a longer method, but interprets it, which is several times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -79,6 +80,18 @@ def test_unused_nested_columns_stay_on_disk(planned, name):
     assert not re.search("ReadSchema: .*(images|title|start_pos|geo)", planned(name))
 
 
+def test_flipped_scores_come_from_one_scan_of_the_new_version(planned):
+    plan = planned("rescore_after_term_change")
+    assert plan.count("FileScan") == 1 and not re.search("Exchange|Join", plan)
+
+
+def test_only_the_texts_of_repeated_posts_are_shuffled(spark, sample_dir):
+    posts = read_posts(spark, sample_dir)
+    single, _, repeated = plan_of(distinct_texts(posts)).partition("Exchange hashpartitioning")
+    assert "LeftAnti" in single and "LeftSemi" in repeated and "hashpartitioning" not in repeated
+    assert_same_rows(distinct_texts(posts), distinct_texts(posts, broadcast_bytes=0))
+
+
 def test_jobs_write_under_the_folder_that_the_session_names(spark):
     assert job_folder(spark, "any").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from advertide.plans.market.advertisers import approx_keyword_authors
 from advertide.plans.storage.backfill import window_counter_backfill
 from advertide.plans.storage.detail import (
     daily_messages,
@@ -21,7 +22,7 @@ from advertide.plans.storage.keyword_index import index_table, keyword_index, re
 from advertide.plans.storage.rekey import topic_rekey
 from advertide.sinks.files import BatchedTable
 from advertide.sinks.versioned import VersionedTable
-from tests.builders import at, frame, payload, records, write_tables
+from tests.builders import at, frame, payload, post, records, write_tables
 from tests.comparison import assert_same_rows, plan_of, sorted_rows, sql_rows
 
 SCHEMA = "day date, n int"
@@ -90,6 +91,24 @@ def test_a_rebuild_replaces_only_the_days_that_it_covers(spark, tmp_path):
     assert sorted_rows(quarantine.select("value", "reason")) == [("not json", "malformed")]
 
 
+def test_undated_rows_survive_a_rebuild_that_brings_other_undated_records(spark, tmp_path):
+    first = records([payload("undated", None), "not json"])
+    second = records([payload(created=at(days=1)), "nor this"], first=2)
+    for number, topic in enumerate([first, second, second]):
+        data = write_tables(tmp_path / str(number), topic_records=topic)
+        detail_enriched(spark, data, str(tmp_path))
+    undated = daily_messages(spark, str(tmp_path)).read([None]).select("section", "msg_offset")
+    assert sorted_rows(undated) == [("detail", 0), *(("quarantine", offset) for offset in (0, 1, 3))]
+
+
+def test_a_late_post_adds_to_the_stored_authors_of_its_day(spark, tmp_path):
+    hundred, late = [post(no, author_id=no) for no in range(100)], [post(100, author_id=100)]
+    for number, posts in enumerate([hundred, late, late]):
+        data = write_tables(tmp_path / str(number), posts=posts)
+        authors = approx_keyword_authors(spark, data, str(tmp_path))
+    assert sorted_rows(authors) == [("python", at().date(), 101, 101)]
+
+
 def test_rescoring_changes_the_scores_and_nothing_else(spark, awkward_dir, tmp_path):
     rescore_after_term_change(spark, awkward_dir, str(tmp_path))
     rescored = read_detail(daily_messages(spark, str(tmp_path)))
