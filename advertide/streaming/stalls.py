@@ -1,7 +1,8 @@
-"""Notice, while lines stream in, that a connection has gone quiet.
+"""Notice, while lines stream in, that an open connection has gone quiet.
 
 The feed sends a keep-alive line when it has nothing else to say, so silence beyond a collector's
-read timeout means that the connection has stalled or ended.
+read timeout means that the connection has stalled, unless it was closed. Silence brings no rows
+that could move a watermark, so the ticks of a clock run beside the lines.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,31 +10,81 @@ from pyspark.sql import functions as F
 
 from advertide.catalog import job
 from advertide.operators.counters import MINUTES
-from advertide.sources.tables import stream_table
-from advertide.streaming.runner import SESSIONS_MERGED_EARLY, drain_to_table
+from advertide.operators.watermarks import STREAM_TIME, true_time, watermarked
+from advertide.sinks import BatchSink, EachBatch
+from advertide.sinks.files import BatchedTable
+from advertide.sources.tables import read_table, stream_parquet, stream_table
+from advertide.streaming.runner import SESSIONS_MERGED_EARLY, StreamJob, backlog_job
+from advertide.workspace import job_folder
 
 READ_TIMEOUT = "40 seconds"
+STALL_SCHEMA = "connection_id bigint, flowing_since timestamp, silent_since timestamp, lines bigint"
 
 
-def silences(lines: DataFrame, timeout: str = READ_TIMEOUT) -> DataFrame:
-    """One row whenever a connection has had no line for longer than ``timeout``.
+def running_clock(spark: SparkSession) -> DataFrame:
+    """A tick every second, for a live job."""
+    ticks = spark.readStream.format("rate").option("numPartitions", 1).load()
+    return ticks.select(ticks.timestamp.alias("received_at"))
+
+
+def clock_of_runs(spark: SparkSession, folder: str, now: str | None = None) -> DataFrame:
+    """One more tick for each run on a backlog: the present, or the ISO instant ``now``."""
+    time = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
+    tick = spark.range(1, numPartitions=1).select(time.alias("received_at"))
+    tick.write.mode("append").parquet(folder)
+    return stream_parquet(spark, folder, tick.schema)
+
+
+def silences(lines: DataFrame, clock: DataFrame, timeout: str, lateness: str) -> DataFrame:
+    """One row whenever a connection has had no line for ``timeout``, which ran out at ``end``.
 
     ``flowing_since`` and ``lines`` describe the unbroken traffic that led up to the silence.
     """
+    events = lines.select("connection_id", "received_at").unionByName(clock, True)
     flows = (
-        lines.withWatermark("received_at", MINUTES.lateness)
-        .groupBy("connection_id", F.session_window("received_at", timeout))
-        .agg(F.max("received_at").alias("silent_since"), F.count("*").alias("lines"))
+        watermarked(events, "received_at", lateness)
+        .groupBy("connection_id", F.session_window(STREAM_TIME, timeout))
+        .agg(
+            F.min("received_at").alias("flowing_since"),
+            F.max("received_at").alias("silent_since"),
+            F.count("connection_id").alias("lines"),
+        )
     )
-    flowing_since = F.col("session_window.start").alias("flowing_since")
-    return flows.select("connection_id", flowing_since, "silent_since", "lines")
+    ended = flows.where("lines > 0").select("*", true_time("session_window.end"))
+    return ended.drop("session_window")
+
+
+def start_stall_alerts(
+    run: StreamJob,
+    data_dir: str,
+    clock: DataFrame,
+    sink: BatchSink,
+    timeout: str = READ_TIMEOUT,
+    lateness: str = MINUTES.lateness,
+) -> None:
+    """Append each silence, unless the connection table by then shows that it was closed in time."""
+
+    def alert(silent: DataFrame, batch_id: int) -> None:
+        known = read_table(silent.sparkSession, data_dir, "feed_connections")
+        in_time = (known.connection_id == silent.connection_id) & (known.closed_at <= silent.end)
+        sink.append(silent.join(known, in_time, "left_anti").drop("end"), batch_id)
+
+    found = silences(stream_table(run.spark, data_dir, "feed_lines"), clock, timeout, lateness)
+    run.start("feed_stalls", found, EachBatch(alert), SESSIONS_MERGED_EARLY)
 
 
 @job
-def stream_feed_stalls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append an alert when a connection has sent not even a keep-alive for forty seconds.
+def stream_feed_stalls(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, now: str | None = None
+) -> DataFrame:
+    """Append an alert when an open connection has sent not even a keep-alive for forty seconds.
 
-    The alert comes once other lines show that a further minute has passed.
+    A connection is watched from its first line, and the alert comes once the clock shows that a
+    further minute has passed. To replay old lines in several runs, give each run its ``now``, such
+    as 2025-03-27T06:00:00Z; lines from before an earlier run's time are too late.
     """
-    alerts = silences(stream_table(spark, data_dir, "feed_lines"))
-    return drain_to_table(alerts, "feed_stalls", out_dir, SESSIONS_MERGED_EARLY)
+    folder = job_folder(spark, "feed_stalls", out_dir)
+    table = BatchedTable(f"{folder}/feed_stalls")
+    with backlog_job(spark, folder) as run:
+        start_stall_alerts(run, data_dir, clock_of_runs(spark, f"{folder}/clock", now), table)
+    return table.read(spark, STALL_SCHEMA)

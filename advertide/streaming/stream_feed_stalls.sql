@@ -10,6 +10,10 @@ flows AS (
     FROM stepped
 )
 SELECT connection_id, min(seen) AS flowing_since, max(seen) AS silent_since, count(*) AS lines
-FROM flows
-GROUP BY connection_id, flow
-HAVING max(seen) + INTERVAL 40 SECOND + INTERVAL 1 MINUTE <= (SELECT max(seen) FROM stepped)
+FROM flows LEFT JOIN (
+    SELECT connection_id, make_timestamp(epoch_us(min(closed_at))) AS closed
+    FROM feed_connections
+    GROUP BY connection_id
+) USING (connection_id)
+GROUP BY connection_id, flow, closed
+HAVING closed IS NULL OR closed > max(seen) + INTERVAL 40 SECOND
