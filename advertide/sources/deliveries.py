@@ -7,49 +7,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advertide.functions.times import utc_day
+from advertide.operators.sizing import lookup_side
 from advertide.sinks.files import write_once
-from advertide.sources.tables import stream_parquet
+from advertide.sources.tables import ALL_SUBFOLDERS, RECORD_KEY, stream_parquet
 from advertide.sources.topics import FolderTopic
 from advertide.storage import StoragePath
 
-_ALL_SUBFOLDERS = {"recursiveFileLookup": "true"}
-
 
 class Deliveries:
     """Rows divided into deliveries, each of which enters ``stream`` as it is iterated over.
 
     The rows are divided in one pass without a shuffle, so a delivery is as many files as its size
-    calls for. Since that pass copies them, hand in only the columns that the stream needs. Given
-    the folder of an interrupted replay, this goes on where that one stopped.
+    calls for. Since that pass copies them, hand in only ``RECORD_KEY`` and the columns that the
+    stream needs. Given the folder of an earlier replay, this finishes that one, and then delivers
+    the records that it did not have.
     """
 
     def __init__(self, rows: DataFrame, delivery: Column, folder: str) -> None:
         self._spark, self._schema = rows.sparkSession, rows.schema
         self._waiting = StoragePath(self._spark, folder) / "waiting"
         self._arrived = StoragePath(self._spark, folder) / "arrived"
-        write_once(rows.withColumn("delivery", delivery.cast("string")), self._waiting, "delivery")
         self._arrived.make_folder()
+        runs, key = self._waiting.names(), list(RECORD_KEY)
+        if runs:
+            known = self._read(self._waiting, self._arrived)
+            unseen = lookup_side(rows.select(key).join(known, key, "left_anti"))
+            rows = rows.join(unseen, key, "left_semi")
+        divided = rows.withColumn("delivery", delivery.cast("string"))
+        write_once(divided, self._waiting / f"{len(runs):06d}", "delivery")
 
     def stream(self) -> DataFrame:
-        return stream_parquet(self._spark, str(self._arrived), self._schema, **_ALL_SUBFOLDERS)
+        return stream_parquet(self._spark, str(self._arrived), self._schema, **ALL_SUBFOLDERS)
 
     def as_topic(self) -> FolderTopic:
         """Deliveries of whole topic records, as a topic."""
-        return FolderTopic(str(self._arrived), options=_ALL_SUBFOLDERS)
+        return FolderTopic(str(self._arrived), options=ALL_SUBFOLDERS)
 
     def delivered(self) -> DataFrame:
         """The rows handed over so far."""
-        reader = self._spark.read.schema(self._schema).options(**_ALL_SUBFOLDERS)
-        return reader.parquet(str(self._arrived))
+        return self._read(self._arrived)
+
+    def pending(self) -> list[tuple[str, str]]:
+        """The run and the name of each delivery that is still to be handed over, in order."""
+        runs = ((run, (self._waiting / run).names()) for run in self._waiting.names())
+        return [(run, name.removeprefix("delivery=")) for run, names in runs for name in names]
 
     def __iter__(self) -> Iterator[str]:
-        """Hand over deliveries in name order, first repeating one that may be unfinished."""
-        yield from map(unquote, self._arrived.names()[-1:])
-        for folder in self._waiting.names():
-            name = folder.removeprefix("delivery=")
-            (self._waiting / folder).move_to(self._arrived / name)
+        """Hand over the pending deliveries, first repeating one that may be unfinished."""
+        for folder in self._arrived.names()[-1:]:
+            yield unquote(folder.partition("-")[2])
+        for run, name in self.pending():
+            (self._waiting / run / f"delivery={name}").move_to(self._arrived / f"{run}-{name}")
             yield unquote(name)
 
+    def _read(self, *folders: StoragePath) -> DataFrame:
+        reader = self._spark.read.schema(self._schema).options(**ALL_SUBFOLDERS)
+        return reader.parquet(*map(str, folders))
+
 
 def daily_deliveries(rows: DataFrame, folder: str) -> Deliveries:
     """One delivery for each UTC day of ``msg_time``, kept inside the job's folder."""

@@ -39,6 +39,8 @@ SCHEMAS = {
 
 RECORD_KEY = ("msg_partition", "msg_offset")
 
+ALL_SUBFOLDERS = {"recursiveFileLookup": "true"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"

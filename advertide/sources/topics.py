@@ -76,7 +76,7 @@ class FolderTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return ParquetTable(self.path).read(spark, RECORD_SCHEMA)
+        return ParquetTable(self.path).read(spark, RECORD_SCHEMA).select(*_KAFKA_COLUMNS)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return stream_parquet(spark, self.path, RECORD_SCHEMA, **self.options)

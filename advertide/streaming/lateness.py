@@ -7,11 +7,13 @@ from advertide.catalog import job
 from advertide.functions.times import MINUTE, period_number, shifted, utc_day
 from advertide.operators.counters import COUNTER_SCHEMA, total_counter
 from advertide.operators.messages import having, parse_records
-from advertide.sinks.files import BatchedTable, ParquetTable
+from advertide.sinks import EachBatch
+from advertide.sinks.files import ParquetTable
 from advertide.sinks.messages import MessageStore, counter_input
 from advertide.sinks.reports import write_report
+from advertide.sinks.versioned import VersionedTable
 from advertide.sources.deliveries import daily_deliveries
-from advertide.sources.tables import read_records
+from advertide.sources.tables import RECORD_KEY, read_records
 from advertide.streaming.analysis import Analysis
 from advertide.streaming.runner import STRICT_LATENESS, replay_job
 from advertide.workspace import job_folder, staged
@@ -36,10 +38,9 @@ def late_records_per_day(messages: DataFrame) -> DataFrame:
     )
 
 
-def stored_counts(spark: SparkSession, table: BatchedTable) -> DataFrame:
-    """A counter table with one row per minute: what the stream wrote, plus any repairs."""
-    rows = table.read(spark, COUNTER_SCHEMA)
-    return rows.groupBy("start", "end").agg(F.sum("count").alias("count"))
+def total_counter_table(spark: SparkSession, folder: str) -> VersionedTable:
+    """A total counter that can be corrected: one row per minute, divided by day."""
+    return VersionedTable(spark, f"{folder}/total_counter", f"{COUNTER_SCHEMA}, day date", ["day"])
 
 
 def counter_differences(counter: DataFrame, store: MessageStore) -> DataFrame:
@@ -57,15 +58,15 @@ def counter_differences(counter: DataFrame, store: MessageStore) -> DataFrame:
     return compared.where(F.col("end") <= cut_off.scalar()).where("stored_count != detail_count")
 
 
-def raise_counts(table: BatchedTable, differences: DataFrame) -> None:
-    """Raise undercounted minutes to their detail count, and insert the missing ones.
+def raise_counts(table: VersionedTable, counts: DataFrame, label: str) -> None:
+    """Raise the stored minutes to ``counts``, and insert the missing ones; none is lowered.
 
-    What a minute lacks is added to the table as a batch of its own, so sums over the table come
-    out right. Repairs are numbered downwards from -1, and the stream may keep running meanwhile.
+    Doing so twice changes nothing, so a stream may store its closed minutes in the same way.
     """
-    lacking = (F.col("detail_count") - F.col("stored_count")).alias("count")
-    repairs = differences.select("start", "end", lacking).where("count > 0")
-    table.append(repairs, min([0, *table.batch_ids(differences.sparkSession)]) - 1)
+    raised = staged(counts.withColumn("day", utc_day(counts.start)))
+    if days := [day for (day,) in raised.select("day").distinct().collect()]:
+        per_minute = table.read(days).unionByName(raised).groupBy("day", "start", "end")
+        table.replace_days(per_minute.agg(F.max("count").alias("count")), label)
 
 
 @job
@@ -78,7 +79,7 @@ def stream_late_data(spark: SparkSession, data_dir: str, out_dir: str | None = N
     folder = job_folder(spark, "late_data", out_dir)
     table = ParquetTable(f"{folder}/total_counter")
     timed = having(parse_records(read_records(spark, data_dir), "event_time"), "event_time")
-    deliveries = daily_deliveries(timed.select("msg_time", "event_time"), folder)
+    deliveries = daily_deliveries(timed.select(*RECORD_KEY, "msg_time", "event_time"), folder)
     with replay_job(spark, folder, deliveries) as run:
         run.start("total", total_counter(deliveries.stream()), table, STRICT_LATENESS)
     write_report(late_records_per_day(deliveries.delivered()), folder, "late_records")
@@ -92,11 +93,13 @@ def counter_repair(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     ``stored_count`` is from before the correction. Counts are only ever raised.
     """
     folder = job_folder(spark, "counter_repair", out_dir)
-    store, table = MessageStore(f"{folder}/messages"), BatchedTable(f"{folder}/total_counter")
+    store, table = MessageStore(f"{folder}/messages"), total_counter_table(spark, folder)
+    counter = {"total": EachBatch(lambda closed, _: raise_counts(table, closed, "stream"))}
     deliveries = daily_deliveries(read_records(spark, data_dir), folder)
     with replay_job(spark, folder, deliveries) as run:
-        Analysis(deliveries.as_topic(), store, {"total": table}, strict_lateness=True).start(run)
+        Analysis(deliveries.as_topic(), store, counter, strict_lateness=True).start(run)
 
-    differences = staged(counter_differences(stored_counts(spark, table), store))
-    raise_counts(table, differences)
+    differences = staged(counter_differences(table.read().drop("day"), store))
+    too_low = differences.where("stored_count < detail_count")
+    raise_counts(table, too_low.selectExpr("start", "end", "detail_count AS count"), "repair")
     return differences

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,15 +10,20 @@ from pyspark.sql import functions as F
 from advertide.catalog import job
 from advertide.functions.payload import encode_payload
 from advertide.operators.messages import parse_records, parse_values
-from advertide.operators.posts import thin_copies
 from advertide.operators.selection import STANDARD_RULES, FilterRule, select_posts
-from advertide.sinks import Sink
-from advertide.sinks.files import ParquetTable
-from advertide.sources.tables import SCHEMAS, stream_parquet, stream_table, table_path
+from advertide.sinks import EachBatch, Sink
+from advertide.sinks.files import BatchedTable, ParquetTable
+from advertide.sources.tables import (
+    ALL_SUBFOLDERS,
+    SCHEMAS,
+    stream_parquet,
+    stream_table,
+    table_path,
+)
 from advertide.sources.topics import FolderTopic, Topic, as_records
 from advertide.streaming.analysis import Analysis, AnalysisFolder
-from advertide.streaming.runner import STATE_ON_DISK, StreamJob, backlog_job
-from advertide.workspace import job_folder
+from advertide.streaming.runner import StreamJob, backlog_job
+from advertide.workspace import job_folder, staged
 
 # The constant key that consumers of the topic expect on every record.
 DEFAULT_KEY = "tweet"
@@ -80,12 +86,9 @@ def folder_publisher(data_dir: str, folder: str) -> Publisher:
 def selected_post_records(
     posts: DataFrame, topic: str, rules: Sequence[FilterRule] = STANDARD_RULES
 ) -> DataFrame:
-    """One record for each distinct post that matches a rule, encoded as the feed would send it.
-
-    An archive has no time order by which ids could be forgotten, so all selected ids stay in state.
-    """
+    """One record for each row that matches a rule, encoded as the feed would send it."""
     columns = ["post_id", "text", "author_id", "created_at", "rule_tags"]
-    selected = thin_copies(select_posts(posts, rules).select(columns)).dropDuplicates(["post_id"])
+    selected = select_posts(posts, rules)
     return as_records(
         selected,
         topic,
@@ -96,6 +99,19 @@ def selected_post_records(
     )
 
 
+def publish_unseen(records: DataFrame, batch_id: int, published: BatchedTable) -> None:
+    """Append one record for each position, here a post's id, that the folder does not have yet.
+
+    An archive has no time order by which a stream could forget ids. So none is kept in state, and
+    each batch reads the published positions within its own range instead.
+    """
+    once = staged(records.dropDuplicates(["msg_offset"]))
+    lowest, highest = once.select(F.min("msg_offset"), F.max("msg_offset")).first()
+    earlier = published.read(records.sparkSession, "msg_offset bigint")
+    nearby = earlier.where(earlier.msg_offset.between(lowest, highest))
+    published.append(once.join(nearby, "msg_offset", "left_anti"), batch_id)
+
+
 @job
 def feed_publish_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Relay the raw feed to the topic unchanged, without keep-alives and undecodable lines.
@@ -149,10 +165,11 @@ def rule_select_publish(
     parse it.
     """
     folder = job_folder(spark, "select_publish", out_dir)
-    topic = FolderTopic(f"{folder}/topic")
+    topic = FolderTopic(f"{folder}/topic", options=ALL_SUBFOLDERS)
+    publish = EachBatch(partial(publish_unseen, published=BatchedTable(topic.path)))
     records = selected_post_records(stream_table(spark, data_dir, "posts"), topic.name)
     with backlog_job(spark, folder) as run:
-        run.start("publish_posts", records, topic, STATE_ON_DISK)
+        run.start("publish_posts", records, publish)
 
     fields = ("id", "text", "author_id", "created_at")
     return parse_records(topic.read(spark), *fields, "matching_rules").select(

@@ -1,13 +1,10 @@
 """Tables that take in every record however late, by merging each micro-batch into stored rows.
 
-A merge rewrites only the days that the batch touches. It is stored under a fingerprint of the
-batch's records, so a batch that comes again, after a failure or a redelivery, changes nothing.
+A merge writes only what the batch touches: the days of its minutes, or the rows of its ids. A
+record that comes again, after a failure or in any redelivery, changes nothing.
 """
 
-import operator
 from dataclasses import dataclass
-from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +15,9 @@ from advertide.functions.times import utc_day
 from advertide.operators.counters import KEYWORD_COUNTER_SCHEMA, MINUTES, per_window
 from advertide.operators.messages import MESSAGE_FIELDS, having, parse_records
 from advertide.operators.scoring import with_scores
-from advertide.operators.sizing import lookup_side
+from advertide.operators.sizing import broadcast_if_small, lookup_side
 from advertide.sinks import EachBatch
+from advertide.sinks.merging import merge_once
 from advertide.sinks.versioned import VersionedTable
 from advertide.sources.deliveries import daily_deliveries
 from advertide.sources.tables import RECORD_KEY, read_records
@@ -41,12 +39,8 @@ _LATEST_COLUMNS = {
     "confidence": "float",
     "keywords": "string",
 }
-_CURRENT_MESSAGE_SCHEMA = ", ".join(
-    [
-        "id string, copies bigint, first_seen timestamp, day date",
-        *map(" ".join, _LATEST_COLUMNS.items()),
-    ]
-)
+_MESSAGE_COLUMNS = {"id": "string", "copies": "bigint", "first_seen": "timestamp", **_LATEST_COLUMNS}
+_DELTA_COLUMNS = {**_MESSAGE_COLUMNS, "delta": "int", "replaces": "int"}
 
 
 def keyword_counter_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -54,38 +48,76 @@ def keyword_counter_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, _MERGED_COUNTER_SCHEMA, ["day"])
 
 
-def current_message_table(spark: SparkSession, path: str) -> VersionedTable:
-    """One row per message id, divided by the day on which the id first arrived."""
-    return VersionedTable(spark, path, _CURRENT_MESSAGE_SCHEMA, ["day"])
+class CurrentMessages:
+    """One row per message id, stored as numbered deltas that hold just the rows a batch changed.
 
+    A changed row names the delta whose row it ``replaces``, and readers leave that one out.
+    """
 
-def _unmerged_days(table: VersionedTable, changes: DataFrame) -> tuple[set[date], str]:
-    """The days that the changes fall on, or none if the table has them already, and their label."""
-    per_day = dict(changes.groupBy("day").agg(F.bit_xor("fingerprint")).collect())
-    label = f"{reduce(operator.xor, per_day.values(), 0) % 2**64:016x}"
-    return set() if label in table.labels() else set(per_day), label
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.deltas = VersionedTable(spark, path, ", ".join(map(" ".join, _DELTA_COLUMNS.items())))
+
+    def read(self) -> DataFrame:
+        stored = self.deltas.read()
+        replaced = lookup_side(having(stored, "replaces").selectExpr("id", "replaces AS delta"))
+        return stored.join(replaced, ["id", "delta"], "left_anti").select(*_MESSAGE_COLUMNS)
+
+    def merge(self, versions: DataFrame) -> None:
+        """Fold one batch of ``message_versions`` into the stored rows; an id's last record wins."""
+        merge_once(self.deltas, versions, self._add_delta)
+
+    def compact(self) -> None:
+        """Rewrite the table as one delta without replaced rows, if it has any."""
+        if not having(self.deltas.read(), "replaces").isEmpty():
+            self.deltas.replace(self._numbered(self.read()), "compaction")
+
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("delta", F.lit(len(self.deltas.labels())))
+
+    def _add_delta(self, versions: DataFrame, label: str) -> None:
+        arrivals = versions.withColumns({"copies": F.lit(1), "first_seen": versions.msg_time})
+        rows = self.rows_of(versions.select("id")).unionByName(arrivals, allowMissingColumns=True)
+        merged = rows.groupBy("id").agg(
+            F.sum("copies").alias("copies"),
+            F.min("first_seen").alias("first_seen"),
+            F.max(F.struct(*_LATEST_COLUMNS)).alias("latest"),
+            F.max("delta").alias("replaces"),
+        )
+        self.deltas.append(self._numbered(merged.select("*", "latest.*").drop("latest")), label)
+
+    def rows_of(self, ids: DataFrame) -> DataFrame:
+        """The current rows of those ids that are stored, each with its ``delta``.
+
+        The search reads two narrow columns, within the range of the ids. Ids grow with time, so
+        Parquet's statistics let it skip all that is older than the oldest resent message.
+        """
+        lowest, highest = ids.select(F.min("id"), F.max("id")).first()
+        stored = self.deltas.read().where(F.col("id").between(lowest, highest))
+        known = stored.join(broadcast_if_small(ids), "id", "left_semi")
+        latest = lookup_side(known.groupBy("id").agg(F.max("delta").alias("delta")))
+        return stored.join(latest, ["id", "delta"], "left_semi")
 
 
 def tagged_records(records: DataFrame) -> DataFrame:
     """The records that the keyword counter counts, cut down to what merging needs of them."""
-    fingerprint = F.xxhash64(*RECORD_KEY).alias("fingerprint")
     scored = with_scores(timed_texts(records))
-    return scored.select("msg_time", "event_time", "keywords", fingerprint)
+    return scored.select(*RECORD_KEY, "msg_time", "event_time", "keywords")
 
 
 def merge_keyword_counts(table: VersionedTable, tagged: DataFrame) -> None:
-    """Add one batch of ``tagged_records`` to the stored counts."""
-    mentions = tagged.withColumn("keyword", F.explode(keyword_list(F.col("keywords"))))
-    fingerprint = F.bit_xor(F.xxhash64("fingerprint", "keyword"))
-    counts = per_window(mentions, MINUTES, ["keyword"], count=F.count("*"), fingerprint=fingerprint)
-    changes = staged(counts.withColumn("day", utc_day(F.col("start"))))
-    days, label = _unmerged_days(table, changes)
-    if not days:
-        return
-    added = changes.drop("fingerprint").withColumn("deliveries", F.lit(1))
-    sums = [F.sum(name).alias(name) for name in ("count", "deliveries")]
-    both = table.read(days).unionByName(added)
-    table.replace_days(both.groupBy("day", "start", "end", "keyword").agg(*sums), label, days)
+    """Add one batch of ``tagged_records`` to the stored counts; each day sent is one delivery."""
+
+    def add(rows: DataFrame, label: str) -> None:
+        mentions = rows.withColumn("keyword", F.explode(keyword_list(rows.keywords)))
+        deliveries = F.size(F.collect_set(utc_day(rows.msg_time)))
+        counts = per_window(mentions, MINUTES, ["keyword"], count=F.count("*"), deliveries=deliveries)
+        added = staged(counts.withColumn("day", utc_day(counts.start)))
+        days = [day for (day,) in added.select("day").distinct().collect()]
+        sums = [F.sum(name).alias(name) for name in ("count", "deliveries")]
+        both = table.read(days).unionByName(added)
+        table.replace_days(both.groupBy("day", "start", "end", "keyword").agg(*sums), label)
+
+    merge_once(table, tagged, add)
 
 
 def message_versions(records: DataFrame) -> DataFrame:
@@ -95,42 +127,15 @@ def message_versions(records: DataFrame) -> DataFrame:
     return named.select("id", *_LATEST_COLUMNS)
 
 
-def merge_messages(table: VersionedTable, versions: DataFrame) -> None:
-    """Fold one batch of ``message_versions`` into the stored rows; an id's last record wins.
-
-    The stored ids alone tell which earlier days hold a resent message. The others stay unread,
-    and of these days only the resent messages are merged; their other rows are merely copied.
-    """
-    sent = F.col("msg_time")
-    changes = versions.withColumns({"copies": F.lit(1), "first_seen": sent, "day": utc_day(sent)})
-    days, label = _unmerged_days(table, changes.withColumn("fingerprint", F.xxhash64(*RECORD_KEY)))
-    if not days:
-        return
-    stored_ids = table.read().select("id", "day")
-    known = lookup_side(stored_ids.join(changes.select("id").distinct(), "id", "left_semi"))
-    days |= {day for (day,) in known.select("day").distinct().collect()}
-    stored = table.read(days)
-    per_id = stored.join(known, "id", "left_semi").unionByName(changes).groupBy("id")
-    merged = per_id.agg(
-        F.sum("copies").alias("copies"),
-        F.min("first_seen").alias("first_seen"),
-        F.min("day").alias("day"),
-        F.max(F.struct(*_LATEST_COLUMNS)).alias("latest"),
-    )
-    current = merged.select("*", "latest.*").drop("latest")
-    table.replace_days(stored.join(known, "id", "left_anti").unionByName(current), label, days)
-
-
 def start_counter_upsert(run: StreamJob, tagged: DataFrame, table: VersionedTable) -> None:
     """Merge a stream of ``tagged_records`` into a ``keyword_counter_table``."""
     merge = EachBatch(lambda batch, _: merge_keyword_counts(table, batch))
     run.start("merged_counts", tagged, merge)
 
 
-def start_message_upsert(run: StreamJob, versions: DataFrame, table: VersionedTable) -> None:
-    """Merge a stream of ``message_versions`` into a ``current_message_table``."""
-    merge = EachBatch(lambda batch, _: merge_messages(table, batch))
-    run.start("merged_messages", versions, merge)
+def start_message_upsert(run: StreamJob, versions: DataFrame, table: CurrentMessages) -> None:
+    """Merge a stream of ``message_versions`` into the table."""
+    run.start("merged_messages", versions, EachBatch(lambda batch, _: table.merge(batch)))
 
 
 @dataclass(frozen=True)
@@ -147,7 +152,7 @@ class MergedTables:
             table = keyword_counter_table(run.spark, self.keyword_counter)
             start_counter_upsert(run, tagged_records(records), table)
         if self.current_messages:
-            table = current_message_table(run.spark, self.current_messages)
+            table = CurrentMessages(run.spark, self.current_messages)
             start_message_upsert(run, message_versions(records), table)
 
 
@@ -174,12 +179,14 @@ def stream_detail_upsert(
     """Replay the topic day by day into one current row per message, absorbing resends and edits.
 
     The record that arrived last gives the content. Records without an id or text are left out.
+    Each delivery adds a delta, and the replay ends by compacting them.
     """
     folder = job_folder(spark, "detail_upsert", out_dir)
-    table = current_message_table(spark, f"{folder}/current_messages")
+    table = CurrentMessages(spark, f"{folder}/current_messages")
     deliveries = daily_deliveries(message_versions(read_records(spark, data_dir)), folder)
     with replay_job(spark, folder, deliveries) as run:
         start_message_upsert(run, deliveries.stream(), table)
+    table.compact()
     content = ("text", "author_id", "createddatetimeutc", "confidence", "keywords")
     last_seen = F.col("msg_time").alias("last_seen")
     return table.read().select("id", *content, "copies", "first_seen", last_seen)

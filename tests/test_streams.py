@@ -1,14 +1,16 @@
 """Streams across stops: what they remember, what they forget, and how they fail."""
 
 import threading
+import time
 from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from advertide.catalog import all_jobs
 from advertide.functions.terms import TermLists
-from advertide.operators.counters import Windows
+from advertide.operators.counters import Windows, total_counter
 from advertide.sinks import Console, EachBatch
 from advertide.sinks.files import BatchedTable, ParquetTable
 from advertide.sinks.reports import read_report
@@ -16,7 +18,7 @@ from advertide.sources.deliveries import daily_deliveries
 from advertide.sources.tables import read_table, stream_table
 from advertide.sources.topics import retained_topic, stream_records
 from advertide.statements import library_statements
-from advertide.streaming.analysis import Analysis, AnalysisFolder
+from advertide.streaming.analysis import Analysis, AnalysisFolder, message_analysis_job
 from advertide.streaming.captures import line_accounts, load_captures
 from advertide.streaming.counts import (
     distinct_message_counts,
@@ -25,22 +27,32 @@ from advertide.streaming.counts import (
     stream_total_append,
     total_counts,
 )
-from advertide.streaming.lateness import counter_repair, stored_counts, stream_late_data
+from advertide.streaming.lateness import counter_repair, stream_late_data, total_counter_table
 from advertide.streaming.listings import start_listing_alerts
-from advertide.streaming.publishing import folder_publisher
-from advertide.streaming.reposts import PAIRING_SETTINGS, repost_pairs
+from advertide.streaming.publishing import folder_publisher, rule_select_publish
+from advertide.streaming.reposts import (
+    PAIRING_SETTINGS,
+    REPOST_PARTS,
+    repost_pairs,
+    stream_repost_pairs,
+)
 from advertide.streaming.runner import StreamJob, backlog_job, drain_to_table
+from advertide.streaming.stalls import (
+    STALL_SCHEMA,
+    running_clock,
+    start_stall_alerts,
+    stream_feed_stalls,
+)
 from advertide.streaming.upserts import (
-    current_message_table,
+    CurrentMessages,
     keyword_counter_table,
     merge_keyword_counts,
-    merge_messages,
     message_versions,
     stream_counter_upsert,
     tagged_records,
 )
-from tests.builders import add_rows, at, frame, payload, post, records, write_tables
-from tests.comparison import assert_matches_sql, assert_same_rows, sorted_rows
+from tests.builders import add_rows, at, frame, payload, post, records, wire_time, write_tables
+from tests.comparison import assert_matches_sql, assert_same_rows, plan_of, sorted_rows
 
 STATEMENTS = library_statements()
 
@@ -104,11 +116,13 @@ def rows_in_state(query):
         "stream_feed_stalls",
         "stream_repost_pairs",
         "stream_new_listing_alerts",
+        "stream_detail_upsert",
     ],
 )
 def test_a_stop_midway_does_not_change_the_result(spark, tmp_path, name):
     data, out = write_tables(tmp_path / "data", **BEFORE_THE_STOP), str(tmp_path / "out")
-    all_jobs()[name](spark, data, out)
+    stopped_at = {"now": wire_time(at(seconds=100))} if name == "stream_feed_stalls" else {}
+    all_jobs()[name](spark, data, out, **stopped_at)
     for table, rows in AFTER_THE_STOP.items():
         add_rows(data, table, rows)
     assert_matches_sql(all_jobs()[name](spark, data, out), STATEMENTS[name], data)
@@ -122,6 +136,23 @@ def test_a_record_for_a_written_minute_is_dropped_and_logged(spark, tmp_path, ca
     counts = stream_total_append(spark, data, str(tmp_path / "out"))
     assert sorted_rows(counts.drop("end")) == [(at(0), 1), (at(1), 1), (at(2), 1)]
     assert caplog.text.count("1 dropped as late") == 1
+    assert "watermark 2025-03-27T06:08:00.000," in caplog.text
+
+
+@pytest.mark.parametrize("name", ["stream_total_append", "stream_author_bursts"])
+def test_records_from_before_1970_count_in_a_backlog(spark, tmp_path, name):
+    early = [payload(created=f"{year}-12-31T23:50:30.000Z") for year in (1700, 1969)]
+    data = write_tables(tmp_path, topic_records=records([*early, message(0)]))
+    result = all_jobs()[name](spark, data).toArrow()
+    assert result.num_rows == 2
+    assert_matches_sql(result, STATEMENTS[name], data)
+
+
+@pytest.mark.parametrize("length", ["17 minutes", "1 week", "1 hour 1.5 seconds"])
+def test_windows_of_any_length_are_aligned_to_the_epoch(spark, length):
+    rows = frame(spark, "event_time timestamp", [(at(),), (at(days=-30_000),)])
+    expected = rows.select(F.window("event_time", length)).select("window.*", F.lit(1))
+    assert_same_rows(total_counter(rows, Windows(length)), expected)
 
 
 def test_only_likely_adverts_close_the_minutes_of_the_high_counter(spark, tmp_path):
@@ -147,7 +178,7 @@ def test_state_holds_only_what_the_last_of_fifty_rows_left_open(spark, tmp_path)
             run.start(name, rows, ParquetTable(f"{tmp_path}/{name}"), PAIRING_SETTINGS)
         start_listing_alerts(run, stream_table(spark, data, "posts"), BatchedTable(f"{tmp_path}/a"))
     held = {name: rows_in_state(query) for name, query in run.outputs.items()}
-    assert held == {"keywords": 3, "distinct": 1, "pairs": 2, "listing_alerts": 2}
+    assert held == {"keywords": 3, "distinct": 1, "pairs": 1 + REPOST_PARTS, "listing_alerts": 2}
 
 
 def test_splitting_the_sides_of_the_repost_join_changes_no_pair(spark, awkward_dir):
@@ -157,6 +188,13 @@ def test_splitting_the_sides_of_the_repost_join_changes_no_pair(spark, awkward_d
     assert_matches_sql(written, STATEMENTS["stream_repost_pairs"], awkward_dir)
 
 
+def test_the_reposts_of_one_viral_advert_are_spread_over_the_state_partitions(spark, tmp_path):
+    posts = [post(0, VACANCY), *(post(no, f"RT @one: {VACANCY}") for no in range(1, 200))]
+    pairs = stream_repost_pairs(spark, write_tables(tmp_path, posts=posts))
+    per_task = [row["count"] for row in pairs.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == 199 and len(per_task) > 1
+
+
 def test_a_replayed_batch_is_not_written_twice_and_keeps_its_state(spark, tmp_path):
     data = write_tables(tmp_path / "data", topic_records=records([message(0), message(5)]))
     table, counts = BatchedTable(f"{tmp_path}/counts"), total_counts(stream_records(spark, data))
@@ -267,7 +305,7 @@ def test_late_records_are_reported_per_delivery(spark, late_dir, tmp_path):
 def test_a_repair_raises_low_counts_once_and_lowers_none(spark, late_dir, tmp_path):
     found = sorted_rows(counter_repair(spark, late_dir, str(tmp_path)).drop("end"))
     left = sorted_rows(counter_repair(spark, late_dir, str(tmp_path)).drop("end"))
-    stored = stored_counts(spark, BatchedTable(f"{tmp_path}/total_counter")).drop("end")
+    stored = total_counter_table(spark, str(tmp_path)).read().select("start", "count")
 
     assert found == [(at(0), 1, 2), (at(1), 1, 0), (at(3), 0, 2)]
     assert left == [(at(1), 1, 0)]
@@ -295,9 +333,9 @@ def test_a_message_ends_up_the_same_in_whatever_order_its_records_are_merged(spa
     edit = records([payload("edited", None, author_id=None)], at(days=2), first=1)
 
     def merged(name, deliveries):
-        table = current_message_table(spark, f"{tmp_path}/{name}")
+        table = CurrentMessages(spark, f"{tmp_path}/{name}")
         for delivery in deliveries:
-            merge_messages(table, message_versions(frame(spark, "topic_records", delivery)))
+            table.merge(message_versions(frame(spark, "topic_records", delivery)))
         return table.read()
 
     in_order = merged("in_order", [original, edit])
@@ -305,3 +343,86 @@ def test_a_message_ends_up_the_same_in_whatever_order_its_records_are_merged(spa
         ("edited", None, 2, at())
     ]
     assert_same_rows(merged("mixed", [edit, original, edit]), in_order)
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_late_data", "counter_repair", "stream_counter_upsert", "stream_detail_upsert"]
+)
+def test_a_day_added_after_a_replay_is_taken_by_the_next_run(spark, tmp_path, name):
+    data = write_tables(tmp_path / "data", topic_records=records([message(0), message(5)]))
+    all_jobs()[name](spark, data, str(tmp_path / "out"))
+    add_rows(data, "topic_records", records(map(message, [0, 4, 9]), at(days=1), first=2))
+    assert_matches_sql(all_jobs()[name](spark, data, str(tmp_path / "out")), STATEMENTS[name], data)
+
+
+def test_records_count_once_however_they_are_batched_again(spark, tmp_path):
+    one, two, three = (records([payload("hello")], at(days=no), first=63 + no) for no in range(3))
+    counter = keyword_counter_table(spark, f"{tmp_path}/counter")
+    messages = CurrentMessages(spark, f"{tmp_path}/messages")
+    for batch in (one, two, one + two, two + three):
+        merge_keyword_counts(counter, tagged_records(frame(spark, "topic_records", batch)))
+        messages.merge(message_versions(frame(spark, "topic_records", batch)))
+    assert sorted_rows(counter.read().select("count", "deliveries")) == [(3, 3)]
+    assert sorted_rows(messages.read().select("id", "copies")) == [("1", 3)]
+    assert len(counter.labels()) == len(messages.deltas.labels()) == 3
+
+
+def test_a_merge_writes_only_the_changed_rows_and_searches_only_their_range(spark, tmp_path):
+    table = CurrentMessages(spark, str(tmp_path))
+    for batch in (records(map(message, range(10, 60))), records([message(20)], first=50)):
+        table.merge(message_versions(frame(spark, "topic_records", batch)))
+    assert (table.read().count(), table.deltas.read().count()) == (50, 51)
+    search = plan_of(table.rows_of(frame(spark, "id string", [("30",)])), "formatted")
+    assert "GreaterThanOrEqual(id,30), LessThanOrEqual(id,30)" in search
+
+    before = table.read().toArrow()
+    table.compact()
+    assert_same_rows(table.deltas.read().drop("delta", "replaces"), before)
+
+
+def test_publishing_from_the_archive_keeps_no_state(spark, awkward_dir, tmp_path):
+    assert not rule_select_publish(spark, awkward_dir, str(tmp_path)).isEmpty()
+    checkpoint = {entry.name for entry in (tmp_path / "checkpoints" / "publish_posts").iterdir()}
+    assert "commits" in checkpoint and "state" not in checkpoint
+
+
+@pytest.mark.parametrize(("closed_after", "alerts"), [(None, 1), (51, 1), (50, 0)])
+def test_a_lone_silent_connection_raises_one_alert_unless_it_closes_in_time(
+    spark, tmp_path, closed_after, alerts
+):
+    connection = {"connection_id": 1, "closed_at": closed_after and at(seconds=closed_after)}
+    lines = [(1, 1, at(), b""), (2, 1, at(seconds=10), b"")]
+    data = write_tables(tmp_path / "data", feed_lines=lines, feed_connections=[connection])
+    for _ in range(2):
+        raised = sorted_rows(stream_feed_stalls(spark, data, str(tmp_path / "out")))
+        assert raised == [(1, at(), at(seconds=10), 2)] * alerts
+
+
+def test_a_live_watch_notices_silence_by_its_clock(spark, tmp_path):
+    data = write_tables(tmp_path / "data", feed_lines=[(1, 1, at(), b"")])
+    table, deadline = BatchedTable(f"{tmp_path}/alerts"), time.monotonic() + 60
+    with StreamJob(spark, f"{tmp_path}/checkpoints", live=True, interval="0.5 seconds") as run:
+        start_stall_alerts(run, data, running_clock(spark), table)
+        while table.read(spark, STALL_SCHEMA).isEmpty() and time.monotonic() < deadline:
+            time.sleep(0.3)
+        run.stop()
+    assert sorted_rows(table.read(spark, STALL_SCHEMA)) == [(1, at(), at(), 1)]
+
+
+def test_a_live_job_takes_a_batch_every_five_seconds_by_default(spark, empty_dir, tmp_path):
+    with StreamJob(spark, str(tmp_path), live=True) as run:
+        query = run.start("console", stream_records(spark, empty_dir), Console())
+        run.stop()
+    assert query._jsq.streamingQuery().trigger().intervalMs() == 5000
+
+
+def test_after_a_restart_all_three_counters_drop_late_records_and_keep_open_counts(spark, tmp_path):
+    data = write_tables(tmp_path / "data", topic_records=records(map(message, [0, 2])))
+    message_analysis_job(spark, data, str(tmp_path / "out"))
+    add_rows(data, "topic_records", records(map(message, [0.5, 2.5, 9]), first=2))
+    rows = message_analysis_job(spark, data, str(tmp_path / "out"))
+    stored = sorted_rows(rows.where("keyword IS NULL OR keyword = 'python'").drop("keyword"))
+    assert stored == [
+        *[("detail", at(0), 2), ("detail", at(2), 2), ("detail", at(9), 1)],
+        *((name, *row) for name in ("high", "keyword", "total") for row in [(at(0), 1), (at(2), 2)]),
+    ]
