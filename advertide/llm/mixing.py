@@ -22,8 +22,6 @@ from advertide.operators.sizing import broadcast_if_small
 # Gives the ``source`` column of a table with one row per source its weight.
 Weights = Callable[[Column], Column]
 
-_BUCKETS_PER_SIZE = 4096
-
 # Rates and offsets are fixed-point, so that their sums are exact at any position.
 _RATE = "decimal(20, 12)"
 _POSITION = "decimal(15, 0)"
@@ -90,7 +88,9 @@ class Mixture:
         lot, block, plan, draw = (
             unused_name(documents, stem) for stem in ("lot", "block", "plan", "draw")
         )
-        bucket = F.pmod(lot, F.lit(_BUCKETS_PER_SIZE)).alias("bucket")
+        # Buckets are ranges of lots, so their number suits the cluster and changes no position.
+        buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        bucket = F.floor(F.col(lot) * (buckets / 2**64)).alias("bucket")
         placed = documents.withColumn(lot, F.xxhash64(F.lit(self.seed), "doc_id", "text"))
         placed = placed.withColumn(block, F.struct("source", word_count().alias("size"), bucket))
         blocks = stored(placed.groupBy(block).count().select(f"{block}.*", "count"))
