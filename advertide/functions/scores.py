@@ -1,25 +1,42 @@
 """The confidence score: how strongly a text's terms suggest that it advertises a job."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from advertide.functions.terms import KEYWORD_SEPARATOR
 
 INTENT_SCORE = 0.5
-SINGLE_TOPIC_SCORE = 0.6
 
 
-def confidence(has_intent: Column, topics_found: Column, topics_listed: Column) -> Column:
-    """Score a text: 0 without intent, else a half plus the share of the topic list it mentions.
+@dataclass(frozen=True)
+class ScoreSettings:
+    """What intent alone scores, and what a single topic adds. Likely adverts stay those above 0.5."""
+
+    base: float = INTENT_SCORE
+    single_bonus: float = 0.1
+
+
+STANDARD_SCORE = ScoreSettings()
+
+
+def confidence(
+    has_intent: Column,
+    topics_found: Column,
+    topics_listed: Column,
+    score: ScoreSettings = STANDARD_SCORE,
+) -> Column:
+    """Score a text: 0 without intent, else the base plus the share of the topic list it mentions.
 
-    A single topic scores a fixed 0.6 instead. The score therefore dips between one topic and
-    two, and it can pass 1. Stored tables and dashboards rely on these exact values.
+    A single topic adds a fixed bonus instead. The standard score therefore dips between one topic
+    and two, and it can pass 1. Stored tables and dashboards rely on these exact values.
     """
     topic_share = topics_found / F.greatest(topics_listed, F.lit(1))
     return (
         F.when(~has_intent, 0.0)
-        .when(topics_found == 1, SINGLE_TOPIC_SCORE)
-        .otherwise(INTENT_SCORE + topic_share)
+        .when(topics_found == 1, score.base + score.single_bonus)
+        .otherwise(score.base + topic_share)
         .cast("float")
     )
 

@@ -11,6 +11,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 _WIRE_TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
+_ISO_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
 _WHOLE_SECONDS_LENGTH = len("2025-03-27T06:33:30")
 
 # How the feed writes an instant.
@@ -51,7 +52,19 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return micros_between(earlier, later) / SECOND
 
 
+def _whole_seconds(written: Column, shape: str) -> Column:
+    in_utc = F.concat(F.substring(written, 1, _WHOLE_SECONDS_LENGTH), F.lit("Z"))
+    return F.when(written.rlike(shape), in_utc.try_cast("timestamp"))
+
+
 def event_time(created_at: Column) -> Column:
     """Read a wire time as UTC, cut to the second; null for other shapes and impossible dates."""
-    whole_seconds = F.concat(F.substring(created_at, 1, _WHOLE_SECONDS_LENGTH), F.lit("Z"))
-    return F.when(created_at.rlike(_WIRE_TIME_SHAPE), whole_seconds.try_cast("timestamp"))
+    return _whole_seconds(created_at, _WIRE_TIME_SHAPE)
+
+
+def iso_time(written: Column) -> Column:
+    """Like ``event_time``, but also with a space for the T, any fraction, and any offset or none."""
+    sign, hours, minutes = (F.regexp_extract(written, r"([+-])(\d\d):(\d\d)$", n) for n in (1, 2, 3))
+    offset = hours.try_cast("long") * HOUR + minutes.try_cast("long") * MINUTE
+    to_utc = F.when(sign == "-", offset).when(sign == "+", -offset).otherwise(0)
+    return shifted(_whole_seconds(written, _ISO_SHAPE), to_utc)

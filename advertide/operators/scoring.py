@@ -7,7 +7,7 @@ the dearest step of most jobs, so there is one operator for each amount of detai
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from advertide.functions.scores import confidence
+from advertide.functions.scores import STANDARD_SCORE, ScoreSettings, confidence
 from advertide.functions.terms import KEYWORD_SEPARATOR, STANDARD_TERMS, TermLists
 from advertide.functions.text import has_any_term, search_form, terms_found
 from advertide.operators.evaluation import with_computed
@@ -28,18 +28,20 @@ def _false_for_null(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-def with_scores(rows: DataFrame, terms: TermLists = STANDARD_TERMS) -> DataFrame:
+def with_scores(
+    rows: DataFrame, terms: TermLists = STANDARD_TERMS, score: ScoreSettings = STANDARD_SCORE
+) -> DataFrame:
     """Add the ``intents`` and ``topics`` found, ``confidence`` and comma-joined ``keywords``.
 
     Null text has no terms, and null confidence and keywords.
     """
     found = _with_found(searchable(rows), "intents", terms.intent)
     found = _with_found(found, "topics", terms.topic).drop(SEARCHED)
-    score = confidence(F.size("intents") > 0, F.size("topics"), F.lit(len(terms.topic)))
+    value = confidence(F.size("intents") > 0, F.size("topics"), F.lit(len(terms.topic)), score)
     keywords = F.concat_ws(KEYWORD_SEPARATOR, "intents", "topics")
     has_text = F.isnotnull("text")
     return found.withColumns(
-        {"confidence": F.when(has_text, score), "keywords": F.when(has_text, keywords)}
+        {"confidence": F.when(has_text, value), "keywords": F.when(has_text, keywords)}
     )
 
 

@@ -4,22 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advertide.catalog import job
-from advertide.functions.scores import INTENT_SCORE, is_high
+from advertide.functions.scores import INTENT_SCORE, STANDARD_SCORE, ScoreSettings, is_high
 from advertide.functions.terms import STANDARD_TERMS, TermLists
 from advertide.operators.messages import having
 from advertide.operators.posts import once_per_post
 from advertide.operators.scoring import with_scores
+from advertide.sinks.score_settings import saved_score_settings
 from advertide.sources.tables import read_posts
 
 # The levels of a cube over source and lang, by grouping id.
 _LEVELS = ["source_lang", "source", "lang", "all"]
 
 
-def explained_scores(posts: DataFrame, terms: TermLists = STANDARD_TERMS) -> DataFrame:
+def explained_scores(
+    posts: DataFrame, terms: TermLists = STANDARD_TERMS, score: ScoreSettings = STANDARD_SCORE
+) -> DataFrame:
     """Each post's score with the two facts it follows from; all null for a post without text."""
     has_text = F.isnotnull("text")
     return once_per_post(
-        with_scores(posts, terms),
+        with_scores(posts, terms, score),
         F.when(has_text, F.size("intents") > 0).alias("has_intent"),
         F.when(has_text, F.size("topics")).alias("topic_count"),
         "confidence",
@@ -49,12 +52,16 @@ def score_breakdown(posts: DataFrame, terms: TermLists = STANDARD_TERMS) -> Data
 
 
 @job
-def confidence_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def confidence_score(
+    spark: SparkSession, data_dir: str, score_from: str | None = None
+) -> DataFrame:
     """Score and tag every archived post, showing how each score comes about.
 
-    A post without text keeps its row, with nulls.
+    A post without text keeps its row, with nulls. ``score_from`` names the folder of a
+    ``score_tuning_job`` to score by.
     """
-    return explained_scores(read_posts(spark, data_dir))
+    score = saved_score_settings(spark, score_from)
+    return explained_scores(read_posts(spark, data_dir), score=score)
 
 
 @job

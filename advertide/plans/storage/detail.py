@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advertide.catalog import job
-from advertide.functions.scores import is_high
+from advertide.functions.scores import STANDARD_SCORE, ScoreSettings, is_high
 from advertide.functions.terms import STANDARD_TERMS, TermLists
 from advertide.functions.times import utc_day
 from advertide.operators.messages import decoded
@@ -16,11 +16,13 @@ from advertide.operators.validation import (
 )
 from advertide.operators.watch_lists import usable_terms, with_list_scores
 from advertide.sinks.messages import RECORD_ORIGIN
+from advertide.sinks.score_settings import saved_score_settings
 from advertide.sinks.versioned import VersionedTable
 from advertide.sources.tables import RECORD_KEY, read_records, read_table
 from advertide.workspace import job_folder
 
-_STORED_COLUMNS = {**RECORD_ORIGIN, **DETAIL_COLUMNS, **VERDICT_COLUMNS, "event_date": "date"}
+_ORIGIN = {**RECORD_ORIGIN, "msg_time": "timestamp"}
+_STORED_COLUMNS = {**_ORIGIN, **DETAIL_COLUMNS, **VERDICT_COLUMNS, "event_date": "date"}
 
 
 def daily_messages(spark: SparkSession, folder: str) -> VersionedTable:
@@ -30,14 +32,17 @@ def daily_messages(spark: SparkSession, folder: str) -> VersionedTable:
 
 
 def rebuild_detail(
-    records: DataFrame, table: VersionedTable, terms: TermLists = STANDARD_TERMS
+    records: DataFrame,
+    table: VersionedTable,
+    terms: TermLists = STANDARD_TERMS,
+    score: ScoreSettings = STANDARD_SCORE,
 ) -> None:
     """Write the detail and quarantine tables in one pass, replacing the days that they cover.
 
     Records arrive roughly in time order, so a task meets few days and nothing has to be shuffled.
     Records without an event time share one partition, in which each replaces only itself.
     """
-    rows = validate_and_score(decoded(records), RECORD_KEY, terms)
+    rows = validate_and_score(decoded(records), list(_ORIGIN), terms, score)
     dated = rows.withColumn("event_date", utc_day(rows.createddatetimeutc))
     undated = table.read([None]).join(records.select(*RECORD_KEY), list(RECORD_KEY), "left_anti")
     table.replace_days(dated.unionByName(undated), "rebuild", [None])
@@ -45,7 +50,7 @@ def rebuild_detail(
 
 def read_detail(table: VersionedTable) -> DataFrame:
     """The detail table: every record with text, scored."""
-    return table.read().where(F.col("section") == DETAIL).drop(*VERDICT_COLUMNS)
+    return table.read().where(F.col("section") == DETAIL).drop("msg_time", *VERDICT_COLUMNS)
 
 
 def rescore_detail(table: VersionedTable, terms: DataFrame) -> DataFrame:
@@ -68,14 +73,17 @@ def rescore_detail(table: VersionedTable, terms: DataFrame) -> DataFrame:
 
 
 @job
-def detail_enriched(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def detail_enriched(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, score_from: str | None = None
+) -> DataFrame:
     """Rebuild the scored detail table from the retained topic; safe to run again.
 
     Each record with text gets a row, stored under the day of its event time. The rest go to
-    quarantine.
+    quarantine. ``score_from`` names the folder of a ``score_tuning_job`` to score by.
     """
     table = daily_messages(spark, job_folder(spark, "detail", out_dir))
-    rebuild_detail(read_records(spark, data_dir), table)
+    score = saved_score_settings(spark, score_from)
+    rebuild_detail(read_records(spark, data_dir), table, score=score)
     return read_detail(table)
 
 

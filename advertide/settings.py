@@ -14,6 +14,7 @@ from typing import Any, TypeVar
 
 from pyspark.sql import SparkSession
 
+from advertide.functions.scores import ScoreSettings
 from advertide.functions.terms import INTENT_TERMS, TOPIC_TERMS, TermLists
 from advertide.operators.counters import MINUTES, Windows
 from advertide.sinks import Console, Sink
@@ -128,13 +129,15 @@ def _analysis(
     topic_terms: Sequence[str] = TOPIC_TERMS,
     window: str = MINUTES.length,
     lateness: str = MINUTES.lateness,
+    score: Section | None = None,
     **switches: bool,
 ) -> Analysis:
     sinks = _sinks(outputs or {}, database)
     detail_copy = sinks.pop("detail", None)
     terms = TermLists(tuple(intent_terms), tuple(topic_terms))
     windows = Windows(window, lateness)
-    return Analysis(topic, MessageStore(store), sinks, detail_copy, terms, windows, **switches)
+    further = {"score": _build("score", ScoreSettings, score or {}), **switches}
+    return Analysis(topic, MessageStore(store), sinks, detail_copy, terms, windows, **further)
 
 
 def _sinks(targets: Section, database: Section | None) -> dict[str, Sink]:

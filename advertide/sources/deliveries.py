@@ -47,17 +47,18 @@ class Deliveries:
         """The rows handed over so far."""
         return self._read(self._arrived)
 
-    def pending(self) -> list[tuple[str, str]]:
-        """The run and the name of each delivery that is still to be handed over, in order."""
-        runs = ((run, (self._waiting / run).names()) for run in self._waiting.names())
-        return [(run, name.removeprefix("delivery=")) for run, names in runs for name in names]
-
     def __iter__(self) -> Iterator[str]:
-        """Hand over the pending deliveries, first repeating one that may be unfinished."""
+        return self.hand_over()
+
+    def hand_over(self, holding_back: int = 0) -> Iterator[str]:
+        """Hand over all but the last few deliveries, first repeating one that may be unfinished."""
         for folder in self._arrived.names()[-1:]:
             yield unquote(folder.partition("-")[2])
-        for run, name in self.pending():
-            (self._waiting / run / f"delivery={name}").move_to(self._arrived / f"{run}-{name}")
+        runs = self._waiting.names()
+        pending = [(run, folder) for run in runs for folder in (self._waiting / run).names()]
+        for run, folder in pending[: -holding_back or None]:
+            name = folder.removeprefix("delivery=")
+            (self._waiting / run / folder).move_to(self._arrived / f"{run}-{name}")
             yield unquote(name)
 
     def _read(self, *folders: StoragePath) -> DataFrame:

@@ -39,6 +39,14 @@ class StoragePath:
         names = (entries[index].getPath().getName() for index in range(len(entries)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def files_and_bytes(self) -> tuple[int, int]:
+        summary = self._fs.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
+    def remove_folder(self) -> None:
+        """Only for a folder that the caller has itself named and written in this run."""
+        self._fs.delete(self._path, True)
+
     def draft(self) -> "StoragePath":
         """A new name beside this one, which Spark and ``names`` do not see."""
         return StoragePath(self._spark, posixpath.dirname(self._text)) / f"_{uuid.uuid4().hex}"

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advertide.catalog import job
+from advertide.functions.scores import STANDARD_SCORE, ScoreSettings
 from advertide.functions.terms import STANDARD_TERMS, TermLists
 from advertide.functions.times import MINUTE, period_start
 from advertide.operators.counters import (
@@ -35,6 +36,7 @@ from advertide.operators.validation import validate_and_score
 from advertide.sinks import Sink
 from advertide.sinks.files import ParquetTable
 from advertide.sinks.messages import MessageStore, counter_input, detail_rows
+from advertide.sinks.score_settings import saved_score_settings
 from advertide.sources.tables import RECORD_KEY
 from advertide.sources.topics import Topic, retained_topic
 from advertide.streaming.runner import STRICT_LATENESS, StreamJob, backlog_job
@@ -57,6 +59,7 @@ class Analysis:
         strict_lateness: Drop a record as soon as its window has closed, not one batch later.
         counters_read_topic: Let each counter parse the topic for itself. That is more work, but
             the counts come one interval sooner and do not depend on the store.
+        score: The score's base and single-topic bonus.
     """
 
     topic: Topic
@@ -67,6 +70,7 @@ class Analysis:
     windows: Windows = MINUTES
     strict_lateness: bool = False
     counters_read_topic: bool = False
+    score: ScoreSettings = STANDARD_SCORE
 
     def __post_init__(self) -> None:
         if unknown := self.counters.keys() - COUNTERS.keys():
@@ -75,13 +79,14 @@ class Analysis:
     def start(self, run: StreamJob) -> None:
         """Start every output as a part of ``run``."""
         records = self.topic.stream(run.spark)
-        messages = validate_and_score(decoded(records), RECORD_KEY, self.terms)
+        messages = validate_and_score(decoded(records), RECORD_KEY, self.terms, self.score)
         run.start("detail", messages, self.store)
         run.finish_stage()
 
         stored = self.store.stream(run.spark)
         if self.counters_read_topic:
-            scored = with_scores(parse_records(records, "text", "event_time"), self.terms)
+            parsed = parse_records(records, "text", "event_time")
+            scored = with_scores(parsed, self.terms, self.score)
         else:
             scored = counter_input(stored)
         settings = STRICT_LATENESS if self.strict_lateness else {}
@@ -100,10 +105,13 @@ class AnalysisFolder:
         self.store = MessageStore(f"{folder}/messages")
         self.counters = {name: ParquetTable(f"{folder}/{name}_counter") for name in COUNTERS}
 
-    def catch_up(self, topic: Topic, with_counters: bool = True) -> None:
+    def catch_up(
+        self, topic: Topic, with_counters: bool = True, score: ScoreSettings = STANDARD_SCORE
+    ) -> None:
         """Analyse the records that earlier runs have not seen, then stop every output."""
         with backlog_job(self._spark, self._folder) as run:
-            Analysis(topic, self.store, self.counters if with_counters else {}).start(run)
+            counters = self.counters if with_counters else {}
+            Analysis(topic, self.store, counters, score=score).start(run)
 
     def counter_rows(self) -> DataFrame:
         """The three counter tables as one, told apart by ``output``."""
@@ -125,28 +133,31 @@ class AnalysisFolder:
 
 @job
 def message_analysis_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, score_from: str | None = None
 ) -> DataFrame:
     """Run the whole analysis over the topic's backlog and show what the four tables hold.
 
     The result has every counter row, and the number of detail rows per event minute. To run live or
-    to write to a database, use ``Analysis`` or a settings file.
+    to write to a database, use ``Analysis`` or a settings file. ``score_from`` names the folder of a
+    ``score_tuning_job`` to score by.
     """
     tables = AnalysisFolder(spark, job_folder(spark, "analysis", out_dir))
-    tables.catch_up(retained_topic(data_dir))
+    tables.catch_up(retained_topic(data_dir), score=saved_score_settings(spark, score_from))
     return tables.overview()
 
 
 @job
 def stream_detail_append(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, score_from: str | None = None
 ) -> DataFrame:
     """Append every message with text, scored and tagged, to the detail table.
 
-    Late and resent records get rows too. Records without text go to quarantine.
+    Late and resent records get rows too. Records without text go to quarantine. ``score_from``
+    names the folder of a ``score_tuning_job`` to score by.
     """
     tables = AnalysisFolder(spark, job_folder(spark, "detail", out_dir))
-    tables.catch_up(retained_topic(data_dir), with_counters=False)
+    score = saved_score_settings(spark, score_from)
+    tables.catch_up(retained_topic(data_dir), with_counters=False, score=score)
     return tables.store.detail(spark)
 
 

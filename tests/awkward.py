@@ -90,7 +90,7 @@ def _posts() -> list[dict]:
         {"tags": ["alone", "ALONE"]},
     ]
     posts = [post(post_id, **columns) for post_id, columns in enumerate(contents, -10)]
-    return [*posts, *posts[::4], {"post_id": 2**63 - 1}]
+    return [*posts, *posts[::4], {"post_id": 2**63 - 1}, post(9000, None, author_id=34)]
 
 
 BROKEN_PAYLOADS = [
@@ -260,6 +260,7 @@ def _labels() -> list[dict]:
         label(2, True, label_id=101, labeled_at=at(-1)),
         label(3, None, label_id=102, labeled_at=at(1)),
         label(123_456, True, "data"),
+        label(9000, False),
     ]
 
 

@@ -95,3 +95,11 @@ def test_kafka_options_are_passed_on_to_the_connector():
         "kafka.bootstrap.servers": "broker.example:9092",
         "minPartitions": "64",
     }
+
+
+def test_instants_are_real_timestamp_columns_by_default(spark, table):
+    rows, zoned = frame(spark, SCHEMA, ROWS), DatabaseTable(table.url, table.table)
+    for _ in range(2):
+        zoned.append(rows, 0)
+    assert spark.read.jdbc(table.url, table.table).dtypes[0] == ("start", "timestamp")
+    assert sorted_rows(zoned.read(spark, rows.schema, split_on="start")) == ROWS

@@ -15,11 +15,12 @@ JOBS = all_jobs()
 STATEMENTS = library_statements()
 MANUAL = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
 
-# These reports have a row for each term or allowance, whatever the data.
+# These reports have a row for each term, allowance or setting, whatever the data.
 ROWS_WITHOUT_INPUT = {
     "substring_hit_audit": 43,
     "rule_term_contribution": 20,
     "late_loss_by_delay": 6,
+    "score_tuning_job": 77,
 }
 
 
