@@ -77,7 +77,7 @@ def collinear_chains(matches: Sequence[Match], reward: int) -> list[list[int]]:
 
 
 def align_chain(
-    copy: list[bytes], source: list[bytes], chain: Sequence[Match], min_identity: float, max_gap: int
+    copy: list[bytes], source: list[bytes], chain: list[Match], min_identity: float, max_gap: int
 ) -> list[Alignment]:
     """Extend the chain's matches both ways, and join neighbours across short gaps.
 

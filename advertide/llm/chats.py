@@ -110,7 +110,7 @@ def _with_sums_before(turns: DataFrame, **values: Column) -> DataFrame:
     """Add or replace columns with each value's sum over the conversation's earlier turns."""
     over_parts = Window.partitionBy("part.conversation").orderBy("part.number")
     within_part = Window.partitionBy("part").orderBy("turn", "digest")
-    totals = turns.groupBy("part").agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    totals = turns.groupBy("part").agg(*(F.sum(values[name]).alias(name) for name in values))
     carried = F.struct(*(sum_before(name, over_parts).alias(name) for name in values))
     joined = turns.join(totals.select("part", carried.alias("carried")), "part")
     return joined.withColumns(

@@ -119,8 +119,8 @@ def _furniture_names(element: Element, attributes: dict[str, str]) -> set[str]:
     """The names of a page, a heading or a piece of code tell its subject, not its purpose."""
     if element.tag in ("html", "body", *HEADINGS) or element.block.tag == "pre":
         return set()
-    names = _STATE_CLASS.sub("", " ".join(attributes.get(key, "") for key in ("class", "id", "role")))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
+    words = {word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", names))}
     return (words & _FURNITURE_WORDS) | ({element.tag} & _FURNITURE_TAGS)
 
 

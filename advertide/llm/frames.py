@@ -22,7 +22,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder, and free the executors' disks of the shuffles behind them."""
+    """Write rows to the shared folder, and release the shuffle files that led to them."""
     with session_settings(rows.sparkSession, _RELEASE_SHUFFLE_FILES):
         return staged_table(rows)
 

@@ -1,4 +1,4 @@
-"""Cut a page into blocks of text, each with the chain of elements around it. No input is an error."""
+"""Cut a page, however broken, into blocks of text, each with the chain of elements around it."""
 
 import html
 import re

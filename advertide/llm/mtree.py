@@ -44,7 +44,7 @@ class MTree:
 
     @classmethod
     def of(cls, ids: np.ndarray, vectors: np.ndarray, page_size: int) -> "MTree":
-        """Load a tree from the top, by gathering the vectors of a full page around random pivots."""
+        """Load a tree from the top, gathering what overfills a page around random pivots."""
         squares = _squared_lengths(vectors)
         lifted = np.column_stack([vectors, np.sqrt(squares.max() - squares)])
 
@@ -59,8 +59,9 @@ class MTree:
                 groups = [members[group] for group in _clusters(lifted[members], page_size, random)]
                 rows = np.array([g[distances(g, lifted[g].mean(axis=0)).argmin()] for g in groups])
                 children = len(subtrees) + np.arange(len(groups))
-                subtrees += zip(groups, rows, strict=True)
-                radii = np.array([distances(g, lifted[r]).max() for g, r in subtrees[children[0] :]])
+                below = list(zip(groups, rows, strict=True))
+                radii = np.array([distances(group, lifted[row]).max() for group, row in below])
+                subtrees += below
             to_parent = np.zeros(len(rows)) if router is None else distances(rows, lifted[router])
             pages.append((np.full(len(rows), number), children, radii, to_parent, rows))
         *structure, rows = map(np.concatenate, zip(*pages, strict=True))

@@ -61,7 +61,8 @@ class Matcher:
             return []
         symbols = np.frombuffer(data, np.uint8)
         in_word = (symbols != ord(" ")) & ((symbols < ord("\t")) | (symbols > ord("\r")))
-        starts, stops = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
+        edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
+        starts, stops = edges[::2], edges[1::2]
 
         hashes = window_hashes(word_hashes(words), self.seed_words)
         letters = np.convolve(stops - starts, np.ones(self.seed_words, int), "valid")

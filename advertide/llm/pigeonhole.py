@@ -1,4 +1,4 @@
-"""Find all 64-bit fingerprints within a few bits of each other, by the general pigeonhole principle.
+"""Link all 64-bit fingerprints that differ in few bits, by the general pigeonhole principle.
 
 Cut the bits into m partitions, and give them thresholds of -1 or more that add up to
 ``max_distance - m + 1``. Two fingerprints within ``max_distance`` are then within the threshold in
@@ -241,10 +241,10 @@ def _verified_links(
             distances = np.bitwise_count((probes ^ members).view(np.uint64))
             near = (distances <= max_distance) & (probes > members)
             if near.any():
-                ends = [probes[near], members[near]]
-                pairs = pa.record_batch(ends * 2, ["source", "target", "source_rank", "target_rank"])
-                for tree in local_roots([pairs]):
-                    yield tree.rename_columns(["source", "target"])
+                ends = {"source": probes[near], "target": members[near]}
+                ranks = {f"{end}_rank": nodes for end, nodes in ends.items()}
+                for forest in local_roots([pa.record_batch(ends | ranks)]):
+                    yield forest.rename_columns(list(ends))
 
 
 def _candidates(

@@ -10,7 +10,7 @@ WHITE_SPACE = r"\x20\x09-\x0D"
 
 
 def merged_ranges(ranges: DataFrame, key: str) -> DataFrame:
-    """For each key, ``ranges``: the maximal runs that its ``start``/``stop`` rows cover, in order."""
+    """For each key, the sorted maximal ``ranges`` that its rows (start, stop) cover."""
     in_order = Window.partitionBy(key).orderBy("start", "stop")
     reach = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("start") > reach, F.lit(True))

@@ -42,7 +42,7 @@ def quantised(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A table of the ``entries`` of all pages of so many ``trees``, which may be saved and reused."""
+    """The ``entries`` of all pages of so many ``trees``, as a table that may be saved."""
 
     entries: DataFrame
     trees: int
@@ -104,7 +104,8 @@ def _tree_entries(batches: Iterable[pa.RecordBatch], page_size: int) -> Iterator
     count, width = tree.vector.shape
     offsets = np.arange(count + 1, dtype=np.int32) * width
     vectors = pa.ListArray.from_arrays(offsets, tree.vector.ravel())
-    yield pa.record_batch({**vars(tree), "vector": vectors, "tree": pa.repeat(shard["tree"][0], count)})
+    number = pa.repeat(shard["tree"][0], count)
+    yield pa.record_batch({**vars(tree), "vector": vectors, "tree": number})
 
 
 def _search_tree(entries: pa.Table, block: pa.Table, k: int) -> pa.Table:

@@ -71,7 +71,8 @@ class _Sweep:
         )
         self.size = int(induced.sum() + seeded.sum())
         self.heads = (induced + seeded).cumsum() - induced - seeded
-        self.seed_slots = (np.arange(seeded.sum()) + induced.cumsum().repeat(seeded)).astype(np.int32)
+        self.seed_slots = induced.cumsum(dtype=np.int32).repeat(seeded)
+        self.seed_slots += np.arange(len(self.seed_slots), dtype=np.int32)
 
     def run(self, seeds: np.ndarray) -> np.ndarray:
         slots, heads = np.empty(self.size, np.int32), self.heads.copy()

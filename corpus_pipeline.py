@@ -6,7 +6,6 @@ takes null ids and texts, repeated rows and empty tables, with the results state
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from advertide.llm.frames import read_corpus_table, stored
 from advertide.llm.personal_data import mask_personal_data

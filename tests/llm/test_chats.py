@@ -59,7 +59,8 @@ def test_odd_rows(spark):
         *[(1, 0, None, None)] * 2,
         *[(2, 5, "user", "second"), (2, None, "user", "first")],
         *[(None, 0, "user", "lost"), (None, 1, "assistant", "")],
-        *[(3, 0, "user", "tie"), (3, 0, "user", "tied"), (4, 0, "user", "tied"), (4, 0, "user", "tie")],
+        *[(3, 0, "user", "tie"), (3, 0, "user", "tied")],
+        *[(4, 0, "user", "tied"), (4, 0, "user", "tie")],
         *[(5, 0, "user", long_text + "a"), (6, 0, "user", long_text + "b")],
     ]
     turns = with_clashing_columns(table(spark, rows, TURNS))

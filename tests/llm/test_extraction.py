@@ -13,6 +13,7 @@ BODY = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p><p>Yes.</p><p>{THREE}</p>"
 ARTICLE = f"Title\n{ONE}\n{TWO}\nYes.\n{THREE}"
 LINKS = "<ul>" + "<li><a href='/x'>A section of the site</a></li>" * 12 + "</ul>"
 REMARKS = "".join(f"<div class=c{n}><b>Reader</b><p>{prose(30, -n)}</p></div>" for n in range(20))
+SOUP = "<p> </p> <li> <td> </div> <div> <h1> <a </a> > & x . <main>".split()
 
 LAYOUTS = {
     "named": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{BODY}
@@ -59,7 +60,7 @@ def test_endless_markup_takes_no_long_time(start):
 
 
 @settings(deadline=None, derandomize=True)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> </div> <div> <h1> <a </a> > & x . <main>".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_lines(tokens):
     assert all(line == line.strip() != "" for line in main_text(" ".join(tokens)).splitlines())
 

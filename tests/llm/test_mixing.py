@@ -16,8 +16,8 @@ DOCUMENTS = "doc_id long, text string, source string"
 
 
 def sized(spark, sizes: dict):
-    rows = [(source, size) for source, some in sizes.items() for size in some]
-    return table(spark, [(n, "w " * size, source) for n, (source, size) in enumerate(rows)], DOCUMENTS)
+    rows = [("w " * size, source) for source, some in sizes.items() for size in some]
+    return table(spark, [(number, *row) for number, row in enumerate(rows)], DOCUMENTS)
 
 
 def assert_near_targets(drawn: list) -> None:

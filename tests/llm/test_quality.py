@@ -38,8 +38,9 @@ def test_statistics_of_a_small_text(spark):
     texts = documents(spark, [(1, "Éa éa, b!\nb #7.\nb #7."), (2, None), (3, "")])
     some, null, empty = (row[0] for row in texts.select(text_statistics(texts.text)).collect())
     assert (some.words, some.characters_per_word, some.repeated_word_share) == (7, 3, 2 / 7)
-    assert (some.repeated_line_share, some.capital_share, some.digit_share) == (1 / 3, 1 / 21, 2 / 21)
-    assert (some.symbols_per_word, some.stops_per_word, some.commas_per_word) == (2 / 7, 2 / 7, 1 / 7)
+    assert (some.capital_share, some.digit_share, some.symbol_share) == (1 / 21, 2 / 21, 2 / 21)
+    assert (some.stops_per_word, some.commas_per_word) == (2 / 7, 1 / 7)
+    assert (some.symbols_per_word, some.repeated_line_share) == (2 / 7, 1 / 3)
     assert set(null) == set(empty) == {0.0}
 
 

@@ -61,7 +61,8 @@ def test_pages_are_bounded_and_radii_cover_their_subtrees():
     assert sorted(tree.vec_id[tree.child == LEAF]) == list(range(2000))
     for entry in np.flatnonzero(tree.page > 0):
         router = routers[tree.page[entry]]
-        assert math.dist(lifted[entry], lifted[router]) == pytest.approx(tree.parent_distance[entry])
+        to_parent = math.dist(lifted[entry], lifted[router])
+        assert tree.parent_distance[entry] == pytest.approx(to_parent)
         while router is not None:
             assert math.dist(lifted[entry], lifted[router]) <= tree.radius[router] + 1e-9
             router = routers.get(tree.page[router])

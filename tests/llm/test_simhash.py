@@ -117,7 +117,8 @@ def test_odd_rows(spark):
     texts = with_clashing_columns(documents(spark, rows))
     texts = texts.withColumn("tags", F.create_map(F.lit("row"), F.monotonically_increasing_id()))
     groups = [(row.doc_id, row.component_id) for row in SimHash().groups(texts).collect()]
-    expected = [(9, 8), (8, 8), (None, 8), (3, 3), (4, 3), (3, 3), *[(None, None)] * 2, *[(6, 6)] * 3]
+    expected = [(9, 8), (8, 8), (None, 8), (3, 3), (4, 3), (3, 3)]
+    expected += [(None, None)] * 2 + [(6, 6)] * 3
     assert sorted(groups, key=str) == sorted(expected, key=str)
 
     kept = SimHash().drop_duplicates(texts).collect()
