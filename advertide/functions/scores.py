@@ -12,7 +12,7 @@ INTENT_SCORE = 0.5
 
 @dataclass(frozen=True)
 class ScoreSettings:
-    """What intent alone scores, and what a single topic adds. Likely adverts stay those above 0.5."""
+    """What intent alone scores, and what one topic adds. Likely adverts stay those above 0.5."""
 
     base: float = INTENT_SCORE
     single_bonus: float = 0.1

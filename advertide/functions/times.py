@@ -11,7 +11,10 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 _WIRE_TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
-_ISO_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
+_ISO_SHAPE = (
+    r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
+)
+_OFFSET = r"([+-])(\d\d):(\d\d)\z"
 _WHOLE_SECONDS_LENGTH = len("2025-03-27T06:33:30")
 
 # How the feed writes an instant.
@@ -63,8 +66,8 @@ def event_time(created_at: Column) -> Column:
 
 
 def iso_time(written: Column) -> Column:
-    """Like ``event_time``, but also with a space for the T, any fraction, and any offset or none."""
-    sign, hours, minutes = (F.regexp_extract(written, r"([+-])(\d\d):(\d\d)$", n) for n in (1, 2, 3))
+    """Like ``event_time``, but the T may be a space, and the fraction and offset are free."""
+    sign, hours, minutes = (F.regexp_extract(written, _OFFSET, group) for group in (1, 2, 3))
     offset = hours.try_cast("long") * HOUR + minutes.try_cast("long") * MINUTE
     to_utc = F.when(sign == "-", offset).when(sign == "+", -offset).otherwise(0)
     return shifted(_whole_seconds(written, _ISO_SHAPE), to_utc)

@@ -2,8 +2,8 @@
 
 Most topics are too rare for their own hourly history to be more than noise. The forecast starts
 from the hourly rhythm of all topics together, times the topic's usual share, and trusts the
-topic's own history more as that grows. Medians keep one-off surges out, and in them every earlier day
-counts, though those of the target's own kind, weekday or weekend, count for more.
+topic's own history more as that grows. Medians keep one-off surges out, and in them every earlier
+day counts, though those of the target's own kind, weekday or weekend, count for more.
 """
 
 from datetime import date

@@ -55,7 +55,8 @@ def setting_losses(labelled: DataFrame) -> DataFrame:
         squared_error(~tally.is_test).alias("exact"),
     )
     grid = literal_table(labelled.sparkSession, list(product(BASES, BONUSES)), *_SETTING)
-    rows = grid.select(*(grid[name].cast("int") for name in _SETTING)).join(losses, _SETTING, "left")
+    grid = grid.select(*(grid[name].cast("int") for name in _SETTING))
+    rows = grid.join(losses, _SETTING, "left")
     is_standard = (rows.base_pct / 100 == STANDARD_SCORE.base) & (
         rows.bonus_pct / 100 == STANDARD_SCORE.single_bonus
     )

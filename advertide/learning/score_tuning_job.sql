@@ -14,7 +14,8 @@ SELECT base_pct, bonus_pct,
     avg(error * error) FILTER (is_test) / 490000 AS test_loss,
     row_number() OVER (
         ORDER BY
-            coalesce(sum(error * error) FILTER (NOT is_test), ((base_pct, bonus_pct) <> (50, 10))::INT),
+            sum(error * error) FILTER (NOT is_test),
+            train_loss IS NULL AND (base_pct, bonus_pct) <> (50, 10),
             base_pct, bonus_pct
     ) = 1 AS chosen
 FROM errors

@@ -98,7 +98,7 @@ class _Modularity:
         return F.col("weight") - F.col("strength") * (other_strength / self.total)
 
     def _options(self, division: DataFrame) -> DataFrame:
-        """Each tag's ``weight`` to each community that is an ``option``, and that one's ``size``."""
+        """Each tag's ``weight`` to each community that is an ``option``, with its ``size``."""
         members = self.lookup(division)
         sizes = division.groupBy("community").agg(F.sum("strength")).toDF("option", "size")
         sizes = self.lookup(sizes)
@@ -151,8 +151,8 @@ class _Modularity:
         """
         members = self.lookup(division.select("hashtag", "community"))
         sizes = self.lookup(division.groupBy("community").agg(F.sum("strength").alias("strength")))
-        ties = self.edges.join(members, "hashtag").join(members.toDF("neighbour", "host"), "neighbour")
-        ties = ties.select("community", "host", "weight")
+        ties = self.edges.join(members.toDF("neighbour", "host"), "neighbour")
+        ties = ties.join(members, "hashtag").select("community", "host", "weight")
         if self.crowds is not None:
             present = staged(self.crowds.presence(members))
             others = present.select("crowd", "community", "tags").toDF("crowd", "host", "others")

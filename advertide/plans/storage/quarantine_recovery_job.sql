@@ -2,9 +2,10 @@ WITH undated AS (
     SELECT msg_partition, msg_offset, sent_at,
         CASE WHEN regexp_full_match(
             sent_time,
-            '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?'
+            '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?'
+                || '(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?'
         ) AND sent_time >= '0001' THEN try_cast(sent_time[:19] AS TIMESTAMP) - coalesce(
-            try_cast(replace(regexp_extract(sent_time[20:], '[+-].*'), '+', '') || ':00' AS INTERVAL),
+            try_cast(ltrim(regexp_extract(sent_time[20:], '[+-].*'), '+') || ':00' AS INTERVAL),
             INTERVAL 0 SECOND
         ) END AS iso,
         CASE WHEN regexp_full_match(sent_time, '\d{10}')

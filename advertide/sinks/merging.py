@@ -40,8 +40,8 @@ def merge_once(
         return
 
     labels = filter(None, map(_LABEL.fullmatch, table.labels()))
-    notes = [f"{table.path}/offsets/{one[0]}" for one in labels if one[1] <= last and first <= one[2]]
-    if notes:
+    if overlapping := [label[0] for label in labels if label[1] <= last and first <= label[2]]:
+        notes = (f"{table.path}/offsets/{label}" for label in overlapping)
         taken = lookup_side(_united(rows.sparkSession.read.parquet(*notes), "taken"))
         rows = rows.join(taken, _WORD, "left").where("offset_bit & coalesce(taken, 0) = 0")
         if rows.isEmpty():

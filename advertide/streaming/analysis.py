@@ -138,8 +138,8 @@ def message_analysis_job(
     """Run the whole analysis over the topic's backlog and show what the four tables hold.
 
     The result has every counter row, and the number of detail rows per event minute. To run live or
-    to write to a database, use ``Analysis`` or a settings file. ``score_from`` names the folder of a
-    ``score_tuning_job`` to score by.
+    to write to a database, use ``Analysis`` or a settings file. ``score_from`` names the folder of
+    a ``score_tuning_job`` to score by.
     """
     tables = AnalysisFolder(spark, job_folder(spark, "analysis", out_dir))
     tables.catch_up(retained_topic(data_dir), score=saved_score_settings(spark, score_from))

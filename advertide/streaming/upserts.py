@@ -39,7 +39,7 @@ _LATEST_COLUMNS = {
     "confidence": "float",
     "keywords": "string",
 }
-_MESSAGE_COLUMNS = {"id": "string", "copies": "bigint", "first_seen": "timestamp", **_LATEST_COLUMNS}
+_MESSAGE_COLUMNS = {"id": "string", "copies": "bigint", "first_seen": "timestamp"} | _LATEST_COLUMNS
 _DELTA_COLUMNS = {**_MESSAGE_COLUMNS, "delta": "int", "replaces": "int"}
 
 
@@ -109,8 +109,8 @@ def merge_keyword_counts(table: VersionedTable, tagged: DataFrame) -> None:
 
     def add(rows: DataFrame, label: str) -> None:
         mentions = rows.withColumn("keyword", F.explode(keyword_list(rows.keywords)))
-        deliveries = F.size(F.collect_set(utc_day(rows.msg_time)))
-        counts = per_window(mentions, MINUTES, ["keyword"], count=F.count("*"), deliveries=deliveries)
+        sent = F.size(F.collect_set(utc_day(rows.msg_time)))
+        counts = per_window(mentions, MINUTES, ["keyword"], count=F.count("*"), deliveries=sent)
         added = staged(counts.withColumn("day", utc_day(counts.start)))
         days = [day for (day,) in added.select("day").distinct().collect()]
         sums = [F.sum(name).alias(name) for name in ("count", "deliveries")]

@@ -98,7 +98,7 @@ def test_undated_rows_survive_a_rebuild_that_brings_other_undated_records(spark,
         data = write_tables(tmp_path / str(number), topic_records=topic)
         detail_enriched(spark, data, str(tmp_path))
     undated = daily_messages(spark, str(tmp_path)).read([None]).select("section", "msg_offset")
-    assert sorted_rows(undated) == [("detail", 0), *(("quarantine", offset) for offset in (0, 1, 3))]
+    assert sorted_rows(undated) == [("detail", 0), *(("quarantine", no) for no in (0, 1, 3))]
 
 
 def test_a_late_post_adds_to_the_stored_authors_of_its_day(spark, tmp_path):

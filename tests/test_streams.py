@@ -422,7 +422,8 @@ def test_after_a_restart_all_three_counters_drop_late_records_and_keep_open_coun
     add_rows(data, "topic_records", records(map(message, [0.5, 2.5, 9]), first=2))
     rows = message_analysis_job(spark, data, str(tmp_path / "out"))
     stored = sorted_rows(rows.where("keyword IS NULL OR keyword = 'python'").drop("keyword"))
+    closed = [(at(0), 1), (at(2), 2)]
     assert stored == [
         *[("detail", at(0), 2), ("detail", at(2), 2), ("detail", at(9), 1)],
-        *((name, *row) for name in ("high", "keyword", "total") for row in [(at(0), 1), (at(2), 2)]),
+        *((name, *row) for name in ("high", "keyword", "total") for row in closed),
     ]

@@ -20,7 +20,7 @@ from advertide.streaming.analysis import stream_detail_append
 from advertide.streaming.compaction import compact, daily_detail, files_per_day, start_daily_detail
 from advertide.streaming.runner import backlog_job
 from tests.builders import add_rows, at, frame, label, payload, post, records, write_tables
-from tests.comparison import assert_same_rows, sorted_rows
+from tests.comparison import assert_same_rows
 
 
 def stored_outputs(spark, folder: Path, topic: list[dict]) -> StoredOutputs:
@@ -60,9 +60,10 @@ def test_recovery_leaves_the_tables_that_sound_times_would_have_given(spark, tmp
 
 
 def test_a_purge_leaves_no_trace_in_the_files_that_its_run_wrote(spark, tmp_path):
-    stay = [payload(), payload(author_id="07"), payload(author_id=None), payload(created=at(days=2))]
+    stay = [payload(author_id=one) for one in ("1", "07", None)] + [payload(created=at(days=2))]
     go = [payload("erase me", time, author_id="7") for time in (at(), at(days=1), None)]
-    outputs = stored_outputs(spark, tmp_path / "all", records([*stay, *go, payload(None, author_id=7)]))
+    topic = records([*stay, *go, payload(None, author_id=7)])
+    outputs = stored_outputs(spark, tmp_path / "all", topic)
     untouched = outputs.messages.folders([at(days=2).date()])
     listed = frame(spark, "author_id long", [(7,), (7,), (None,)])
 
@@ -142,8 +143,8 @@ def test_scoring_jobs_and_settings_files_take_the_tuned_score(spark, tmp_path):
     assert chosen[0].test_loss == pytest.approx(0.49)
 
     for scoring in (confidence_score, detail_enriched, stream_detail_append):
-        scores = {row.confidence for row in scoring(spark, data, score_from=str(tmp_path)).collect()}
-        assert sorted(scores) == pytest.approx([0.4, 0.7])
+        scored = scoring(spark, data, score_from=str(tmp_path)).collect()
+        assert sorted({row.confidence for row in scored}) == pytest.approx([0.4, 0.7])
 
     saved = (tmp_path / "score_settings" / "000000.toml").read_text()
     file = tmp_path / "live.toml"
