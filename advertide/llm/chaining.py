@@ -9,6 +9,7 @@ Match = tuple[int, int]
 
 # An extension gives up this many edits below its best score.
 _EDITS_TO_GIVE_UP = 5
+_LONGEST_BRIDGE = 20
 
 
 class Alignment(NamedTuple):
@@ -77,12 +78,12 @@ def collinear_chains(matches: Sequence[Match], reward: int) -> list[list[int]]:
 
 
 def align_chain(
-    copy: list[bytes], source: list[bytes], chain: list[Match], min_identity: float, max_gap: int
+    copy: list[bytes], source: list[bytes], chain: list[Match], min_words: int, min_identity: float
 ) -> list[Alignment]:
-    """Extend the chain's matches both ways, and join neighbours across short gaps.
+    """Extend the chain's matches both ways, join neighbours, and keep those of ``min_words``.
 
     An edit costs so many words that only stretches above ``min_identity`` gain. A gap counts as
-    edited throughout, and is bridged if it has at most ``max_gap`` words and the identity allows.
+    edited throughout, and is bridged if it is short and the identity allows.
     """
     penalty = 1 / max(1 - min_identity, 1e-9)
     backwards = copy[::-1], source[::-1]
@@ -90,12 +91,14 @@ def align_chain(
     found: list[Alignment] = []
     for at, source_at in chain:
         last = found[-1] if found else Alignment(0, 0, 0, 0, 0)
-        if at < last.stop or copy[at] != source[source_at]:
+        is_in_line = source_at - at == last.source_stop - last.stop
+        if at + (1 if is_in_line else min_words) <= last.stop or copy[at] != source[source_at]:
             continue
+        floor = min(last.stop, at)
         source_floor = last.source_stop if last.source_stop <= source_at else 0
         stop, source_stop, edits = _extend(copy, source, (at, source_at), (n, m), penalty)
         left, source_left, more = _extend(
-            *backwards, (n - at, m - source_at), (n - last.stop, m - source_floor), penalty
+            *backwards, (n - at, m - source_at), (n - floor, m - source_floor), penalty
         )
         new = Alignment(n - left, stop, m - source_left, source_stop, edits + more)
 
@@ -103,11 +106,13 @@ def align_chain(
         joined = Alignment(
             last.start, stop, last.source_start, source_stop, last.edits + max(gaps) + new.edits
         )
-        if found and 0 <= min(gaps) <= max(gaps) <= max_gap and joined.identity >= min_identity:
+        is_near = 0 <= min(gaps) and max(gaps) <= _LONGEST_BRIDGE
+        if found and is_near and joined.identity >= min_identity:
             found[-1] = joined
         else:
             found.append(new)
-    return found
+    long_enough = (one for one in found if one.stop - one.start >= min_words)
+    return [one for one in long_enough if one.identity >= min_identity]
 
 
 def _extend(

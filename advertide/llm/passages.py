@@ -1,12 +1,14 @@
 """Find and remove passages that repeat an earlier document, word for word or with small edits.
 
-Seeds are word k-mers, thinned by winnowing. Each seed is joined to its first occurrence in the
-corpus, so a passage in a million documents gives a million matches, not their square. The matches
-of a document with one source are chained in order, and the texts are aligned along each chain.
-Only the excerpts around chains are ever brought together.
-
-Like every seeded search this can miss a passage: one so densely edited that no seed survives, or
-one whose seeds all occur still earlier, in fragments too short to count.
+Seeds are word k-mers, thinned by winnowing. Each is joined to the first place in the corpus where
+it goes on in the same words for a passage's length, or failing that to its first place of all. So
+a passage in a million documents gives a million matches, not their square. The matches of a
+document with one source are chained in order, and the texts are aligned along each chain. Only
+the excerpts around chains are ever brought together.
+
+A verbatim passage that exceeds the least length by one spacing of seeds is thus always found,
+unless it only repeats a few words over and over. Others can be missed, as in every seeded search:
+if no seed survives the edits, or if all that do occur still earlier, in shorter fragments.
 """
 
 from dataclasses import dataclass
@@ -28,7 +30,8 @@ from advertide.llm.ranges import WHITE_SPACE, merged_ranges, or_no_ranges, witho
 from advertide.llm.sliding import minimizers, run_starts, window_hashes, word_hashes
 
 # ``since`` and ``until`` are the bytes of the excerpt that an alignment from the seed may need.
-_SEEDS = "array<struct<seed: long, word: int, since: int, until: int>>"
+# ``sequel`` is a hash of ``min_words`` words from the seed on, or 0 if the text ends sooner.
+_SEEDS = "array<struct<seed: long, sequel: int, word: int, since: int, until: int>>"
 _CHAINS = """array<struct<
     words: array<int>, source_words: array<int>,
     since: int, until: int, source_since: int, source_until: int>>"""
@@ -55,7 +58,7 @@ class Matcher:
         """How many words an alignment may run on beyond the outermost seeds of its chain."""
         return self.min_words + self.spacing
 
-    def seeds(self, data: bytes) -> list[tuple[int, int, int, int]]:
+    def seeds(self, data: bytes) -> list[tuple]:
         words = data.lower().split()
         if len(words) < self.min_words:
             return []
@@ -64,7 +67,8 @@ class Matcher:
         edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
         starts, stops = edges[::2], edges[1::2]
 
-        hashes = window_hashes(word_hashes(words), self.seed_words)
+        of_words = word_hashes(words)
+        hashes = window_hashes(of_words, self.seed_words)
         letters = np.convolve(stops - starts, np.ones(self.seed_words, int), "valid")
         ranks = (255 - letters.clip(max=255)).astype(np.uint64) << np.uint64(56) | hashes >> 8
         chosen = minimizers(ranks, self.spacing)
@@ -74,7 +78,9 @@ class Matcher:
 
         since = starts.take(chosen - self._margin, mode="clip")
         until = stops.take(chosen + self.seed_words - 1 + self._margin, mode="clip")
-        columns = hashes[chosen].view(np.int64), chosen, since, until
+        sequels = np.append((window_hashes(of_words, self.min_words) >> 32).astype(np.int32), 0)
+        seeds = hashes[chosen].view(np.int64)
+        columns = seeds, sequels.take(chosen, mode="clip"), chosen, since, until
         return list(zip(*(column.tolist() for column in columns), strict=True))
 
     def chains(self, matches: list[list[int]]) -> list[tuple]:
@@ -101,8 +107,7 @@ class Matcher:
                 source_base + found.source_stop,
                 found.identity,
             )
-            for found in align_chain(copy, source, chain, self.min_identity, self.spacing)
-            if found.stop - found.start >= self.min_words and found.identity >= self.min_identity
+            for found in align_chain(copy, source, chain, self.min_words, self.min_identity)
         ]
 
 
@@ -174,11 +179,15 @@ def _passages(documents: DataFrame, matcher: Matcher) -> DataFrame:
 def _chained(texts: DataFrame, matcher: Matcher) -> DataFrame:
     seeds = texts.select("document", F.inline(per_text(matcher.seeds, _SEEDS, texts.data)))
     shared = rows_with_shared(stored(seeds), "seed")
-    place = F.struct("document", "word", "since", "until")
-    firsts = stored(shared.groupBy("seed").agg(F.min(place).alias("first")))
+    first = F.min(F.struct("document", "word", "since", "until"))
+    of_all = stored(shared.groupBy("seed").agg(first.alias("of_all")))
+    sequels = shared.where("sequel != 0").groupBy("seed", "sequel")
+    alike = stored(sequels.agg(first.alias("alike"), F.count("*").alias("n")).where("n > 1"))
     match = F.array("word", "first.word", "since", "until", "first.since", "first.until")
     return (
-        shared.join(firsts, "seed")
+        shared.join(of_all, "seed")
+        .join(alike, ["seed", "sequel"], "left")
+        .withColumn("first", F.expr("if(alike.document != document, alike, of_all)"))
         .where("document != first.document")
         .groupBy("document", F.col("first.document").alias("source"))
         .agg(F.sort_array(F.collect_set(match)).alias("matches"))

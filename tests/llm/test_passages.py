@@ -55,7 +55,7 @@ def test_an_alignment_never_claims_fewer_edits_than_there_are(changes):
         if at % 7 == 0 and at not in changes:
             chain.append((len(copy), at))
         copy += changes.get(at, [word])
-    for found in align_chain(copy, PASSAGE, chain, min_identity=0.8, max_gap=20):
+    for found in align_chain(copy, PASSAGE, chain, min_words=5, min_identity=0.8):
         source = PASSAGE[found.source_start : found.source_stop]
         assert edit_distance(copy[found.start : found.stop], source) <= found.edits
         assert found.identity >= 0.8
@@ -91,6 +91,15 @@ def test_exact_and_edited_passages_are_found_to_the_word(spark):
     ]
 
 
+def test_earlier_fragments_and_repeated_lines_do_not_hide_a_copy(spark):
+    fragments = [around(PASSAGE[at : at + 40], at + 1) for at in range(0, 81, 10)]
+    refrain = " ".join(words(30, "verse") + words(13, "refrain") * 30)
+    texts = [*fragments, around(PASSAGE, 101), around(PASSAGE, 102), refrain, refrain]
+    result = remove_passages(documents(spark, enumerate(texts))).where("size(removed_ranges) > 0")
+    removed = {row.doc_id: list(map(tuple, row.removed_ranges)) for row in result.collect()}
+    assert removed == {10: [(201, 321)], 12: [(0, 420)]}
+
+
 def test_a_common_passage_stays_once_among_odd_rows(spark):
     rows = [(number, around(PASSAGE, number)) for number in range(1, 201)]
     rows += [rows[0], rows[5], (300, around(PASSAGE, 300, before=100_000))]
