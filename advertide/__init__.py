@@ -1,3 +1,3 @@
 """Job-advert analytics over a stream of short public posts, built on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
