@@ -36,6 +36,14 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return name
 
 
+def keyed_like(rows: DataFrame, key: str, other: DataFrame) -> DataFrame:
+    """Give a struct key the very type that it has in the table it is joined to.
+
+    Spark would otherwise cast it inside the join, and shuffle again for the next step on that key.
+    """
+    return rows.withColumn(key, F.col(key).cast(other.schema[key].dataType))
+
+
 def with_derived(
     rows: DataFrame, value: Column, derive: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from advertide.llm.frames import document_key, per_text, stored, unused_name
+from advertide.llm.frames import document_key, keyed_like, per_text, stored, unused_name
 from advertide.llm.pigeonhole import BITS, near_links
 from advertide.operators.components import connected_components
 
@@ -69,7 +69,7 @@ class SimHash:
         # Rows may agree in id and text and still differ elsewhere.
         in_order = Window.partitionBy(key).orderBy(F.to_json(F.struct("*").dropFields("text")))
         return (
-            documents.withColumn(key, document_key())
+            keyed_like(documents.withColumn(key, document_key()), key, keepers)
             .withColumn(number, F.row_number().over(in_order))
             .where(F.col(number) == 1)
             .join(keepers, key)
