@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from advertide.llm.frames import stored, sum_before, text_or_empty, unused_name
+from advertide.llm.frames import keyed_like, stored, sum_before, text_or_empty, unused_name
 from advertide.llm.ranges import WHITE_SPACE
 from advertide.operators.sizing import broadcast_if_small
 
@@ -94,7 +94,8 @@ class Mixture:
         placed = documents.withColumn(lot, F.xxhash64(F.lit(self.seed), "doc_id", "text"))
         placed = placed.withColumn(block, F.struct("source", word_count().alias("size"), bucket))
         blocks = stored(placed.groupBy(block).count().select(f"{block}.*", "count"))
-        rows = placed.join(self._block_plans(blocks).toDF(block, plan), block)
+        plans = self._block_plans(blocks).toDF(block, plan)
+        rows = keyed_like(placed, block, plans).join(plans, block)
 
         of_block = F.col(plan)
         in_block = F.row_number().over(Window.partitionBy(block).orderBy(lot, "doc_id")) - 1
