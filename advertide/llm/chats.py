@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from advertide.llm.frames import stored, sum_before, text_or_empty
+from advertide.llm.frames import keyed_like, stored, sum_before, text_or_empty
 from advertide.llm.ranges import RANGES
 
 TURNS_PER_PART = 2048
@@ -66,10 +66,11 @@ def render_maximal(
         text_or_empty().alias("text"),
     ).withColumn("digest", F.unhex(F.sha2(F.concat(F.sha2("role", 256), "text"), 256)))
 
-    kept = _maximal_parts(stored(logged.select("part", "turn", "digest").distinct()))
+    kept = stored(_maximal_parts(stored(logged.select("part", "turn", "digest").distinct())))
     in_order = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
     parts = (
-        logged.join(stored(kept), "part")
+        keyed_like(logged, "part", kept)
+        .join(kept, "part")
         .groupBy("part", "n_copies")
         .agg(F.transform(in_order, lambda turn: template.written(turn)).alias("turns"))
     )
