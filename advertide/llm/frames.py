@@ -10,7 +10,8 @@ from pyspark.sql.types import DataType
 
 from advertide.session import session_settings
 from advertide.sources.tables import table_path
-from advertide.workspace import staged_table
+from advertide.storage import StoragePath
+from advertide.workspace import job_folder, staged_table
 
 _RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _ROWS_AT_ONCE = 256
@@ -89,13 +90,20 @@ def with_findings(
 
 
 def rows_with_shared(rows: DataFrame, key: str, occurrences: Column | int = 1) -> DataFrame:
-    """Those of the stored rows whose key occurs more than once, stored in turn.
+    """Compute rows once, and store those whose key occurs more than once.
 
     The counts are stored too, as Spark only splits the frequent keys of a join of plain inputs.
+    The folder that is made here for all the rows is removed as soon as it has served.
     """
+    spark = rows.sparkSession
+    own_folder = job_folder(spark, "keyed")
+    rows.write.parquet(own_folder, mode="errorifexists")
+    rows = spark.read.schema(rows.schema).parquet(own_folder)
+
     counts = rows.groupBy(key).agg(F.sum(F.lit(occurrences)).alias("count"))
-    shared = stored(counts.where("count > 1").select(key))
-    return stored(rows.join(shared, key, "left_semi"))
+    shared = stored(rows.join(stored(counts.where("count > 1").select(key)), key, "left_semi"))
+    StoragePath(spark, own_folder).remove_folder()
+    return shared
 
 
 def sum_before(value: Column | str, window: WindowSpec) -> Column:

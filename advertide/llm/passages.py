@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from advertide.llm.chaining import align_chain, collinear_chains
 from advertide.llm.frames import (
     document_bytes,
+    keyed_like,
     per_row,
     per_text,
     rows_with_shared,
@@ -154,31 +155,27 @@ def remove_passages(documents: DataFrame, matcher: Matcher = Matcher()) -> DataF
 def _passages(documents: DataFrame, matcher: Matcher) -> DataFrame:
     texts = document_bytes(documents)
     chains = stored(_chained(texts, matcher))
+    once = keyed_like(texts, "document", chains).dropDuplicates(["document"])
+
+    # A source that many documents copy is asked once for each excerpt.
+    request = ["source", "source_since", "source_until"]
+    of_sources = once.toDF("source", "data").join(chains.select(request).distinct(), "source")
+    of_sources = of_sources.select(*request, _excerpt(*request[1:]).alias("of_source"))
+    paired = once.join(chains.join(of_sources, request), "document")
+
+    of_copy = _excerpt("since", "until").alias("of_copy")
+    paired = paired.select("document", "source", "words", "source_words", of_copy, "of_source")
+    aligned = per_row(matcher.align, _PASSAGES, *paired.columns[2:])
+    return stored(paired.select("document", "source", F.inline(aligned)).distinct())
 
-    chain = ["document", "source", "words", "source_words"]
-    sides = F.array(
-        _side(False, "document", "since", "until"),
-        _side(True, "source", "source_since", "source_until"),
-    )
-    excerpt = F.substring("data", F.col("since") + 1, F.col("until") - F.col("since"))
-    is_source = F.col("is_source")
-    excerpts = (
-        chains.select(*chain, F.inline(sides))
-        .join(texts.withColumnRenamed("document", "holder"), "holder")
-        .select(*chain, "is_source", excerpt.alias("excerpt"))
-        .groupBy(chain)
-        .agg(
-            F.any_value(F.when(~is_source, F.col("excerpt")), True).alias("of_copy"),
-            F.any_value(F.when(is_source, F.col("excerpt")), True).alias("of_source"),
-        )
-    )
-    aligned = per_row(matcher.align, _PASSAGES, "words", "source_words", "of_copy", "of_source")
-    return stored(excerpts.select("document", "source", F.inline(aligned)).distinct())
+
+def _excerpt(since: str, until: str) -> Column:
+    return F.substring("data", F.col(since) + 1, F.col(until) - F.col(since))
 
 
 def _chained(texts: DataFrame, matcher: Matcher) -> DataFrame:
     seeds = texts.select("document", F.inline(per_text(matcher.seeds, _SEEDS, texts.data)))
-    shared = rows_with_shared(stored(seeds), "seed")
+    shared = rows_with_shared(seeds, "seed")
     first = F.min(F.struct("document", "word", "since", "until"))
     of_all = stored(shared.groupBy("seed").agg(first.alias("of_all")))
     sequels = shared.where("sequel != 0").groupBy("seed", "sequel")
@@ -193,12 +190,3 @@ def _chained(texts: DataFrame, matcher: Matcher) -> DataFrame:
         .agg(F.sort_array(F.collect_set(match)).alias("matches"))
         .select("document", "source", F.inline(per_row(matcher.chains, _CHAINS, "matches")))
     )
-
-
-def _side(is_source: bool, holder: str, since: str, until: str) -> Column:
-    return F.struct(
-        F.lit(is_source).alias("is_source"),
-        F.col(holder).alias("holder"),
-        F.col(since).alias("since"),
-        F.col(until).alias("until"),
-    )
