@@ -122,8 +122,8 @@ class ExactRepeats:
         """Rows (key, start, stop) that cover just the repeated windows of texts (key, data)."""
         length = self.min_bytes
         cut = per_text(partial(cut_pieces, length=length, choices=choices), _PIECES, texts.data)
-        places = stored(texts.select("key", F.inline(cut)))
-        places = rows_with_shared(places, "anchor", occurrences=1 + places.recurs.cast("int"))
+        occurrences = 1 + F.col("recurs").cast("int")
+        places = rows_with_shared(texts.select("key", F.inline(cut)), "anchor", occurrences)
         pieces = stored(_distinct_pieces(places, texts))
 
         loads = pieces.groupBy("anchor").agg(F.sum("size").alias("load"))
