@@ -29,10 +29,12 @@ from advertide.llm.markup import (
 THRESHOLD = 0.4
 
 # The shares of an adjacent container's ratios that a path borrows.
-_NEAR_STRUCTURED_TEXT = 0.5
-_NEAR_BARE_TEXT = 0.25
+_CLOSE_TIE = 0.5
+_LOOSE_TIE = 0.2
 # What is left of a path's ratios if the page has an article and the path lies outside it.
 _OUTSIDE_ARTICLE = 0.1
+# What they are multiplied by in the container of a headline.
+_UNDER_HEADLINE = 3.0
 
 _UNSEEN_TAGS = frozenset("audio button canvas label object select svg template video".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -48,7 +50,7 @@ _FURNITURE_WORDS = frozenset(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _STATE_CLASS = re.compile(r"\b(?:has|no|with|tag|category)-\S+")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NAME_WORD = re.compile(r"(?:[A-Z]|(?<![a-z0-9]))[a-z0-9]*[a-z]|[A-Z]+(?![a-z])")
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 
 
@@ -58,14 +60,14 @@ class TagPath:
 
     tag: str
     parent: "TagPath | None"
+    is_layout: bool
     length: int = 0
     link_length: int = 0
     punctuation: int = 0
-    blocks: int = 0
     holders: set[Element] = field(default_factory=set)
 
     def __post_init__(self) -> None:
-        self.container: TagPath = self.parent.container if self.tag in TEXT_TAGS else self
+        self.container: TagPath = self if self.is_layout else self.parent.container
         outer = self.parent and self.parent.article
         self.article: TagPath | None = self if self.tag in ("article", "main") else outer
 
@@ -124,20 +126,44 @@ def _furniture_names(element: Element, attributes: dict[str, str]) -> set[str]:
     return (words & _FURNITURE_WORDS) | ({element.tag} & _FURNITURE_TAGS)
 
 
-def _blocks_by_path(page: str) -> list[tuple[TagPath, str]]:
-    """Each block's path and text. A step of a path is a block's tag and class, without digits."""
-    elements, blocks = read_page(page)
-    furniture = _furniture(elements, blocks)
+def _places(elements: list[Element], blocks: list[Block]) -> dict[Element, tuple[TagPath, Element]]:
+    """Each element's path, and the layout element that holds its text.
+
+    A step of a path is a block's tag and class, and for a layout element also its id, less numbers.
+    A division or table cell of several parts that has no such name goes by the tags of its parts.
+    """
+    parts = defaultdict(list)
+    for element in elements:
+        if element.tag in BLOCK_TAGS:
+            parts[element.parent.block].append(element.tag)
+    for block in blocks:
+        if any(text.strip() for _, text in block):
+            parts[block[0][0].block].append("text")
+
     known: dict[tuple, TagPath] = {}
-    places = {elements[0]: (TagPath("", None), elements[0])}
+    places = {elements[0]: (TagPath("", None, is_layout=True), elements[0])}
     for element in elements[1:]:
         path, holder = places[element.parent]
-        if element.tag in BLOCK_TAGS and element not in furniture:
-            step = (path, element.tag, *_NAME_WORD.findall(_attributes(element).get("class", "")))
-            path = known.get(step) or known.setdefault(step, TagPath(element.tag, path))
-            holder = holder if element.tag in TEXT_TAGS else element
+        if element.tag in BLOCK_TAGS:
+            is_divided = element.tag in ("div", "td") and len(parts[element]) > 1
+            is_layout = is_divided or element.tag not in TEXT_TAGS
+            attributes = _attributes(element)
+            names = attributes.get("class", "").split()
+            if is_layout:
+                names += _NAME_WORD.findall(attributes.get("id", ""))
+            shape = frozenset(parts[element] if is_divided and not names else ())
+            step = (path, element.tag, shape, *names)
+            path = known.get(step) or known.setdefault(step, TagPath(element.tag, path, is_layout))
+            # Paragraphs that each have a division to themselves are held by what is around them.
+            holder = element if is_layout and len(parts[element]) > 1 else holder
         places[element] = path, holder
+    return places
+
 
+def _blocks_by_path(page: str) -> list[tuple[TagPath, str]]:
+    """The path and text of each block outside the furniture, with the paths' totals filled in."""
+    elements, blocks = read_page(page)
+    furniture, places = _furniture(elements, blocks), _places(elements, blocks)
     found = []
     for block in blocks:
         pieces = [(element, source) for element, source in block if element not in furniture]
@@ -147,7 +173,6 @@ def _blocks_by_path(page: str) -> list[tuple[TagPath, str]]:
             path.length += len(text)
             path.link_length += len(plain_text(linked))
             path.punctuation += len(_PUNCTUATION.findall(text))
-            path.blocks += 1
             path.holders.add(holder)
             found.append((path, text))
     return found
@@ -157,7 +182,8 @@ def _smoothed(ratios: dict[TagPath, float]) -> dict[TagPath, float]:
     """Lift headings, lists and captions to the ratio of the prose that they stand among.
 
     A path takes the best ratio in its container, plus a share of the best one next to it: in the
-    container around its own, in one directly inside its own, or elsewhere in its article.
+    container around its own, in one directly inside its own, or elsewhere in its article. Bare
+    text takes a small share, and so does all but a heading of what lies inside.
     """
     best, inside, of_article = defaultdict(float), defaultdict(float), defaultdict(float)
     for path, ratio in ratios.items():
@@ -170,22 +196,28 @@ def _smoothed(ratios: dict[TagPath, float]) -> dict[TagPath, float]:
 
     def smooth(path: TagPath) -> float:
         own = best[path.container]
-        near = max(best[around[path.container]], inside[path.container], of_article[path.article])
-        share = _NEAR_STRUCTURED_TEXT if path.tag in TEXT_TAGS else _NEAR_BARE_TEXT
-        return own + share * max(near - own, 0.0)
+        outer = max(best[around[path.container]], of_article[path.article]) - own
+        inner = inside[path.container] - own
+        return own + max(
+            outer * (_CLOSE_TIE if path.tag in TEXT_TAGS else _LOOSE_TIE),
+            inner * (_CLOSE_TIE if path.tag in HEADINGS else _LOOSE_TIE),
+            0.0,
+        )
 
     return {path: smooth(path) for path in ratios}
 
 
 def _fused_scores(paths: set[TagPath]) -> dict[TagPath, float]:
-    """The geometric mean of smoothed text per holding element and punctuation per block."""
+    """The geometric mean of the smoothed length and punctuation per holding element."""
     prose = [path for path in paths if 2 * path.link_length <= path.length or path.tag == "h1"]
     has_article = any(path.article for path in prose)
+    headed = {path.container for path in prose if path.tag == "h1"}
     lengths, punctuation = {}, {}
     for path in prose:
         weight = _OUTSIDE_ARTICLE if has_article and not path.article else 1.0
+        weight *= _UNDER_HEADLINE if path.container in headed else 1.0
         lengths[path] = weight * (path.length - path.link_length) / len(path.holders)
-        punctuation[path] = weight * (path.punctuation + 1) / path.blocks
+        punctuation[path] = weight * (path.punctuation + 1) / len(path.holders)
     lengths, punctuation = _smoothed(lengths), _smoothed(punctuation)
     return {path: math.sqrt(lengths[path] * punctuation[path]) for path in prose}
 

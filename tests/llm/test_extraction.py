@@ -23,6 +23,13 @@ LAYOUTS = {
     "nameless": f"""<div class=a>{LINKS}</div><div class=b>We store data, sorry.</div>
         <div class=c>{BODY}<div class=d>Buy now</div></div><div class=e>{REMARKS}</div>
         <div class=f><p>All rights reserved.</p></div>""",
+    "bare divisions": f"""<div>{LINKS}</div><div><h3>About</h3><p>A site, no more.</p></div>
+        <div>{BODY}</div><div><p>All rights reserved.</p></div><p>Last changed today.</p>""",
+    "table": f"""<table><tr><td colspan=2>A site, no more.<tr><td>{LINKS}<td>Title<br>{ONE}<br><br>
+        {TWO}<br>Yes.<br>{THREE}<td><h3>Offers</h3><p>Buy now.<tr><td>All rights reserved.""",
+    "a division per paragraph": f"""<div id=top>A site.</div><div id=text><h1>Title</h1>
+        <div>{ONE}</div><div>{TWO}</div><div>Yes.</div><div>{THREE}</div></div>""",
+    "generated names": f"<h1>Title</h1><div class=x7ad3><p>{ONE}<p>{TWO}<p>Yes.<p>{THREE}",
     "wrapped in a form": f"<form><div class='menu'>Home</div><div>{BODY}</div></form>",
     "misleading wrapper": f"<div class='sidebar-layout'><main class='has-ads'>{BODY}</main></div>",
     "title in a header": f"""<article><header><h1>Title</h1><p class=byline>By A. B.</p></header>
