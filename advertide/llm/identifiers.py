@@ -22,11 +22,13 @@ _OCTET = re.compile(r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])")
 _COLON_GROUPS = re.compile(r"[0-9A-Fa-f:]*(?:[0-9A-Fa-f]|::)(?:(?:\.[0-9]++){3})?")
 _DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _DIALLED = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
+_HOUSE = re.compile(r"(?<![\w.,-])[0-9]{1,5}[A-Za-z]?(?: (?:[A-Z][a-z]*\.?|[0-9]+[a-z]{2})){1,4}\Z")
+_LONGEST_HOUSE = 80
 _LOGIN = re.compile(r"[^\s/?#@:]*+:[^\s/?#@]++(?=@)")
 
-# What may stand between a cue and its value, as in `IBAN: `, `account no. ` or `"token": "`.
+# What may stand between a cue and its value, as in `SSN: `, `account no. ` or `"token": "`.
 _LABEL = r"(?: ?(?i:number|num|no|nr|id)\b)?[ \t.:#=\"']{0,6}"
-_IBAN = re.compile(_LABEL + r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
 _ACCOUNT = re.compile(_LABEL + r"([A-Z]{0,3}[0-9](?:[ -]?[0-9]){5,33})(?![A-Za-z0-9])")
 _LOCAL_PHONE = re.compile(_LABEL + r"(\(?[0-9][ ()./0-9-]{5,22}[0-9])(?![0-9])")
 _SECRET = re.compile(r"(?:[\"']? ?[:=] ?[\"']?|(?<=[Bb]earer) )([^\s\"',;<>]{6,})")
@@ -98,22 +100,30 @@ def url_login(text: str, start: int, stop: int, floor: int) -> Expansion:
     return login and (*login.span(), text[start - 1 : start].isalnum())
 
 
-def _after_cue(value: re.Pattern, text: str, start: int, stop: int) -> re.Match | None:
-    inside_word = text[start - 1 : start].isalnum() or text[stop : stop + 1].isalpha()
-    return None if inside_word else value.match(text, stop)
+def street_address(text: str, start: int, stop: int, floor: int) -> Expansion:
+    """A house number and up to four capitalised words before a word such as ``Street``."""
+    if text[stop : stop + 1].isalnum():
+        return None
+    house = _HOUSE.search(text, max(floor, start - _LONGEST_HOUSE), start)
+    return house and (house.start(), stop, True)
 
 
 def iban(text: str, start: int, stop: int, floor: int) -> Expansion:
-    """The longest run of whole groups after the cue whose check digits are right."""
-    value = _after_cue(_IBAN, text, start, stop)
-    written = value[1] if value else ""
+    """The longest run of whole groups, from the country code on, whose check digits are right."""
+    groups = _IBAN.match(text, start)
+    written = groups[0] if groups else ""
     while len(compact := written.replace(" ", "")) >= 15:
         if int("".join(str(int(symbol, 36)) for symbol in compact[4:] + compact[:4])) % 97 == 1:
-            return value.start(1), value.start(1) + len(written), True
+            return start, start + len(written), True
         written = written.rpartition(" ")[0]
     return None
 
 
+def _after_cue(value: re.Pattern, text: str, start: int, stop: int) -> re.Match | None:
+    inside_word = text[start - 1 : start].isalnum() or text[stop : stop + 1].isalpha()
+    return None if inside_word else value.match(text, stop)
+
+
 def account(text: str, start: int, stop: int, floor: int) -> Expansion:
     value = _after_cue(_ACCOUNT, text, start, stop)
     return value and (*value.span(1), not _DATE_OR_YEARS.fullmatch(value[1]))

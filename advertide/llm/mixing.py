@@ -6,7 +6,8 @@ document thus gets its expectation rounded down or up. As they lie in order of s
 taken from a source miss its target by less than its longest document.
 
 No source is ever sorted in one task. Positions are added up from three bounded levels: the sizes
-within a source, the hash buckets within a size, and the documents within a bucket.
+within a source, the hash buckets within a size, and the documents within a bucket. Copies of
+one text are spread over the buckets by their ids.
 """
 
 from collections.abc import Callable, Mapping, Sequence

@@ -7,7 +7,7 @@ so text without anchors costs nothing more. The whole job is one scan, without a
 
 from collections.abc import Callable, Iterable
 from itertools import product
-from string import digits, hexdigits
+from string import ascii_uppercase, digits, hexdigits
 from typing import NamedTuple
 
 import ahocorasick
@@ -42,7 +42,12 @@ KINDS = (
     Kind("spelled_email", _cues("[at]", "(at)"), identifiers.spelled_email),
     Kind("ipv6", _spellings(hexdigits, ":", hexdigits + ":"), identifiers.ipv6),
     Kind("url_login", ["://"], identifiers.url_login),
-    Kind("iban", _cues("iban"), identifiers.iban),
+    Kind(
+        "street_address",
+        _spellings(" ", "Street St Avenue Ave Road Rd Boulevard Blvd Lane Drive".split()),
+        identifiers.street_address,
+    ),
+    Kind("iban", _spellings(ascii_uppercase, ascii_uppercase, digits), identifiers.iban),
     Kind("account", _cues("account", "acct", "routing", "ssn", "passport"), identifiers.account),
     Kind(
         "local_phone", _cues("tel", "telephone", "phone", "mobile", "fax"), identifiers.local_phone

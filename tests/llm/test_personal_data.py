@@ -73,6 +73,7 @@ def test_no_anchor_belongs_to_two_kinds():
         ("at 192.0.2.1 or 2001:db8::1.", "at <IP> or <IPV6>."),
         ("ftp://ann:pw@localhost/x", "ftp://<URL_LOGIN>@localhost/x"),
         ("IBAN: GB82 WEST 1234 5698 7654 32 BIC", "IBAN: <IBAN> BIC"),
+        ("to GB82WEST12345698765432, 12b Old Mill Street.", "to <IBAN>, <STREET_ADDRESS>."),
         ("Account no. 12-345678, SSN 000-12-3456", "Account no. <ACCOUNT>, SSN <ACCOUNT>"),
         ("Tel: (555) 555-0100 or +1 (555) 555-0199.", "Tel: <LOCAL_PHONE> or <PHONE>."),
         ('access_token = "abc123def456"', 'access_token = "<SECRET>"'),
@@ -89,6 +90,7 @@ def test_identifiers_are_masked_to_their_boundaries(text, expected):
         "meet @ 12:30:45 at https://example.org:8080/a, or a@b",
         "999.1.1.1, 4111 1111 1111 1112 and +1 555",
         "IBAN GB83 WEST 1234 5698 7654 32; an account 1914-1918; hotel 5550100",
+        "the Main Street, 3 Great Stories, 2 miles of Road",
         "password: required, tokens = 12345678, x[1::2], std::dec",
     ],
 )
@@ -96,7 +98,7 @@ def test_look_alikes_are_left_alone(text):
     assert find_spans(text, AUTOMATON) == []
 
 
-@pytest.mark.parametrize("unit", ["1", "a", "1.", "a@", "+1", "a:", "://", "token", "iban DE11"])
+@pytest.mark.parametrize("unit", ["1", "a", "1.", "a@", "+1", "a:", "://", "token", "DE11 "])
 def test_endless_runs_take_no_long_time(unit):
     assert find_spans(unit * 50_000 + " x@y.z", AUTOMATON)[0][0] == "email"
 
