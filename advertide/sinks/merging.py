@@ -26,7 +26,7 @@ def merge_once(
 ) -> None:
     """Call ``merge`` with the batch's rows that the table lacks, and the label for its change.
 
-    The batch has one row per record, with its ``msg_time`` and ``RECORD_KEY``. It is computed once.
+    Each row is a record, with its ``msg_time`` and ``RECORD_KEY``. The batch is computed once.
     """
     rows = staged(batch).withColumns(
         {
@@ -35,9 +35,14 @@ def merge_once(
         }
     )
     sent = utc_day(rows.msg_time).cast("string")
-    first, last = rows.select(F.min(sent), F.max(sent)).first()
+    per_word = rows.groupBy(*_WORD, sent.alias("day")).agg(
+        (F.count("*") > F.bit_count(F.bit_or("offset_bit"))).alias("repeats")
+    )
+    first, last, repeats = per_word.select(F.min("day"), F.max("day"), F.bool_or("repeats")).first()
     if first is None:
         return
+    if repeats:
+        rows = rows.distinct()
 
     labels = filter(None, map(_LABEL.fullmatch, table.labels()))
     if overlapping := [label[0] for label in labels if label[1] <= last and first <= label[2]]:

@@ -11,7 +11,10 @@ from advertide.operators.posts import distinct_texts
 from advertide.operators.validation import validate_and_score
 from advertide.session import session_settings
 from advertide.sources.tables import RECORD_KEY, read_posts, read_records
+from advertide.streaming.publishing import rule_select_publish
+from advertide.streaming.upserts import CurrentMessages, message_versions
 from advertide.workspace import job_folder, shared_root
+from tests.builders import frame, payload, records
 from tests.comparison import assert_same_rows, plan_of
 
 # The JVM does not compile a longer method, but interprets it, which is several times slower.
@@ -92,6 +95,26 @@ def test_only_the_texts_of_repeated_posts_are_shuffled(spark, sample_dir):
     assert_same_rows(distinct_texts(posts), distinct_texts(posts, broadcast_bytes=0))
 
 
+def test_a_merge_writes_only_the_changed_rows_and_searches_only_their_range(spark, tmp_path):
+    table = CurrentMessages(spark, str(tmp_path))
+    values = [payload(id=str(number)) for number in range(10, 60)]
+    for batch in (records(values), records(values[9:10], first=50)):
+        table.merge(message_versions(frame(spark, "topic_records", batch)))
+    assert (table.read().count(), table.deltas.read().count()) == (50, 51)
+    search = plan_of(table.rows_of(frame(spark, "id string", [("30",)])), "formatted")
+    assert "GreaterThanOrEqual(id,30), LessThanOrEqual(id,30)" in search
+
+    before = table.read().toArrow()
+    table.compact()
+    assert_same_rows(table.deltas.read().drop("delta", "replaces"), before)
+
+
+def test_publishing_from_the_archive_keeps_no_state(spark, awkward_dir, tmp_path):
+    assert not rule_select_publish(spark, awkward_dir, str(tmp_path)).isEmpty()
+    checkpoint = {entry.name for entry in (tmp_path / "checkpoints" / "publish_posts").iterdir()}
+    assert "commits" in checkpoint and "state" not in checkpoint
+
+
 def test_jobs_write_under_the_folder_that_the_session_names(spark):
     assert job_folder(spark, "any").startswith(spark.conf.get("spark.checkpoint.dir"))
 

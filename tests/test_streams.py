@@ -29,7 +29,7 @@ from advertide.streaming.counts import (
 )
 from advertide.streaming.lateness import counter_repair, stream_late_data, total_counter_table
 from advertide.streaming.listings import start_listing_alerts
-from advertide.streaming.publishing import folder_publisher, rule_select_publish
+from advertide.streaming.publishing import folder_publisher
 from advertide.streaming.reposts import (
     PAIRING_SETTINGS,
     REPOST_PARTS,
@@ -52,7 +52,7 @@ from advertide.streaming.upserts import (
     tagged_records,
 )
 from tests.builders import add_rows, at, frame, payload, post, records, wire_time, write_tables
-from tests.comparison import assert_matches_sql, assert_same_rows, plan_of, sorted_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, sorted_rows
 
 STATEMENTS = library_statements()
 
@@ -359,7 +359,7 @@ def test_records_count_once_however_they_are_batched_again(spark, tmp_path):
     one, two, three = (records([payload("hello")], at(days=no), first=63 + no) for no in range(3))
     counter = keyword_counter_table(spark, f"{tmp_path}/counter")
     messages = CurrentMessages(spark, f"{tmp_path}/messages")
-    for batch in (one, two, one + two, two + three):
+    for batch in (one, two, one + two, two + three + three):
         merge_keyword_counts(counter, tagged_records(frame(spark, "topic_records", batch)))
         messages.merge(message_versions(frame(spark, "topic_records", batch)))
     assert sorted_rows(counter.read().select("count", "deliveries")) == [(3, 3)]
@@ -367,25 +367,6 @@ def test_records_count_once_however_they_are_batched_again(spark, tmp_path):
     assert len(counter.labels()) == len(messages.deltas.labels()) == 3
 
 
-def test_a_merge_writes_only_the_changed_rows_and_searches_only_their_range(spark, tmp_path):
-    table = CurrentMessages(spark, str(tmp_path))
-    for batch in (records(map(message, range(10, 60))), records([message(20)], first=50)):
-        table.merge(message_versions(frame(spark, "topic_records", batch)))
-    assert (table.read().count(), table.deltas.read().count()) == (50, 51)
-    search = plan_of(table.rows_of(frame(spark, "id string", [("30",)])), "formatted")
-    assert "GreaterThanOrEqual(id,30), LessThanOrEqual(id,30)" in search
-
-    before = table.read().toArrow()
-    table.compact()
-    assert_same_rows(table.deltas.read().drop("delta", "replaces"), before)
-
-
-def test_publishing_from_the_archive_keeps_no_state(spark, awkward_dir, tmp_path):
-    assert not rule_select_publish(spark, awkward_dir, str(tmp_path)).isEmpty()
-    checkpoint = {entry.name for entry in (tmp_path / "checkpoints" / "publish_posts").iterdir()}
-    assert "commits" in checkpoint and "state" not in checkpoint
-
-
 @pytest.mark.parametrize(("closed_after", "alerts"), [(None, 1), (51, 1), (50, 0)])
 def test_a_lone_silent_connection_raises_one_alert_unless_it_closes_in_time(
     spark, tmp_path, closed_after, alerts
