@@ -7,8 +7,10 @@ from typing import NamedTuple
 # The word positions of one seed in the copy and in the source.
 Match = tuple[int, int]
 
-# An extension gives up this many edits below its best score.
-_EDITS_TO_GIVE_UP = 5
+# An extension scores the words it passes, less a penalty per edit. At this penalty a changed word
+# costs what an equal one earns.
+_EVEN_PENALTY = 2.0
+_CHANGED_WORDS_TO_GIVE_UP = 6
 _LONGEST_BRIDGE = 20
 
 
@@ -82,30 +84,34 @@ def align_chain(
 ) -> list[Alignment]:
     """Extend the chain's matches both ways, join neighbours, and keep those of ``min_words``.
 
-    An edit costs so many words that only stretches above ``min_identity`` gain. A gap counts as
-    edited throughout, and is bridged if it is short and the identity allows.
+    Where an extension falls short of ``min_identity``, edits are made so dear that only stretches
+    above it gain. A gap counts as edited throughout, and is bridged if it is short and the
+    identity allows.
     """
-    penalty = 1 / max(1 - min_identity, 1e-9)
+    strict_penalty, strict_until = max(1 / max(1 - min_identity, 1e-9), _EVEN_PENALTY), 0
     backwards = copy[::-1], source[::-1]
     n, m = len(copy), len(source)
+
+    def around(at: int, source_at: int, last: Alignment, penalty: float) -> Alignment:
+        source_floor = last.source_stop if last.source_stop <= source_at else 0
+        room = n - min(last.stop, at), m - source_floor
+        left, source_left, edits = _extend(*backwards, (n - at, m - source_at), room, penalty)
+        stop, source_stop, more = _extend(copy, source, (at, source_at), (n, m), penalty)
+        return Alignment(n - left, stop, m - source_left, source_stop, edits + more)
+
     found: list[Alignment] = []
     for at, source_at in chain:
         last = found[-1] if found else Alignment(0, 0, 0, 0, 0)
         is_in_line = source_at - at == last.source_stop - last.stop
         if at + (1 if is_in_line else min_words) <= last.stop or copy[at] != source[source_at]:
             continue
-        floor = min(last.stop, at)
-        source_floor = last.source_stop if last.source_stop <= source_at else 0
-        stop, source_stop, edits = _extend(copy, source, (at, source_at), (n, m), penalty)
-        left, source_left, more = _extend(
-            *backwards, (n - at, m - source_at), (n - floor, m - source_floor), penalty
-        )
-        new = Alignment(n - left, stop, m - source_left, source_stop, edits + more)
+        new = around(at, source_at, last, strict_penalty if at < strict_until else _EVEN_PENALTY)
+        if new.identity < min_identity:
+            strict_until, new = new.stop, around(at, source_at, last, strict_penalty)
 
         gaps = new.start - last.stop, new.source_start - last.source_stop
-        joined = Alignment(
-            last.start, stop, last.source_start, source_stop, last.edits + max(gaps) + new.edits
-        )
+        edits = last.edits + max(gaps) + new.edits
+        joined = Alignment(last.start, new.stop, last.source_start, new.source_stop, edits)
         is_near = 0 <= min(gaps) and max(gaps) <= _LONGEST_BRIDGE
         if found and is_near and joined.identity >= min_identity:
             found[-1] = joined
@@ -132,7 +138,7 @@ def _extend(
             while at < end and copy[at] == source[at + diagonal]:
                 at += 1
             score = at + diagonal / 2 - spent
-            if at > end or score < best_score - penalty * _EDITS_TO_GIVE_UP:
+            if at > end or score < best_score - (penalty - 1) * _CHANGED_WORDS_TO_GIVE_UP:
                 continue
             if score > best_score:
                 best_score, best = score, (at, at + diagonal, edits)

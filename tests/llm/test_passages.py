@@ -61,6 +61,15 @@ def test_an_alignment_never_claims_fewer_edits_than_there_are(changes):
         assert found.identity >= 0.8
 
 
+def test_edits_near_the_ends_are_aligned_but_a_loose_tail_is_not():
+    def edited(places) -> list[str]:
+        return ["x" if at in places else word for at, word in enumerate(PASSAGE)]
+
+    assert align_chain(edited({2, 117}), PASSAGE, [(30, 30)], 50, 0.8) == [(0, 120, 0, 120, 2)]
+    loose = edited(range(60, 120, 3))
+    assert align_chain(loose, PASSAGE, [(30, 30)], 50, 0.9) == [(0, 60, 0, 60, 0)]
+
+
 def test_texts_that_share_twenty_four_words_share_a_seed():
     for seed in range(1, 60):
         texts = (around(words(24, f"shared {seed}"), number) for number in (seed, seed + 100))
