@@ -24,6 +24,7 @@ from advertide.llm.text_statistics import text_statistics
 
 THRESHOLD = 0.5
 
+_GRID_STEP = 0.05
 _BRANCH = re.compile(r"^ ( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
 
 
@@ -135,9 +136,14 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int, seed: int) ->
 
 
 def _candidate_rules(examples: DataFrame, trees: int, depth: int, seed: int) -> list[Rule]:
+    """Rounding leaves so few values that trees cut midway through gaps, and not at quantiles."""
+
+    def rounded(value: Column) -> Column:
+        return F.coalesce(F.exp(F.rint(F.log(value) / _GRID_STEP) * _GRID_STEP), value)
+
     names = examples.schema["statistics"].dataType.names
-    features = array_to_vector(F.array("statistics.*")).alias("features")
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=256, seed=seed)
+    features = array_to_vector(F.transform(F.array("statistics.*"), rounded)).alias("features")
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=512, seed=seed)
     grown = forest.fit(examples.select("label", features))
     return sorted(set(tree_paths(grown.toDebugString, names)))
 

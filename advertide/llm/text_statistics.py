@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from advertide.llm.frames import let
 
+# Words count as repeated within stretches of this many, or else long prose would look repetitive.
+_STRETCH_WORDS = 32
+
 
 def text_statistics(text: Column) -> Column:
     """A struct of named doubles. A null text counts as empty, and all its statistics are zero."""
@@ -23,10 +26,14 @@ def _counts(parts: Column) -> Column:
     def marks(kind: str) -> Column:
         return F.length(F.regexp_replace(parts.marks, f"[^{kind}]+", ""))
 
+    def add_stretch(total: Column, first: Column) -> Column:
+        return total + F.size(F.array_distinct(F.slice(parts.words, first, _STRETCH_WORDS)))
+
+    stretches = F.sequence(F.lit(1), F.size(parts.words) + 1, F.lit(_STRETCH_WORDS))
     return _struct(
         characters=parts.characters,
         words=F.size(parts.words),
-        distinct_words=F.size(F.array_distinct(parts.words)),
+        distinct_words=F.aggregate(stretches, F.lit(0), add_stretch),
         lines=F.size(parts.lines),
         distinct_lines=F.size(F.array_distinct(parts.lines)),
         marks=F.length(parts.marks),
@@ -48,8 +55,6 @@ def _ratios(n: Column) -> Column:
         characters_per_word=per(n.characters, n.words),
         words_per_line=per(n.words, n.lines),
         repeated_word_share=per(n.words - n.distinct_words, n.words),
-        # Unlike the share of repeated words, this hardly grows with the length of prose.
-        vocabulary_shortfall=per(F.log1p(n.words) - F.log1p(n.distinct_words), F.log1p(n.words)),
         repeated_line_share=per(n.lines - n.distinct_lines, n.lines),
         capital_share=per(n.capitals, n.characters),
         digit_share=per(n.digits, n.characters),

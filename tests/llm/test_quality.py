@@ -14,7 +14,7 @@ from advertide.llm.quality import (
     tree_paths,
     with_quality,
 )
-from advertide.llm.queries import document_quality, is_held_out
+from advertide.llm.queries import document_quality, is_held_out, quality_model
 from advertide.llm.text_statistics import text_statistics
 from tests.comparison import plan_of
 from tests.llm.corpus import (
@@ -72,6 +72,13 @@ def test_held_out_documents_of_both_kinds_are_recognised(spark, sample_dir, samp
     assert sample_scores.score.between(0, 1).all()
 
 
+def test_good_text_stays_good_at_lengths_never_seen(spark, sample_dir):
+    texts = read_corpus_table(spark, sample_dir, "documents")
+    good = texts.join(read_corpus_table(spark, sample_dir, "labels"), "doc_id").where("quality = 1")
+    book = documents(spark, [(1, "\n".join(row.text for row in good.collect()))])
+    assert with_quality(book, quality_model(spark, texts, sample_dir)).first().predicted == 1
+
+
 def test_held_out_labels_language_and_source_never_reach_the_score(
     spark, sample_dir, sample_scores, tmp_path
 ):
