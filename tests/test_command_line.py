@@ -11,7 +11,7 @@ from advertide.settings import SettingsError, read_settings
 from advertide.sources.topics import KafkaTopic
 from advertide.statements import library_statements
 from advertide.streaming.monitors import MONITORS
-from advertide.streaming.upserts import current_message_table
+from advertide.streaming.upserts import CurrentMessages
 from tests.builders import payload
 from tests.comparison import assert_matches_sql, sorted_rows, sql_rows
 
@@ -72,7 +72,7 @@ def test_the_folder_example_runs_from_feed_to_counters(
         WHERE kind = 'feed' AND counter = 'keyword' AND is_closed""",
         awkward_dir,
     )
-    messages = current_message_table(spark, f"{tmp_path}/current_messages").read()
+    messages = CurrentMessages(spark, f"{tmp_path}/current_messages").read()
     assert sorted_rows(messages.select("id", "copies")) == sql_rows(
         "SELECT id, count(*) FROM lines WHERE id IS NOT NULL AND text IS NOT NULL GROUP BY id",
         awkward_dir,
