@@ -30,7 +30,8 @@ TILE_SIDE = 2048
 # Shuffling one probe costs about as much as verifying this many candidates.
 _PROBE_COST = 100
 _HISTOGRAM_BITS = 16
-_PAIRS_AT_ONCE = 2**19
+_PAIRS_AT_ONCE = 2**18
+_ENDS = ["source", "target"]
 
 Bits = tuple[int, ...]
 
@@ -191,7 +192,7 @@ def near_links(
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
     spark, count = fingerprints.sparkSession, fingerprints.count()
     if count < 2:
-        return fingerprints.select("fingerprint", "fingerprint").toDF("source", "target").limit(0)
+        return fingerprints.select("fingerprint", "fingerprint").toDF(*_ENDS).limit(0)
 
     plan = plan_probes(fingerprints, count, max_distance, partitions)
     shared = spark.sparkContext.broadcast(vars(plan))
@@ -236,15 +237,25 @@ def _verified_links(
     batches: Iterable[pa.RecordBatch], max_distance: int
 ) -> Iterator[pa.RecordBatch]:
     """Both ends of a pair find each other, so only the greater one reports it."""
+    held = np.empty((2, 0), np.int64)
     for batch in batches:
         for probes, members in _candidates(batch["probes"], batch["members"]):
             distances = np.bitwise_count((probes ^ members).view(np.uint64))
             near = (distances <= max_distance) & (probes > members)
-            if near.any():
-                ends = {"source": probes[near], "target": members[near]}
-                ranks = {f"{end}_rank": nodes for end, nodes in ends.items()}
-                for forest in local_roots([pa.record_batch(ends | ranks)]):
-                    yield forest.rename_columns(list(ends))
+            held = np.hstack([held, [probes[near], members[near]]])
+            if held.shape[1] > _PAIRS_AT_ONCE:
+                held = _spanning_forest(held)
+                if held.shape[1] > _PAIRS_AT_ONCE // 2:
+                    yield pa.record_batch(list(held), _ENDS)
+                    held = held[:, :0]
+    if held.size:
+        yield pa.record_batch(list(_spanning_forest(held)), _ENDS)
+
+
+def _spanning_forest(links: np.ndarray) -> np.ndarray:
+    ranked = pa.record_batch([*links, *links], [*_ENDS, *(f"{end}_rank" for end in _ENDS)])
+    nodes, roots = (column.to_numpy() for column in next(local_roots([ranked])).columns)
+    return np.array([nodes[nodes != roots], roots[nodes != roots]])
 
 
 def _candidates(
