@@ -77,6 +77,7 @@ def recover_undated(outputs: StoredOutputs) -> DataFrame:
     """Move the quarantined messages that only lack a time into their days, and return them.
 
     They are added to those days, which are not rewritten. One without an id stays in quarantine.
+    One that a rebuild has quarantined anew, though its day still holds it, is not added twice.
     """
     undated, is_recoverable = outputs.messages.read([None]), F.col("reason") == "no_event_time"
     recovered = staged(
@@ -85,8 +86,10 @@ def recover_undated(outputs: StoredOutputs) -> DataFrame:
     if days := _days(recovered):
         sections = F.when(F.isnull("id"), F.lit([DETAIL, QUARANTINE])).otherwise(F.lit([DETAIL]))
         moved = recovered.withColumn("reason", F.when(F.isnull("id"), "no_id")).drop("basis")
+        dated = outputs.messages.read(days)
+        moved = staged(moved.join(dated.select(*RECORD_KEY), list(RECORD_KEY), "left_anti"))
         moved = moved.withColumn("section", F.explode(sections))
-        outputs.recount(outputs.messages.read(days).unionByName(moved), days, "recovery")
+        outputs.recount(dated.unionByName(moved), days, "recovery")
         rows = undated.where(~is_recoverable).unionByName(moved)
         outputs.messages.append(rows, "recovery", instead_of=outputs.messages.folders([None]))
     return recovered

@@ -9,7 +9,12 @@ import pytest
 from advertide.functions.scores import ScoreSettings
 from advertide.learning.score_tuning import score_tuning_job
 from advertide.plans.scores.archive import confidence_score
-from advertide.plans.storage.corrections import StoredOutputs, purge_authors, recover_undated
+from advertide.plans.storage.corrections import (
+    StoredOutputs,
+    purge_authors,
+    quarantine_recovery_job,
+    recover_undated,
+)
 from advertide.plans.storage.detail import detail_enriched
 from advertide.plans.storage.export import database_export_job, export_output, output_tables
 from advertide.settings import read_settings
@@ -59,6 +64,14 @@ def test_recovery_leaves_the_tables_that_sound_times_would_have_given(spark, tmp
     assert_same_outputs(outputs, sound)
 
 
+def test_a_rerun_stores_a_message_once_if_it_was_recovered_to_a_day_of_its_own(spark, tmp_path):
+    topic = records([payload(), payload(created="2024-01-01 00:00:00"), payload(created=None)])
+    data, folder = write_tables(tmp_path / "data", topic_records=topic), str(tmp_path / "out")
+    first = quarantine_recovery_job(spark, data, folder).toArrow()
+    assert_same_rows(quarantine_recovery_job(spark, data, folder), first)
+    assert StoredOutputs(spark, folder).messages.read().count() == len(topic)
+
+
 def test_a_purge_leaves_no_trace_in_the_files_that_its_run_wrote(spark, tmp_path):
     stay = [payload(author_id=one) for one in ("1", "07", None)] + [payload(created=at(days=2))]
     go = [payload("erase me", time, author_id="7") for time in (at(), at(days=1), None)]
