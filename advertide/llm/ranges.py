@@ -1,8 +1,12 @@
 """Half-open ranges of a text's bytes or words: merging them, and cutting them out."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from advertide.llm.frames import let
+
 RANGES = "array<struct<start: int, stop: int>>"
 
 # The characters at which ``bytes.split`` parts words, for use in a character class.
@@ -37,24 +41,35 @@ def covered(ranges: Column) -> Column:
 def without_bytes(data: Column, ranges: Column) -> Column:
     """The bytes outside sorted, disjoint ranges."""
 
-    def kept_before(run: Column, number: Column) -> Column:
-        since = F.coalesce(F.get(ranges, number - 1).stop, F.lit(0))
-        return F.substring(data, since + 1, run.start - since).cast("string")
+    def piece(first: Column, length: Column) -> Column:
+        return F.substring(data, first, length).cast("string")
 
-    end = F.struct(F.length(data).alias("start"), F.length(data).alias("stop"))
-    return F.array_join(F.transform(F.array_append(ranges, end), kept_before), "").cast("binary")
+    return _joined_gaps(ranges, F.length(data), piece).cast("binary")
 
 
 def without_words(text: Column, ranges: Column, separators: str) -> Column:
-    """The text without the words in the ranges, each with the separators that follow it.
+    """The text without the words in sorted, disjoint ranges, each with the separators after it.
 
     ``separators`` is the inside of a regular expression's character class.
     """
 
-    def is_kept(_: Column, number: Column) -> Column:
-        return ~F.exists(ranges, lambda run: (run.start <= number) & (number < run.stop))
+    def kept_of(words: Column) -> Column:
+        def piece(first: Column, length: Column) -> Column:
+            return F.array_join(F.slice(words, first, length), "")
+
+        return _joined_gaps(ranges, F.size(words), piece)
 
     opening = F.regexp_extract(text, f"^[{separators}]*", 0)
     words = F.regexp_extract_all(text, F.lit(f"[^{separators}]+[{separators}]*"), 0)
-    rest = F.concat(opening, F.array_join(F.filter(words, is_kept), ""))
-    return F.when(F.size(ranges) > 0, rest).otherwise(text)
+    return F.when(F.size(ranges) > 0, F.concat(opening, let(words, kept_of))).otherwise(text)
+
+
+def _joined_gaps(ranges: Column, size: Column, piece: Callable[[Column, Column], Column]) -> Column:
+    """Join the ``piece`` for each gap around the ranges, given its start, from 1, and length."""
+
+    def gap_before(run: Column, number: Column) -> Column:
+        since = F.coalesce(F.get(ranges, number - 1).stop, F.lit(0))
+        return piece(since + 1, run.start - since)
+
+    end = F.struct(size.alias("start"), size.alias("stop"))
+    return F.array_join(F.transform(F.array_append(ranges, end), gap_before), "")
