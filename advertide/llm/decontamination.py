@@ -79,27 +79,28 @@ class WindowSet:
         words = _words(data)
         symbols = word_hashes(words)
         is_hit = np.zeros(len(words) + 2, bool)
-        items = set()
+        # A window that many items share may also fill a text, so each is verified only once.
+        holders: dict[bytes, list[int]] = {}
         for width in self.widths:
             hashes = window_hashes(symbols, width)
             slots = self.hashes.searchsorted(hashes)
             for start in np.flatnonzero(self.hashes.take(slots, mode="clip") == hashes).tolist():
-                if holders := self._holders(words[start : start + width], slots[start]):
+                window = b" ".join([*words[start : start + width], b""])
+                if window not in holders:
+                    holders[window] = self._holders(window, width, slots[start])
+                if holders[window]:
                     is_hit[start + 1 : start + width + 1] = True
-                    items.update(holders)
         edges = np.flatnonzero(is_hit[1:] != is_hit[:-1]).tolist()
-        ids = {self.item_ids[item] for item in items} - {None}
+        ids = {self.item_ids[item] for items in holders.values() for item in items} - {None}
         return len(words), list(zip(edges[::2], edges[1::2], strict=True)), sorted(ids)
 
-    def _holders(self, window: list[bytes], slot: int) -> list[int]:
+    def _holders(self, window: bytes, width: int, slot: int) -> list[int]:
         """The items that really have this window, of those with the hash at ``slot``."""
-        spelled = b" ".join([*window, b""])
         same = slice(slot, self.hashes.searchsorted(self.hashes[slot], "right"))
         return [
             item
             for item, at in zip(self.items[same].tolist(), self.offsets[same].tolist(), strict=True)
-            if self.item_widths[item] == len(window)
-            and self.item_texts[item].startswith(spelled, at)
+            if self.item_widths[item] == width and self.item_texts[item].startswith(window, at)
         ]
 
 
@@ -171,20 +172,22 @@ def _joined_hits(documents: DataFrame, items: DataFrame, window_words: int, name
 
     wanted = stored(
         items.select("item_id", F.inline(let(_word_array(), of_item)))
-        .groupBy("window", (F.col("stop") - F.col("start")).alias("width"))
-        .agg(F.collect_set("item_id").alias("item_ids"))
+        .select("window", (F.col("stop") - F.col("start")).alias("width"), "item_id")
+        .distinct()
     )
     widths = {window_words, *(width for (width,) in wanted.select("width").distinct().collect())}
 
     def of_document(words: Column) -> Column:
         return F.concat(*(_windows(words, F.lit(width)) for width in sorted(widths)))
 
-    windows = documents.select(
-        document_key().alias("document"), F.inline(let(_word_array(), of_document))
-    )
-    matches = stored(windows.join(wanted, "window"))
+    # Selected together with the windows, the key would hash the whole text again for each of them.
+    keyed = documents.select(document_key().alias("document"), "text")
+    windows = keyed.select("document", F.inline(let(_word_array(), of_document)))
+    matches = stored(windows.join(stored(wanted.select("window").distinct()), "window"))
     holders = (
-        matches.select("document", F.explode("item_ids").alias("item_id"))
+        matches.select("document", "window")
+        .distinct()
+        .join(wanted, "window")
         .groupBy("document")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )

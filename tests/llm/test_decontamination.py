@@ -78,6 +78,16 @@ def test_equal_hashes_of_different_words_are_no_hit():
     assert windows.hits(b"such a buckeroo day") == (4, [(1, 4)], ["2"])
 
 
+@either_way
+def test_a_prompt_of_many_items_may_fill_a_long_text(spark, limit):
+    prompt = "Which one of the following answers is the right one? "
+    items = table(spark, [(number, f"{prompt}{number}") for number in range(20_000)], ITEMS)
+    texts = documents(spark, [(1, prompt * 20_000)])
+    (row,) = Benchmark(items, 10, limit).with_hits(texts).collect()
+    assert list(map(tuple, row.hit_ranges)) == [(0, 200_000)]
+    assert row.item_ids == sorted(map(str, range(20_000)))
+
+
 def test_empty_tables(spark):
     texts, items = documents(spark, [(1, "a b")]), table(spark, [(1, "a b")], ITEMS)
     assert Benchmark(items.limit(0)).drop_documents(texts).collect() == texts.collect()
