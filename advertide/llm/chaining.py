@@ -86,7 +86,7 @@ def align_chain(
 
     Where an extension falls short of ``min_identity``, edits are made so dear that only stretches
     above it gain. A gap counts as edited throughout, and is bridged if it is short and the
-    identity allows.
+    identity allows. A fragment that stays too short gives its words up to the next match.
     """
     strict_penalty, strict_until = max(1 / max(1 - min_identity, 1e-9), _EVEN_PENALTY), 0
     backwards = copy[::-1], source[::-1]
@@ -99,25 +99,33 @@ def align_chain(
         stop, source_stop, more = _extend(copy, source, (at, source_at), (n, m), penalty)
         return Alignment(n - left, stop, m - source_left, source_stop, edits + more)
 
-    found: list[Alignment] = []
+    def after(last: Alignment, at: int, source_at: int) -> Alignment:
+        nonlocal strict_until
+        new = around(at, source_at, last, strict_penalty if at < strict_until else _EVEN_PENALTY)
+        if new.identity < min_identity:
+            strict_until, new = new.stop, around(at, source_at, last, strict_penalty)
+        return new
+
+    origin = Alignment(0, 0, 0, 0, 0)
+    found = [origin]
     for at, source_at in chain:
-        last = found[-1] if found else Alignment(0, 0, 0, 0, 0)
+        last = found[-1]
         is_in_line = source_at - at == last.source_stop - last.stop
         if at + (1 if is_in_line else min_words) <= last.stop or copy[at] != source[source_at]:
             continue
-        new = around(at, source_at, last, strict_penalty if at < strict_until else _EVEN_PENALTY)
-        if new.identity < min_identity:
-            strict_until, new = new.stop, around(at, source_at, last, strict_penalty)
+        new = after(last, at, source_at)
 
         gaps = new.start - last.stop, new.source_start - last.source_stop
         edits = last.edits + max(gaps) + new.edits
         joined = Alignment(last.start, new.stop, last.source_start, new.source_stop, edits)
         is_near = 0 <= min(gaps) and max(gaps) <= _LONGEST_BRIDGE
-        if found and is_near and joined.identity >= min_identity:
+        if last is not origin and is_near and joined.identity >= min_identity:
             found[-1] = joined
+        elif last is not origin and last.stop - last.start < min_words:
+            found[-1] = after(found[-2], at, source_at)
         else:
             found.append(new)
-    long_enough = (one for one in found if one.stop - one.start >= min_words)
+    long_enough = (one for one in found[1:] if one.stop - one.start >= min_words)
     return [one for one in long_enough if one.identity >= min_identity]
 
 

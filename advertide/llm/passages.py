@@ -6,9 +6,10 @@ a passage in a million documents gives a million matches, not their square. The
 document with one source are chained in order, and the texts are aligned along each chain. Only
 the excerpts around chains are ever brought together.
 
-A verbatim passage that exceeds the least length by one spacing of seeds is thus always found,
-unless it only repeats a few words over and over. Others can be missed, as in every seeded search:
-if no seed survives the edits, or if all that do occur still earlier, in shorter fragments.
+A copy of a whole text, and a verbatim passage that exceeds the least length by one spacing of
+seeds, are thus always found, unless they only repeat a few words over and over. Others can be
+missed, as in every seeded search: if no seed survives the edits, or if all that do occur still
+earlier, in shorter fragments.
 """
 
 from dataclasses import dataclass
@@ -31,7 +32,7 @@ from advertide.llm.ranges import WHITE_SPACE, merged_ranges, or_no_ranges, witho
 from advertide.llm.sliding import minimizers, run_starts, window_hashes, word_hashes
 
 # ``since`` and ``until`` are the bytes of the excerpt that an alignment from the seed may need.
-# ``sequel`` is a hash of ``min_words`` words from the seed on, or 0 if the text ends sooner.
+# ``sequel`` is a hash of ``min_words`` words from the seed on, or of the last if the text ends.
 _SEEDS = "array<struct<seed: long, sequel: int, word: int, since: int, until: int>>"
 _CHAINS = """array<struct<
     words: array<int>, source_words: array<int>,
@@ -46,7 +47,8 @@ class Matcher:
 
     Words are parted by ASCII white space, with A-Z lower-cased. ``min_identity`` is the least
     share of a passage's words that need no edit. Of every ``spacing`` consecutive k-mers of
-    ``seed_words``, the longest is a seed, as long words seldom recur by chance.
+    ``seed_words``, the longest is a seed, as long words seldom recur by chance. A word that
+    repeats the one before it adds no length, since it tells nothing of the place.
     """
 
     min_words: int = 50
@@ -70,7 +72,9 @@ class Matcher:
 
         of_words = word_hashes(words)
         hashes = window_hashes(of_words, self.seed_words)
-        letters = np.convolve(stops - starts, np.ones(self.seed_words, int), "valid")
+        lengths = stops - starts
+        so_far = np.cumsum(lengths * run_starts(of_words))
+        letters = so_far[self.seed_words - 1 :] - (so_far - lengths)[: len(hashes)]
         ranks = (255 - letters.clip(max=255)).astype(np.uint64) << np.uint64(56) | hashes >> 8
         chosen = minimizers(ranks, self.spacing)
         chosen = chosen[run_starts(chosen)]
@@ -79,7 +83,7 @@ class Matcher:
 
         since = starts.take(chosen - self._margin, mode="clip")
         until = stops.take(chosen + self.seed_words - 1 + self._margin, mode="clip")
-        sequels = np.append((window_hashes(of_words, self.min_words) >> 32).astype(np.int32), 0)
+        sequels = (window_hashes(of_words, self.min_words) >> 32).astype(np.int32)
         seeds = hashes[chosen].view(np.int64)
         columns = seeds, sequels.take(chosen, mode="clip"), chosen, since, until
         return list(zip(*(column.tolist() for column in columns), strict=True))
@@ -178,7 +182,7 @@ def _chained(texts: DataFrame, matcher: Matcher) -> DataFrame:
     shared = rows_with_shared(seeds, "seed")
     first = F.min(F.struct("document", "word", "since", "until"))
     of_all = stored(shared.groupBy("seed").agg(first.alias("of_all")))
-    sequels = shared.where("sequel != 0").groupBy("seed", "sequel")
+    sequels = shared.groupBy("seed", "sequel")
     alike = stored(sequels.agg(first.alias("alike"), F.count("*").alias("n")).where("n > 1"))
     match = F.array("word", "first.word", "since", "until", "first.since", "first.until")
     return (

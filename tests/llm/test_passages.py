@@ -70,6 +70,11 @@ def test_edits_near_the_ends_are_aligned_but_a_loose_tail_is_not():
     assert align_chain(loose, PASSAGE, [(30, 30)], 50, 0.9) == [(0, 60, 0, 60, 0)]
 
 
+def test_a_match_with_a_stray_fragment_does_not_shorten_the_passage_after_it():
+    copy, source = PASSAGE[:60], [*PASSAGE[:25], *words(30, "aside"), *PASSAGE[:60]]
+    assert align_chain(copy, source, [(5, 5), (40, 95)], 50, 0.8) == [(0, 60, 55, 115, 0)]
+
+
 def test_texts_that_share_twenty_four_words_share_a_seed():
     for seed in range(1, 60):
         texts = (around(words(24, f"shared {seed}"), number) for number in (seed, seed + 100))
@@ -77,6 +82,12 @@ def test_texts_that_share_twenty_four_words_share_a_seed():
         assert one & other
 
 
+def test_a_seed_lies_where_two_runs_of_one_word_meet():
+    for number in range(10, 60):
+        text = f"a{number} " * 30 + f"b{number} " * 30
+        assert any(25 < word < 30 for _, _, word, *_ in Matcher().seeds(text.encode()))
+
+
 def test_exact_and_edited_passages_are_found_to_the_word(spark):
     edited = ["other" if at % 12 == 11 and at < 110 else word for at, word in enumerate(PASSAGE)]
     texts = {
@@ -109,6 +120,27 @@ def test_earlier_fragments_and_repeated_lines_do_not_hide_a_copy(spark):
     assert removed == {10: [(201, 321)], 12: [(0, 420)]}
 
 
+def test_a_copy_of_a_short_text_is_found_behind_fragments_of_it(spark):
+    texts, expected = [], []
+    for length in range(50, 62):
+        short = words(length, f"short {length}")
+        texts += [around(short[:45], length), around(short[-45:], length + 100)]
+        texts += [" ".join(short)] * 2
+        expected.append((len(texts) - 1, len(texts) - 2, 0, length, 0, length, 1.0))
+    found = find_passages(documents(spark, enumerate(texts))).collect()
+    assert sorted(map(tuple, found)) == expected
+
+
+def test_runs_of_one_word_are_lined_up_by_the_place_where_they_meet(spark):
+    def stutter(first: int, second: int) -> list[str]:
+        return ["again"] * first + ["often"] * second
+
+    passages = [stutter(30, 0), stutter(0, 30), stutter(45, 45), stutter(28, 28)]
+    texts = [(number, around(passage, number)) for number, passage in enumerate(passages, 1)]
+    found = find_passages(documents(spark, texts)).collect()
+    assert list(map(tuple, found)) == [(4, 3, 201, 257, 218, 274, 1.0)]
+
+
 def test_a_common_passage_stays_once_among_odd_rows(spark):
     rows = [(number, around(PASSAGE, number)) for number in range(1, 201)]
     rows += [rows[0], rows[5], (300, around(PASSAGE, 300, before=100_000))]
