@@ -19,6 +19,7 @@ from advertide.llm.ranges import RANGES
 TURNS_PER_PART = 2048
 
 _HASH_HALVES = ("high", "low")
+_DIGEST_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -64,10 +65,11 @@ def render_maximal(
         "turn",
         F.coalesce("role", F.lit("unknown")).alias("role"),
         text_or_empty().alias("text"),
-    ).withColumn("digest", F.unhex(F.sha2(F.concat(F.sha2("role", 256), "text"), 256)))
+    )
 
-    kept = stored(_maximal_parts(stored(logged.select("part", "turn", "digest").distinct())))
-    in_order = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
+    digests = logged.select("part", "turn", _digest(logged.role, logged.text)).distinct()
+    kept = stored(_maximal_parts(stored(digests)))
+    in_order = _in_order(F.collect_set(F.struct("turn", "role", "text")))
     parts = (
         keyed_like(logged, "part", kept)
         .join(kept, "part")
@@ -85,15 +87,30 @@ def render_maximal(
     )
 
 
+def _digest(role: Column, text: Column) -> Column:
+    digest = F.unhex(F.sha2(F.concat(F.sha2(role, 256), text), 256))
+    return F.substring(digest, 1, _DIGEST_BYTES).alias("digest")
+
+
+def _in_order(turns: Column) -> Column:
+    """Sort gathered turns. Digests do not compress, so they are made anew and not shuffled."""
+
+    def keyed(one: Column) -> Column:
+        content = (one[name].alias(name) for name in ("role", "text"))
+        return F.struct(one.turn.alias("turn"), _digest(one.role, one.text), *content)
+
+    return F.sort_array(F.transform(turns, keyed))
+
+
 def _maximal_parts(turns: DataFrame) -> DataFrame:
     """Every ``part`` of the conversations that stay, with their ``n_copies``."""
-    placed = _with_sums_before(turns, position=F.lit(1))
+    placed = _with_sums_before(turns, ["turn", "digest"], position=F.lit(1))
     terms = {
         half: F.xxhash64(F.lit(half), "position", "digest").cast("decimal(20, 0)")
         for half in _HASH_HALVES
     }
-    hashed = stored(placed.withColumns(terms))
-    prefixes = _with_sums_before(hashed, **{half: F.col(half) for half in _HASH_HALVES})
+    hashed = stored(placed.withColumns(terms).drop("turn", "digest"))
+    prefixes = _with_sums_before(hashed, ["position"], **{half: F.col(half) for half in terms})
 
     conversation = F.col("part.conversation").alias("conversation")
     wholes = hashed.groupBy(conversation).agg(*(F.sum(half).alias(half) for half in _HASH_HALVES))
@@ -107,10 +124,10 @@ def _maximal_parts(turns: DataFrame) -> DataFrame:
     return parts.join(maximal, "conversation").select("part", "n_copies")
 
 
-def _with_sums_before(turns: DataFrame, **values: Column) -> DataFrame:
+def _with_sums_before(turns: DataFrame, order: list[str], **values: Column) -> DataFrame:
     """Add or replace columns with each value's sum over the conversation's earlier turns."""
     over_parts = Window.partitionBy("part.conversation").orderBy("part.number")
-    within_part = Window.partitionBy("part").orderBy("turn", "digest")
+    within_part = Window.partitionBy("part").orderBy(*order)
     totals = turns.groupBy("part").agg(*(F.sum(values[name]).alias(name) for name in values))
     carried = F.struct(*(sum_before(name, over_parts).alias(name) for name in values))
     joined = turns.join(totals.select("part", carried.alias("carried")), "part")
