@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from advertide.llm.frames import keyed_like, stored, sum_before, text_or_empty
 from advertide.llm.ranges import RANGES
+from advertide.operators.sizing import broadcast_if_small
 
 TURNS_PER_PART = 2048
 
@@ -54,6 +55,7 @@ def render_maximal(
     ``conv_id``, ``part``, ``n_turns``, ``n_copies`` (the equal conversations), ``text`` and
     ``trained_ranges``, the code points of the replies to learn from. A conversation is one row,
     part 0, unless its turn numbers reach ``turns_per_part``: then each such stretch is a row.
+    A stretch that tied numbers overfill is cut further, into rows of about that many turns.
 
     Repeated rows count once. A null turn number comes first, and turns that tie are ordered by a
     digest of their content. A null role is written ``unknown``, a null text is empty, and rows
@@ -67,19 +69,21 @@ def render_maximal(
         text_or_empty().alias("text"),
     )
 
-    digests = logged.select("part", "turn", _digest(logged.role, logged.text)).distinct()
-    kept = stored(_maximal_parts(stored(digests)))
+    digest = _digest(logged.role, logged.text)
+    digests = stored(logged.select("part", "turn", digest).distinct())
+    crowds = broadcast_if_small(stored(_crowds(digests, turns_per_part)))
+    kept = stored(_maximal_parts(_with_cuts(digests, digests.digest, crowds)))
     in_order = _in_order(F.collect_set(F.struct("turn", "role", "text")))
     parts = (
-        keyed_like(logged, "part", kept)
+        keyed_like(_with_cuts(logged, digest, crowds), "part", kept)
         .join(kept, "part")
-        .groupBy("part", "n_copies")
+        .groupBy("part", "serial", "n_copies")
         .agg(F.transform(in_order, lambda turn: template.written(turn)).alias("turns"))
     )
     text = F.array_join(F.transform("turns", lambda turn: F.concat(turn.head, turn.body)), "")
     return parts.select(
         "part.conversation.conv_id",
-        F.col("part.number").alias("part"),
+        F.col("serial").alias("part"),
         F.size("turns").alias("n_turns"),
         "n_copies",
         text.alias("text"),
@@ -102,8 +106,31 @@ def _in_order(turns: Column) -> Column:
     return F.sort_array(F.transform(turns, keyed))
 
 
+def _crowds(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """For each turn number in an overfull part, where its turns ``begin`` and their ``extent``.
+
+    Both are measured in full parts.
+    """
+    overfull = stored(turns.groupBy("part").count().where(F.col("count") > turns_per_part))
+    ties = turns.join(overfull, "part", "left_semi").groupBy("part", "turn").count()
+    earlier = sum_before("count", Window.partitionBy("part").orderBy("turn"))
+    return ties.select(
+        F.struct("part", "turn").alias("place"),
+        (earlier / turns_per_part).alias("begin"),
+        (F.col("count") / turns_per_part).alias("extent"),
+    )
+
+
+def _with_cuts(turns: DataFrame, digest: Column, crowds: DataFrame) -> DataFrame:
+    """Add the field ``cut`` to ``part``. Digests are spread evenly, so they place tied turns."""
+    share = F.conv(F.hex(F.substring(digest, 1, 4)), 16, 10).cast("long") / 2**32
+    cut = F.when(crowds.place.isNull(), 0).otherwise(F.floor(crowds.begin + share * crowds.extent))
+    placed = turns.join(crowds, F.struct("part", "turn") == crowds.place, "left")
+    return placed.withColumn("part", F.col("part").withField("cut", cut)).select(turns.columns)
+
+
 def _maximal_parts(turns: DataFrame) -> DataFrame:
-    """Every ``part`` of the conversations that stay, with their ``n_copies``."""
+    """Every ``part`` of the conversations that stay, its ``serial`` number and ``n_copies``."""
     placed = _with_sums_before(turns, ["turn", "digest"], position=F.lit(1))
     terms = {
         half: F.xxhash64(F.lit(half), "position", "digest").cast("decimal(20, 0)")
@@ -121,12 +148,15 @@ def _maximal_parts(turns: DataFrame) -> DataFrame:
         .join(prefixes.select(*_HASH_HALVES).distinct(), list(_HASH_HALVES), "left_anti")
     )
     parts = turns.select("part").distinct().select("part", conversation)
-    return parts.join(maximal, "conversation").select("part", "n_copies")
+    so_far = Window.partitionBy("conversation").orderBy("part")
+    cuts = F.count_if(F.col("part.cut") > 0).over(so_far)
+    serial = (F.col("part.number") + cuts).alias("serial")
+    return parts.join(maximal, "conversation").select("part", serial, "n_copies")
 
 
 def _with_sums_before(turns: DataFrame, order: list[str], **values: Column) -> DataFrame:
     """Add or replace columns with each value's sum over the conversation's earlier turns."""
-    over_parts = Window.partitionBy("part.conversation").orderBy("part.number")
+    over_parts = Window.partitionBy("part.conversation").orderBy("part")
     within_part = Window.partitionBy("part").orderBy(*order)
     totals = turns.groupBy("part").agg(*(F.sum(values[name]).alias(name) for name in values))
     carried = F.struct(*(sum_before(name, over_parts).alias(name) for name in values))
