@@ -86,7 +86,8 @@ def align_chain(
 
     Where an extension falls short of ``min_identity``, edits are made so dear that only stretches
     above it gain. A gap counts as edited throughout, and is bridged if it is short and the
-    identity allows. A fragment that stays too short gives its words up to the next match.
+    identity allows. A fragment that stays too short gives its words up to the next match, and is
+    only dropped if the edits beside it do not bring it to ``min_words`` either.
     """
     strict_penalty, strict_until = max(1 / max(1 - min_identity, 1e-9), _EVEN_PENALTY), 0
     backwards = copy[::-1], source[::-1]
@@ -107,7 +108,7 @@ def align_chain(
         return new
 
     origin = Alignment(0, 0, 0, 0, 0)
-    found = [origin]
+    found, fragments = [origin], []
     for at, source_at in chain:
         last = found[-1]
         is_in_line = source_at - at == last.source_stop - last.stop
@@ -122,11 +123,58 @@ def align_chain(
         if last is not origin and is_near and joined.identity >= min_identity:
             found[-1] = joined
         elif last is not origin and last.stop - last.start < min_words:
+            fragments.append(last)
             found[-1] = after(found[-2], at, source_at)
         else:
             found.append(new)
     long_enough = (one for one in found[1:] if one.stop - one.start >= min_words)
-    return [one for one in long_enough if one.identity >= min_identity]
+    passages = [one for one in long_enough if one.identity >= min_identity]
+    fragments += [one for one in found[1:] if one.stop - one.start < min_words]
+    for short in fragments:
+        if all(one.stop <= short.start or short.stop <= one.start for one in passages):
+            passages += _widened(short, (copy, source), backwards, min_words, min_identity)
+    return sorted(passages)
+
+
+def _widened(
+    short: Alignment, texts: tuple, backwards: tuple, min_words: int, min_identity: float
+) -> list[Alignment]:
+    """The passage of the highest identity, if any, that a fragment and the edits beside it make."""
+    n, m = map(len, texts)
+    spare = int(min_words / max(min_identity, 0.5)) - min_words - short.edits
+    lefts = _ends(*backwards, (n - short.start, m - short.source_start), spare)
+    rights = _ends(*texts, (short.stop, short.source_stop), spare)
+    wider = (
+        Alignment(n - left, stop, m - source_left, source_stop, short.edits + edits + more)
+        for (left, source_left), edits in lefts.items()
+        for (stop, source_stop), more in rights.items()
+        if stop - (n - left) >= min_words
+    )
+    best = max(wider, key=lambda one: (one.identity, one), default=None)
+    return [best] if best and best.identity >= min_identity else []
+
+
+def _ends(copy: list[bytes], source: list[bytes], origin: Match, spare: int) -> dict[Match, int]:
+    """The ends of equal words that ``spare`` edits reach from ``origin``, and their edits.
+
+    An added or dropped word counts only between equal ones. Among many shifts some common word
+    would be equal by chance, and would make a passage of any long fragment.
+    """
+    ends, front = {origin: 0}, {origin}
+    for edits in range(1, spare + 1):
+        steps = [(at + 1, to + 1, True) for at, to in front]
+        for at, to in front & ends.keys():
+            steps += [(at + 1, to, False), (at, to + 1, False)]
+        front = set()
+        for start, to, is_changed in steps:
+            at = start
+            while at < len(copy) and to < len(source) and copy[at] == source[to]:
+                at, to = at + 1, to + 1
+            if at > start:
+                ends.setdefault((at, to), edits)
+            if at > start or is_changed:
+                front.add((at, to))
+    return ends
 
 
 def _extend(

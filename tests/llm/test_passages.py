@@ -70,6 +70,17 @@ def test_edits_near_the_ends_are_aligned_but_a_loose_tail_is_not():
     assert align_chain(loose, PASSAGE, [(30, 30)], 50, 0.9) == [(0, 60, 0, 60, 0)]
 
 
+def test_edits_beside_the_ends_do_not_drop_a_passage_of_the_least_length():
+    source = PASSAGE[:51]
+    for changed in ({1}, {49}, {1, 49}, {1, 2, 3, 48, 49}):
+        copy = ["x" if at in changed else word for at, word in enumerate(source)]
+        assert align_chain(copy, source, [(20, 20)], 50, 0.8) == [(0, 51, 0, 51, len(changed))]
+        assert align_chain(copy, source, [(20, 20)], 50, 0.99) == []
+    dropped = [*source[:49], source[50]]
+    assert align_chain(dropped, source, [(20, 20)], 50, 0.8) == [(0, 50, 0, 51, 1)]
+    assert align_chain([*source[:49], "x", "y"], source, [(20, 20)], 50, 0.8) == []
+
+
 def test_a_match_with_a_stray_fragment_does_not_shorten_the_passage_after_it():
     copy, source = PASSAGE[:60], [*PASSAGE[:25], *words(30, "aside"), *PASSAGE[:60]]
     assert align_chain(copy, source, [(5, 5), (40, 95)], 50, 0.8) == [(0, 60, 55, 115, 0)]
