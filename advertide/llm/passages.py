@@ -1,18 +1,18 @@
 """Find and remove passages that repeat an earlier document, word for word or with small edits.
 
-Seeds are word k-mers, thinned by winnowing. Each is joined to the first place in the corpus where
-it goes on in the same words for a passage's length, or failing that to its first place of all. So
-a passage in a million documents gives a million matches, not their square. The matches of a
-document with one source are chained in order, and the texts are aligned along each chain. Only
-the excerpts around chains are ever brought together.
-
-A copy of a whole text, and a verbatim passage that exceeds the least length by one spacing of
-seeds, are thus always found, unless they only repeat a few words over and over. Others can be
-missed, as in every seeded search: if no seed survives the edits, or if all that do occur still
-earlier, in shorter fragments.
+Seeds are word k-mers, and winnowing picks waypoints among them. Each waypoint is joined to the
+first place in the corpus where it goes on in the same words for a passage's length, or failing
+that to its first place of all. So a passage in a million documents gives a million matches, not
+their square. The matches of a document with one source are chained in order, and the texts are
+aligned along each chain. Only the excerpts around chains are ever brought together.
+
+Every waypoint that this leaves uncovered is then tried against all its earlier
+holders, until one aligns. A passage escapes if its edits leave no ``seed_words`` in a row, or
+crowd so that the alignment breaks off short of the least length.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -28,6 +28,7 @@ from advertide.llm.frames import (
     stored,
     with_findings,
 )
+from advertide.llm.holders import remaining_matches
 from advertide.llm.ranges import WHITE_SPACE, merged_ranges, or_no_ranges, without_words
 from advertide.llm.sliding import minimizers, run_starts, window_hashes, word_hashes
 
@@ -39,6 +40,17 @@ _CHAINS = """array<struct<
     since: int, until: int, source_since: int, source_until: int>>"""
 _PASSAGES = """array<struct<
     start: int, stop: int, source_start: int, source_stop: int, identity: double>>"""
+_ALIGNMENT = ["start", "stop", "source_start", "source_stop", "identity"]
+
+
+class Text(NamedTuple):
+    """The bytes and the hash of each word, the hash of each k-mer, and which are waypoints."""
+
+    starts: np.ndarray
+    stops: np.ndarray
+    words: np.ndarray
+    seeds: np.ndarray
+    waypoints: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -47,7 +59,7 @@ class Matcher:
 
     Words are parted by ASCII white space, with A-Z lower-cased. ``min_identity`` is the least
     share of a passage's words that need no edit. Of every ``spacing`` consecutive k-mers of
-    ``seed_words``, the longest is a seed, as long words seldom recur by chance. A word that
+    ``seed_words``, the longest is a waypoint, as long words seldom recur by chance. A word that
     repeats the one before it adds no length, since it tells nothing of the place.
     """
 
@@ -61,10 +73,10 @@ class Matcher:
         """How many words an alignment may run on beyond the outermost seeds of its chain."""
         return self.min_words + self.spacing
 
-    def seeds(self, data: bytes) -> list[tuple]:
+    def parse(self, data: bytes) -> Text | None:
         words = data.lower().split()
         if len(words) < self.min_words:
-            return []
+            return None
         symbols = np.frombuffer(data, np.uint8)
         in_word = (symbols != ord(" ")) & ((symbols < ord("\t")) | (symbols > ord("\r")))
         edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
@@ -80,12 +92,19 @@ class Matcher:
         chosen = chosen[run_starts(chosen)]
         # In a periodic text every k-mer ties, and one in each stretch of ``spacing`` is enough.
         chosen = chosen[run_starts(hashes[chosen]) | run_starts(chosen // self.spacing)]
+        return Text(starts, stops, of_words, hashes, chosen)
+
+    def excerpts(self, text: Text, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        since = text.starts.take(chosen - self._margin, mode="clip")
+        return since, text.stops.take(chosen + self.seed_words - 1 + self._margin, mode="clip")
 
-        since = starts.take(chosen - self._margin, mode="clip")
-        until = stops.take(chosen + self.seed_words - 1 + self._margin, mode="clip")
-        sequels = (window_hashes(of_words, self.min_words) >> 32).astype(np.int32)
-        seeds = hashes[chosen].view(np.int64)
-        columns = seeds, sequels.take(chosen, mode="clip"), chosen, since, until
+    def seeds(self, data: bytes) -> list[tuple]:
+        if not (text := self.parse(data)):
+            return []
+        chosen = text.waypoints
+        sequels = (window_hashes(text.words, self.min_words) >> 32).astype(np.int32)
+        seeds = text.seeds[chosen].view(np.int64)
+        columns = seeds, sequels.take(chosen, mode="clip"), chosen, *self.excerpts(text, chosen)
         return list(zip(*(column.tolist() for column in columns), strict=True))
 
     def chains(self, matches: list[list[int]]) -> list[tuple]:
@@ -160,7 +179,53 @@ def _passages(documents: DataFrame, matcher: Matcher) -> DataFrame:
     texts = document_bytes(documents)
     chains = stored(_chained(texts, matcher))
     once = keyed_like(texts, "document", chains).dropDuplicates(["document"])
+    first = stored(_aligned(once, chains, matcher))
+
+    marked = once.join(merged_ranges(first, "document"), "document", "left")
+    matches = stored(remaining_matches(marked, matcher))
+    match = F.array("word", "source_word", "since", "until", "source_since", "source_until")
+    chains = stored(
+        matches.groupBy("document", "source", "word")
+        .agg(F.min(F.struct(-F.col("stop"), match.alias("match"))).match.alias("match"))
+        .groupBy("document", "source")
+        .agg(F.sort_array(F.collect_list("match")).alias("matches"))
+        .select("document", "source", F.inline(per_row(matcher.chains, _CHAINS, "matches")))
+    )
+    more = _aligned(once, chains, matcher).unionByName(matches.select(first.columns))
+    return stored(_combined(first, more.distinct()))
+
 
+def _combined(first: DataFrame, more: DataFrame) -> DataFrame:
+    """Add the passages that cover further words: the longest first, then by source."""
+    both = first.withColumn("kept", F.lit(1)).unionByName(more.withColumn("kept", F.lit(0)))
+    passage = F.struct(F.col("start") - F.col("stop"), "source", *_ALIGNMENT, "kept")
+    listed = both.groupBy("document").agg(F.sort_array(F.collect_list(passage)).alias("all"))
+    spans = F.transform(
+        "all", lambda one: F.array(one.start, one.stop, F.xxhash64(one.source), one.kept)
+    )
+    listed = listed.withColumn("numbers", per_row(_contributing, "array<int>", spans))
+    chosen = F.transform("numbers", lambda number: F.get("all", number))
+    return listed.select("document", F.inline(chosen)).select(first.columns)
+
+
+def _contributing(spans: list[list[int]]) -> list[int]:
+    """The kept spans and those that add words, which replace their parts from the same source."""
+    covered = np.zeros(max(stop for _, stop, *_ in spans), bool)
+    numbers = [number for number, (*_, kept) in enumerate(spans) if kept]
+    for number in numbers:
+        covered[slice(*spans[number][:2])] = True
+    for number, (start, stop, source, _) in enumerate(spans):
+        if not covered[start:stop].all():
+            covered[start:stop] = True
+            numbers = [
+                other
+                for other in numbers
+                if spans[other][0] < start or spans[other][1] > stop or spans[other][2] != source
+            ] + [number]
+    return numbers
+
+
+def _aligned(once: DataFrame, chains: DataFrame, matcher: Matcher) -> DataFrame:
     # A source that many documents copy is asked once for each excerpt.
     request = ["source", "source_since", "source_until"]
     of_sources = once.toDF("source", "data").join(chains.select(request).distinct(), "source")
@@ -170,7 +235,7 @@ def _passages(documents: DataFrame, matcher: Matcher) -> DataFrame:
     of_copy = _excerpt("since", "until").alias("of_copy")
     paired = paired.select("document", "source", "words", "source_words", of_copy, "of_source")
     aligned = per_row(matcher.align, _PASSAGES, *paired.columns[2:])
-    return stored(paired.select("document", "source", F.inline(aligned)).distinct())
+    return paired.select("document", "source", F.inline(aligned)).distinct()
 
 
 def _excerpt(since: str, until: str) -> Column:
