@@ -103,6 +103,8 @@ def _merged(seeds: np.ndarray, entries: np.ndarray, owners: np.ndarray) -> tuple
     numbers[order] = np.cumsum(opens) - 1
     marks = entries["marks"][order]
     marks[run_starts(owners[order]) & ~opens] |= _SHARED
+    # A run of shared words begins where the holders of a seed differ in the word before it.
+    marks[run_starts(entries["before"][order]) & ~opens] |= _NEEDED
     merged = entries.take(order[firsts])
     merged["marks"] = np.bitwise_or.reduceat(marks, firsts)
     return seeds[order[firsts]], merged, numbers

@@ -6,7 +6,7 @@ that to its first place of all. So a passage in a million documents gives a mill
 their square. The matches of a document with one source are chained in order, and the texts are
 aligned along each chain. Only the excerpts around chains are ever brought together.
 
-Every waypoint that this leaves uncovered is then tried against all its earlier
+Every seed that this leaves uncovered, waypoint or not, is then tried against all its earlier
 holders, until one aligns. A passage escapes if its edits leave no ``seed_words`` in a row, or
 crowd so that the alignment breaks off short of the least length.
 """

@@ -1,5 +1,7 @@
 """Passages that the first partner of a seed does not give. All texts and edits are made up."""
 
+import random
+
 from advertide.llm.passages import find_passages
 from tests.llm.corpus import documents, words
 from tests.llm.test_passages import PASSAGE, around
@@ -28,3 +30,17 @@ def test_a_source_is_found_among_holders_spread_over_lots_and_tiles(spark, monke
     rows = [(number or None, around(part, number + 1)) for number, part in enumerate(parts)]
     found = find_passages(documents(spark, rows)).collect()
     assert list(map(tuple, found)) == [(31, 30, 201, 256, 201, 256, 53 / 55)]
+
+
+def test_passages_with_a_fifth_of_their_words_changed_are_found(spark):
+    texts = []
+    for number in range(100):
+        passage = words(60, f"loose {number}")
+        # Half of the copies keep five words in a row only once.
+        changed = [*range(4, 30, 5), *range(35, 56, 5), 57]
+        if number % 2:
+            changed = random.Random(number).sample(range(2, 58), 12)
+        copy = ["x" if at in changed else word for at, word in enumerate(passage)]
+        texts += [around(passage, 2 * number + 1), around(copy, 2 * number + 2)]
+    found = find_passages(documents(spark, enumerate(texts))).collect()
+    assert sorted(row[:2] for row in found) == [(at + 1, at) for at in range(0, 200, 2)]
