@@ -55,6 +55,13 @@ def test_components_equal_brute_force(spark, shape, edges_per_task):
     assert all(component in nodes for component, nodes in members.items())
 
 
+def test_edges_that_fit_one_slice_are_settled_without_a_pass_of_contraction(spark, monkeypatch):
+    monkeypatch.delattr("advertide.operators.components._contract")
+    chain = frame(spark, "source bigint, target bigint", [(at, at + 1) for at in range(300)])
+    labels = dict(connected_components(chain.repartition(7), edges_per_task=300).collect())
+    assert sorted(labels) == list(range(301)) and len(set(labels.values())) == 1
+
+
 @pytest.mark.parametrize("block", [1, 37, 10_000])
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_the_earlier_maximum_equals_a_window_over_the_whole_group(uneven_groups, keys, block):
