@@ -2,8 +2,11 @@
 
 import random
 
-from advertide.llm.passages import find_passages
-from tests.llm.corpus import documents, words
+import pyarrow as pa
+
+from advertide.llm.holders import _Search
+from advertide.llm.passages import Matcher, find_passages
+from tests.llm.corpus import arrow_table, documents, words
 from tests.llm.test_passages import PASSAGE, around
 
 
@@ -32,6 +35,29 @@ def test_a_source_is_found_among_holders_spread_over_lots_and_tiles(spark, monke
     assert list(map(tuple, found)) == [(31, 30, 201, 256, 201, 256, 53 / 55)]
 
 
+def test_a_source_is_found_in_an_earlier_range_of_lots(spark, monkeypatch):
+    monkeypatch.setattr("advertide.llm.holders._LOT_BYTES", 5_000)
+    monkeypatch.setattr("advertide.llm.holders._LOTS_PER_RANGE", 2)
+    copy = ["x" if at in (15, 35) else word for at, word in enumerate(PASSAGE[:55])]
+    parts = [PASSAGE[:32], PASSAGE[23:55], PASSAGE[:55], *[[]] * 12, copy]
+    rows = [(number - 8, around(part, number + 1)) for number, part in enumerate(parts)]
+    found = find_passages(documents(spark, rows[::-1] * 2)).collect()
+    assert list(map(tuple, found)) == [(7, -6, 201, 256, 201, 256, 53 / 55)]
+
+
+def test_seeds_that_only_their_first_document_leaves_uncovered_do_not_travel(spark):
+    search, data = _Search(Matcher(), lots=1), " ".join(PASSAGE).encode()
+    schema = """lot long, document struct<doc_id: long, text_hash: long>, data binary,
+        ranges array<struct<start: int, stop: int>>"""
+
+    def is_any_wanted(*ranges) -> bool:
+        lots = (arrow_table([(at, (at, 0), data, some)], schema) for at, some in enumerate(ranges))
+        return any(search.wanted(pa.concat_tables(map(search.entries, lots)))["packed"].to_pylist())
+
+    assert not is_any_wanted([], [(0, 120)])
+    assert is_any_wanted([(0, 120)], []) and is_any_wanted([], [(0, 60)])
+
+
 def test_passages_with_a_fifth_of_their_words_changed_are_found(spark):
     texts = []
     for number in range(100):
