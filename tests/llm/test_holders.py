@@ -4,6 +4,7 @@ import random
 
 import pyarrow as pa
 
+from advertide.llm.frames import stored
 from advertide.llm.holders import _Search
 from advertide.llm.passages import Matcher, find_passages
 from tests.llm.corpus import arrow_table, documents, words
@@ -58,6 +59,21 @@ def test_seeds_that_only_their_first_document_leaves_uncovered_do_not_travel(spa
     assert is_any_wanted([(0, 120)], []) and is_any_wanted([], [(0, 60)])
 
 
+def test_common_phrases_and_runs_of_one_word_do_not_multiply_the_texts(spark, monkeypatch):
+    sizes = []
+
+    def measured(rows):
+        if "context" in rows.columns:
+            sizes.append(rows.selectExpr("sum(length(context))").first()[0] or 0)
+        return stored(rows)
+
+    monkeypatch.setattr("advertide.llm.holders.stored", measured)
+    parts = [PASSAGE[:10], ["again"] * 30] * 40
+    texts = [around(part, number) for number, part in enumerate(parts, 1)]
+    assert find_passages(documents(spark, enumerate(texts))).isEmpty()
+    assert 0 < max(sizes) < sum(map(len, texts))
+
+
 def test_passages_with_a_fifth_of_their_words_changed_are_found(spark):
     texts = []
     for number in range(100):

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from advertide.llm.chaining import align_chain, collinear_chains
 from advertide.llm.passages import Matcher, find_passages, remove_passages
 from advertide.llm.queries import fuzzy_passage_removal
+from advertide.llm.sliding import word_hashes
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
     documents,
@@ -93,6 +94,17 @@ def test_texts_that_share_twenty_four_words_share_a_seed():
         assert one & other
 
 
+@settings(deadline=None, derandomize=True)
+@given(st.lists(st.lists(st.just(b"Again") | st.binary(max_size=24)).map(b" ".join)))
+def test_texts_have_the_same_words_and_seeds_together_as_alone(texts):
+    matcher = Matcher(min_words=4, seed_words=2, spacing=3)
+    expected = word_hashes(b" ".join(texts).lower().split())
+    assert matcher.parse(texts).words.tolist() == expected.tolist()
+    alone = [matcher.seeds(text).tolist() for text in texts]
+    numbered = [(*seed[:-1], number) for number, seeds in enumerate(alone) for seed in seeds]
+    assert matcher.seeds(*texts).tolist() == numbered
+
+
 def test_a_seed_lies_where_two_runs_of_one_word_meet():
     for number in range(10, 60):
         text = f"a{number} " * 30 + f"b{number} " * 30
