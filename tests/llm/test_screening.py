@@ -78,3 +78,10 @@ def test_the_holders_of_a_common_line_are_not_paired():
 def test_runs_too_short_for_a_passage_are_not_paired_with_longer_ones():
     texts = [[f"<{length}", *["again"] * length, f"{length}>"] for length in [*range(30, 50), 300]]
     assert Places(texts, Matcher()).screened(2048) == []
+
+
+def test_each_copy_meets_its_first_source_before_any_meets_its_second():
+    texts = [[f"<{number}", *["again"] * 52, f"{number}>"] for number in range(6)]
+    places = Places(texts, Matcher())
+    sources = [places.documents[source] for _, source in places.screened(2048)]
+    assert set(sources) == set(range(5)) and sources == sorted(sources)
