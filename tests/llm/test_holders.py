@@ -7,6 +7,7 @@ import pyarrow as pa
 from advertide.llm.frames import stored
 from advertide.llm.holders import _Search
 from advertide.llm.passages import Matcher, find_passages
+from advertide.llm.screening import Screen
 from tests.llm.corpus import arrow_table, documents, words
 from tests.llm.test_passages import PASSAGE, around
 
@@ -59,6 +60,29 @@ def test_seeds_that_only_their_first_document_leaves_uncovered_do_not_travel(spa
     assert is_any_wanted([(0, 120)], []) and is_any_wanted([], [(0, 60)])
 
 
+def test_near_copies_are_only_screened_against_holders_that_go_on_like_them(spark, monkeypatch):
+    search, sizes, allows = _Search(Matcher(), lots=1), [], Screen._allows
+
+    def measured(screen, costs, *limits):
+        sizes.append(len(costs))
+        return allows(screen, costs, *limits)
+
+    monkeypatch.setattr(Screen, "_allows", measured)
+    schema = """number long, document struct<doc_id: long, text_hash: long>, data binary,
+        ranges array<struct<start: int, stop: int>>,
+        stretches array<struct<word: long, count: long>>"""
+    texts = (" ".join([*PASSAGE[:10], f"own{at}", *PASSAGE[11:]]) for at in [*range(300), 150])
+    rows = [(at, (at, 0), text.encode(), [(0, 10)], [(0, 1)]) for at, text in enumerate(texts)]
+    tile = pa.Table.from_batches(search.contexts(arrow_table(rows, schema).to_batches()))
+    everyone = pa.repeat(True, len(tile))
+    [found] = search.matches(
+        tile.append_column("asks", everyone).append_column("holds", everyone)
+    ).to_pylist()
+    assert (found["document"]["doc_id"], found["source"]["doc_id"]) == (300, 150)
+    assert (found["start"], found["stop"]) == (0, 120)
+    assert sum(sizes) < 5 * len(rows)
+
+
 def test_common_phrases_and_runs_of_one_word_do_not_multiply_the_texts(spark, monkeypatch):
     sizes = []
 

@@ -2,13 +2,18 @@
 
 from itertools import pairwise
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from advertide.llm.chaining import align_chain, collinear_chains
-from advertide.llm.passages import Matcher, find_passages, remove_passages
+from advertide.llm.chaining import align_chain, collinear_chains, shares_enough
+from advertide.llm.frames import document_bytes
+from advertide.llm.lots import Lots, first_equals
+from advertide.llm.mixing import word_count
+from advertide.llm.partners import first_chains
+from advertide.llm.passages import Matcher, count_words, find_passages, remove_passages
 from advertide.llm.queries import fuzzy_passage_removal
-from advertide.llm.sliding import word_hashes
+from advertide.llm.sliding import window_hashes, word_hashes
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
     documents,
@@ -62,6 +67,55 @@ def test_an_alignment_never_claims_fewer_edits_than_there_are(changes):
         assert found.identity >= 0.8
 
 
+@settings(deadline=None, derandomize=True)
+@given(st.dictionaries(st.integers(5, 54), st.sampled_from([[], ["x"], ["x", "y"]]), max_size=14))
+def test_texts_that_align_share_enough_word_pairs(changes):
+    source = PASSAGE[:55]
+    copy = [new for at, word in enumerate(source) for new in changes.get(at, [word])]
+    for identity in (0.4, 0.8, 1.0):
+        if align_chain(copy, source, [(0, 0)], 50, identity):
+            assert shares_enough(copy, source, 50, identity)
+
+
+def test_a_seed_that_is_shared_by_chance_is_not_aligned(monkeypatch):
+    loosest = ["x" if at in range(6, 46, 4) else word for at, word in enumerate(PASSAGE[:50])]
+    texts = (" ".join(some).encode() for some in (loosest, PASSAGE[:50]))
+    assert Matcher().align([0], [0], *texts) == [(0, 50, 0, 50, 0.8)]
+    monkeypatch.delattr("advertide.llm.passages.align_chain")
+    texts = (around(PASSAGE[:9], number, before=69).encode() for number in (1, 2))
+    assert Matcher().align([70], [70], *texts) == []
+
+
+@settings(deadline=None, derandomize=True)
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1)))
+def test_numbers_are_traced_to_their_first_place_even_if_their_hashes_nearly_agree(hashes):
+    inverse = pow(int(window_hashes(np.ones(1), 1)[0]), -1, 2**64)
+    keys = [one * inverse % 2**64 for one in hashes]
+    assert first_equals(np.array(keys, np.uint64)).tolist() == list(map(keys.index, keys))
+
+
+def test_first_partners_are_found_in_one_reading_of_the_texts(spark):
+    parsed = spark.sparkContext.accumulator(0)
+
+    class Counting(Matcher):
+        def parse(self, texts):
+            parsed.add(len(texts))
+            return Matcher.parse(self, texts)
+
+    rows = [(number, around(PASSAGE, number)) for number in range(1, 13)]
+    lots = Lots(document_bytes(documents(spark, rows)), lot_bytes=8_000, lots_per_range=2)
+    pairs = first_chains(lots, Counting()).select("document.doc_id", "source.doc_id")
+    assert sorted(map(tuple, pairs.collect())) == [(number, 1) for number in range(2, 13)]
+    assert parsed.value == len(rows)
+
+
+def test_words_are_counted_between_ascii_white_space(spark):
+    texts = [None, "", " \t", "a", "\na\x0bb\x0cc\rd ", "a\xa0b\x1cc\x85d \x00\x01 é"]
+    rows = documents(spark, enumerate(texts))
+    counts = rows.select(count_words(rows.text), word_count()).collect()
+    assert list(map(tuple, counts)) == [(count, count) for count in (0, 0, 0, 1, 4, 3)]
+
+
 def test_edits_near_the_ends_are_aligned_but_a_loose_tail_is_not():
     def edited(places) -> list[str]:
         return ["x" if at in places else word for at, word in enumerate(PASSAGE)]
