@@ -83,6 +83,37 @@ def test_near_copies_are_only_screened_against_holders_that_go_on_like_them(spar
     assert sum(sizes) < 5 * len(rows)
 
 
+def sent_on(texts: list[list[str]], ranges: list[list[tuple[int, int]]]) -> set[int]:
+    """The numbers of the texts that have a place left after their sketches are compared."""
+    schema = """lot long, document struct<doc_id: long, text_hash: long>, data binary,
+        ranges array<struct<start: int, stop: int>>"""
+    rows = [(0, (at, 0), " ".join(text).encode(), ranges[at]) for at, text in enumerate(texts)]
+    search, lot = _Search(Matcher(), lots=1), arrow_table(rows, schema)
+    tile = search.sketches(lot, search.wanted(search.entries(lot)))
+    tile = tile.append_column("asks", pa.array(tile["open"].to_numpy() > 0))
+    kept = search.promising(tile.append_column("holds", pa.repeat(True, len(tile))))
+    return set(kept["number"].to_pylist())
+
+
+def test_only_the_first_of_many_exact_copies_is_sent_on_as_a_source(spark):
+    assert sent_on([PASSAGE] * 302, [[], *[[(0, 120)]] * 300, []]) == {0, 301}
+
+
+def test_near_copies_are_only_sent_on_if_they_share_an_uncovered_word(spark):
+    texts = [[*PASSAGE, f"own{at}"] for at in [*range(300), 150]]
+    ranges = [[], *[[(0, 120)]] * 300]
+    assert sent_on(texts, ranges) == {150, 300}
+    quotation = around(PASSAGE[-12:], 1).split()
+    assert sent_on([*texts, quotation], [*ranges, []]) == {150, 300}
+
+
+def test_an_ending_that_two_of_many_copies_share_is_found(spark):
+    endings = [words(3, f"ending {at}") for at in [*range(60), 30]]
+    texts = [" ".join([*PASSAGE, "".join(ending), *ending]) for ending in endings]
+    found = find_passages(documents(spark, enumerate(texts))).where("stop = 124").collect()
+    assert [row[:2] for row in found] == [(60, 30)]
+
+
 def test_common_phrases_and_runs_of_one_word_do_not_multiply_the_texts(spark, monkeypatch):
     sizes = []
 

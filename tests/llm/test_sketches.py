@@ -41,3 +41,23 @@ def test_the_holders_of_a_short_common_line_are_ruled_out():
     texts = [[*words(30, number), *line, *words(30, -number)] for number in range(1, 401)]
     places = Places([*texts, texts[7]], Matcher())
     assert set(places.documents[sieved(places, 128)]) == {7, 400}
+
+
+@pytest.mark.parametrize("share", [0, 0.1, 0.6, 1])
+def test_just_the_places_that_begin_like_a_partner_agree(share):
+    chance, count = np.random.default_rng(1), 300
+    seeds, documents = np.arange(count) // 70, np.arange(count) // 3
+    ahead = chance.integers(2**32, size=(3, 6), dtype=np.uint32)
+    ahead = ahead[chance.integers(3, size=(count, 6)), np.arange(6)]
+    lasts = chance.integers(2, 6, size=count)
+    copies, sources = (np.flatnonzero(chance.random(count) < share) for _ in range(2))
+    pairs = [
+        (at, to)
+        for at in copies
+        for to in sources[(seeds[sources] == seeds[at]) & (documents[sources] < documents[at])]
+        if (ahead[at] == ahead[to])[: lasts[at] + 1].all()
+    ]
+    new_seed, sketches = run_starts(seeds), np.zeros((count, 9), np.uint8)
+    sieve = Sieve(Matcher(), sketches, new_seed, new_seed | run_starts(documents))
+    for side, kept in enumerate(sieve.agreeing(copies, sources, ahead, lasts)):
+        assert kept.tolist() == sorted({pair[side] for pair in pairs})
